@@ -1,0 +1,101 @@
+"""Reading one CSV file of any size with all workers.
+
+Spark reads a CSV file whose quoted fields may hold line breaks in a single task. Here the file is
+split by lines as any text is. A line starts inside a quoted field exactly if an odd number of
+quotes precede it, so a running count, carried from split to split, puts records together again.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from quayside.functions import csv_text
+from quayside.functions.columns import floor_divide
+from quayside.operators.csv_files import QUOTING
+from quayside.operators.csv_lines import MalformedCsvError, read_typed
+from quayside.operators.keyed import lookup
+from quayside.sources import folders
+from quayside.sources.files import FileAccess, for_each_file
+from quayside.sources.tables import small_table
+from quayside.workspace import materialize, scratch_folder
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A well-formed CSV file as a table, with types detected from all of its values."""
+    return read_typed(read_records(spark, path).withColumn("object_name", F.lit(path)))
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """A file's records as ``line_text``, each with the ``line_no`` at which it starts."""
+    text = F.col("line_text")
+    source = spark.read.text(folders.literal(_visible(spark, path)), lineSep="\n")
+    raw = materialize(
+        source.select(
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+            (csv_text.count_of(F.col("value"), csv_text.QUOTE) % 2).alias("toggle"),
+        )
+    )
+    splits = _split_offsets(raw)
+    lines = lookup(raw, splits, ["split"]).withColumn("line_no", F.col("position") + F.col("shift"))
+    if toggles := splits.agg(F.sum("toggles")).first()[0]:
+        if toggles % 2:
+            raise MalformedCsvError(f"{QUOTING}: a quote is never closed")
+        lines = _join_broken_records(lines)
+    without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.select("line_no", without_cr.alias("line_text"))
+
+
+def _split_offsets(raw: DataFrame) -> DataFrame:
+    """One row per split of the file, with what precedes it: lines, and lines of odd quote count."""
+    earlier = Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    totals = raw.groupBy("split").agg(
+        F.min("position").alias("first"), F.count("*").alias("lines"), F.sum("toggle").alias("toggles")
+    )
+    return materialize(
+        totals.select(
+            "split",
+            "toggles",
+            (F.zeroifnull(F.sum("lines").over(earlier)) - F.col("first") + 1).alias("shift"),
+            F.zeroifnull(F.sum("toggles").over(earlier)).alias("toggles_before"),
+        )
+    )
+
+
+def _join_broken_records(lines: DataFrame) -> DataFrame:
+    text, toggled = F.col("line_text"), F.col("toggled")
+    so_far = F.sum("toggle").over(Window.partitionBy("split").orderBy("position"))
+    lines = materialize(
+        lines.select("line_no", text, "toggle", (so_far + F.col("toggles_before")).alias("toggled"))
+    )
+    ends_inside, starts_inside = toggled % 2 == 1, (toggled - F.col("toggle")) % 2 == 1
+    pieces = lines.where(starts_inside | ends_inside)
+
+    # Checked before any grouping, or two stray quotes would gather all the lines between them.
+    quote = csv_text.QUOTE
+    closed = F.concat_ws("", F.when(starts_inside, quote), text, F.when(ends_inside, quote))
+    is_sound = csv_text.is_well_quoted(F.regexp_replace(closed, r"\r\z", ""))
+    if stray := pieces.where(~is_sound).agg(F.min("line_no")).first()[0]:
+        raise MalformedCsvError(f"{QUOTING} in line {stray}")
+
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
+    joined = pieces.groupBy(floor_divide(toggled + 1, 2)).agg(
+        F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line_text")
+    )
+    whole = lines.where(~starts_inside & ~ends_inside).select("line_no", text)
+    return whole.unionByName(materialize(joined.select("line_no", text)))
+
+
+def _visible(spark: SparkSession, path: str) -> str:
+    """The path, or that of a copy if Spark's readers would skip the name as hidden."""
+    if not path.rpartition("/")[2].startswith(("_", ".")):
+        return path
+    access, copy = FileAccess(), f"{scratch_folder(spark)}/visible"
+    original = small_table(spark, [(folders.qualified(spark, path),)], "path string")
+    for_each_file(
+        original,
+        lambda source: access.write(copy, access.chunks(source)),
+        ["path"],
+        "size_bytes bigint, md5 string",
+    ).collect()
+    return copy
