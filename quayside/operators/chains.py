@@ -7,7 +7,7 @@ a row leaves the loop as soon as it has reached its root.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.keyed import lookup
@@ -17,7 +17,7 @@ from quayside.workspace import materialize
 
 
 def find_roots(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For rows of ``node`` and ``link`` within each key: their ``root``, ``depth`` and ``is_broken``.
+    """The ``root``, ``depth`` and ``is_broken`` of each row of keys, ``node`` and ``link``.
 
     A link names a lower node of the same key, or is null. A chain is broken if its root has a
     link that leads to no row.
@@ -52,11 +52,11 @@ def _stretches(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
         {"number": F.row_number().over(blocks.window).cast("long"), "continues": continues}
     )
 
-    def of_head(name: str):
+    def of_head(name: str) -> Column:
         return F.max(F.when(~F.col("continues"), F.col(name))).over(blocks.window)
 
-    offset = F.col("number") - of_head("number")
-    return numbered.select(*keys, "node", "link", of_head("node").alias("head"), offset.alias("offset"))
+    head, offset = of_head("node"), F.col("number") - of_head("number")
+    return numbered.select(*keys, "node", "link", head.alias("head"), offset.alias("offset"))
 
 
 def _climb(heads: DataFrame, keys: Sequence[str]) -> DataFrame:

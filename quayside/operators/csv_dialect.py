@@ -1,6 +1,4 @@
-"""Working out how each CSV file was written, from all of its records, and undoing the differences."""
-
-from collections.abc import Callable
+"""Working out how each CSV file was written, from all its records, and undoing the differences."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,40 +27,25 @@ def detect_dialects(files: DataFrame) -> DataFrame:
     ``consistency`` is the share of records with that width. ``rows`` holds the fields so read.
     A file without records has only an encoding.
     """
-    content, encoding, texts = F.col("file_bytes"), F.col("encoding"), F.col("texts")
-    text = F.call_function("decode", content, encoding)
-
-    def trial(delimiter: str, rank: int) -> Column:
-        def judge(widths: Column) -> Column:
-            usual = F.get(widths, (F.size(widths) / 2).cast("int"))
-            share = F.try_divide(F.size(F.filter(widths, lambda w: w == usual)), F.size(widths))
-            return F.struct(
-                (usual > 1).alias("splits"),
-                share.alias("consistency"),
-                usual.alias("column_count"),
-                F.lit(-rank).alias("preference"),
-                F.when(usual.isNotNull(), delimiter).alias("delimiter"),
-            )
+    text = F.call_function("decode", F.col("file_bytes"), F.col("encoding"))
+    best = F.greatest(*(_trial(F.col("text"), delimiter) for delimiter in DELIMITERS))
 
+    def rows_under(delimiter: str) -> Column:
         records = csv_text.split_records(F.col("text"), delimiter)
-        widths = F.transform(records, lambda record: csv_text.count_fields(record, delimiter))
-        return bind(F.sort_array(widths), judge)
-
-    def fields(delimiter: str) -> Column:
-        return F.transform(texts, lambda record: csv_text.split_fields(record, delimiter))
+        rows = F.transform(records, lambda record: csv_text.split_fields(record, delimiter))
+        return F.when(F.col("best.delimiter") == delimiter, rows)
 
-    best = F.greatest(*(trial(delimiter, rank) for rank, delimiter in enumerate(DELIMITERS)))
-    found = with_costly_column(files, "encoding", _encoding(content))
+    found = with_costly_column(files, "encoding", _encoding(F.col("file_bytes")))
     found = with_costly_column(found, "text", bind(text, csv_text.without_mark))
-    found = with_costly_column(found, "best", best).select("*", "best.*")
-    found = found.withColumn("texts", _by_delimiter(lambda d: csv_text.split_records(F.col("text"), d)))
-    return with_costly_column(found, "rows", _by_delimiter(fields)).select(
+    found = with_costly_column(found, "best", best)
+    found = with_costly_column(found, "rows", F.coalesce(*map(rows_under, DELIMITERS)))
+    return found.select(
         *files.columns,
-        encoding,
-        "delimiter",
+        "encoding",
+        "best.delimiter",
         _has_header(F.col("rows")).alias("has_header"),
-        "column_count",
-        "consistency",
+        "best.column_count",
+        "best.consistency",
         "rows",
     )
 
@@ -80,7 +63,8 @@ def standardize(dialects: DataFrame) -> DataFrame:
 
     numbers = F.sequence(F.lit(1), "column_count")
     numbered_header = F.transform(numbers, lambda number: F.format_string("column_%d", number))
-    rows = F.when(F.col("has_header"), F.col("rows")).otherwise(F.array_prepend("rows", numbered_header))
+    headed = F.array_prepend("rows", numbered_header)
+    rows = F.when(F.col("has_header"), F.col("rows")).otherwise(headed)
     content = F.concat_ws("", F.transform(rows, record)).cast("binary")
     return with_costly_column(dialects, "file_bytes", content).drop("rows")
 
@@ -93,8 +77,23 @@ def _encoding(content: Column) -> Column:
     return choice.otherwise(LATIN_1)
 
 
-def _by_delimiter(build: Callable[[str], Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("delimiter") == each, build(each)) for each in DELIMITERS))
+def _trial(text: Column, delimiter: str) -> Column:
+    """How well a delimiter explains a text, as a struct that is greater the better it does."""
+
+    def score(widths: Column) -> Column:
+        usual = F.get(widths, (F.size(widths) / 2).cast("int"))
+        agreeing = F.size(F.filter(widths, lambda width: width == usual))
+        return F.struct(
+            (usual > 1).alias("splits"),
+            F.try_divide(agreeing, F.size(widths)).alias("consistency"),
+            usual.alias("column_count"),
+            F.lit(-DELIMITERS.index(delimiter)).alias("preference"),
+            F.when(usual.isNotNull(), delimiter).alias("delimiter"),
+        )
+
+    records = csv_text.split_records(text, delimiter)
+    widths = F.transform(records, lambda record: csv_text.count_fields(record, delimiter))
+    return bind(F.sort_array(widths), score)
 
 
 def _has_header(rows: Column) -> Column:
@@ -106,7 +105,7 @@ def _has_header(rows: Column) -> Column:
         return ~fitting_types(field).isin(0, EVERY_TYPE)
 
     def vote(others: Column, name: Column, index: Column) -> Column:
-        def judge(values: Column) -> Column:
+        def compare(values: Column) -> Column:
             mostly_typed = F.size(F.filter(values, is_typed)) * 2 > F.size(values)
             return (
                 F.when(is_typed(name), -1)
@@ -116,7 +115,7 @@ def _has_header(rows: Column) -> Column:
             )
 
         below = F.transform(others, lambda row: F.get(row, index))
-        return bind(F.filter(below, lambda value: value != ""), judge)
+        return bind(F.filter(below, lambda value: value != ""), compare)
 
     votes = bind(
         F.filter(rows, lambda row: row != first),

@@ -6,9 +6,10 @@ Facts about a file are gathered by partial aggregation; its lines are never brou
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from quayside.errors import MalformedCsvError
 from quayside.functions import csv_text
 from quayside.functions.columns import with_costly_column
 from quayside.functions.values import (
@@ -25,13 +26,6 @@ from quayside.workspace import materialize
 LOADED = "loaded"
 
 
-class MalformedCsvError(ValueError):
-    """A file is not UTF-8, has no header, breaks the quoting rule or has uneven records."""
-
-    def __init__(self, fault: str):
-        super().__init__(f"malformed CSV: {fault}")
-
-
 def read_typed(lines: DataFrame) -> DataFrame:
     """The lines of one well-formed file as a table, with types detected from all of its values."""
     headers = read_headers(lines)
@@ -46,8 +40,10 @@ def read_headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``header_line_no``, ``header`` and, if it has none to use, ``fault``."""
     text = F.col("line_text")
     line = F.when(~text.isin("", csv_text.BYTE_ORDER_MARK), F.col("line_no"))
-    firsts = lines.groupBy("object_name").agg(
-        F.min("line_no").alias("first_line_no"), F.min(line).alias("line_no")
+    firsts = materialize(
+        lines.groupBy("object_name").agg(
+            F.min("line_no").alias("first_line_no"), F.min(line).alias("line_no")
+        )
     )
     opens_file = F.col("line_no") == F.col("first_line_no")
     header = F.when(opens_file, csv_text.without_mark(text)).otherwise(text)
@@ -56,7 +52,6 @@ def read_headers(lines: DataFrame) -> DataFrame:
         .when(~F.is_valid_utf8(header), ENCODING)
         .when(~csv_text.is_well_quoted(header), QUOTING)
     )
-    firsts = materialize(firsts)
     texts = lines.join(firsts, ["object_name", "line_no"], "left_semi")
     return materialize(
         firsts.join(texts, ["object_name", "line_no"], "left").select(
@@ -90,42 +85,41 @@ def data_records(lines: DataFrame, headers: DataFrame, width: int | None = None)
 
 
 def profile_files(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per file: ``row_count``, ``columns`` with types detected from all values, ``error``."""
-    value = F.col("value")
-    is_first = F.col("index") == 0
-    faults = [ENCODING, QUOTING, WIDTH]
+    """One row per file: its ``row_count`` and typed ``columns``, or its first ``error``."""
+    value, fault = F.col("value"), F.col("fault")
+    cells = records.select("*", F.posexplode("fields").alias("index", "value"))
     per_column = (
-        records.select("object_name", "line_no", "fault", F.posexplode("fields").alias("index", "value"))
-        .where(F.col("fault").isNull() | is_first)
+        cells.where(fault.isNull() | (F.col("index") == 0))
         .groupBy("object_name", "index")
         .agg(
             F.count("*").alias("cells"),
             F.count_if(value == "").alias("null_count"),
             F.bit_and(fitting_types(value)).alias("fits"),
-            *(F.min(F.when(F.col("fault") == f, F.col("line_no"))).alias(f) for f in faults),
+            F.min(F.when(fault.isNotNull(), F.struct("line_no", fault))).alias("first_bad"),
         )
     )
     per_file = per_column.groupBy("object_name").agg(
         F.max("cells").alias("cells"),
         F.sort_array(F.collect_list(F.struct("index", "null_count", "fits"))).alias("found"),
-        *(F.min(fault).alias(fault) for fault in faults),
+        F.min("first_bad").alias("first_bad"),
     )
 
-    def profile(name, index):
+    def profile(name: Column, index: Column) -> Column:
         found = F.get("found", index)
         return F.struct(
             (index + 1).alias("column_no"),
             name.alias("column_name"),
             preferred_type(F.coalesce(found["fits"], F.lit(EVERY_TYPE))).alias("data_type"),
-            F.coalesce(found["null_count"], F.lit(0)).alias("null_count"),
+            F.zeroifnull(found["null_count"]).alias("null_count"),
         )
 
-    causes = (F.concat(F.lit(f"{fault} in line "), F.col(fault).cast("string")) for fault in faults)
+    bad_line = F.col("first_bad.line_no").cast("string")
+    cause = F.concat("first_bad.fault", F.lit(" in line "), bad_line)
     return headers.join(per_file, "object_name", "left").select(
         "object_name",
-        F.coalesce("cells", F.lit(0)).alias("row_count"),
+        F.zeroifnull("cells").alias("row_count"),
         F.transform("header", profile).alias("columns"),
-        F.coalesce("fault", *causes).alias("error"),
+        F.coalesce(fault, cause).alias("error"),
     )
 
 

@@ -15,9 +15,9 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     splits the partitions of hot keys. It can only split a join whose shuffles serve nothing else,
     so the keys are packed into a struct that no neighbouring aggregation is partitioned by.
     """
-    key = F.struct(*keys)
-    keyed_facts = facts.withColumn("lookup_key", key).drop(*keys)
-    return rows.withColumn("lookup_key", key).join(keyed_facts, "lookup_key", how).drop("lookup_key")
+    keyed_rows = rows.withColumn("lookup_key", F.struct(*keys))
+    keyed_facts = facts.withColumn("lookup_key", F.struct(*keys)).drop(*keys)
+    return keyed_rows.join(keyed_facts, "lookup_key", how).drop("lookup_key")
 
 
 def top_row(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.errors import OverLimitError
 from quayside.functions.columns import column, constant
 from quayside.operators.cells import string_cells, string_columns
 from quayside.operators.schemas import resolve_names
@@ -22,18 +23,10 @@ UNSEEN = -1
 # The greatest limit that can be asked for. It is what bounds the size of a mapping.
 MAX_LIMIT = 4096
 
-_SCREEN_ROWS = 2 * MAX_LIMIT
+_SCREEN_ROWS = 2000
 _SAVED_SCHEMA = "column_no int, column_name string, category string, code bigint"
 
 
-class OverLimitError(ValueError):
-    """Columns that had to be encoded hold more distinct values than the limit."""
-
-    def __init__(self, columns: Sequence[str], limit: int):
-        super().__init__(f"more than {limit} distinct values in: {', '.join(columns)}")
-        self.columns = list(columns)
-
-
 @dataclass(frozen=True)
 class LabelMapping:
     """For each encoded column, in output order, its categories in the order of their codes."""
@@ -180,8 +173,10 @@ def _possible_categories(rows: DataFrame, limit: int) -> list[str]:
     mapping: every column that is not ruled out here is still counted exactly, over all rows.
     """
     columns = string_columns(rows)
-    if not columns:
-        return []
-    glimpse = rows.select(*map(column, columns)).coalesce(1).limit(_SCREEN_ROWS)
-    seen = glimpse.agg(*(F.size(F.collect_set(column(name))) for name in columns)).first()
-    return [name for name, count in zip(columns, seen, strict=True) if count <= limit]
+    hashes = (F.when(column(name).isNotNull(), F.hash(column(name))) for name in columns)
+    glimpse = rows.select(*hashes).take(_SCREEN_ROWS + limit)
+    return [
+        name
+        for index, name in enumerate(columns)
+        if len({row[index] for row in glimpse} - {None}) <= limit
+    ]

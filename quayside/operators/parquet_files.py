@@ -9,9 +9,10 @@ from collections.abc import Sequence
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from quayside.operators.labels import CATEGORY_LIMIT, OverLimitError
+from quayside.errors import OverLimitError
+from quayside.operators.labels import CATEGORY_LIMIT
 from quayside.operators.schemas import resolve_names
 from quayside.sources.files import for_each_file
 from quayside.sources.outputs import DEFAULT_CODEC
@@ -20,10 +21,10 @@ _DAMAGE = (pa.ArrowException, OSError, ValueError)
 _TEXT_TYPES = (pa.string(), pa.large_string(), pa.string_view())
 
 
-def with_shape(files: DataFrame, content: Column, drop: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``parquet_rows`` and ``parquet_columns``, or ``parquet_error``, where content is given.
+def with_shape(files: DataFrame) -> DataFrame:
+    """Turn ``file_bytes`` into ``parquet_rows`` and ``parquet_columns``, or a ``parquet_error``.
 
-    Every page is decoded, so damage behind an intact footer is found too.
+    Every page is decoded, so damage behind an intact footer is found too. Null gives nulls.
     """
 
     def measure(content: bytes | None) -> tuple:
@@ -37,11 +38,11 @@ def with_shape(files: DataFrame, content: Column, drop: tuple[str, ...] = ()) ->
             return None, None, str(error)
 
     return for_each_file(
-        files.withColumn("parquet_bytes", content).drop(*drop),
+        files,
         measure,
-        ["parquet_bytes"],
+        ["file_bytes"],
         "parquet_rows bigint, parquet_columns int, parquet_error string",
-        drop=["parquet_bytes"],
+        drop=["file_bytes"],
     )
 
 
@@ -54,7 +55,7 @@ def encode_each(
     """Label-encode every file with a mapping fitted on its own rows, by the rules of ``labels``.
 
     ``file_bytes`` becomes the encoded file, and ``codes`` lists its mapping with row counts.
-    A file that is unreadable or refused has null in both and an ``error``.
+    A file that is unreadable or refused has null in both and an ``input_error``.
     """
 
     def encode(content: bytes | None) -> tuple:
@@ -72,7 +73,7 @@ def encode_each(
         encode,
         ["file_bytes"],
         "file_bytes binary, codes array<struct<column_name: string, category: string,"
-        " code: bigint, row_count: bigint>>, error string",
+        " code: bigint, row_count: bigint>>, input_error string",
         drop=["file_bytes"],
     )
 
@@ -86,7 +87,8 @@ def _fit_table(
         return pc.value_counts(table[index].cast(pa.large_string()).drop_null()).sort(by="values")
 
     if columns is None:
-        found = {index: count(index) for index, kind in enumerate(table.schema.types) if _is_text(kind)}
+        texts = [index for index, kind in enumerate(table.schema.types) if _is_text(kind)]
+        found = {index: count(index) for index in texts}
         return {index: counts for index, counts in found.items() if 0 < len(counts) <= limit}
     names = table.column_names
     found = {index: count(index) for index in map(names.index, resolve_names(names, columns))}
@@ -95,7 +97,7 @@ def _fit_table(
     return found
 
 
-def _encode_table(table: pa.Table, fitted: dict[int, pa.StructArray]) -> tuple[pa.Table, list[tuple]]:
+def _encode_table(table: pa.Table, fitted: dict[int, pa.StructArray]) -> tuple[pa.Table, list]:
     encoded = table.select([index for index in range(table.num_columns) if index not in fitted])
     codes = []
     for position, (index, counts) in enumerate(fitted.items()):

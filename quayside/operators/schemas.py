@@ -7,13 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
-class MissingColumnsError(ValueError):
-    """An input lacks columns that the job needs."""
-
-    def __init__(self, columns: Sequence[str]):
-        super().__init__(f"the input lacks the columns: {', '.join(columns)}")
-        self.columns = list(columns)
+from quayside.errors import MissingColumnsError
 
 
 def resolve_names(present: Sequence[str], wanted: Iterable[str]) -> list[str]:

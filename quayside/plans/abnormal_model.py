@@ -58,7 +58,8 @@ def train(results: DataFrame, model_folder: str) -> None:
     intercept, weights = _fit(examples, [_level_count(mapping, term) for term in TERMS])
     entries = [([], [intercept]), *zip(map(list, TERMS), weights, strict=True)]
     mapping.save(spark, f"{model_folder}/mapping")
-    write_parquet(small_table(spark, entries, _WEIGHTS_SCHEMA).coalesce(1), f"{model_folder}/weights")
+    weight_table = small_table(spark, entries, _WEIGHTS_SCHEMA).coalesce(1)
+    write_parquet(weight_table, f"{model_folder}/weights")
 
 
 def score(results: DataFrame, model_folder: str) -> DataFrame:

@@ -1,24 +1,14 @@
 """Encoding result files where they have landed, each into its own bucket."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.keyed import spread
-from quayside.operators.labels import CATEGORY_LIMIT
 from quayside.operators.parquet_files import encode_each
 from quayside.operators.routing import ENCODED_OBJECT
 from quayside.sources.buckets import BucketStore
-from quayside.workspace import materialize
-
-
-class EncodedFiles(NamedTuple):
-    """``inputs`` has each file's ``codes`` or ``error``; ``receipts`` are those of the outputs."""
-
-    inputs: DataFrame
-    receipts: DataFrame
 
 
 def encode_result_files(
@@ -26,17 +16,17 @@ def encode_result_files(
     store: BucketStore,
     encoded_object: str = ENCODED_OBJECT,
     columns: Sequence[str] | None = None,
-    limit: int = CATEGORY_LIMIT,
+    *,
+    held: DataFrame | None = None,
     keep_versions: bool = False,
-) -> EncodedFiles:
+) -> DataFrame:
     """Encode many small files in one job, each with a mapping fitted on its own rows.
 
     ``files`` has ``bucket_name``, ``precedence`` and ``file_bytes``. Without ``columns`` each
-    file's data decides what is a category. A file that fails is reported and stops no other.
+    file's data decides what is a category. Returns a receipt per file, with its ``codes`` or its
+    ``error``; a file that fails stops no other. The last two options are ``BucketStore.put``'s.
     """
-    encoded = materialize(encode_each(spread(files, "bucket_name", "precedence"), columns, limit))
-    outputs = encoded.where(F.col("error").isNull()).select(
-        "bucket_name", F.lit(encoded_object).alias("object_name"), "precedence", "file_bytes"
-    )
-    receipts = store.put(outputs, keep_versions=keep_versions)
-    return EncodedFiles(encoded.drop("file_bytes"), receipts)
+    encoded = encode_each(spread(files, "bucket_name", "precedence"), columns)
+    outputs = encoded.withColumn("object_name", F.lit(encoded_object))
+    receipts = store.put(outputs, held=held, keep_versions=keep_versions)
+    return receipts.withColumn("error", F.coalesce("input_error", "error")).drop("input_error")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.precedence import precedence, sortable
@@ -13,15 +13,6 @@ from quayside.sources.versions import OBJECT, VERSION, live_versions
 from quayside.workspace import materialize
 
 
-def _size():
-    return F.octet_length("file_bytes").cast("long")
-
-
-def _digest():
-    """Stands in for the content wherever two versions are compared, so no bytes are shuffled."""
-    return F.unhex(F.sha2("file_bytes", 256))
-
-
 def live_inventory(versions: DataFrame) -> DataFrame:
     """``size_bytes``, ``md5`` and ``modified_at`` of each live object."""
     facts = versions.select(
@@ -56,7 +47,8 @@ def restore_as_of(versions: DataFrame, moment: datetime, area: BucketStore) -> D
         .select(*OBJECT, "past.generation", since_then.alias("since_then"))
     )
     manifest = versions.select(*VERSION, "file_bytes").join(recovered, VERSION)
-    return area.put(manifest.withColumn("precedence", precedence(at, sortable(F.col("generation")))))
+    order = precedence(at, sortable(F.col("generation")))
+    return area.put(manifest.withColumn("precedence", order))
 
 
 def folder_rollup(versions: DataFrame) -> DataFrame:
@@ -71,12 +63,13 @@ def folder_rollup(versions: DataFrame) -> DataFrame:
         (F.sum(size) - live_bytes).alias("old_bytes"),
     )
 
-    def folder_at(_, depth):
+    def folder_at(_: Column, depth: Column) -> Column:
         prefix = F.call_function("substring_index", F.col("object_name"), F.lit("/"), depth)
         return F.when(depth == 0, "").otherwise(F.concat(prefix, F.lit("/")))
 
+    enclosing = F.transform(F.split("object_name", "/"), folder_at)
     return (
-        per_object.withColumn("folder", F.explode(F.transform(F.split("object_name", "/"), folder_at)))
+        per_object.withColumn("folder", F.explode(enclosing))
         .groupBy("bucket_name", "folder")
         .agg(*(F.sum(name).alias(name) for name in per_object.columns[len(OBJECT) :]))
     )
@@ -103,3 +96,12 @@ def redundant_copies(versions: DataFrame) -> DataFrame:
             F.sum(F.when(repeats, F.col("size_bytes")).otherwise(0)).alias("redundant_bytes"),
         )
     )
+
+
+def _size() -> Column:
+    return F.octet_length("file_bytes").cast("long")
+
+
+def _digest() -> Column:
+    """Stands in for the content wherever two versions are compared, so no bytes are shuffled."""
+    return F.unhex(F.sha2("file_bytes", 256))

@@ -24,12 +24,13 @@ def text_cells(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     Damage is tolerated: missing fields are null, and surplus ones are dropped. Under a repeated
     name the last column counts.
     """
-    header = F.col("header")
-    columns = F.transform(
-        F.array_distinct(header),
-        lambda name: F.struct(name.alias("column_name"), csv_files.last_index(header, name).alias("at")),
-    )
-    records = csv_files.explode_records(csv_files.with_records(files), *keep, columns.alias("columns"))
+
+    def located(name: Column) -> Column:
+        index = csv_files.last_index(F.col("header"), name)
+        return F.struct(name.alias("column_name"), index.alias("at"))
+
+    columns = F.transform(F.array_distinct("header"), located).alias("columns")
+    records = csv_files.explode_records(csv_files.with_records(files), *keep, columns)
     return records.select(*keep, "record_no", "fields", F.inline("columns")).select(
         *keep, "record_no", "column_name", F.get("fields", "at").alias("cell_value")
     )
@@ -67,6 +68,7 @@ def header_changes(versions: DataFrame) -> DataFrame:
     )
     new, old = F.col("current.header"), F.col("previous.header")
     added, removed = F.array_except(new, old), F.array_except(old, new)
+    change_kind = F.when(F.size(added) + F.size(removed) > 0, "names").otherwise("layout")
 
     def listed(fields: Column) -> Column:
         return F.array_join(F.sort_array(fields), ",")
@@ -79,7 +81,7 @@ def header_changes(versions: DataFrame) -> DataFrame:
             F.col("previous.generation").alias("previous_generation"),
             listed(added).alias("added"),
             listed(removed).alias("removed"),
-            F.when(F.size(added) + F.size(removed) > 0, "names").otherwise("layout").alias("change_kind"),
+            change_kind.alias("change_kind"),
         )
     )
 
@@ -89,16 +91,21 @@ def name_collisions(versions: DataFrame) -> DataFrame:
     name, extension = F.col("object_name"), F.lit(CSV)
     objects = (
         live_generations(csv_versions(versions))
-        .select(*OBJECT, dataset_name(name, extension).alias("dataset"), table_name(name, extension).alias("table_name"))
+        .withColumn("dataset", dataset_name(name, extension))
+        .withColumn("table_name", table_name(name, extension))
         .where(has_table())
     )
-    folded = F.concat_ws(".", *(folded_name(F.col(part)) for part in TABLE))
-    tables = objects.groupBy(TABLE).agg(F.count("*").alias("same_table")).withColumn("catalog_name", folded)
+    tables = (
+        objects.groupBy(TABLE)
+        .agg(F.count("*").alias("same_table"))
+        .withColumn("catalog_name", F.concat_ws(".", *(folded_name(F.col(part)) for part in TABLE)))
+    )
     crowded = (
         tables.groupBy("catalog_name")
         .agg(F.sum("same_table").alias("same_catalog_name"))
         .where(F.col("same_catalog_name") > 1)
     )
-    return lookup(objects, lookup(tables, crowded, ["catalog_name"], "inner"), TABLE, "inner").select(
+    colliding = lookup(tables, crowded, ["catalog_name"], "inner")
+    return lookup(objects, colliding, TABLE, "inner").select(
         *OBJECT, *TABLE, "catalog_name", "same_table", "same_catalog_name"
     )

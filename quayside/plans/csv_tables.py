@@ -83,13 +83,14 @@ def column_statistics(loads: LineLoads) -> DataFrame:
         .alias("other"),
     )
     exact_sum = F.sum(F.col("whole").cast("decimal(18,0)") * F.col("count").cast("decimal(19,0)"))
+    real_sum = F.sum(F.col("real") * F.col("count"))
     measures = (
         typed.groupBy(typed.columns)
         .count()
         .groupBy(key)
         .agg(
             F.count("*").alias("distinct_count"),
-            F.coalesce(exact_sum.cast("double"), F.sum(F.col("real") * F.col("count"))).alias("total"),
+            F.coalesce(exact_sum.cast("double"), real_sum).alias("total"),
         )
     )
     return columns.join(measures, key, "left").select(
@@ -113,7 +114,8 @@ def load_with_quarantine(
     """
     checked = materialize(csv_lines.check_against_schema(lines, fields))
     is_loaded = F.col("status") == csv_lines.LOADED
-    set_aside = checked.where(~is_loaded).select("line_no", "line_text", F.col("status").alias("reason"))
+    reason = F.col("status").alias("reason")
+    set_aside = checked.where(~is_loaded).select("line_no", "line_text", reason)
     warehouse.replace(dataset, table_name + QUARANTINE_SUFFIX, set_aside)
     warehouse.replace(dataset, table_name, checked.where(is_loaded).select("typed.*"))
     return checked.select("line_no", "status", "typed.*")
@@ -127,17 +129,24 @@ def union_by_header(
     A file counts as having a header if that names the first of ``columns``. Returns the records,
     and the files that were left out with their ``reason``.
     """
-    folded = F.transform("header", lambda field: names.ascii_lower(field))
-    positions = F.transform(F.lit(list(columns)), lambda n: csv_files.last_index(folded, names.ascii_lower(n)))
-    reason = F.coalesce("fault", F.when(F.col("positions")[0].isNull(), csv_files.NO_HEADER))
-    parsed = csv_files.inspect(files).withColumn("positions", positions).withColumn("reason", reason)
+    header = F.transform("header", names.ascii_lower)
+    wanted = F.transform(F.lit(list(columns)), names.ascii_lower)
+    positions = F.transform(wanted, lambda name: csv_files.last_index(header, name))
+    lacks_header = F.when(F.col("positions")[0].isNull(), csv_files.NO_HEADER)
+    parsed = (
+        csv_files.inspect(files)
+        .withColumn("positions", positions)
+        .withColumn("reason", F.coalesce("fault", lacks_header))
+    )
     records = csv_files.explode_records(parsed.where(F.col("reason").isNull()), *keep, "positions")
     values = [F.get("fields", F.col("positions")[i]).alias(name) for i, name in enumerate(columns)]
     left_out = parsed.where(F.col("reason").isNotNull()).select(*keep, "reason")
     return records.select(*keep, "record_no", *values), left_out
 
 
-def load_live_objects(versions: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Loads:
+def load_live_objects(
+    versions: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
+) -> Loads:
     """Load every live object that has a load route, oldest first, without any notification."""
     # Hex keeps code point order, and the space sorts a shorter bucket name before a longer one.
     tie = F.concat_ws(" ", F.hex("bucket_name"), "object_name")
@@ -146,7 +155,8 @@ def load_live_objects(versions: DataFrame, warehouse: Warehouse, rules: Rules =
         F.lit(None).cast("string").alias("version_id"),
         precedence(F.col("created_at"), tie).alias("precedence"),
     )
-    return load_objects(with_routes(live, rules).where(has_table()), VersionTable(versions), warehouse)
+    requests = with_routes(live, rules).where(has_table())
+    return load_objects(requests, VersionTable(versions), warehouse)
 
 
 def rebuild_tables(

@@ -72,14 +72,15 @@ def encode_with_saved_mapping(
     """Encode a later export without refitting, so that its codes agree with an earlier one's."""
     rows = read_parquet(spark, input_path)
     saved = LabelMapping.load(spark, mapping_path)
-    spelled = zip(resolve_names(rows.columns, saved.columns), saved.categories.values(), strict=True)
-    return write_encoded(rows, LabelMapping(dict(spelled)), result_folder, codec)
+    spelled = resolve_names(rows.columns, saved.columns)
+    mapping = LabelMapping(dict(zip(spelled, saved.categories.values(), strict=True)))
+    return write_encoded(rows, mapping, result_folder, codec)
 
 
 def encode_together(
     exports: Mapping[str, DataFrame], result_folder: str, limit: int = CATEGORY_LIMIT
 ) -> Encoded:
-    """Encode several exports as one, so that their codes agree; ``export_name`` tells them apart."""
+    """Encode several exports as one, so that their codes agree. Rows gain an ``export_name``."""
     combined = union_labelled(exports, "export_name")
     return write_encoded(combined, fit_detected(combined.drop("export_name"), limit), result_folder)
 

@@ -118,7 +118,11 @@ def stale_loads(feed: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def replay_missed(
-    feed: DataFrame, versions: DataFrame, replays: AppendLog, entry: str, rules: Rules = DEFAULT_RULES
+    feed: DataFrame,
+    versions: DataFrame,
+    replays: AppendLog,
+    entry: str,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """List the versions that were never announced, and announce those that still matter.
 
@@ -126,12 +130,13 @@ def replay_missed(
     """
     announced = read_arrivals(feed).select(VERSION).distinct()
     live = live_generations(versions).withColumn("is_live", F.lit(True))
+    is_routed = route_of(F.col("object_name"), rules) != IGNORE
     missed = materialize(
         versions.select(*VERSION, "created_at")
         .join(announced, VERSION, "left_anti")
         .join(live, VERSION, "left")
         .fillna({"is_live": False})
-        .withColumn("needs_replay", F.col("is_live") & (route_of(F.col("object_name"), rules) != IGNORE))
+        .withColumn("needs_replay", F.col("is_live") & is_routed)
     )
     order = precedence(F.col("created_at"), sortable(F.col("generation")))
     replays.append(announce(missed.where("needs_replay").withColumn("precedence", order)), entry)

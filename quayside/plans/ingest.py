@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import names
-from quayside.functions.precedence import PRECEDENCE_TYPE, precedence, sortable
-from quayside.operators.keyed import top_row
+from quayside.functions.precedence import PRECEDENCE_TYPE, precedence
+from quayside.operators.landing import changed_copies, plan_copies
 from quayside.sources import folders
 from quayside.sources.buckets import RECEIPT_COLUMNS, BucketStore
 from quayside.sources.directories import list_directories
@@ -29,15 +29,20 @@ logger = logging.getLogger(__name__)
 
 COPIED = "copied"
 FAILED = "failed"
+SUCCEEDED = "succeeded"
+
+DAILY_RUN = "daily-ingest"
 RETRY_DELAY = timedelta(minutes=10)
 
 SOURCES_SCHEMA = "source_id bigint, directory string, bucket_name string, landing_prefix string"
+LAUNCH_SCHEMA = "run_id string, source_id bigint, status string, copied bigint, failed bigint"
+
+# A file is known by its ``source_uri`` or, in a snapshot, its ``file_id``; the other is null.
 AUDIT_SCHEMA = (
     "run_id string, attempt int, source_id bigint, file_name string, file_id bigint,"
     " source_uri string, reason string, bucket_name string, object_name string, status string,"
     f" precedence {PRECEDENCE_TYPE}, {RECEIPT_COLUMNS}"
 )
-LAUNCH_SCHEMA = "run_id string, source_id bigint, status string, copied bigint, failed bigint"
 
 
 @dataclass(frozen=True)
@@ -57,63 +62,11 @@ class Run:
         return f"{self.name}.{self.started_at:%f}"
 
 
-def plan_copies(listing: DataFrame, run: Run) -> DataFrame:
-    """The entries that an ingest takes, each with the object it lands in.
-
-    Where sources share an object, it ends up as if they had been ingested by rising ``source_id``.
-    """
-    file_name = F.col("file_name")
-    order = F.concat(sortable(F.col("source_id")), F.lit("/"), file_name)
-    return (
-        listing.withColumnRenamed("entry_name", "file_name")
-        .where(names.has_extension(file_name))
-        .withColumn("object_name", names.landing_name(F.col("landing_prefix"), file_name))
-        .withColumn("precedence", precedence(F.lit(run.started_at), order))
-    )
-
-
-def changed_copies(copies: DataFrame, stored: DataFrame) -> DataFrame:
-    """The planned copies whose object is missing or looks out of date, with the ``reason``.
-
-    ``stored`` has the ``size_bytes`` and ``modified_at`` of each object. No content is compared,
-    so an unchanged file is never fetched.
-    """
-    readable = copies.where(F.col("size_bytes").isNotNull())
-    offered = top_row(
-        readable.select(*OBJECT, "precedence", "size_bytes", "modified_at"), OBJECT, "precedence"
-    )
-    held = stored.select(*OBJECT, F.struct("size_bytes", "modified_at").alias("held"))
-    reason = (
-        F.when(F.col("held").isNull(), "new")
-        .when(F.col("size_bytes") != F.col("held.size_bytes"), "size")
-        .when(F.col("modified_at").isNull(), "time")
-        .when(F.col("modified_at") > F.col("held.modified_at"), "time")
-    )
-    due = offered.join(held, OBJECT, "left").select(*OBJECT, "precedence", reason.alias("reason"))
-    return readable.join(due.where(F.col("reason").isNotNull()), [*OBJECT, "precedence"])
-
-
-def landing_changes(before: DataFrame, after: DataFrame, audit: DataFrame) -> DataFrame:
-    """What a run did to each object, given inventories from before and after it and its audit."""
-    earlier = before.select(*OBJECT, F.struct("size_bytes", "md5").alias("earlier"))
-    written = audit.where("is_final").select(*OBJECT, "is_final")
-    outcome = (
-        F.when(F.col("is_final").isNull(), "kept")
-        .when(F.col("earlier").isNull(), "added")
-        .when(F.col("earlier") == F.struct("size_bytes", "md5"), "rewritten")
-        .otherwise("replaced")
-    )
-    return (
-        after.join(earlier, OBJECT, "left")
-        .join(written, OBJECT, "left")
-        .select(*OBJECT, "size_bytes", "md5", outcome.alias("outcome"))
-    )
-
-
 class Ingest:
     """Copies into ``store``, and keeps an ``audit`` and a ``launches`` table in ``state_folder``.
 
-    ``sources`` have ``SOURCES_SCHEMA``. Their directories are reached through ``remote``.
+    ``sources`` have ``SOURCES_SCHEMA``, and their directories are reached through ``remote``.
+    Every method returns the audit rows of its run.
     """
 
     def __init__(
@@ -132,16 +85,20 @@ class Ingest:
         self.launches = AppendLog(spark, f"{state_folder}/launches", LAUNCH_SCHEMA)
 
     def copy_directory(
-        self, directory: str, bucket: str, prefix: str = names.DEFAULT_PREFIX, run: Run | None = None
+        self,
+        directory: str,
+        bucket: str,
+        prefix: str = names.DEFAULT_PREFIX,
+        run: Run | None = None,
     ) -> DataFrame:
-        """Ingest one remote directory, and return the run's audit rows."""
+        """Ingest one remote directory."""
         source = small_table(self.spark, [(0, directory, bucket, prefix)], SOURCES_SCHEMA)
         return self.copy_sources(source, run)
 
     def copy_sources(self, sources: DataFrame, run: Run | None = None) -> DataFrame:
-        """Ingest many directories in one job, changed or not, and return the run's audit rows."""
+        """Ingest many directories in one job, copying every file whether it changed or not."""
         run = run or Run()
-        audit = self._copy_listed(sources, run, attempt=1)
+        audit = self._copy_all(sources, run, attempt=1)
         self._report_launches(sources, audit, run)
         return audit
 
@@ -151,15 +108,15 @@ class Ingest:
         """What a daily schedule calls: copy everything, and try once more if that fails.
 
         A run that broke off is repeated. One that finished with failures tries those again, not
-        the files that it has landed. Returns the audit row that counts for each file.
+        the files that it has landed. Of a file that was tried twice, the second row is returned.
         """
-        run = run or Run("daily-ingest")
+        run = run or Run(DAILY_RUN)
         try:
-            audit = self._copy_listed(sources, run, attempt=1)
+            audit = self._copy_all(sources, run, attempt=1)
         except Exception:
             logger.exception("Run %s broke off and will be repeated", run.name)
             time.sleep(retry_delay.total_seconds())
-            audit = self._copy_listed(sources, run, attempt=2)
+            audit = self._copy_all(sources, run, attempt=2)
         else:
             if not audit.where(F.col("status") == FAILED).isEmpty():
                 time.sleep(retry_delay.total_seconds())
@@ -167,24 +124,27 @@ class Ingest:
         self._report_launches(sources, audit, run)
         return audit
 
-    def copy_changed(self, listing: DataFrame, stored: DataFrame, run: Run | None = None) -> DataFrame:
-        """Ingest only new and changed files, and return their audit rows with the ``reason``."""
+    def copy_listing(self, listing: DataFrame, run: Run | None = None) -> DataFrame:
+        """Ingest from a listing that is already at hand."""
         run = run or Run()
-        due = changed_copies(plan_copies(listing, run), stored)
-        return self._audited(run, 1, lambda: self._put(due))
+        return self._audited(run, 1, lambda: self._put(plan_copies(listing, run.started_at)))
 
-    def copy_listing(self, listing: DataFrame, run: Run | None = None) -> DataFrame:
-        """Ingest from a listing that is already at hand, and return the run's audit rows."""
-        return self._copy(listing, run or Run(), attempt=1)
+    def copy_changed(
+        self, listing: DataFrame, stored: DataFrame | None = None, run: Run | None = None
+    ) -> DataFrame:
+        """Ingest only the new and changed files of a listing that has sizes and times.
+
+        ``stored`` describes the objects to compare with; by default the store is listed.
+        """
+        run = run or Run()
+        stored = self.store.list_objects() if stored is None else stored
+        due = changed_copies(plan_copies(listing, run.started_at), stored)
+        return self._audited(run, 1, lambda: self._put(due))
 
     def copy_export(
         self, path: str, bucket: str, object_name: str, run: Run | None = None
     ) -> DataFrame:
-        """Land one export under ``object_name``, and return its audit row.
-
-        A large export is a folder of parts. These are copied in parallel beside their final place,
-        and the folder gets its name only once all are there.
-        """
+        """Land one export under ``object_name``. A large one is a folder, copied part by part."""
         run = run or Run()
         path = folders.qualified(self.spark, path)
         manifest = small_table(
@@ -196,23 +156,37 @@ class Ingest:
         def copy() -> DataFrame:
             if not folders.is_folder(self.spark, path):
                 return self.store.put(manifest)
-            size = self.store.put_folder(self.spark, path, bucket, object_name)
+            size = self.store.put_folder(path, bucket, object_name)
             return manifest.withColumns({"size_bytes": F.lit(size), "is_final": F.lit(True)})
 
         return self._audited(run, 1, copy)
 
-    def _copy_listed(self, sources: DataFrame, run: Run, attempt: int) -> DataFrame:
-        return self._copy(materialize(list_directories(sources, self.remote)), run, attempt)
+    def _copy_all(
+        self, sources: DataFrame, run: Run, attempt: int, landed: DataFrame | None = None
+    ) -> DataFrame:
+        """List the sources and copy their files, but for those that this run has ``landed``."""
+
+        def copy() -> DataFrame:
+            listing = materialize(list_directories(sources, self.remote))
+            copies, held = plan_copies(listing, run.started_at), None
+            if landed is not None:
+                copies = copies.join(landed, ["source_id", "file_name"], "left_anti")
+                held = landed.where("is_final")
+            unlisted = listing.where(F.col("listing_error").isNotNull()).select(
+                "source_id",
+                "bucket_name",
+                F.col("directory").alias("source_uri"),
+                F.col("listing_error").alias("error"),
+                F.lit(False).alias("is_final"),
+            )
+            return self._put(copies, held).unionByName(unlisted, allowMissingColumns=True)
+
+        return self._audited(run, attempt, copy)
 
     def _retry_failures(self, sources: DataFrame, first: DataFrame, run: Run) -> DataFrame:
         landed = first.where(F.col("status") == COPIED)
-        failed_sources = sources.join(first.where(F.col("status") == FAILED), "source_id", "left_semi")
-        missing = list_directories(failed_sources, self.remote).join(
-            landed.select("source_id", F.col("file_name").alias("entry_name")),
-            ["source_id", "entry_name"],
-            "left_anti",
-        )
-        second = self._copy(materialize(missing), run, attempt=2, held=first.where("is_final"))
+        failed = first.where(F.col("status") == FAILED).select("source_id").distinct()
+        second = self._copy_all(sources.join(failed, "source_id"), run, attempt=2, landed=landed)
         overtaken = (
             landed.where("is_final")
             .join(second.where("is_final"), OBJECT, "left_semi")
@@ -225,23 +199,10 @@ class Ingest:
             .unionByName(second)
         )
 
-    def _copy(
-        self, listing: DataFrame, run: Run, attempt: int, held: DataFrame | None = None
-    ) -> DataFrame:
-        def copy() -> DataFrame:
-            receipts = self._put(plan_copies(listing, run), held)
-            if "listing_error" not in listing.columns:
-                return receipts
-            unlisted = listing.where(F.col("listing_error").isNotNull()).select(
-                "source_id",
-                "bucket_name",
-                F.col("directory").alias("source_uri"),
-                F.col("listing_error").alias("error"),
-                F.lit(False).alias("is_final"),
-            )
-            return receipts.unionByName(unlisted, allowMissingColumns=True)
-
-        return self._audited(run, attempt, copy)
+    def _put(self, copies: DataFrame, held: DataFrame | None = None) -> DataFrame:
+        return self.store.put(
+            copies, held=held, keep_versions=self.keep_versions, remote=self.remote
+        )
 
     def _audited(self, run: Run, attempt: int, copy: Callable[[], DataFrame]) -> DataFrame:
         """Run ``copy`` and audit its receipts, unless this attempt is in the audit already."""
@@ -252,17 +213,14 @@ class Ingest:
         facts = {"run_id": F.lit(run.name), "attempt": F.lit(attempt), "status": status}
         return self.audit.append(copy().to(self.audit.schema).withColumns(facts), entry)
 
-    def _put(self, copies: DataFrame, held: DataFrame | None = None) -> DataFrame:
-        return self.store.put(copies, held=held, keep_versions=self.keep_versions, remote=self.remote)
-
     def _report_launches(self, sources: DataFrame, audit: DataFrame, run: Run) -> None:
         """One row per source; it has failed if its listing or any of its copies has."""
-        status = F.col("status")
-        counts = (
+        launches = (
             sources.select("source_id")
-            .unionByName(audit.select("source_id", status), allowMissingColumns=True)
+            .unionByName(audit.select("source_id", "status"), allowMissingColumns=True)
             .groupBy("source_id")
-            .agg(F.count_if(status == COPIED).alias("copied"), F.count_if(status == FAILED).alias("failed"))
+            .agg(*(F.count_if(F.col("status") == each).alias(each) for each in (COPIED, FAILED)))
+            .withColumn("status", F.when(F.col(FAILED) > 0, FAILED).otherwise(SUCCEEDED))
+            .withColumn("run_id", F.lit(run.name))
         )
-        verdict = F.when(F.col("failed") > 0, FAILED).otherwise("succeeded")
-        self.launches.append(counts.withColumns({"run_id": F.lit(run.name), "status": verdict}), run.key)
+        self.launches.append(launches, run.key)

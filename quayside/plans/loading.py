@@ -2,21 +2,21 @@
 
 A load replaces its table, so of many loads of one table only the last good one has to be written.
 Every object is checked once, however often it was asked for; then each table is written once.
-Small objects are checked together in one job. Large ones are read by all workers, one by one.
+Small objects are checked together in one job. Each large one is read by all workers.
 """
 
 import logging
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.errors import RefusedError, describe_bad_input
+from quayside.functions import names
 from quayside.functions.columns import with_costly_column
-from quayside.functions.names import CSV, PARQUET, dataset_name, table_name
 from quayside.functions.precedence import PRECEDENCE_TYPE
-from quayside.operators import csv_files, csv_lines, parquet_files
+from quayside.operators import csv_files, parquet_files
+from quayside.operators.csv_lines import typed_rows
 from quayside.operators.keyed import lookup, winners
 from quayside.operators.routing import LOAD_CSV, LOAD_PARQUET, LOADS, has_table
 from quayside.operators.schemas import union_all
@@ -26,13 +26,16 @@ from quayside.sources.files import FileAccess, for_each_file
 from quayside.sources.large_csv import read_csv
 from quayside.sources.tables import read_parquet, small_table
 from quayside.sources.versions import OBJECT, VersionTable
-from quayside.sources.warehouse import TABLE, ForeignTableError, Warehouse
+from quayside.sources.warehouse import TABLE, Warehouse
 from quayside.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
 ObjectSource = BucketStore | VersionTable
 
+# What tells one object's content from another's. A null ``version_id`` means the current content.
+CONTENT = [*OBJECT, "version_id"]
+
 # What is recorded about the load that a table holds. ``columns`` is known for small CSV files.
 HELD_LOAD_SCHEMA = (
     "dataset string, table_name string, bucket_name string, object_name string,"
@@ -41,9 +44,8 @@ HELD_LOAD_SCHEMA = (
     " column_name: string, data_type: string, null_count: bigint>>, table_location string"
 )
 
+NO_OBJECT = "the object does not exist"
 _EMPTY_NAME = "the object's name gives an empty dataset or table name"
-_SOURCE = [*OBJECT, "version_id"]
-_DAMAGE_CONDITIONS = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "PARQUET_TYPE")
 
 
 class Loads(NamedTuple):
@@ -62,19 +64,19 @@ def load_file(path: str, object_name: str, warehouse: Warehouse) -> Row:
     Returns ``dataset``, ``table_name`` and, if the content could not be loaded, the ``error``.
     The table then stays as it was.
     """
-    spark, name = warehouse.spark, F.lit(object_name)
-    read, extension = (read_csv, CSV) if object_name.endswith(CSV) else (read_parquet, PARQUET)
-    named = spark.range(1).select(dataset_name(name, F.lit(extension)), table_name(name, F.lit(extension)))
-    dataset, table = named.first()
-    error = None if dataset and table else _EMPTY_NAME
+    spark, is_csv = warehouse.spark, object_name.endswith(names.CSV)
+    name_parts = F.lit(object_name), F.lit(names.CSV if is_csv else names.PARQUET)
+    named = spark.range(1).select(names.dataset_name(*name_parts), names.table_name(*name_parts))
+    dataset, table_name = named.first()
     try:
-        if error is None:
-            warehouse.replace(dataset, table, read(spark, path))
+        if not (dataset and table_name):
+            raise RefusedError(_EMPTY_NAME)
+        warehouse.replace(dataset, table_name, (read_csv if is_csv else read_parquet)(spark, path))
+        error = None
     except Exception as failure:
-        error = content_error(failure)
-    if error:
-        logger.warning("%s was not loaded into %s.%s: %s", path, dataset, table, error)
-    return Row(dataset=dataset, table_name=table, error=error)
+        error = describe_bad_input(failure)
+        logger.warning("%s was not loaded into %s.%s: %s", object_name, dataset, table_name, error)
+    return Row(dataset=dataset, table_name=table_name, error=error)
 
 
 def load_objects(
@@ -82,71 +84,66 @@ def load_objects(
 ) -> Loads:
     """Leave the tables as if the requested loads had run one after another, by ``precedence``.
 
-    ``requests`` are routed objects with a ``version_id``, which may be null; rows that are no
-    loads pass through. A failed load changes nothing and stops no other. ``held`` lists what the
-    tables hold now, so that a late request cannot undo a later one.
+    ``requests`` are routed objects with a ``version_id``; rows that are no loads pass through.
+    A failed load changes nothing and stops no other. ``held`` lists what the tables hold now, so
+    that a late request cannot undo a later one.
     """
     requests = materialize(requests)
-    checked = _check(requests.where(has_table()).select(*_SOURCE, "route").distinct(), objects)
-    claims = requests.where(has_table()).select(*TABLE, *_SOURCE, "route", "precedence")
-    replaced = []
-    while True:
-        good = lookup(claims, checked.where(F.col("error").isNull()), _SOURCE, "inner")
-        written, all_succeeded = _write(winners(good, TABLE, held).drop("error"), objects, warehouse)
-        replaced.append(written.where(F.col("error").isNull()))
+    claims = requests.where(has_table()).select(*TABLE, *CONTENT, "precedence")
+    checked = _check(requests.where(has_table()).select(*CONTENT, "route").distinct(), objects)
+    replaced = [small_table(warehouse.spark, [], HELD_LOAD_SCHEMA)]
+    is_good = F.col("error").isNull()
+    while not (good := checked.where(is_good).drop("error")).isEmpty():
+        chosen = materialize(winners(lookup(claims, good, CONTENT, "inner"), TABLE, held))
+        written, all_succeeded = _write(chosen, objects, warehouse)
+        replaced.append(written.where(is_good))
         if all_succeeded:
             break
         # Damage that shows only on a full read: the table goes to its next best load instead.
-        failed = written.where(F.col("error").isNotNull())
-        late_errors = failed.select(*_SOURCE, F.col("error").alias("late_error"))
-        checked = materialize(
-            lookup(checked, late_errors, _SOURCE)
-            .withColumn("error", F.coalesce("error", "late_error"))
-            .drop("late_error")
-        )
-        claims = materialize(claims.join(failed, TABLE, "left_semi"))
-
-    facts = checked.select(*_SOURCE, "row_count", "column_count", "error", F.lit(True).alias("found"))
-    error = (
-        F.when(~F.col("route").isin(*LOADS), None)
-        .when(~has_table(), _EMPTY_NAME)
-        .when(F.col("found").isNull(), "the object does not exist")
-        .otherwise(F.col("error"))
+        failed = written.where(~is_good)
+        others = lookup(checked, failed.select(CONTENT), CONTENT, "left_anti")
+        checked = materialize(others.unionByName(failed.select(checked.columns)))
+        claims = materialize(claims.join(failed.select(TABLE), TABLE, "left_semi"))
+    return Loads(_outcomes(requests, checked), union_all(replaced))
+
+
+def _outcomes(requests: DataFrame, checked: DataFrame) -> DataFrame:
+    found = checked.select(*CONTENT, F.struct("row_count", "column_count", "error").alias("found"))
+    error = F.when(
+        F.col("route").isin(*LOADS),
+        F.when(~has_table(), _EMPTY_NAME)
+        .when(F.col("found").isNull(), NO_OBJECT)
+        .otherwise(F.col("found.error")),
+    )
+    loaded = F.when(has_table() & error.isNull(), F.col("found"))
+    return lookup(requests, found, CONTENT).select(
+        *requests.columns,
+        loaded["row_count"].alias("row_count"),
+        loaded["column_count"].alias("column_count"),
+        error.alias("error"),
     )
-    counts = {n: F.when(error.isNull(), F.col(n)) for n in ("row_count", "column_count")}
-    outcomes = lookup(requests, facts, _SOURCE).withColumns({**counts, "error": error}).drop("found")
-    return Loads(outcomes, union_all(replaced))
-
-
-def content_error(error: Exception) -> str:
-    """Describe an error that an object's content caused, and raise any other again.
-
-    A bad file is an outcome to record. A lost cluster is not: it must fail the run, which is then
-    repeated, rather than pass for a bad file.
-    """
-    if isinstance(error, (csv_lines.MalformedCsvError, ForeignTableError, AnalysisException)):
-        return str(error).splitlines()[0]
-    if isinstance(error, (Py4JJavaError, PySparkException)):
-        for line in str(error).splitlines():
-            if any(condition in line for condition in _DAMAGE_CONDITIONS):
-                return line.strip(": ")
-    raise error
 
 
 def _check(wanted: DataFrame, objects: ObjectSource) -> DataFrame:
     """The wanted objects that exist, located, with their counts or the ``error`` in them."""
-    spark = wanted.sparkSession
-    route, content = F.col("route"), F.col("file_bytes")
-    located = objects.locate(wanted)
-    as_csv = csv_files.inspect(objects.read(located), F.when(route == LOAD_CSV, content)).select(
+    located = materialize(objects.locate(wanted))
+    checked = _check_large(located.where("is_large"))
+    if not (small := located.where(~F.col("is_large"))).isEmpty():
+        checked = checked.unionByName(_check_small(small, objects))
+    return checked
+
+
+def _check_small(located: DataFrame, objects: ObjectSource) -> DataFrame:
+    is_csv = F.col("route") == LOAD_CSV
+    as_csv = csv_files.inspect(objects.read(located), _bytes_of(LOAD_CSV)).select(
         *located.columns,
-        content,
+        _bytes_of(LOAD_PARQUET).alias("file_bytes"),
         F.array_size("records").cast("long").alias("csv_rows"),
         F.array_size("header").alias("csv_columns"),
-        F.when(route == LOAD_CSV, F.concat(F.lit("malformed CSV: "), "fault")).alias("csv_error"),
+        F.when(is_csv, F.concat(F.lit("malformed CSV: "), "fault")).alias("csv_error"),
     )
-    checked = materialize(
-        parquet_files.with_shape(as_csv, F.when(route == LOAD_PARQUET, content), ("file_bytes",)).select(
+    return materialize(
+        parquet_files.with_shape(as_csv).select(
             *located.columns,
             F.coalesce("csv_rows", "parquet_rows").alias("row_count"),
             F.coalesce("csv_columns", "parquet_columns").alias("column_count"),
@@ -154,71 +151,84 @@ def _check(wanted: DataFrame, objects: ObjectSource) -> DataFrame:
         )
     )
 
-    def check_large(source: Row) -> tuple:
+
+def _check_large(located: DataFrame) -> DataFrame:
+    spark = located.sparkSession
+
+    def check(source: Row) -> tuple:
         try:
-            rows = _read_large(spark, source)
+            rows = _read_file(spark, source.route, source.location)
             return source.location, rows.count(), len(rows.columns), None
         except Exception as error:
-            return source.location, None, None, content_error(error)
-
-    large = checked.where("is_large").select(located.columns)
-    if results := run_jobs(spark, check_large, large.dropDuplicates(["location"]).toLocalIterator()):
-        schema = "location string, row_count bigint, column_count int, error string"
-        measured = large.join(small_table(spark, results, schema), "location")
-        checked = checked.where(~F.col("is_large")).unionByName(measured)
-    return checked.drop("route")
-
+            return source.location, None, None, describe_bad_input(error)
 
-def _read_large(spark: SparkSession, source: Row) -> DataFrame:
-    return (read_csv if source.route == LOAD_CSV else read_parquet)(spark, source.location)
+    sources = located.select("route", "location").distinct().toLocalIterator(True)
+    schema = "location string, row_count bigint, column_count int, error string"
+    return located.join(small_table(spark, run_jobs(spark, check, sources), schema), "location")
 
 
-def _write(chosen: DataFrame, objects: ObjectSource, warehouse: Warehouse) -> tuple[DataFrame, bool]:
+def _write(
+    chosen: DataFrame, objects: ObjectSource, warehouse: Warehouse
+) -> tuple[DataFrame, bool]:
     """Write one chosen object per table. Adds ``columns``, ``table_location`` and ``error``."""
     spark = warehouse.spark
     folder = scratch_folder(spark)
-    staged = _stage(materialize(chosen), objects, folder)
+    loads = chosen.withColumn("slot", F.sha2(F.to_json(F.array(*TABLE)), 256))
+    in_place = {"file": F.col("location"), "columns": F.lit(None)}
+    staged = loads.where("is_large").withColumns(in_place)
+    if not (small := loads.where(~F.col("is_large"))).isEmpty():
+        staged = staged.unionByName(_stage(small, objects, folder))
 
     def write_table(load: Row) -> tuple:
         try:
             if load.columns is None:
-                rows = _read_large(spark, load)
+                rows = _read_file(spark, load.route, load.file)
             else:
-                file = read_parquet(spark, f"{folder}/tables/slot={load.slot}", "rows array<array<string>>")
-                rows = csv_lines.typed_rows(file.select(F.explode("rows").alias("fields")), load.columns)
+                path = f"{folder}/parsed/slot={load.slot}"
+                parsed = read_parquet(spark, path, "rows array<array<string>>")
+                rows = typed_rows(parsed.select(F.explode("rows").alias("fields")), load.columns)
             return load.slot, warehouse.replace(load.dataset, load.table_name, rows), None
         except Exception as error:
-            return load.slot, None, content_error(error)
+            return load.slot, None, describe_bad_input(error)
 
     # The catalog is told of each table by name, so names and schemas come here; rows never do.
-    loads = staged.select("slot", *TABLE, "route", "location", "columns").toLocalIterator(True)
-    results = run_jobs(spark, write_table, loads)
+    tables = staged.select("slot", *TABLE, "route", "file", "columns").toLocalIterator(True)
+    results = run_jobs(spark, write_table, tables)
     written = small_table(spark, results, "slot string, table_location string, error string")
     return staged.join(written, "slot"), all(error is None for *_, error in results)
 
 
-def _stage(chosen: DataFrame, objects: ObjectSource, folder: str) -> DataFrame:
-    """Fetch all small objects in one job, and lay each out so that its table's job reads it alone."""
+def _stage(loads: DataFrame, objects: ObjectSource, folder: str) -> DataFrame:
+    """Fetch small objects in one job, and lay them out so that each table's job reads only its own.
+
+    CSV is stored parsed, with its ``columns``; Parquet becomes a ``file`` again.
+    """
     access = FileAccess()
-    route, content = F.col("route"), F.col("file_bytes")
 
-    def as_file(slot: str, location: str | None, parquet_bytes: bytes | None) -> tuple:
-        if parquet_bytes is not None:
-            location = f"{folder}/files/{slot}.parquet"
-            access.write(location, [parquet_bytes])
+    def as_file(slot: str, location: str | None, content: bytes | None) -> tuple:
+        if content is not None:
+            location = f"{folder}/{slot}.parquet"
+            access.write(location, [content])
         return (location,)
 
-    parsed = csv_files.inspect(objects.read(chosen), F.when(route == LOAD_CSV, content))
-    is_good = F.col("fault").isNull()
-    rows = F.when(is_good, csv_files.split_rows(F.col("records")))
-    laid_out = with_costly_column(parsed, "rows", rows).select(
-        *chosen.columns,
+    inspected = csv_files.inspect(objects.read(loads), _bytes_of(LOAD_CSV))
+    profiles = csv_files.column_profiles(F.col("header"), F.col("rows"))
+    parsed = with_costly_column(inspected, "rows", csv_files.split_rows(F.col("records"))).select(
+        *loads.columns,
         "rows",
-        F.when(is_good, csv_files.column_profiles(F.col("header"), F.col("rows"))).alias("columns"),
-        F.sha2(F.to_json(F.array(*TABLE)), 256).alias("slot"),
-        F.when(route == LOAD_PARQUET, content).alias("parquet_bytes"),
+        F.when(F.col("fault").isNull(), profiles).alias("columns"),
+        _bytes_of(LOAD_PARQUET).alias("content"),
     )
-    arguments = ["slot", "location", "parquet_bytes"]
-    staged = for_each_file(laid_out, as_file, arguments, "location string", drop=arguments[1:])
-    staged.write.partitionBy("slot").parquet(f"{folder}/tables")
-    return read_parquet(chosen.sparkSession, f"{folder}/tables", staged.schema).drop("rows")
+    staged = for_each_file(
+        parsed, as_file, ["slot", "location", "content"], "file string", drop=["content"]
+    )
+    staged.write.partitionBy("slot").parquet(f"{folder}/parsed")
+    return read_parquet(loads.sparkSession, f"{folder}/parsed", staged.schema).drop("rows")
+
+
+def _bytes_of(route: str) -> Column:
+    return F.when(F.col("route") == route, F.col("file_bytes"))
+
+
+def _read_file(spark: SparkSession, route: str, path: str) -> DataFrame:
+    return (read_csv if route == LOAD_CSV else read_parquet)(spark, path)

@@ -42,6 +42,7 @@ def resolve_launches(launches: DataFrame, sources: DataFrame) -> DataFrame:
         landing.alias("landing"),
         F.coalesce("port_no", F.lit(DEFAULT_PORT)).alias("port_no"),
     )
+    encoded_output = names.encoded_output(F.col("result_location"))
     locations = F.array("schema_location", "target_location", "result_location")
     encodes = (F.col("job_kind") == "encode") & F.forall(locations, lambda path: path.isNotNull())
     ingests = (F.col("job_kind") == "ingest") & F.col("remote").isNotNull()
@@ -55,7 +56,7 @@ def resolve_launches(launches: DataFrame, sources: DataFrame) -> DataFrame:
         "name_clash",
         (encodes | ingests).alias("is_valid"),
         either(F.col("target_location"), F.col("remote")).alias("input_uri"),
-        either(names.encoded_output(F.col("result_location")), F.col("landing")).alias("output_uri"),
+        either(encoded_output, F.col("landing")).alias("output_uri"),
         F.when(encodes, F.coalesce("codec", F.lit(DEFAULT_CODEC))).alias("codec"),
         F.when(ingests, F.col("port_no")).alias("port_no"),
     )
@@ -72,9 +73,10 @@ def missed_days(launches: DataFrame) -> DataFrame:
         .select("source_id", utc_date(F.col("launched_at")).alias("day"))
         .distinct()
     )
+    next_day = F.lead("day").over(Window.partitionBy("source_id").orderBy("day"))
     last_due = covered.agg(F.max("day")).scalar()
     return (
-        covered.withColumn("next_day", F.lead("day").over(Window.partitionBy("source_id").orderBy("day")))
+        covered.withColumn("next_day", next_day)
         .withColumn("last_day", F.coalesce(F.date_sub("next_day", 1), last_due))
         .where(F.col("last_day") > F.col("day"))
         .select(

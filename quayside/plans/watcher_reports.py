@@ -53,7 +53,7 @@ def upload_attempts(log: DataFrame) -> DataFrame:
 
 
 def stuck_files(log: DataFrame) -> DataFrame:
-    """Files whose upload failed and has not succeeded since, so that they still lie in the folder."""
+    """Files that still lie in their folder: their upload failed and has not succeeded since."""
     file, line_no = ["host_name", "file_path"], F.col("line_no")
     outcomes = log.select("host_name", line_no, _outcome().alias("ended")).select(
         "host_name", line_no, "ended.*"
@@ -81,9 +81,7 @@ def _outcome() -> Column:
     text = F.col("line_text")
 
     def reported(outcome: str, start: str) -> Column:
-        path = F.substr(text, F.lit(len(start) + 1))
-        return F.when(
-            text.startswith(start), F.struct(F.lit(outcome).alias("outcome"), path.alias("file_path"))
-        )
+        path = F.substr(text, F.lit(len(start) + 1)).alias("file_path")
+        return F.when(text.startswith(start), F.struct(F.lit(outcome).alias("outcome"), path))
 
     return F.coalesce(*(reported(*line) for line in OUTCOME_LINES.items()))

@@ -18,7 +18,7 @@ WITH counted AS (
     FROM ({cells("lab_results", "'lab_results' AS export_name,")}
           UNION ALL {cells("lab_results_next", "'lab_results_next' AS export_name,")})
     GROUP BY export_name, column_name
-), judged AS (
+), rated AS (
     SELECT *, CASE WHEN distinct_count = 0 THEN 'all_null'
                    WHEN distinct_count <= 15 THEN if(is_listed, 'encode', 'unlisted')
                    ELSE if(is_listed, 'over_limit', 'keep') END AS verdict
@@ -26,7 +26,7 @@ WITH counted AS (
 )
 SELECT *, bool_and(verdict NOT IN ('unlisted', 'over_limit'))
               OVER (PARTITION BY export_name) AS export_agrees
-FROM judged
+FROM rated
 """
 
 LABEL_CODE_DRIFT = f"""
@@ -41,7 +41,8 @@ SELECT *,
             WHEN new_code IS NULL THEN 'removed'
             WHEN old_code <> new_code THEN 'shifted'
             ELSE 'same' END AS change_kind,
-       (SELECT category FROM later WHERE column_name = p.column_name AND code = old_code) AS now_means
+       (SELECT category FROM later
+        WHERE column_name = p.column_name AND code = old_code) AS now_means
 FROM paired p
 """
 

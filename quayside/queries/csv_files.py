@@ -9,7 +9,7 @@ from quayside.operators import csv_dialect, csv_files
 from quayside.plans import csv_reports, csv_tables
 from quayside.sources.outputs import write_parquet
 from quayside.sources.tables import read_table
-from quayside.sources.versions import OBJECT, VERSION, live_versions
+from quayside.sources.versions import VERSION, live_versions
 from quayside.sources.warehouse import Warehouse
 from quayside.workspace import new_folder
 
@@ -27,7 +27,8 @@ PATIENT_COLUMNS = (
 def parse_csv_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every field of every top-level remote CSV file, as text under its file's own header."""
     path = F.col("file_path")
-    files = read_table(spark, sf_dir, "remote_files").where(path.endswith(CSV) & ~path.contains("/"))
+    is_top_level_csv = path.endswith(CSV) & ~path.contains("/")
+    files = read_table(spark, sf_dir, "remote_files").where(is_top_level_csv)
     skipped = csv_reports.undecodable_files(files, ["file_id", "source_id", "file_path"])
     write_parquet(skipped, f"{new_folder(spark, 'parsed')}/skipped")
     return csv_reports.text_cells(files, ["file_id"])

@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.errors import OverLimitError
 from quayside.functions.columns import column
 from quayside.functions.precedence import precedence, sortable
 from quayside.lab import CATEGORY_COLUMNS, NESTED_COLUMNS
-from quayside.operators.labels import LabelMapping, OverLimitError, fit_listed
+from quayside.operators.labels import LabelMapping, fit_listed
 from quayside.operators.routing import RESULT_OBJECT
 from quayside.operators.schemas import conform
 from quayside.plans import encoding
@@ -108,10 +109,10 @@ def encode_result_objects(spark: SparkSession, sf_dir: str) -> DataFrame:
         precedence(F.col("created_at"), sortable(F.col("generation"))).alias("precedence"),
         "file_bytes",
     )
-    inputs = encode_result_files(files, BucketStore(f"{folder}/buckets")).inputs
-    unreadable = inputs.where(F.col("error").isNotNull()).select("bucket_name", "generation", "error")
-    write_parquet(unreadable, f"{folder}/unreadable")
-    return inputs.select("bucket_name", "generation", F.inline("codes"))
+    receipts = encode_result_files(files, BucketStore(spark, f"{folder}/buckets"))
+    failed = receipts.where(F.col("error").isNotNull())
+    write_parquet(failed.select("bucket_name", "generation", "error"), f"{folder}/unreadable")
+    return receipts.select("bucket_name", "generation", F.inline("codes"))
 
 
 def conform_to_template(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def stream_first_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed without its redeliveries."""
     job = feed.first_deliveries(_stream(spark, sf_dir), new_folder(spark, "first-deliveries"))
     job.catch_up()
-    return job.table.read().select("delivery_id", "received_at", "message_id", *OBJECT, "event_type")
+    firsts = job.table.read()
+    return firsts.select("delivery_id", "received_at", "message_id", *OBJECT, "event_type")
 
 
 def stream_object_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -131,7 +131,8 @@ FROM {ARRIVALS} WHERE event_time IS NOT NULL GROUP BY ALL
 """
 
 _TIMED_ARRIVALS = f"""(
-    SELECT DISTINCT bucket_name, object_name, event_time FROM {ARRIVALS} WHERE event_time IS NOT NULL
+    SELECT DISTINCT bucket_name, object_name, event_time
+    FROM {ARRIVALS} WHERE event_time IS NOT NULL
 )"""
 
 STREAM_ARRIVAL_BURSTS = f"""
@@ -140,7 +141,8 @@ WITH marked AS (
                   OVER (PARTITION BY bucket_name ORDER BY event_time) > 600e6 AS after_pause
     FROM {_TIMED_ARRIVALS}
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY bucket_name ORDER BY event_time) AS burst
+    SELECT *, count(*) FILTER (after_pause)
+                  OVER (PARTITION BY bucket_name ORDER BY event_time) AS burst
     FROM marked
 )
 SELECT bucket_name, min(event_time) AS first_at, max(event_time) AS last_at, count(*) AS arrivals,

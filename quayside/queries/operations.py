@@ -35,7 +35,7 @@ def list_remote_directories(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_changed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy only the remote files that are new or changed, and say why each was copied."""
     folder = new_folder(spark, "ingest")
-    audit = Ingest(spark, BucketStore(f"{folder}/buckets"), folder).copy_changed(
+    audit = Ingest(spark, BucketStore(spark, f"{folder}/buckets"), folder).copy_changed(
         snapshot_files(*_read(spark, sf_dir, "ingest_sources", "remote_files")),
         bucket_history.live_inventory(read_table(spark, sf_dir, "bucket_objects")),
     )
@@ -47,7 +47,7 @@ def ingest_changed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def restore_buckets_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recover the buckets as they stood at ``RESTORE_MOMENT``, and say what has changed since."""
     versions = read_table(spark, sf_dir, "bucket_objects")
-    area = BucketStore(new_folder(spark, "restored"))
+    area = BucketStore(spark, new_folder(spark, "restored"))
     restored = bucket_history.restore_as_of(versions, RESTORE_MOMENT, area)
     return restored.select(*VERSION, "size_bytes", "md5", "since_then")
 

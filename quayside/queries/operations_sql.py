@@ -98,7 +98,8 @@ WITH covered AS (
     FROM (SELECT source_id, min(run_day) AS began, max(max(run_day)) OVER () AS ended
           FROM covered GROUP BY source_id)
 ), missed AS (
-    SELECT *, run_day - (row_number() OVER (PARTITION BY source_id ORDER BY run_day))::INT AS stretch
+    SELECT *, run_day - (row_number() OVER (PARTITION BY source_id ORDER BY run_day))::INT
+                  AS stretch
     FROM due ANTI JOIN covered USING (source_id, run_day)
 )
 SELECT source_id, min(run_day) AS first_day, max(run_day) AS last_day,
@@ -113,7 +114,8 @@ _FETCHES = """(
 )"""
 
 TRANSFER_AUDIT_TABLE = f"""
-SELECT launch_id, worker_name, file_name, count(*) AS fetch_count, uploaded_at, {RUN_NAME} AS run_name
+SELECT launch_id, worker_name, file_name, count(*) AS fetch_count, uploaded_at,
+       {RUN_NAME} AS run_name
 FROM {_FETCHES} LEFT JOIN job_launches USING (launch_id) GROUP BY ALL
 """
 
@@ -126,7 +128,8 @@ WITH fetched AS {_FETCHES}, loads AS (
 )
 SELECT launch_id, count(*) AS workers, count(*) FILTER (files = 0) AS idle_workers,
        sum(files)::BIGINT AS fetches, min(files) AS min_load, max(files) AS max_load,
-       (SELECT count(DISTINCT file_name) FROM fetched WHERE launch_id = l.launch_id) AS distinct_files,
+       (SELECT count(DISTINCT file_name) FROM fetched
+        WHERE launch_id = l.launch_id) AS distinct_files,
        max(files) / nullif(avg(files), 0) AS imbalance
 FROM loads l GROUP BY launch_id
 """

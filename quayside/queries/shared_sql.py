@@ -21,7 +21,7 @@ STRING_COLUMNS = {
 
 
 def cells(table: str, keep: str = "") -> str:
-    """Every string cell of a table, null or not; ``keep`` lists further columns, each with a comma."""
+    """Every string cell of a table; ``keep`` lists further columns, each followed by a comma."""
     selects = (
         f"SELECT {keep} '{name}' AS column_name, {name} AS cell_value FROM {table}"
         for name in STRING_COLUMNS[table]
@@ -99,7 +99,8 @@ TABLE = f"replace(split_part(object_name, '/', -1), {_EXTENSION}, '')"
 VERSIONS = """(
     SELECT *, octet_length(file_bytes) AS size_bytes,
            deleted_at IS NULL
-               AND generation = max(generation) OVER (PARTITION BY bucket_name, object_name) AS is_live
+               AND generation = max(generation) OVER (PARTITION BY bucket_name, object_name)
+               AS is_live
     FROM bucket_objects
 )"""
 
@@ -145,7 +146,7 @@ MESSAGES = f"""(
                {digits('generation')} AS generation, {digits('overwrote')} AS overwrote,
                {instant('event_time')} AS event_time, {instant('publish_time')} AS publish_time,
                CASE WHEN try(json_type(payload)) = 'OBJECT' THEN payload::JSON END AS payload),
-           bucket_name IS NOT NULL AND object_name IS NOT NULL AND event_type IS NOT NULL AS is_valid
+           bucket_name || object_name || event_type IS NOT NULL AS is_valid
     FROM decoded
 )"""
 

@@ -8,12 +8,13 @@ from quayside.functions.precedence import precedence, sortable
 from quayside.lab import CATEGORY_COLUMNS, NESTED_COLUMNS
 from quayside.operators import cells, csv_lines, labels
 from quayside.operators.keyed import spread
+from quayside.operators.landing import plan_copies
 from quayside.operators.notifications import FEED_SCHEMA, announce, read_arrivals, read_envelopes
 from quayside.operators.routing import LOAD_CSV, LOAD_PARQUET, rules_for
 from quayside.operators.schemas import conform
 from quayside.plans.csv_tables import load_live_objects
 from quayside.plans.encoding import encode_export
-from quayside.plans.ingest import Ingest, Run, plan_copies
+from quayside.plans.ingest import Ingest, Run
 from quayside.plans.run_reports import run_names
 from quayside.queries.deliveries import remote_listing, run_router
 from quayside.sources import outputs
@@ -58,7 +59,7 @@ def template_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The next export in the earlier one's encoded layout: its codes first, then its other columns."""
+    """The next export in the earlier one's encoded layout: codes first, then the other columns."""
     earlier = read_table(spark, sf_dir, "lab_results")
     mapping = labels.fit_listed(earlier, CATEGORY_COLUMNS, strict=False)
     return mapping.encode(template_schema(spark, sf_dir))
@@ -86,13 +87,13 @@ def filter_low_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sort_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each such column's values in code point order, joined by ``|``."""
+    """Each encodable column's values in code point order, joined by ``|``."""
     joined = F.array_join("categories", "|")
     return _categories(spark, sf_dir).select("column_name", joined.alias("categories"))
 
 
 def assign_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each such value with its code."""
+    """Each value of each encodable column of the next export, with its code."""
     numbered = _categories(spark, sf_dir).select("column_name", F.posexplode("categories"))
     return numbered.select(
         "column_name", F.col("col").alias("category"), F.col("pos").cast("long").alias("code")
@@ -126,23 +127,24 @@ def filter_extensions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def spread_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which task of an ingest would copy which file."""
-    copies = spread(plan_copies(remote_listing(spark, sf_dir), Run()), *OBJECT, "source_id")
+    copies = spread(_planned_copies(spark, sf_dir), *OBJECT, "source_id")
     return copies.select("file_id", "source_id", F.spark_partition_id().alias("task_no"))
 
 
 def land_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What empty buckets hold once the selected remote files have been written to them."""
-    store = BucketStore(new_folder(spark, "buckets"))
-    store.put(plan_copies(remote_listing(spark, sf_dir), Run()))
-    return store.inventory(spark)
+    store = BucketStore(spark, new_folder(spark, "buckets"))
+    store.put(_planned_copies(spark, sf_dir))
+    return store.inventory()
 
 
 def transfer_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The audit table after one ingest, without the run's and the workers' names."""
     folder = new_folder(spark, "ingest")
-    ingest = Ingest(spark, BucketStore(f"{folder}/buckets"), folder)
+    ingest = Ingest(spark, BucketStore(spark, f"{folder}/buckets"), folder)
     ingest.copy_listing(remote_listing(spark, sf_dir))
-    return ingest.audit.read().select("source_id", "file_name", *OBJECT, "status", "size_bytes", "md5")
+    audit = ingest.audit.read()
+    return audit.select("source_id", "file_name", *OBJECT, "status", "size_bytes", "md5")
 
 
 def load_csv_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -163,7 +165,8 @@ def filter_finalized(spark: SparkSession, sf_dir: str) -> DataFrame:
 def notification_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the router reads from each delivery of the streamed feed."""
     envelopes = read_envelopes(stream_table(spark, sf_dir, "notifications"))
-    job = AppendJob(envelopes.select("delivery_id", *OBJECT, "event_type"), new_folder(spark, "feed"))
+    events = envelopes.select("delivery_id", *OBJECT, "event_type")
+    job = AppendJob(events, new_folder(spark, "feed"))
     job.catch_up()
     return job.log.read()
 
@@ -177,17 +180,18 @@ def dispatch_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def reload_on_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How often each table was replaced by a CSV object, and the version that it holds in the end."""
+    """How often each table was replaced by a CSV object, and the version that it ends up with."""
     summary = run_router(spark, sf_dir, rules_for(LOAD_CSV)).table_summary()
     return summary.select(*TABLE, "loads", "failures", *VERSION, "row_count")
 
 
 def publish_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Announce every live object on a new feed, and return the messages as the router reads them."""
+    """Announce every live object on a new feed, and read the messages back as the router would."""
     live = live_versions(read_table(spark, sf_dir, "bucket_objects")).withColumn(
         "precedence", precedence(F.col("created_at"), sortable(F.col("generation")))
     )
-    published = AppendLog(spark, new_folder(spark, "feed"), FEED_SCHEMA).append(announce(live), "live")
+    feed = AppendLog(spark, new_folder(spark, "feed"), FEED_SCHEMA)
+    published = feed.append(announce(live), "live")
     return read_arrivals(published).select(_uri(), "generation", "event_time")
 
 
@@ -235,9 +239,14 @@ def _categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.where(F.col("categories").isNotNull())
 
 
+def _planned_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return plan_copies(remote_listing(spark, sf_dir), Run().started_at)
+
+
 def _load_outcomes(spark: SparkSession, sf_dir: str, route: str) -> DataFrame:
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    loads = load_live_objects(read_table(spark, sf_dir, "bucket_objects"), warehouse, rules_for(route))
+    versions = read_table(spark, sf_dir, "bucket_objects")
+    loads = load_live_objects(versions, warehouse, rules_for(route))
     is_loaded = F.col("error").isNull().alias("is_loaded")
     return loads.outcomes.select(*OBJECT, *TABLE, is_loaded, "row_count", "column_count")
 

@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from itertools import islice
 from typing import TypeVar
 
@@ -71,7 +72,10 @@ def run_jobs(
     results: list[Result] = []
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         while queued := list(islice(pending, _QUEUED_JOBS)):
-            # Wrapped per item: each job needs its own copy of the caller's job group and tags.
-            futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in queued]
+            # Each job needs its own copy of the caller's scratch scope, job group and tags.
+            futures = [
+                pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+                for item in queued
+            ]
             results.extend(future.result() for future in futures)
     return results

@@ -1,18 +1,11 @@
-"""Buckets kept as folders: an object lies at ``<root>/<bucket>/<object name>``.
+"""Buckets kept as folders, read and written by all workers.
 
-Writing takes two parallel passes. Every file is first copied to a new name under
-``<root>/.versions``, and then each object's winning copy is renamed into place. A bucket so never
-shows a partial file, and which of several copies wins does not depend on timing or task retries.
+Writing takes two parallel passes. Every file is first copied to a new name outside the buckets,
+and then each object's winning copy is renamed into place. A bucket so never shows a partial file,
+and which of several copies wins does not depend on timing or on task retries.
 """
 
-import re
 import socket
-import uuid
-from collections.abc import Iterable
-from contextlib import suppress
-from dataclasses import dataclass, field
-from textwrap import wrap
-from urllib.parse import quote, unquote
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -20,41 +13,38 @@ from pyspark.sql import functions as F
 
 from quayside.operators.keyed import lookup, spread, winners
 from quayside.sources import folders
-from quayside.sources.directories import list_directories
-from quayside.sources.files import Entry, FileAccess, for_each_file, measure
+from quayside.sources.directories import describe_files, list_directories, list_directory
+from quayside.sources.files import FileAccess, for_each_file, measure
+from quayside.sources.object_files import ObjectFiles, object_at
 from quayside.sources.outputs import publish
-from quayside.sources.tables import small_table
 from quayside.sources.versions import OBJECT
 from quayside.workspace import materialize
 
 # Objects up to this size travel as table rows, many to a job. Larger ones get jobs of their own.
 INLINE_BYTES = 8 * 1024**2
 
-RECEIPT_COLUMNS = (
-    "version_id string, size_bytes bigint, md5 string, worker string, error string,"
-    " is_final boolean"
-)
+_COPY_COLUMNS = "version_id string, size_bytes bigint, md5 string, worker string, error string"
+RECEIPT_COLUMNS = f"{_COPY_COLUMNS}, is_final boolean"
 
-_VERSIONS = ".versions"
-_ESCAPED = ".escaped/"
-_ESCAPED_END = ".object"
-_MAX_SEGMENT_BYTES = 255
-_VERSION_ID = re.compile(r"[0-9a-f]{32}")
 
-
-@dataclass(frozen=True)
 class BucketStore:
     """The buckets under ``root``, which every executor must be able to reach."""
 
-    root: str
-    inline_bytes: int = INLINE_BYTES
-    access: FileAccess = field(default_factory=FileAccess)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        inline_bytes: int = INLINE_BYTES,
+        access: FileAccess | None = None,
+    ):
+        self.spark = spark
+        self.root = folders.qualified(spark, root)
+        self.inline_bytes = inline_bytes
+        self._files = ObjectFiles(self.root, access or FileAccess())
 
     def path(self, bucket: str, name: str) -> str:
-        """Where an object belongs. A name that is no legal path, such as ``../x``, is escaped."""
-        if _is_legal_path(name):
-            return f"{self.root}/{_bucket_folder(bucket)}/{name}"
-        return self._escaped_path(bucket, name)
+        """Where an object lies."""
+        return self._files.path(bucket, name)
 
     def put(
         self,
@@ -72,71 +62,28 @@ class BucketStore:
         precedence, marked ``is_final``, unless ``held`` says that it holds a higher one already.
         With ``keep_versions`` every copy stays readable under its ``version_id``.
         """
-        remote = remote or self.access
-        source = "source_uri" if "source_uri" in manifest.columns else "file_bytes"
-
-        def copy(origin: str | bytes | None) -> tuple:
-            worker = f"{socket.gethostname()}/{TaskContext.get().partitionId()}"
-            if origin is None:
-                return None, None, None, worker, "the file cannot be read"
-            try:
-                chunks = remote.chunks(origin) if isinstance(origin, str) else [origin]
-                return *self._write_version(chunks), worker, None
-            except OSError as error:
-                return None, None, None, worker, str(error)
-
-        def settle(bucket, name, version_id, winner_id, error) -> tuple:
-            if error is not None:
-                return error, False
-            try:
-                if version_id == winner_id:
-                    self._promote(version_id, bucket, name, keep_versions)
-                elif not keep_versions:
-                    self._discard(version_id)
-            except OSError as failure:
-                return str(failure), False
-            return None, version_id == winner_id
-
-        copies = materialize(
-            for_each_file(
-                spread(manifest, *OBJECT, "precedence"),
-                copy,
-                [source],
-                "version_id string, size_bytes bigint, md5 string, worker string, error string",
-                drop=["file_bytes", "size_bytes"],
-            )
-        )
+        copies = self._copy_aside(manifest, remote or FileAccess())
         claims = copies.where(F.col("error").isNull()).select(*OBJECT, "precedence", "version_id")
         won = winners(claims, OBJECT, held).select(*OBJECT, F.col("version_id").alias("winner_id"))
-        return materialize(
-            for_each_file(
-                spread(lookup(copies, won, OBJECT), *OBJECT, "precedence"),
-                settle,
-                [*OBJECT, "version_id", "winner_id", "error"],
-                "error string, is_final boolean",
-                drop=["winner_id", "error"],
-            )
-        )
+        return self._settle(lookup(copies, won, OBJECT), keep_versions)
 
-    def put_folder(self, spark: SparkSession, source: str, bucket: str, name: str) -> int:
+    def put_folder(self, source: str, bucket: str, name: str) -> int:
         """Copy a folder of part files, in parallel, to stand as one object. Returns its size."""
-        target = self.path(bucket, name)
-        parts = list_directories(
-            small_table(spark, [(source,)], "directory string"), self.access, recursive=True
-        )
-        with folders.staging(spark, target.rpartition("/")[0]) as staged:
+        files, target = self._files, self.path(bucket, name)
+        parts = list_directory(self.spark, source, files.access, recursive=True)
+        with folders.staging(self.spark, target.rpartition("/")[0]) as staged:
 
             def copy(part: str, source_uri: str, listing_error: str | None) -> tuple:
                 if listing_error is not None:
                     raise OSError(listing_error)
-                version_id, size_bytes, _ = self._write_version(self.access.chunks(source_uri))
-                self.access.move(self._version_path(version_id), f"{staged}/{part}")
+                version_id, size_bytes, _ = files.write_version(files.access.chunks(source_uri))
+                files.access.move(files.version_path(version_id), f"{staged}/{part}")
                 return (size_bytes,)
 
             arguments = ["entry_name", "source_uri", "listing_error"]
-            copied = for_each_file(spread(parts, "entry_name"), copy, arguments, "copied bigint")
-            size_bytes = copied.agg(F.sum("copied")).first()[0]
-            publish(spark, staged, target)
+            copied = for_each_file(spread(parts, "entry_name"), copy, arguments, "written bigint")
+            size_bytes = copied.agg(F.sum("written")).first()[0]
+            publish(self.spark, staged, target)
         return size_bytes
 
     def locate(self, wanted: DataFrame) -> DataFrame:
@@ -144,12 +91,13 @@ class BucketStore:
 
         A kept ``version_id`` is found as it was written; otherwise the current content is.
         """
+        files, inline_bytes = self._files, self.inline_bytes
 
         def find(bucket: str, name: str, version_id: str | None) -> tuple:
-            location, entry = self._find(bucket, name, version_id)
-            if entry is None:
-                return None, None
-            return location, entry.size_bytes is None or entry.size_bytes > self.inline_bytes
+            if found := files.find(bucket, name, version_id):
+                location, entry = found
+                return location, entry.size_bytes is None or entry.size_bytes > inline_bytes
+            return None, None
 
         key = [*OBJECT, "version_id"]
         return (
@@ -159,119 +107,96 @@ class BucketStore:
         )
 
     def read(self, located: DataFrame) -> DataFrame:
-        """Add ``file_bytes`` to located objects; it is null for the large ones."""
-
-        def fetch(location: str, is_large: bool) -> tuple:
-            return (None if is_large else b"".join(self.access.chunks(location)),)
-
-        return for_each_file(located, fetch, ["location", "is_large"], "file_bytes binary")
-
-    def list_objects(self, spark: SparkSession) -> DataFrame:
-        """Every stored file: ``bucket_name``, ``object_name``, ``location``, size and time.
-
-        Buckets are listed in parallel, and then each of their top-level folders is.
-        """
-        name = F.col("entry_name")
-        root = small_table(spark, [(self.root,)], "directory string")
-        buckets = (
-            list_directories(root, self.access)
-            .where(name.endswith("/") & ~name.startswith("."))
-            .select(name.alias("bucket"), F.col("source_uri").alias("directory"))
-        )
-        tops = materialize(list_directories(buckets, self.access))
-        subfolders = tops.where(name.endswith("/")).select(
-            "bucket", name.alias("top"), F.col("source_uri").alias("directory")
-        )
-        nested = list_directories(subfolders, self.access, recursive=True)
-        files = tops.where(name.isNull() | ~name.endswith("/")).unionByName(
-            nested.withColumn("entry_name", F.concat("top", name)).drop("top")
-        )
+        """Add ``file_bytes`` to located objects that are not large."""
+        access = self._files.access
         return for_each_file(
-            files.withColumnRenamed("source_uri", "location").drop("directory"),
-            _listed_object,
-            ["bucket", "entry_name", "listing_error"],
-            "bucket_name string, object_name string",
-            drop=["bucket", "entry_name", "listing_error"],
+            spread(located, "location"),
+            lambda location: (b"".join(access.chunks(location)),),
+            ["location"],
+            "file_bytes binary",
         )
 
-    def inventory(self, spark: SparkSession) -> DataFrame:
-        """Every stored file with the ``size_bytes`` and ``md5`` of its bytes as they are now."""
+    def list_objects(self) -> DataFrame:
+        """Every stored file with its ``size_bytes`` and ``modified_at``."""
+        described = describe_files(self._listing(), self._files.access)
+        return described.select(*OBJECT, "size_bytes", "modified_at")
+
+    def inventory(self) -> DataFrame:
+        """Every stored file with the ``size_bytes`` and ``md5`` of its bytes, all read anew."""
+        access = self._files.access
         return for_each_file(
-            spread(self.list_objects(spark).select(*OBJECT, "location"), *OBJECT),
-            lambda location: measure(self.access.chunks(location)),
-            ["location"],
+            spread(self._listing().select(*OBJECT, "source_uri"), *OBJECT),
+            lambda source_uri: measure(access.chunks(source_uri)),
+            ["source_uri"],
             "size_bytes bigint, md5 string",
-            drop=["location"],
+            drop=["source_uri"],
         )
 
-    def _version_path(self, version_id: str) -> str:
-        return f"{self.root}/{_VERSIONS}/{version_id[:2]}/{version_id}"
-
-    def _escaped_path(self, bucket: str, name: str) -> str:
-        pieces = "/".join(wrap(name.encode().hex(), 200))
-        return f"{self.root}/{_bucket_folder(bucket)}/{_ESCAPED}{pieces}{_ESCAPED_END}"
+    def _copy_aside(self, manifest: DataFrame, remote: FileAccess) -> DataFrame:
+        files = self._files
 
-    def _write_version(self, chunks: Iterable[bytes]) -> tuple[str, int, str]:
-        version_id = uuid.uuid4().hex
-        try:
-            return version_id, *self.access.write(self._version_path(version_id), chunks)
-        except BaseException:
-            self._discard(version_id)
-            raise
-
-    def _discard(self, version_id: str) -> None:
-        """Remove a copy that this run made and no longer needs."""
-        file_system, path = self.access.resolve(self._version_path(version_id))
-        with suppress(FileNotFoundError):
-            file_system.delete_file(path)
+        def copy(origin: str | bytes | None) -> tuple:
+            worker = f"{socket.gethostname()}/{TaskContext.get().partitionId()}"
+            if origin is None:
+                return None, None, None, worker, "the file cannot be read"
+            try:
+                chunks = remote.chunks(origin) if isinstance(origin, str) else [origin]
+                return *files.write_version(chunks), worker, None
+            except OSError as error:
+                return None, None, None, worker, str(error)
 
-    def _promote(self, version_id: str, bucket: str, name: str, keep_version: bool) -> None:
-        finished = self._version_path(version_id)
-        if keep_version:
-            original, finished = finished, self._version_path(uuid.uuid4().hex)
-            self.access.copy(original, finished)
-        elif self.access.describe(finished) is None and self._find(bucket, name)[1]:
-            # An earlier attempt of this task has already moved it.
-            return
-        try:
-            self.access.move(finished, self.path(bucket, name))
-        except (IsADirectoryError, NotADirectoryError, FileExistsError):
-            # Objects ``a`` and ``a/b`` can coexist, but a file and a folder of one name cannot.
-            self.access.move(finished, self._escaped_path(bucket, name))
+        origin = "source_uri" if "source_uri" in manifest.columns else "file_bytes"
+        dealt = spread(manifest, *OBJECT, "precedence")
+        return materialize(
+            for_each_file(dealt, copy, [origin], _COPY_COLUMNS, drop=["file_bytes", "size_bytes"])
+        )
 
-    def _find(
-        self, bucket: str, name: str, version_id: str | None = None
-    ) -> tuple[str | None, Entry | None]:
-        if version_id and _VERSION_ID.fullmatch(version_id):
-            location = self._version_path(version_id)
-            if entry := self.access.describe(location):
-                return location, entry
-        places = {self.path(bucket, name), self._escaped_path(bucket, name)}
-        found = [(place, entry) for place in places if (entry := self.access.describe(place))]
-        return max(found, key=lambda item: item[1].modified_micros or 0, default=(None, None))
+    def _settle(self, copies: DataFrame, keep_versions: bool) -> DataFrame:
+        files = self._files
 
+        def settle(bucket: str, name: str, version_id: str, winner_id: str, error: str) -> tuple:
+            if error is not None:
+                return error, False
+            try:
+                if version_id == winner_id:
+                    files.promote(version_id, bucket, name, keep_versions)
+                elif not keep_versions:
+                    files.discard(version_id)
+            except OSError as failure:
+                return str(failure), False
+            return None, version_id == winner_id
 
-def _is_legal_path(name: str) -> bool:
-    return (
-        "\0" not in name
-        and not f"{name}/".startswith(_ESCAPED)
-        and all(
-            segment not in ("", ".", "..") and len(segment.encode()) <= _MAX_SEGMENT_BYTES
-            for segment in name.split("/")
+        return materialize(
+            for_each_file(
+                spread(copies, *OBJECT, "precedence"),
+                settle,
+                [*OBJECT, "version_id", "winner_id", "error"],
+                "error string, is_final boolean",
+                drop=["winner_id", "error"],
+            )
         )
-    )
-
 
-def _bucket_folder(bucket: str) -> str:
-    """A bucket's name as one visible folder name."""
-    return re.sub(r"^\.", "%2E", quote(bucket, safe="")) or "%"
+    def _listing(self) -> DataFrame:
+        """The buckets are listed in parallel, and then all of their top-level folders are."""
+        access = self._files.access
+        name, directory = F.col("entry_name"), F.col("source_uri").alias("directory")
+        folders.create(self.spark, self.root)
+        buckets = (
+            list_directory(self.spark, self.root, access)
+            .where(name.endswith("/") & ~name.startswith("."))
+            .select(name.alias("bucket"), directory)
+        )
+        tops = materialize(list_directories(buckets, access))
+        subfolders = tops.where(name.endswith("/")).select("bucket", name.alias("top"), directory)
+        nested = list_directories(subfolders, access, recursive=True)
+        found = tops.where(name.isNull() | ~name.endswith("/")).unionByName(
+            nested.withColumn("entry_name", F.concat("top", name)).drop("top")
+        )
 
+        def identify(bucket_folder: str, path: str, listing_error: str | None) -> tuple:
+            if listing_error is not None:
+                raise OSError(listing_error)
+            return object_at(bucket_folder, path)
 
-def _listed_object(folder: str, path: str | None, listing_error: str | None) -> tuple[str, str]:
-    if listing_error is not None:
-        raise OSError(listing_error)
-    bucket = unquote(folder.removesuffix("/").removesuffix("%"))
-    if path.startswith(_ESCAPED):
-        digits = path.removeprefix(_ESCAPED).removesuffix(_ESCAPED_END).replace("/", "")
-        path = bytes.fromhex(digits).decode()
-    return bucket, path
+        arguments = ["bucket", "entry_name", "listing_error"]
+        return for_each_file(found, identify, arguments, "bucket_name string, object_name string")

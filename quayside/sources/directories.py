@@ -6,29 +6,39 @@ Folder entries end in ``/`` and have neither size nor time.
 """
 
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.operators.keyed import lookup, spread
 from quayside.sources.files import Entry, FileAccess, for_each_file
+from quayside.sources.tables import small_table
 
 _ENTRY_COLUMNS = "entry_name string, size_bytes bigint, modified_at bigint, listing_error string"
 _ENTRIES_PER_BATCH = 10_000
 
 
+def list_directory(
+    spark: SparkSession, directory: str, access: FileAccess | None = None, recursive: bool = False
+) -> DataFrame:
+    """The listing of one directory."""
+    directories = small_table(spark, [(directory,)], "directory string")
+    return list_directories(directories, access, recursive)
+
+
 def list_directories(
     directories: DataFrame, access: FileAccess | None = None, recursive: bool = False
 ) -> DataFrame:
     """List each row's ``directory`` in a task, hidden and empty files included.
 
-    Only names pass through that task, in batches. A directory that cannot be listed gives a row
-    with a ``listing_error`` and no name. ``recursive`` gives the files at any depth, by their
-    relative paths, instead of folder entries.
+    Only names pass through that task, in batches; size and time may need ``describe_files``.
+    A directory that cannot be listed gives a row with a ``listing_error`` and no name.
+    ``recursive`` gives the files at any depth, by their relative paths, instead of folder entries.
     """
     access = access or FileAccess()
     added = StructType.fromDDL(_ENTRY_COLUMNS)
@@ -57,7 +67,7 @@ def list_directories(
             found = entry_rows(batch)
             while rows := list(islice(found, _ENTRIES_PER_BATCH)):
                 indexes, *facts = zip(*rows)
-                columns = batch.take(list(indexes)).columns + list(map(pa.array, facts, added_types))
+                columns = [*batch.take(list(indexes)).columns, *map(pa.array, facts, added_types)]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = StructType(directories.schema.fields + added.fields).toNullable()
@@ -70,6 +80,24 @@ def list_directories(
     )
 
 
+def describe_files(listing: DataFrame, access: FileAccess | None = None) -> DataFrame:
+    """The listed files, with size and time looked up by all workers where the listing gave none."""
+    access = access or FileAccess()
+
+    def describe(source_uri: str, size_bytes: int | None, modified_micros: int | None) -> tuple:
+        if size_bytes is None:
+            with suppress(OSError):
+                _, size_bytes, modified_micros = access.describe(source_uri) or Entry("")
+        return size_bytes, modified_micros
+
+    facts = ["size_bytes", "modified_at"]
+    files = _spread_files(listing).withColumn("modified_at", F.unix_micros("modified_at"))
+    described = for_each_file(
+        files, describe, ["source_uri", *facts], "size_bytes bigint, modified_at bigint", drop=facts
+    )
+    return described.withColumn("modified_at", F.timestamp_micros("modified_at"))
+
+
 def fetch_files(listing: DataFrame, access: FileAccess | None = None) -> DataFrame:
     """Add ``file_bytes`` to listed files that are small enough for a row; null if unreadable."""
     access = access or FileAccess()
@@ -80,8 +108,7 @@ def fetch_files(listing: DataFrame, access: FileAccess | None = None) -> DataFra
         except OSError:
             return (None,)
 
-    files = spread(listing.where(~F.col("entry_name").endswith("/")), "source_uri")
-    return for_each_file(files, fetch, ["source_uri"], "file_bytes binary")
+    return for_each_file(_spread_files(listing), fetch, ["source_uri"], "file_bytes binary")
 
 
 def snapshot_files(sources: DataFrame, files: DataFrame) -> DataFrame:
@@ -109,3 +136,7 @@ def list_snapshot(sources: DataFrame, files: DataFrame) -> DataFrame:
     return snapshot_files(sources, files).unionByName(
         lookup(subfolders, sources, ["source_id"], "inner"), allowMissingColumns=True
     )
+
+
+def _spread_files(listing: DataFrame) -> DataFrame:
+    return spread(listing.where(~F.col("entry_name").endswith("/")), "source_uri")

@@ -34,8 +34,8 @@ class Entry(NamedTuple):
 class FileAccess:
     """Lists, reads and writes files on mounted disks, HDFS and object stores.
 
-    To ingest over another protocol, such as SFTP, pass a subclass that overrides ``entries`` and
-    ``chunks``. Instances are sent to tasks, so they should connect on first use.
+    To ingest over another protocol, such as SFTP, pass a subclass that overrides ``entries``,
+    ``describe`` and ``chunks``. Instances are sent to tasks, so they should connect on first use.
     """
 
     def __init__(self) -> None:
@@ -52,11 +52,15 @@ class FileAccess:
         return file_system, base.rstrip("/") + path
 
     def entries(self, directory: str) -> Iterator[Entry]:
-        """What lies directly in a directory. A mounted one is read lazily, however large."""
+        """What lies directly in a directory, with such facts as the listing gives for free.
+
+        A mounted directory is read lazily and yields names only, however many it holds.
+        """
         file_system, path = self.resolve(directory)
         if isinstance(file_system, fs.LocalFileSystem):
             with os.scandir(path) as found:
-                yield from (_entry(file_system.get_file_info(item.path)) for item in found)
+                for item in found:
+                    yield Entry(f"{item.name}/" if item.is_dir() else item.name)
         else:
             yield from map(_entry, file_system.get_file_info(fs.FileSelector(path)))
 

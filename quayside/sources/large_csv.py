@@ -8,16 +8,20 @@ quotes precede it, so a running count, carried from split to split, puts records
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.errors import MalformedCsvError
 from quayside.functions import csv_text
 from quayside.functions.columns import floor_divide
 from quayside.operators.csv_files import QUOTING
-from quayside.operators.csv_lines import MalformedCsvError, read_typed
+from quayside.operators.csv_lines import read_typed
 from quayside.operators.keyed import lookup
 from quayside.sources import folders
 from quayside.sources.files import FileAccess, for_each_file
 from quayside.sources.tables import small_table
 from quayside.workspace import materialize, scratch_folder
 
+_MARK_BYTES = len(csv_text.BYTE_ORDER_MARK.encode())
+_SPLIT_TOTALS = ("lines", "bytes", "toggles")
+
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """A well-formed CSV file as a table, with types detected from all of its values."""
@@ -38,24 +42,38 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     )
     splits = _split_offsets(raw)
     lines = lookup(raw, splits, ["split"]).withColumn("line_no", F.col("position") + F.col("shift"))
-    if toggles := splits.agg(F.sum("toggles")).first()[0]:
-        if toggles % 2:
+    totals = splits.agg(*(F.sum(each).alias(each) for each in _SPLIT_TOTALS)).first()
+    if totals.toggles:
+        if totals.toggles % 2:
             raise MalformedCsvError(f"{QUOTING}: a quote is never closed")
         lines = _join_broken_records(lines)
-    without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.select("line_no", without_cr.alias("line_text"))
+    if not totals.lines:
+        return lines.select("line_no", text)
+
+    # The text reader drops a byte-order mark and every LF. The file's size tells whether it had
+    # the mark, and whether its last line had an LF; without one, a final CR is content.
+    unaccounted = folders.size(spark, path) - totals.bytes - totals.lines
+    has_mark, has_final_lf = unaccounted > 0, unaccounted % _MARK_BYTES == 0
+    ends_with_crlf = text.endswith("\r")
+    if not has_final_lf:
+        ends_with_crlf &= F.col("line_no") < lines.agg(F.max("line_no")).first()[0]
+    mark = F.when(F.lit(has_mark) & (F.col("line_no") == 1), csv_text.BYTE_ORDER_MARK)
+    record = F.when(ends_with_crlf, F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.select("line_no", F.concat_ws("", mark, record).alias("line_text"))
 
 
 def _split_offsets(raw: DataFrame) -> DataFrame:
     """One row per split of the file, with what precedes it: lines, and lines of odd quote count."""
     earlier = Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     totals = raw.groupBy("split").agg(
-        F.min("position").alias("first"), F.count("*").alias("lines"), F.sum("toggle").alias("toggles")
+        F.min("position").alias("first"),
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length("line_text")).alias("bytes"),
+        F.sum("toggle").alias("toggles"),
     )
     return materialize(
         totals.select(
-            "split",
-            "toggles",
+            "*",
             (F.zeroifnull(F.sum("lines").over(earlier)) - F.col("first") + 1).alias("shift"),
             F.zeroifnull(F.sum("toggles").over(earlier)).alias("toggles_before"),
         )

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.functions.precedence import PRECEDENCE_TYPE
 from quayside.operators.keyed import top_row
 from quayside.sources import folders
-from quayside.sources.tables import BYTES_PER_BATCH
+from quayside.sources.tables import FILE_STREAM_OPTIONS
 
 _ENTRY = "entry="
 
@@ -51,7 +52,7 @@ class AppendLog:
         """The log as a stream of its present and future rows."""
         return (
             self.spark.readStream.schema(self.schema)
-            .options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
+            .options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
             .parquet(folders.literal(self.path))
         )
 
@@ -109,14 +110,19 @@ class UpsertTable:
 
     def _current(self, matching: DataFrame | None = None) -> DataFrame:
         snapshot, batches = self._since_snapshot()
-        if snapshot < 0:
-            rows = self._changes.read(*batches)
-        elif batches:
-            rows = self._snapshots.read(snapshot).unionByName(self._changes.read(*batches))
-        else:
-            rows = self._snapshots.read(snapshot)
+        rows = self._changes.read(*batches).where(F.lit(bool(batches)))
+        if snapshot >= 0:
+            rows = rows.unionByName(self._snapshots.read(snapshot))
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(batches) + (snapshot >= 0) > 1:
             rows = top_row(rows, self.keys, "batch_id")
         return rows.where(~F.col("is_removed"))
+
+
+class PrecedenceTable(UpsertTable):
+    """Remembers, per name, the precedence of the last write, so that a late one can be told."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        columns = [*(f"{key} string" for key in keys), f"precedence {PRECEDENCE_TYPE}"]
+        super().__init__(spark, path, ", ".join(columns), keys)

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from quayside.sources import folders
 
-# A backlog is worked off in micro-batches of about this size, so a stop loses little work.
-BYTES_PER_BATCH = str(64 * 1024**3)
+# A backlog is worked off 64 GiB at a time, so that a stop loses little work. By default Spark
+# would also pass over a file that is moved in more than a week after it was written.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": str(64 * 1024**3), "maxFileAge": "36500d"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,7 +30,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str | None = None
+) -> DataFrame:
     """Read a Parquet file, or the files that arrive in a folder, as a stream."""
     path = path.rstrip("/")
     pattern = folders.literal(path)
@@ -39,7 +42,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType | None = N
         pattern = f"{parent}{slash}{{{name}}}"
     return (
         spark.readStream.schema(schema or read_parquet(spark, path).schema)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        .options(**FILE_STREAM_OPTIONS)
         .parquet(pattern)
     )
 

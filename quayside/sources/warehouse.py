@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quayside.errors import RefusedError
 from quayside.functions.columns import quoted
 from quayside.session import default_settings
 from quayside.sources.outputs import MICROSECOND_TIMESTAMPS
@@ -25,10 +26,6 @@ _MARK_DIGITS = 16
 _PLAIN_NAME = re.compile(rf"[a-z0-9_]{{1,{_MAX_NAME_LENGTH}}}(?<!__[0-9a-f]{{{_MARK_DIGITS}}})")
 
 
-class ForeignTableError(RuntimeError):
-    """A load aims at a name that a view or a managed table has; replacing it would destroy it."""
-
-
 def catalog_name(name: str) -> str:
     """A name that the catalog accepts, different for different names.
 
@@ -73,12 +70,14 @@ class Warehouse:
         """Point a table at a finished folder. Only the catalog changes; no file is touched."""
         catalog, name = self.spark.catalog, self.identifier(dataset, table_name)
         if not catalog.tableExists(name):
+            # Dropping a database removes its folder, so that is kept apart from the tables' files.
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {quoted(catalog_name(dataset))} LOCATION :folder",
-                args={"folder": f"{self.root}/{catalog_name(dataset)}"},
+                args={"folder": f"{self.root}/{catalog_name(dataset)}.db"},
             )
         elif catalog.getTable(name).tableType != "EXTERNAL":
-            raise ForeignTableError(f"{name} exists and is not an external table")
+            # Dropping a managed table would destroy files that belong to someone else.
+            raise RefusedError(f"{name} exists and is not an external table")
         elif self.spark.table(name).schema == schema.toNullable():
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", args={"folder": location})
             return

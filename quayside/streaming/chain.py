@@ -13,6 +13,7 @@ point a new chain on the same folder carries on and reaches the same tables.
 
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,14 @@ from quayside.operators.routing import (
     Rules,
     refuse_encoder_loop,
 )
-from quayside.plans.ingest import COPIED, Ingest, Run
+from quayside.plans.ingest import COPIED, DAILY_RUN, RETRY_DELAY, Ingest, Run
 from quayside.sources import folders
 from quayside.sources.buckets import INLINE_BYTES, BucketStore
+from quayside.sources.files import FileAccess
 from quayside.sources.logs import AppendLog
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.encoder import EncoderService
+from quayside.streaming.job import StreamJob
 from quayside.streaming.router import Router
 from quayside.streaming.watcher import DropWatcher
 
@@ -40,7 +43,7 @@ from quayside.streaming.watcher import DropWatcher
 class DeliveryChain:
     """Ingest, drop-folder uploads, the router and the encoder over one set of buckets.
 
-    ``outside_feed`` is a stream of notifications from other writers to the same buckets.
+    ``remote`` reaches the remote directories and drop folders.
     """
 
     def __init__(
@@ -52,18 +55,17 @@ class DeliveryChain:
         encoded_object: str = ENCODED_OBJECT,
         category_columns: Sequence[str] | None = CATEGORY_COLUMNS,
         inline_bytes: int = INLINE_BYTES,
-        outside_feed: DataFrame | None = None,
+        remote: FileAccess | None = None,
     ):
         refuse_encoder_loop(rules, encoded_object)
         self.folder = folder = folders.qualified(spark, folder)
-        self.store = BucketStore(f"{folder}/buckets", inline_bytes)
+        self.store = BucketStore(spark, f"{folder}/buckets", inline_bytes)
         self.warehouse = Warehouse(spark, f"{folder}/warehouse")
         self.feed = AppendLog(spark, f"{folder}/feed", FEED_SCHEMA)
-        self.ingest = Ingest(spark, self.store, f"{folder}/ingest", keep_versions=True)
-        notifications = self.feed.stream()
-        if outside_feed is not None:
-            notifications = notifications.unionByName(outside_feed)
-        self.router = Router(notifications, self.store, self.warehouse, f"{folder}/router", rules)
+        self.ingest = Ingest(spark, self.store, f"{folder}/ingest", remote, keep_versions=True)
+        self.router = Router(
+            self.feed.stream(), self.store, self.warehouse, f"{folder}/router", rules
+        )
         self.encoder = EncoderService(
             self.router.launches.stream(),
             self.store,
@@ -82,6 +84,13 @@ class DeliveryChain:
         run = run or Run()
         return self._announce_run(self.ingest.copy_sources(sources, run), run)
 
+    def land_daily(
+        self, sources: DataFrame, run: Run | None = None, retry_delay: timedelta = RETRY_DELAY
+    ) -> DataFrame:
+        """Like ``land_sources``, trying once more what fails."""
+        run = run or Run(DAILY_RUN)
+        return self._announce_run(self.ingest.run_daily(sources, run, retry_delay), run)
+
     def land_listing(self, listing: DataFrame, run: Run | None = None) -> DataFrame:
         """Like ``land_sources``, from a listing that is already at hand."""
         run = run or Run()
@@ -100,12 +109,18 @@ class DeliveryChain:
             events,
             self.store,
             f"{self.folder}/{name}",
+            remote=self.ingest.remote,
             on_uploaded=lambda uploads, batch_id: self.publish(uploads, f"{name}-{batch_id}"),
         )
 
-    def drain(self) -> None:
-        """Route and encode in turn until no arrival is left unhandled."""
-        self.router.catch_up()
+    def relay(self, notifications: DataFrame, name: str = "relay") -> StreamJob:
+        """A job that passes on the notifications of other writers to the same buckets."""
+        return _Relay(notifications, f"{self.folder}/{name}", self.feed, name)
+
+    def drain(self, *feeders: StreamJob) -> None:
+        """Run the given watchers and relays, then route and encode until nothing is unhandled."""
+        for job in (*feeders, self.router):
+            job.catch_up()
         while True:
             self.encoder.catch_up()
             if not self.router.catch_up():
@@ -113,22 +128,33 @@ class DeliveryChain:
 
     @contextmanager
     def running(
-        self, *watchers: DropWatcher, interval: str = "10 seconds"
+        self, *feeders: StreamJob, interval: str = "10 seconds"
     ) -> Iterator[list[StreamingQuery]]:
-        """Run watchers, router and encoder side by side for the length of a block.
+        """Run router and encoder beside the given watchers and relays for the length of a block.
 
         When the block ends normally, all that has arrived by then is handled first.
         """
         with ExitStack() as cleanup:
             queries = []
-            for job in (*watchers, self.router, self.encoder):
+            for job in (*feeders, self.router, self.encoder):
                 queries.append(job.start(interval))
                 cleanup.callback(queries[-1].stop)
             yield queries
+            *feeding, routing, encoding = queries
             # The encoder's output only ever leads to a load, so the router has the last turn.
-            for query in (*queries, queries[-2]):
+            for query in (*feeding, routing, encoding, routing):
                 query.processAllAvailable()
 
     def _announce_run(self, audit: DataFrame, run: Run) -> DataFrame:
         self.publish(audit.where(F.col("status") == COPIED), run.key)
         return audit
+
+
+class _Relay(StreamJob):
+    def __init__(self, notifications: DataFrame, folder: str, feed: AppendLog, name: str):
+        super().__init__(notifications, folder)
+        self._feed = feed
+        self._name = name
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        self._feed.append(batch, f"{self._name}-{batch_id}")

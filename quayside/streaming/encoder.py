@@ -1,24 +1,23 @@
 """The encoder as a service: it works off the router's launch requests."""
 
 from collections.abc import Callable, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quayside.functions.precedence import PRECEDENCE_TYPE
+from quayside.errors import describe_bad_input
 from quayside.lab import CATEGORY_COLUMNS
-from quayside.operators.keyed import lookup, winners
-from quayside.operators.labels import OverLimitError, fit
+from quayside.operators.keyed import lookup, top_row
+from quayside.operators.labels import fit
 from quayside.operators.routing import ENCODED_OBJECT
-from quayside.operators.schemas import MissingColumnsError, union_all
 from quayside.plans.bucket_encoding import encode_result_files
-from quayside.plans.loading import content_error
+from quayside.plans.loading import CONTENT, NO_OBJECT
 from quayside.session import run_jobs
 from quayside.sources.buckets import BucketStore
-from quayside.sources.logs import AppendLog, UpsertTable
+from quayside.sources.logs import AppendLog, PrecedenceTable
 from quayside.sources.outputs import write_parquet
 from quayside.sources.tables import read_parquet, small_table
-from quayside.sources.versions import OBJECT
 from quayside.streaming.job import StreamJob
 from quayside.streaming.router import FAILED, LAUNCH_REQUEST_SCHEMA
 from quayside.workspace import materialize
@@ -28,12 +27,14 @@ SUPERSEDED = "superseded"
 
 RUN_SCHEMA = f"{LAUNCH_REQUEST_SCHEMA}, status string, error string, output_version_id string"
 
+_RESULT_SCHEMA = "delivery_id bigint, is_final boolean, error string, output_version_id string"
+
 
 class EncoderService(StreamJob):
     """Encodes each requested result file into its bucket, and records the outcome in ``runs``.
 
-    Every run replaces the bucket's one output, so of the requests that wait for a bucket only the
-    latest is run. ``on_encoded`` is given the outputs of each batch, to announce them.
+    A bucket has one output, which ends up as that of its latest request that succeeds; the others
+    count as superseded. ``on_encoded`` is given the new outputs of each batch, to announce them.
     """
 
     def __init__(
@@ -51,8 +52,7 @@ class EncoderService(StreamJob):
         self.columns = columns
         self.runs = AppendLog(self.spark, f"{folder}/runs", RUN_SCHEMA)
         self._on_encoded = on_encoded
-        schema = f"bucket_name string, precedence {PRECEDENCE_TYPE}"
-        self._latest = UpsertTable(self.spark, f"{folder}/latest", schema, ["bucket_name"])
+        self._outputs = PrecedenceTable(self.spark, f"{folder}/outputs", ["bucket_name"])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if not self.runs.has(batch_id):
@@ -65,47 +65,63 @@ class EncoderService(StreamJob):
             F.lit(self.encoded_object).alias("object_name"),
             "precedence",
             F.col("output_version_id").alias("version_id"),
-        ).distinct()
-        self._latest.upsert(outputs, batch_id)
+        )
+        self._outputs.upsert(outputs, batch_id)
         self._on_encoded(outputs, batch_id)
 
     def _run(self, requests: DataFrame) -> DataFrame:
-        key = ["bucket_name", "precedence"]
-        held = None if self._latest.is_new() else self._latest.read(requests.select("bucket_name"))
-        due = materialize(winners(requests.select(*OBJECT, "version_id", "precedence"), ["bucket_name"], held))
-        located = materialize(self.store.locate(due))
-        results = union_all([self._encode_large(located.where("is_large")), *self._encode_small(located.where(~F.col("is_large")))])
-        found = results.withColumn("found", F.lit(True))
-        error = F.when(F.col("found"), F.col("error")).otherwise("the object does not exist")
-        attempted = (
-            due.select(key)
-            .join(found, "bucket_name", "left")
-            .withColumn("error", error)
-            .withColumn("status", F.when(F.col("error").isNull(), ENCODED).otherwise(FAILED))
+        """Run the last request for each content, and return all requests with their outcome."""
+        located = materialize(self.store.locate(top_row(requests, CONTENT, "precedence")))
+        held = self._outputs.read(located.select("bucket_name"))
+        results = self._encode_large(located.where("is_large"), held)
+        if not (small := located.where(~F.col("is_large"))).isEmpty():
+            just_written = located.join(results.where("is_final"), "delivery_id", "left_semi")
+            held = held.unionByName(just_written.select(held.columns))
+            results = results.unionByName(self._encode_small(small, held))
+
+        existing = located.select(*CONTENT, "location")
+        error = F.when(F.col("location").isNull(), NO_OBJECT).otherwise(F.col("error"))
+        status = F.when(error.isNotNull(), FAILED).when(F.col("is_final"), ENCODED)
+        return (
+            lookup(requests, existing, CONTENT)
+            .join(results, "delivery_id", "left")
+            .withColumns({"status": status.otherwise(SUPERSEDED), "error": error})
+        )
+
+    def _encode_small(self, located: DataFrame, held: DataFrame) -> DataFrame:
+        files = self.store.read(located)
+        holders = top_row(held, ["bucket_name"], "precedence")
+        receipts = encode_result_files(
+            files.select("delivery_id", "bucket_name", "precedence", "file_bytes"),
+            self.store,
+            self.encoded_object,
+            self.columns,
+            held=holders.withColumn("object_name", F.lit(self.encoded_object)),
+            keep_versions=True,
         )
-        return lookup(requests, attempted, key).fillna({"status": SUPERSEDED})
-
-    def _encode_small(self, located: DataFrame) -> list[DataFrame]:
-        if located.isEmpty():
-            return []
-        files = self.store.read(located).select("bucket_name", "precedence", "file_bytes")
-        done = encode_result_files(files, self.store, self.encoded_object, self.columns, keep_versions=True)
-        return [
-            done.inputs.where(F.col("error").isNotNull()).select("bucket_name", "error"),
-            done.receipts.select("bucket_name", "error", F.col("version_id").alias("output_version_id")),
-        ]
-
-    def _encode_large(self, located: DataFrame) -> DataFrame:
-        def encode(source: Row) -> tuple:
+        output_version = F.col("version_id").alias("output_version_id")
+        return receipts.select("delivery_id", "is_final", "error", output_version)
+
+    def _encode_large(self, located: DataFrame, held: DataFrame) -> DataFrame:
+        due = (
+            lookup(located, held.withColumnRenamed("precedence", "held"), ["bucket_name"])
+            .where(F.col("held").isNull() | (F.col("precedence") >= F.col("held")))
+            .orderBy("bucket_name", F.desc("precedence"))
+            .select("delivery_id", "bucket_name", "location")
+        )
+        by_bucket = groupby(due.toLocalIterator(True), lambda request: request.bucket_name)
+        results = run_jobs(self.spark, self._encode_latest, (list(rows) for _, rows in by_bucket))
+        return small_table(self.spark, (row for rows in results for row in rows), _RESULT_SCHEMA)
+
+    def _encode_latest(self, latest_first: list[Row]) -> list[tuple]:
+        """Try one bucket's large files, each a job for the whole cluster, until one succeeds."""
+        results = []
+        for delivery_id, bucket, location in latest_first:
             try:
-                rows = read_parquet(self.spark, source.location)
-                output = self.store.path(source.bucket_name, self.encoded_object)
+                rows = read_parquet(self.spark, location)
+                output = self.store.path(bucket, self.encoded_object)
                 write_parquet(fit(rows, self.columns).encode(rows), output)
-            except (OverLimitError, MissingColumnsError) as refusal:
-                return source.bucket_name, str(refusal), None
+                return [*results, (delivery_id, True, None, None)]
             except Exception as error:
-                return source.bucket_name, content_error(error), None
-            return source.bucket_name, None, None
-
-        results = run_jobs(self.spark, encode, located.select("bucket_name", "location").toLocalIterator(True))
-        return small_table(self.spark, results, "bucket_name string, error string, output_version_id string")
+                results.append((delivery_id, False, describe_bad_input(error), None))
+        return results

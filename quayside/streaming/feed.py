@@ -40,7 +40,8 @@ class MessageParser(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         is_valid = F.col("is_valid")
-        parsed = read_envelopes(batch).withColumn("body", F.when(~is_valid, F.col("body"))).persist()
+        body_if_invalid = F.when(~is_valid, F.col("body"))
+        parsed = read_envelopes(batch).withColumn("body", body_if_invalid).persist()
         try:
             self.messages.append(parsed.where(is_valid), batch_id)
             self.quarantine.append(parsed.where(~is_valid), batch_id)
@@ -82,11 +83,12 @@ def object_inventory(feed: DataFrame, folder: str) -> UpsertJob:
         & F.col("generation").isNotNull()
         & event_type.isin(FINALIZE, METADATA_UPDATE, ARCHIVE, DELETE)
     )
+    is_gone = event_type.isin(ARCHIVE, DELETE).alias("gone")
     inventory = (
         with_metadata(changes, "size_bytes")
         .groupBy(OBJECT)
         .agg(
-            F.max(F.struct("generation", event_type.isin(ARCHIVE, DELETE).alias("gone"))).alias("state"),
+            F.max(F.struct("generation", is_gone)).alias("state"),
             F.max(F.struct("generation", "metadata.size_bytes")).alias("sized"),
             F.min("received_at").alias("first_seen_at"),
         )

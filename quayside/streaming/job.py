@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.session import default_settings
 from quayside.sources.logs import AppendLog, UpsertTable
+from quayside.workspace import scratch_scope
 
 # No row may be dropped for being late, so there are no watermarks and state grows with the number
 # of keys. RocksDB keeps it off the heap, and uploads only each batch's changes.
@@ -45,18 +46,22 @@ class StreamJob(ABC):
         """Keep processing in the background, looking for new input at every ``interval``."""
         return self._start(processingTime=interval)
 
+    def _handle_in_scope(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.handle(batch, batch_id)
+
     def _start(self, **trigger) -> StreamingQuery:
         writer = (
             self._stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.handle)
+            .foreachBatch(self._handle_in_scope)
             .trigger(**trigger)
         )
         with default_settings(self.spark, _STATE_SETTINGS):
             return writer.start()
 
 
-def replay_into_state(batch: DataFrame) -> None:
+def _replay_into_state(batch: DataFrame) -> None:
     """Run a batch whose output is already stored; Spark saves state only for batches that ran."""
     batch.write.format("noop").mode("append").save()
 
@@ -70,7 +75,7 @@ class AppendJob(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.has(batch_id):
-            replay_into_state(batch)
+            _replay_into_state(batch)
         self.log.append(batch, batch_id)
 
 
@@ -85,5 +90,5 @@ class UpsertJob(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
-            replay_into_state(batch)
+            _replay_into_state(batch)
         self.table.upsert(batch, batch_id)

@@ -13,7 +13,7 @@ from quayside.sources.logs import AppendLog, UpsertTable
 from quayside.sources.tables import small_table
 from quayside.streaming.job import AppendJob, UpsertJob
 
-LIMIT_STATUS_SCHEMA = (
+STATUS_SCHEMA = (
     "column_name string, known_values bigint, new_values bigint, over_limit boolean,"
     " crossed_at timestamp"
 )
@@ -33,7 +33,8 @@ def row_encoder(results: DataFrame, mapping_path: str, folder: str) -> AppendJob
     else:
         mapping = LabelMapping.load(spark, mapping_path)
         mapping.save(spark, own_copy)
-    return AppendJob(mapping.encode(results).withColumn("unseen_count", mapping.unseen_count()), folder)
+    encoded = mapping.encode(results).withColumn("unseen_count", mapping.unseen_count())
+    return AppendJob(encoded, folder)
 
 
 class CategoryLimitWatch(UpsertJob):
@@ -53,10 +54,11 @@ class CategoryLimitWatch(UpsertJob):
     ):
         timed = results.where(F.col("resulted_at").isNotNull())
         cells = string_cells(timed, columns, keep=["resulted_at"])
-        super().__init__(cells.groupBy(_VALUE).agg(F.min("resulted_at").alias("first_at")), folder, _VALUE)
+        first_times = cells.groupBy(_VALUE).agg(F.min("resulted_at").alias("first_at"))
+        super().__init__(first_times, folder, _VALUE)
         self.columns = columns
         self.limit = limit
-        self.status = UpsertTable(self.spark, f"{folder}/status", LIMIT_STATUS_SCHEMA, ["column_name"])
+        self.status = UpsertTable(self.spark, f"{folder}/status", STATUS_SCHEMA, ["column_name"])
         known = AppendLog(self.spark, f"{folder}/known", "column_name string, cell_value string")
         self._known = known.append(string_cells(baseline, columns).distinct(), "baseline")
 
@@ -72,9 +74,12 @@ class CategoryLimitWatch(UpsertJob):
             .unionByName(new.select("column_name", F.lit(True).alias("is_new")))
             .unionByName(names, allowMissingColumns=True)
             .groupBy("column_name")
-            .agg(F.count_if(~F.col("is_new")).alias("known_values"), F.count_if("is_new").alias("new_values"))
+            .agg(
+                F.count_if(~F.col("is_new")).alias("known_values"),
+                F.count_if("is_new").alias("new_values"),
+            )
         )
-        # Only the earliest values can be the one that crosses; tasks drop the rest before the shuffle.
+        # Only an early value can be the one that crosses; tasks drop the rest before the shuffle.
         rank = F.row_number().over(Window.partitionBy("column_name").orderBy("first_at"))
         crossings = (
             new.withColumn("rank", rank)

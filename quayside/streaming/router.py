@@ -63,13 +63,13 @@ class Router(StreamJob):
             "precedence",
             *(F.when(is_arrival(), F.col(name)).alias(name) for name in ("route", *TABLE)),
         )
-        held = None if self.tables.is_new() else self.tables.read()
-        loads = load_objects(requests, self.objects, self.warehouse, held)
+        loads = load_objects(requests, self.objects, self.warehouse, held=self.tables.read())
         self.tables.upsert(loads.replaced, batch_id)
 
         route = F.col("route")
         run_name = names.run_name(F.lit("encode"), F.col("precedence.at"))
-        self.launches.append(loads.outcomes.where(route == ENCODE).withColumn("run_name", run_name), batch_id)
+        launches = loads.outcomes.where(route == ENCODE).withColumn("run_name", run_name)
+        self.launches.append(launches, batch_id)
 
         status = (
             F.when(~F.col("is_valid"), "invalid")
@@ -89,12 +89,17 @@ class Router(StreamJob):
             self.statuses.read()
             .where(status.isin(LOADED, FAILED))
             .groupBy(TABLE)
-            .agg(F.count_if(status == LOADED).alias("loads"), F.count_if(status == FAILED).alias("failures"))
+            .agg(
+                F.count_if(status == LOADED).alias("loads"),
+                F.count_if(status == FAILED).alias("failures"),
+            )
             .join(self.tables.read(), TABLE, "left")
         )
 
     def restore_catalog(self) -> None:
         """Register the loaded tables again in a catalog that did not outlive the last session."""
-        for dataset, name, location in self.tables.read().select(*TABLE, "table_location").toLocalIterator():
+        loaded = self.tables.read().select(*TABLE, "table_location")
+        for dataset, name, location in loaded.toLocalIterator():
             if not self.warehouse.has(dataset, name):
-                self.warehouse.attach(dataset, name, location, read_parquet(self.spark, location).schema)
+                schema = read_parquet(self.spark, location).schema
+                self.warehouse.attach(dataset, name, location, schema)

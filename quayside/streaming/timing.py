@@ -60,7 +60,9 @@ def find_bursts(arrivals: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
     )
 
 
-def match_outputs(triggers: DataFrame, outputs: DataFrame, within: timedelta = ANSWER_WITHIN) -> DataFrame:
+def match_outputs(
+    triggers: DataFrame, outputs: DataFrame, within: timedelta = ANSWER_WITHIN
+) -> DataFrame:
     """For each trigger, its bucket's first output that is later, but by no more than ``within``."""
     landed_at, encoded_at = F.col("landed_at"), F.col("encoded_at")
     following = next_at_or_after(
@@ -125,9 +127,10 @@ class EncodeTurnaround(AppendJob):
         triggers = outputs = self.log.read(batch_id)
         if not self.turnarounds.is_new():
             # A new output can answer earlier triggers, and a new trigger can meet later outputs.
-            spans = _time_spans(triggers).withColumn("since", _shifted(F.col("since"), -self.within))
-            triggers = _within(self.log.read(), spans)
-            outputs = _within(self.log.read(), spans.withColumn("until", _shifted(F.col("until"), self.within)))
+            spans = _time_spans(triggers)
+            earlier = spans.withColumn("since", _shifted(F.col("since"), -self.within))
+            later = earlier.withColumn("until", _shifted(F.col("until"), self.within))
+            triggers, outputs = _within(self.log.read(), earlier), _within(self.log.read(), later)
         matched = match_outputs(
             triggers.where(F.col("object_name") == RESULT_OBJECT),
             outputs.where(F.col("object_name") == ENCODED_OBJECT),
@@ -155,9 +158,9 @@ def _within(history: DataFrame, spans: DataFrame) -> DataFrame:
     """The logged arrivals inside their bucket's span. Log files outside all spans are skipped."""
     time = F.col("event_time")
     bounds = spans.agg(F.unix_micros(F.min("since")), F.unix_micros(F.max("until"))).first()
-    recent = history.where(time.between(*(F.timestamp_micros(F.lit(at).cast("long")) for at in bounds)))
+    earliest, latest = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
     return (
-        lookup(recent, spans, ["bucket_name"], "inner")
+        lookup(history.where(time.between(earliest, latest)), spans, ["bucket_name"], "inner")
         .where(time.between(F.col("since"), F.col("until")))
         .select(history.columns)
     )

@@ -14,12 +14,12 @@ from quayside.functions import names
 from quayside.functions.precedence import PRECEDENCE_TYPE, precedence, sortable
 from quayside.operators.keyed import lookup, winners
 from quayside.sources.buckets import RECEIPT_COLUMNS, BucketStore
-from quayside.sources.directories import list_directories
+from quayside.sources.directories import describe_files, list_directories
 from quayside.sources.files import FileAccess
-from quayside.sources.logs import AppendLog, UpsertTable
+from quayside.sources.logs import AppendLog, PrecedenceTable
 from quayside.sources.versions import OBJECT
 from quayside.streaming.job import StreamJob
-from quayside.workspace import materialize
+from quayside.workspace import materialize, scratch_scope
 
 CLOSED = "CLOSE_WRITE"
 DROP_PREFIX = "sftp"
@@ -28,6 +28,7 @@ FAILED = "failed"
 
 _FILE = ["host_name", "file_name"]
 
+DROP_FOLDERS_SCHEMA = "host_name string, bucket_name string, directory string"
 FILE_EVENT_SCHEMA = (
     "drop_id bigint, host_name string, bucket_name string, event_at timestamp, event_kind string,"
     " file_name string, source_uri string"
@@ -66,8 +67,8 @@ class DropWatcher(StreamJob):
         self.uploads = AppendLog(self.spark, f"{folder}/uploads", UPLOAD_SCHEMA)
         self._on_uploaded = on_uploaded
         self._release = release
-        self._objects = self._precedence_table("objects", OBJECT)
-        self._files = self._precedence_table("files", _FILE)
+        self._objects = PrecedenceTable(self.spark, f"{folder}/objects", OBJECT)
+        self._files = PrecedenceTable(self.spark, f"{folder}/files", _FILE)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if not self.uploads.has(batch_id):
@@ -77,7 +78,8 @@ class DropWatcher(StreamJob):
         if self._on_uploaded:
             self._on_uploaded(uploads.where(F.col("status") == MOVED), batch_id)
         if self._release:
-            last_writes = materialize(winners(uploads, _FILE, self._held(self._files, uploads)))
+            earlier_writes = self._files.read(uploads.select(_FILE))
+            last_writes = materialize(winners(uploads, _FILE, earlier_writes))
             self._files.upsert(last_writes, batch_id)
             self._release(last_writes.where(F.col("status") == MOVED))
 
@@ -105,19 +107,12 @@ class DropWatcher(StreamJob):
         # A listener may read any upload's bytes later, even once they have been overwritten.
         receipts = self.store.put(
             manifest,
-            held=self._held(self._objects, manifest),
+            held=self._objects.read(manifest.select(OBJECT)),
             keep_versions=self._on_uploaded is not None,
             remote=self.remote,
         )
-        return receipts.withColumn("status", F.when(F.col("error").isNull(), MOVED).otherwise(FAILED))
-
-    def _precedence_table(self, name: str, keys: list[str]) -> UpsertTable:
-        schema = f"{keys[0]} string, {keys[1]} string, precedence {PRECEDENCE_TYPE}"
-        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, keys)
-
-    @staticmethod
-    def _held(table: UpsertTable, rows: DataFrame) -> DataFrame | None:
-        return None if table.is_new() else table.read(rows.select(table.keys))
+        status = F.when(F.col("error").isNull(), MOVED).otherwise(FAILED)
+        return receipts.withColumn("status", status)
 
 
 class FolderPoller:
@@ -139,15 +134,16 @@ class FolderPoller:
         self.events = AppendLog(spark, f"{folder}/events", FILE_EVENT_SCHEMA)
 
     def poll(self, drop_folders: DataFrame) -> None:
-        """Look once at each row's ``directory``; rows also have ``host_name`` and ``bucket_name``."""
+        """Look once at each folder, given as rows of ``DROP_FOLDERS_SCHEMA``."""
         now = datetime.now(timezone.utc)
         settled = (
-            list_directories(drop_folders, self.access)
+            describe_files(list_directories(drop_folders, self.access), self.access)
             .where(F.col("modified_at") <= F.lit(now - self.settle))
             .withColumnsRenamed({"entry_name": "file_name", "modified_at": "event_at"})
             .withColumn("drop_id", F.xxhash64(*_FILE, "event_at", "size_bytes"))
             .withColumn("event_kind", F.lit(CLOSED))
         )
-        unseen = materialize(settled.join(self.events.read(), [*_FILE, "drop_id"], "left_anti"))
-        if not unseen.isEmpty():
-            self.events.append(unseen, f"{now:%Y%m%d-%H%M%S.%f}")
+        with scratch_scope(drop_folders.sparkSession):
+            unseen = materialize(settled.join(self.events.read(), [*_FILE, "drop_id"], "left_anti"))
+            if not unseen.isEmpty():
+                self.events.append(unseen, f"{now:%Y%m%d-%H%M%S.%f}")

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from quayside.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -28,12 +33,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder for intermediate data. It is removed when this application ends."""
+    """A new folder for intermediate data, which lasts as long as its scope or the application."""
+    if scope := _scope.get():
+        return f"{scope}/{uuid.uuid4().hex}"
     folder = new_folder(spark, "scratch")
     folders.create_temporary(spark, folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when a block ends, the scratch data made inside it. Long-lived streams need this."""
+    with folders.staging(spark, shared_folder(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and return a read of that copy.
 
@@ -42,5 +60,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(folders.literal(path))

@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from quayside.sources import folders
 from quayside.sources.buckets import BucketStore
+from quayside.sources.outputs import REPLACED_FOLDER
 from quayside.sources.warehouse import Warehouse
 from tests.support import odd_tables
 
@@ -13,7 +15,8 @@ from tests.support import odd_tables
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        # Two attempts per task, as tasks are retried on a cluster.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -68,8 +71,8 @@ def data_dir(request, settings):
 
 
 @pytest.fixture
-def store(tmp_path):
-    return BucketStore(str(tmp_path / "buckets"))
+def store(spark, tmp_path):
+    return BucketStore(spark, str(tmp_path / "buckets"))
 
 
 @pytest.fixture
@@ -79,3 +82,32 @@ def warehouse(spark, tmp_path):
         if database.name != "default":
             spark.sql(f"DROP DATABASE `{database.name}` CASCADE")
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def despite_stops(monkeypatch):
+    """Runs some work to its end, stopping it right after everything that it commits."""
+    rename, stopped_at = folders.rename, set()
+
+    def rename_and_stop(spark, source, target):
+        rename(spark, source, target)
+        step = source if REPLACED_FOLDER in target else target, REPLACED_FOLDER in target
+        if step not in stopped_at:
+            stopped_at.add(step)
+            raise InterruptedError("stopped by the test")
+
+    def run(work):
+        stops = 0
+        with monkeypatch.context() as patch:
+            patch.setattr(folders, "rename", rename_and_stop)
+            while True:
+                try:
+                    result = work()
+                    assert stops
+                    return result
+                except Exception as error:
+                    stops += 1
+                    if "stopped by the test" not in str(error) or stops > 50:
+                        raise
+
+    return run

@@ -1,6 +1,8 @@
 """Comparing a Spark result with DuckDB's or with plain Python rows, in any row order."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,13 @@ def rows_of(frame):
     return _tuples(frame.toArrow())
 
 
+def plan_of(frame):
+    """A DataFrame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def assert_rows(frame, expected):
     _assert_same(rows_of(frame), expected)
 

@@ -19,7 +19,9 @@ from tests.support.brute_force import crc32c
 
 START = datetime(2026, 3, 9, 22, tzinfo=timezone.utc)
 
-CATEGORIES = ["", " a", "a ", "10", "9", "B", "a", "NULL", "\u00e9", "e\u0301", "\uff21", "\U0001f9ea"]
+CATEGORIES = [
+    "", " a", "a ", "10", "9", "B", "a", "NULL", "\u00e9", "e\u0301", "\uff21", "\U0001f9ea"
+]
 
 CSV_FILES = [
     b"",
@@ -100,6 +102,21 @@ def envelope(attributes, payload=None, **message):
     return json.dumps({"message": {"attributes": attributes, **message}, "subscription": "s"})
 
 
+def close_events(*events):
+    """A table of events from (second, file name, content); the second is also the event's id."""
+    seconds, file_names, contents = zip(*events)
+    columns = {
+        "drop_id": seconds,
+        "host_name": ["host"] * len(events),
+        "bucket_name": ["central"] * len(events),
+        "event_at": [START + timedelta(seconds=second) for second in seconds],
+        "event_kind": ["CLOSE_WRITE"] * len(events),
+        "file_name": file_names,
+        "file_bytes": pa.array(contents, pa.binary()),
+    }
+    return pa.table(columns)
+
+
 def write_all(template_dir, folder):
     """Write every table into ``folder``, with the schemas of those in ``template_dir``."""
     tables = _Tables(random.Random(7))
@@ -134,7 +151,9 @@ class _Tables:
     def content(self, name):
         if not name.endswith(".parquet"):
             return self.pick(CSV_FILES)
-        columns = {name: self.random.choices([*CATEGORIES, None], k=20) for name in CATEGORY_COLUMNS}
+        columns = {
+            name: self.random.choices([*CATEGORIES, None], k=20) for name in CATEGORY_COLUMNS
+        }
         columns["hln"] = self.rarely(pa.nulls(20, pa.string()), list(map(str, range(20))))
         columns["coded"] = pa.array(["b", "a"] * 10).dictionary_encode()
         columns["sixteen"] = [str(number % 16) for number in range(20)]
@@ -298,7 +317,9 @@ class _Tables:
             return {name: value for name, value in fields.items() if self.random.random() > 0.03}
 
         def number(value):
-            return self.rarely(str(value), f"00{value}", f" {value}", f"{value}\n", "1e3", "9" * 20, "")
+            return self.rarely(
+                str(value), f"00{value}", f" {value}", f"{value}\n", "1e3", "9" * 20, ""
+            )
 
         def instant():
             usual = self.time().isoformat().replace("+00:00", "Z")
@@ -308,7 +329,9 @@ class _Tables:
         def checksum(digest):
             return self.rarely(base64.b64encode(digest).decode(), "AAAAAA==")
 
-        bucket, name, content = (version[key] for key in ("bucket_name", "object_name", "file_bytes"))
+        bucket, name, content = (
+            version[key] for key in ("bucket_name", "object_name", "file_bytes")
+        )
         siblings = sorted(
             other["generation"]
             for other in self.versions
@@ -352,7 +375,10 @@ class _Tables:
             envelope(["no", {"bucketId": "map"}], payload, **message),
             envelope(attributes, [payload]),
             envelope(attributes, {}),
-            *(envelope(attributes, data=data) for data in ("e30", "e3 0=", "*", "", "eyJhIjoi/yJ9")),
+            *(
+                envelope(attributes, data=data)
+                for data in ("e30", "e3 0=", "*", "", "eyJhIjoi/yJ9")
+            ),
         )
 
     def drop_events(self, _):
@@ -385,7 +411,11 @@ class _Tables:
             "",
         ]
         rows = [
-            {"host_name": host, "line_no": line_no, "line_text": self.pick(forms).format(self.pick(paths))}
+            {
+                "host_name": host,
+                "line_no": line_no,
+                "line_text": self.pick(forms).format(self.pick(paths)),
+            }
             for host, count in {"main": 300, "Main": 40, "side": 12}.items()
             for line_no in self.random.sample(range(-50, 900), count)
         ]

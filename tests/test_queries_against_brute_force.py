@@ -14,21 +14,10 @@ import pytest
 from quayside.lab import CATEGORY_COLUMNS, SPECIMEN_FIELDS
 from quayside.operators.routing import ENCODED_OBJECT, RESULT_OBJECT
 from quayside.queries import categories, csv_files, deliveries, exports, feed, shared_sql, steps
-from quayside.sources.warehouse import catalog_name
 from tests.support import brute_force
-from tests.support.brute_force import SerialLoader, read_csv, typed_column
+from tests.support.brute_force import OBJECT, VERSION, SerialLoader, read_csv, typed_column
 from tests.support.compare import assert_rows, rows_of, run_sql, table_rows
-
-OBJECT = itemgetter("bucket_name", "object_name")
-VERSION = itemgetter("bucket_name", "object_name", "generation")
-
-
-def messages(data_dir):
-    return run_sql(data_dir, f"FROM {shared_sql.MESSAGES} ORDER BY received_at, delivery_id").to_pylist()
-
-
-def live(data_dir):
-    return brute_force.live_versions(table_rows(data_dir, "bucket_objects"))
+from tests.support.serial import assert_warehouse_holds, landed, live, messages, route_serially
 
 
 def csv_versions(versions):
@@ -48,43 +37,6 @@ def read_lines(lines):
     return read_csv(None if spans_lines else "\n".join(texts).encode())
 
 
-def route_serially(data_dir, only_csv=False):
-    loader, objects, statuses = SerialLoader(), live(data_dir), []
-    for message in messages(data_dir):
-        if not message["is_valid"]:
-            outcome = "invalid", None, None, None
-        elif message["event_type"] != "OBJECT_FINALIZE":
-            outcome = "skipped", None, None, None
-        elif only_csv and not message["object_name"].endswith(".csv"):
-            continue
-        else:
-            outcome = loader.arrive(message["object_name"], objects.get(OBJECT(message)))
-        statuses.append((message, outcome))
-    return loader, statuses
-
-
-def landed(data_dir):
-    sources, files = (table_rows(data_dir, name) for name in ("ingest_sources", "remote_files"))
-    return list(brute_force.landed_files(sources, files))
-
-
-def assert_warehouse_holds(warehouse, loader):
-    """The catalog has exactly the loader's tables, each with its winner's typed rows."""
-    spark = warehouse.spark
-    present = {
-        (database.name, table.tableName)
-        for database in spark.catalog.listDatabases()
-        for table in spark.sql(f"SHOW TABLES IN `{database.name}`").collect()
-    }
-    assert present == {tuple(map(catalog_name, table)) for table in loader.tables}
-    for table, load in loader.tables.items():
-        if load.csv:
-            assert_rows(warehouse.table(*table), brute_force.typed_rows(load.csv))
-        else:
-            source = brute_force.read_parquet(load.origin["file_bytes"])
-            assert_rows(warehouse.table(*table), source.to_pylist())
-
-
 def test_parse_csv_rows(spark, data_dir):
     expected = []
     for row in table_rows(data_dir, "remote_files"):
@@ -137,7 +89,9 @@ def test_csv_header_changes(spark, data_dir):
         if old != file.header:
             added, removed = sorted({*file.header} - {*old}), sorted({*old} - {*file.header})
             kind = "names" if added or removed else "layout"
-            expected.append((*VERSION(version), generation, ",".join(added), ",".join(removed), kind))
+            expected.append(
+                (*VERSION(version), generation, ",".join(added), ",".join(removed), kind)
+            )
         previous[OBJECT(version)] = version["generation"], file.header
     assert_rows(csv_files.csv_header_changes(spark, data_dir), expected)
 
@@ -165,7 +119,7 @@ def test_scan_csv_inferred(spark, data_dir):
 
 
 def test_load_csv_with_quarantine(spark, data_dir, warehouse):
-    def judge(text):
+    def read_record(text):
         (fields,), is_sound = brute_force.split_csv(text)
         if not is_sound or len(fields) != len(SPECIMEN_FIELDS):
             return "bad_width" if is_sound else "bad_quoting", *[None] * 6
@@ -176,10 +130,11 @@ def test_load_csv_with_quarantine(spark, data_dir, warehouse):
 
     lines = line_files(data_dir)["raw/specimen_history.csv"]
     texts = dict([(line["line_no"], line["line_text"]) for line in lines if line["line_text"]][1:])
-    expected = [(line_no, *judge(text)) for line_no, text in texts.items()]
+    expected = [(line_no, *read_record(text)) for line_no, text in texts.items()]
     assert_rows(csv_files.load_csv_with_quarantine(spark, data_dir), expected)
     assert_rows(
-        warehouse.table("raw", "specimen_history"), [row[2:] for row in expected if row[1] == "loaded"]
+        warehouse.table("raw", "specimen_history"),
+        [row[2:] for row in expected if row[1] == "loaded"],
     )
     assert_rows(
         warehouse.table("raw", "specimen_history_quarantine"),
@@ -198,7 +153,9 @@ def test_dispatch_events(spark, data_dir):
     groups = defaultdict(list)
     for message, (status, *_, row_count) in route_serially(data_dir)[1]:
         groups[message["bucket_name"], status].append(row_count)
-    expected = [(*key, len(rows), None if None in rows else sum(rows)) for key, rows in groups.items()]
+    expected = [
+        (*key, len(rows), None if None in rows else sum(rows)) for key, rows in groups.items()
+    ]
     assert_rows(steps.dispatch_events(spark, data_dir), expected)
 
 
@@ -227,7 +184,13 @@ def test_rebuild_tables_from_buckets(spark, data_dir, warehouse):
     for version in sorted(live(data_dir).values(), key=lambda v: (v["created_at"], *OBJECT(v))):
         loader.arrive(version["object_name"], version)
     expected = [
-        (*table, *VERSION(load.origin), load.row_count, load.column_count, loader.outcomes[table].total())
+        (
+            *table,
+            *VERSION(load.origin),
+            load.row_count,
+            load.column_count,
+            loader.outcomes[table].total(),
+        )
         for table, load in loader.tables.items()
     ]
     assert_rows(deliveries.rebuild_tables_from_buckets(spark, data_dir), expected)
@@ -235,7 +198,8 @@ def test_rebuild_tables_from_buckets(spark, data_dir, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("query", "suffix"), [(steps.load_csv_table, ".csv"), (steps.load_parquet_table, ENCODED_OBJECT)]
+    ("query", "suffix"),
+    [(steps.load_csv_table, ".csv"), (steps.load_parquet_table, ENCODED_OBJECT)],
 )
 def test_loading_each_live_object(spark, data_dir, query, suffix):
     expected = []
@@ -244,7 +208,9 @@ def test_loading_each_live_object(spark, data_dir, query, suffix):
         _, *table, row_count = loader.arrive(name, version)
         if name.endswith(suffix) and all(table):
             load = loader.tables.get(tuple(table))
-            expected.append((bucket, name, *table, bool(load), row_count, load and load.column_count))
+            expected.append(
+                (bucket, name, *table, bool(load), row_count, load and load.column_count)
+            )
     assert_rows(query(spark, data_dir), expected)
 
 
@@ -286,7 +252,9 @@ def test_end_to_end(spark, data_dir):
     for bucket, table in results.items():
         if table and all(len(table[name].drop_null().unique()) <= 15 for name in CATEGORY_COLUMNS):
             groups[bucket, ENCODED_OBJECT, "loaded"].append(table.num_rows)
-    expected = [(*key, len(rows), None if None in rows else sum(rows)) for key, rows in groups.items()]
+    expected = [
+        (*key, len(rows), None if None in rows else sum(rows)) for key, rows in groups.items()
+    ]
     assert any(name == ENCODED_OBJECT for _, name, *_ in expected)
     assert_rows(deliveries.end_to_end(spark, data_dir), expected)
 
@@ -299,7 +267,9 @@ def test_encode_result_objects(spark, data_dir):
             counts = Counter(value for value in values if isinstance(value, str))
             if len(counts) <= 15:
                 for code, value in enumerate(sorted(counts)):
-                    expected.append((bucket, version["generation"], column, value, code, counts[value]))
+                    expected.append(
+                        (bucket, version["generation"], column, value, code, counts[value])
+                    )
     assert_rows(exports.encode_result_objects(spark, data_dir), expected)
 
 
