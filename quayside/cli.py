@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 import sys
 import time
 from collections.abc import Callable, Sequence
@@ -20,6 +21,7 @@ from quayside.session import build_session
 from quayside.sources import folders
 from quayside.sources.buckets import BucketStore
 from quayside.sources.outputs import DEFAULT_CODEC
+from quayside.sources.sftp import SftpAccess, with_sftp_directory
 from quayside.sources.tables import read_parquet, small_table, stream_parquet
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.chain import DeliveryChain
@@ -42,19 +44,20 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Copy a directory's CSV and Parquet files into a bucket, and announce them."""
-    source = 0, folders.qualified(spark, options.directory), options.bucket, options.prefix
+    source = 0, _absolute(options.directory), options.bucket, options.prefix
     sources = small_table(spark, [source], ingest.SOURCES_SCHEMA)
-    return _report(DeliveryChain(spark, options.root).land_sources(sources))
+    chain = DeliveryChain(spark, options.root, remote=SftpAccess(options.key_file))
+    return _report(chain.land_sources(sources, changed_only=options.changed_only))
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Ingest every source of a table, and try failures once more."""
-    audit = DeliveryChain(spark, options.root).land_daily(
-        read_parquet(spark, options.sources, ingest.SOURCES_SCHEMA),
-        ingest.Run(options.name),
-        timedelta(minutes=options.retry_minutes),
-    )
-    return _report(audit)
+    sources = read_parquet(spark, options.sources)
+    if "directory" not in sources.columns:
+        sources = with_sftp_directory(sources)
+    chain = DeliveryChain(spark, options.root, remote=SftpAccess(options.key_file))
+    retry_delay = timedelta(minutes=options.retry_minutes)
+    return _report(chain.land_daily(sources, ingest.Run(options.name), retry_delay))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -63,12 +66,12 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> bool:
     settle = timedelta(seconds=options.settle_seconds)
     poller = FolderPoller(spark, f"{chain.folder}/poller-{options.host}", settle)
     watcher = chain.watcher(poller.events.stream(), f"watcher-{options.host}")
-    drop_folder = options.host, options.bucket, folders.qualified(spark, options.directory)
+    drop_folder = options.host, options.bucket, _absolute(options.directory)
     while True:
-        poller.poll(small_table(spark, [drop_folder], DROP_FOLDERS_SCHEMA))
+        was_listed = poller.poll(small_table(spark, [drop_folder], DROP_FOLDERS_SCHEMA))
         watcher.catch_up()
         if not options.every_seconds:
-            return _report(watcher.outcomes().where("is_final OR source_left"))
+            return _report(watcher.outcomes().where("is_final OR source_left")) and was_listed
         time.sleep(options.every_seconds)
 
 
@@ -133,6 +136,10 @@ def _report(receipts: DataFrame) -> bool:
     return not failed
 
 
+def _absolute(directory: str) -> str:
+    return directory if "://" in directory else os.path.abspath(directory)
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
@@ -152,12 +159,16 @@ def _parser() -> argparse.ArgumentParser:
     root = "the folder that holds the chain's buckets, tables and state"
     versions = "Parquet table with one row per stored version"
     warehouse = "the folder for the tables' files"
+    key_file = "the private key for SFTP, as a path on the executors"
     every = "keep running, and look for work this often"
 
     options = add("ingest", _ingest, root=root, directory="path or URI", bucket="bucket name")
     options.add_argument("--prefix", default=DEFAULT_PREFIX)
+    options.add_argument("--changed-only", action="store_true", help="skip what has not changed")
+    options.add_argument("--key-file", help=key_file)
 
-    options = add("daily", _daily, root=root, sources=f"Parquet table of {ingest.SOURCES_SCHEMA}")
+    options = add("daily", _daily, root=root, sources="Parquet table with a row per source")
+    options.add_argument("--key-file", help=key_file)
     options.add_argument("--name", default=ingest.DAILY_RUN, help="start of the run's name")
     options.add_argument("--retry-minutes", type=float, default=ingest.RETRY_DELAY.seconds / 60)
 

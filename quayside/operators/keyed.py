@@ -21,10 +21,13 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def top_row(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
-    """Each key's greatest row by ``order``. Tasks reduce their own rows before the shuffle."""
-    others = [name for name in rows.columns if name not in keys]
-    top = F.max_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(top.alias("top")).select(*keys, "top.*")
+    """Each key's greatest row by ``order``. Tasks reduce their own rows before the shuffle.
+
+    The other columns break ties, so a task that is run again picks the same row.
+    """
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    top = F.max(F.struct(*order, *others))
+    return rows.groupBy(*keys).agg(top.alias("top")).select(*keys, "top.*").select(rows.columns)
 
 
 def winners(claims: DataFrame, keys: Sequence[str], held: DataFrame | None = None) -> DataFrame:

@@ -95,10 +95,12 @@ class Ingest:
         source = small_table(self.spark, [(0, directory, bucket, prefix)], SOURCES_SCHEMA)
         return self.copy_sources(source, run)
 
-    def copy_sources(self, sources: DataFrame, run: Run | None = None) -> DataFrame:
-        """Ingest many directories in one job, copying every file whether it changed or not."""
+    def copy_sources(
+        self, sources: DataFrame, run: Run | None = None, changed_only: bool = False
+    ) -> DataFrame:
+        """Ingest many directories in one job; by default every file, whether it changed or not."""
         run = run or Run()
-        audit = self._copy_all(sources, run, attempt=1)
+        audit = self._list_and_copy(sources, run, attempt=1, changed_only=changed_only)
         self._report_launches(sources, audit, run)
         return audit
 
@@ -112,11 +114,11 @@ class Ingest:
         """
         run = run or Run(DAILY_RUN)
         try:
-            audit = self._copy_all(sources, run, attempt=1)
+            audit = self._list_and_copy(sources, run, attempt=1)
         except Exception:
             logger.exception("Run %s broke off and will be repeated", run.name)
             time.sleep(retry_delay.total_seconds())
-            audit = self._copy_all(sources, run, attempt=2)
+            audit = self._list_and_copy(sources, run, attempt=2)
         else:
             if not audit.where(F.col("status") == FAILED).isEmpty():
                 time.sleep(retry_delay.total_seconds())
@@ -124,22 +126,18 @@ class Ingest:
         self._report_launches(sources, audit, run)
         return audit
 
-    def copy_listing(self, listing: DataFrame, run: Run | None = None) -> DataFrame:
-        """Ingest from a listing that is already at hand."""
-        run = run or Run()
-        return self._audited(run, 1, lambda: self._put(plan_copies(listing, run.started_at)))
-
-    def copy_changed(
-        self, listing: DataFrame, stored: DataFrame | None = None, run: Run | None = None
+    def copy_listing(
+        self, listing: DataFrame, run: Run | None = None, stored: DataFrame | None = None
     ) -> DataFrame:
-        """Ingest only the new and changed files of a listing that has sizes and times.
+        """Ingest from a listing that is already at hand.
 
-        ``stored`` describes the objects to compare with; by default the store is listed.
+        Given the ``stored`` objects with their sizes and times, only new and changed files land.
         """
         run = run or Run()
-        stored = self.store.list_objects() if stored is None else stored
-        due = changed_copies(plan_copies(listing, run.started_at), stored)
-        return self._audited(run, 1, lambda: self._put(due))
+        copies = plan_copies(listing, run.started_at)
+        if stored is not None:
+            copies = changed_copies(copies, stored)
+        return self._audited(run, 1, lambda: self._put(copies))
 
     def copy_export(
         self, path: str, bucket: str, object_name: str, run: Run | None = None
@@ -161,14 +159,22 @@ class Ingest:
 
         return self._audited(run, 1, copy)
 
-    def _copy_all(
-        self, sources: DataFrame, run: Run, attempt: int, landed: DataFrame | None = None
+    def _list_and_copy(
+        self,
+        sources: DataFrame,
+        run: Run,
+        attempt: int,
+        changed_only: bool = False,
+        landed: DataFrame | None = None,
     ) -> DataFrame:
         """List the sources and copy their files, but for those that this run has ``landed``."""
 
         def copy() -> DataFrame:
             listing = materialize(list_directories(sources, self.remote))
             copies, held = plan_copies(listing, run.started_at), None
+            if changed_only:
+                described = plan_copies(describe_files(listing, self.remote), run.started_at)
+                copies = changed_copies(described, self.store.list_objects())
             if landed is not None:
                 copies = copies.join(landed, ["source_id", "file_name"], "left_anti")
                 held = landed.where("is_final")
@@ -186,7 +192,8 @@ class Ingest:
     def _retry_failures(self, sources: DataFrame, first: DataFrame, run: Run) -> DataFrame:
         landed = first.where(F.col("status") == COPIED)
         failed = first.where(F.col("status") == FAILED).select("source_id").distinct()
-        second = self._copy_all(sources.join(failed, "source_id"), run, attempt=2, landed=landed)
+        failed_sources = sources.join(failed, "source_id")
+        second = self._list_and_copy(failed_sources, run, attempt=2, landed=landed)
         overtaken = (
             landed.where("is_final")
             .join(second.where("is_final"), OBJECT, "left_semi")

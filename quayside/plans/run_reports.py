@@ -14,10 +14,9 @@ from quayside.operators.keyed import lookup
 from quayside.operators.ordered import next_at_or_after
 from quayside.sources.logs import AppendLog
 from quayside.sources.outputs import DEFAULT_CODEC
+from quayside.sources.sftp import DEFAULT_PORT
 from quayside.sources.versions import OBJECT
 
-DEFAULT_PORT = 22
-
 TRANSFER_AUDIT_SCHEMA = (
     "launch_id bigint, worker_name string, file_name string, fetch_count bigint,"
     " uploaded_at timestamp, run_name string"

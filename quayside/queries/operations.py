@@ -35,9 +35,9 @@ def list_remote_directories(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_changed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy only the remote files that are new or changed, and say why each was copied."""
     folder = new_folder(spark, "ingest")
-    audit = Ingest(spark, BucketStore(spark, f"{folder}/buckets"), folder).copy_changed(
+    audit = Ingest(spark, BucketStore(spark, f"{folder}/buckets"), folder).copy_listing(
         snapshot_files(*_read(spark, sf_dir, "ingest_sources", "remote_files")),
-        bucket_history.live_inventory(read_table(spark, sf_dir, "bucket_objects")),
+        stored=bucket_history.live_inventory(read_table(spark, sf_dir, "bucket_objects")),
     )
     return audit.where(F.col("status") == COPIED).select(
         *OBJECT, "file_id", "reason", "size_bytes", "md5"

@@ -33,9 +33,11 @@ def build_session(app_name: str = "quayside") -> SparkSession:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """How many tasks keep the cluster busy: one to four per core, or more if it can grow."""
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    can_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return wanted if can_grow else min(wanted, 4 * cores)
 
 
 @contextmanager

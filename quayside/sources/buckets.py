@@ -145,8 +145,10 @@ class BucketStore:
             except OSError as error:
                 return None, None, None, worker, str(error)
 
-        origin = "source_uri" if "source_uri" in manifest.columns else "file_bytes"
-        dealt = spread(manifest, *OBJECT, "precedence")
+        dealt, origin = spread(manifest, *OBJECT, "precedence"), "file_bytes"
+        if "source_uri" in manifest.columns:
+            # Sorted, so that a task connects to each remote host once.
+            dealt, origin = dealt.sortWithinPartitions("source_uri"), "source_uri"
         return materialize(
             for_each_file(dealt, copy, [origin], _COPY_COLUMNS, drop=["file_bytes", "size_bytes"])
         )

@@ -34,7 +34,7 @@ class Entry(NamedTuple):
 class FileAccess:
     """Lists, reads and writes files on mounted disks, HDFS and object stores.
 
-    To ingest over another protocol, such as SFTP, pass a subclass that overrides ``entries``,
+    To ingest over another protocol, pass a subclass that overrides ``entries``,
     ``describe`` and ``chunks``. Instances are sent to tasks, so they should connect on first use.
     """
 

@@ -5,12 +5,14 @@ as ``..``, a trailing slash or a very long segment; those lie, in hex, under ``.
 bucket, so that no name ever leads out of it. New copies are written under ``<root>/.versions``.
 """
 
+import errno
 import re
 import uuid
 from collections.abc import Iterable
 from contextlib import suppress
 from urllib.parse import quote, unquote
 
+from quayside.functions.names import PARQUET
 from quayside.sources.files import Entry, FileAccess
 
 _VERSIONS = ".versions"
@@ -42,7 +44,7 @@ class ObjectFiles:
             if entry := self.access.describe(location):
                 return location, entry
         places = {self.path(bucket, name), self._escaped_path(bucket, name)}
-        found = [(place, entry) for place in places if (entry := self.access.describe(place))]
+        found = [(place, entry) for place in places if (entry := self._describe_object(place))]
         return max(found, key=lambda item: item[1].modified_micros or 0, default=None)
 
     def version_path(self, version_id: str) -> str:
@@ -80,6 +82,17 @@ class ObjectFiles:
             # Objects ``a`` and ``a/b`` can coexist, but a file and a folder of one name cannot.
             self.access.move(finished, self._escaped_path(bucket, name))
 
+    def _describe_object(self, location: str) -> Entry | None:
+        """The entry of a file, or of a folder that stands for one large Parquet file."""
+        try:
+            entry = self.access.describe(location)
+        except OSError as error:
+            if error.errno != errno.ENAMETOOLONG:
+                raise
+            return None
+        is_plain_folder = entry and entry.name.endswith("/") and not location.endswith(PARQUET)
+        return None if is_plain_folder else entry
+
     def _escaped_path(self, bucket: str, name: str) -> str:
         digits = name.encode().hex()
         pieces = "/".join(digits[start : start + 200] for start in range(0, len(digits), 200))

@@ -21,6 +21,7 @@ from quayside.sources.outputs import MICROSECOND_TIMESTAMPS
 
 TABLE = ["dataset", "table_name"]
 
+_RESERVED_NAMES = ("global_temp", "spark_catalog")
 _MAX_NAME_LENGTH = 100
 _MARK_DIGITS = 16
 _PLAIN_NAME = re.compile(rf"[a-z0-9_]{{1,{_MAX_NAME_LENGTH}}}(?<!__[0-9a-f]{{{_MARK_DIGITS}}})")
@@ -32,7 +33,7 @@ def catalog_name(name: str) -> str:
     Catalogs fold case and refuse punctuation. Such a name gets a digest of its exact spelling, so
     that ``Patients`` and ``stock-levels`` stay apart from ``patients`` and ``stock_levels``.
     """
-    if _PLAIN_NAME.fullmatch(name):
+    if _PLAIN_NAME.fullmatch(name) and name not in _RESERVED_NAMES:
         return name
     folded = re.sub(r"[^A-Za-z0-9_]", "_", name).lower()[:_MAX_NAME_LENGTH]
     return f"{folded}__{hashlib.sha256(name.encode()).hexdigest()[:_MARK_DIGITS]}"

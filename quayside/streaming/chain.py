@@ -79,10 +79,12 @@ class DeliveryChain:
         """Announce written objects to the router, once per ``entry`` name."""
         self.feed.append(announce(objects), entry)
 
-    def land_sources(self, sources: DataFrame, run: Run | None = None) -> DataFrame:
+    def land_sources(
+        self, sources: DataFrame, run: Run | None = None, changed_only: bool = False
+    ) -> DataFrame:
         """Ingest remote directories and announce each landed file. Returns the audit rows."""
         run = run or Run()
-        return self._announce_run(self.ingest.copy_sources(sources, run), run)
+        return self._announce_run(self.ingest.copy_sources(sources, run, changed_only), run)
 
     def land_daily(
         self, sources: DataFrame, run: Run | None = None, retry_delay: timedelta = RETRY_DELAY

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.session import default_settings
+from quayside.session import default_settings, task_count
 from quayside.sources.logs import AppendLog, UpsertTable
 from quayside.workspace import scratch_scope
 
@@ -57,7 +57,9 @@ class StreamJob(ABC):
             .foreachBatch(self._handle_in_scope)
             .trigger(**trigger)
         )
-        with default_settings(self.spark, _STATE_SETTINGS):
+        # State is partitioned once and for all, so this too is chosen if nobody else has.
+        partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        with default_settings(self.spark, _STATE_SETTINGS | partitions):
             return writer.start()
 
 

@@ -4,6 +4,7 @@ A file event has ``drop_id``, ``host_name``, ``bucket_name``, ``event_at``, ``ev
 ``file_name``, and either a ``source_uri`` or the ``file_bytes`` as they were on closing.
 """
 
+import logging
 from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
@@ -21,6 +22,8 @@ from quayside.sources.versions import OBJECT
 from quayside.streaming.job import StreamJob
 from quayside.workspace import materialize, scratch_scope
 
+logger = logging.getLogger(__name__)
+
 CLOSED = "CLOSE_WRITE"
 DROP_PREFIX = "sftp"
 MOVED = "moved"
@@ -133,17 +136,22 @@ class FolderPoller:
         self.access = access
         self.events = AppendLog(spark, f"{folder}/events", FILE_EVENT_SCHEMA)
 
-    def poll(self, drop_folders: DataFrame) -> None:
-        """Look once at each folder, given as rows of ``DROP_FOLDERS_SCHEMA``."""
+    def poll(self, drop_folders: DataFrame) -> bool:
+        """Look once at each folder of ``DROP_FOLDERS_SCHEMA``, and say if all could be listed."""
         now = datetime.now(timezone.utc)
-        settled = (
-            describe_files(list_directories(drop_folders, self.access), self.access)
-            .where(F.col("modified_at") <= F.lit(now - self.settle))
-            .withColumnsRenamed({"entry_name": "file_name", "modified_at": "event_at"})
-            .withColumn("drop_id", F.xxhash64(*_FILE, "event_at", "size_bytes"))
-            .withColumn("event_kind", F.lit(CLOSED))
-        )
         with scratch_scope(drop_folders.sparkSession):
-            unseen = materialize(settled.join(self.events.read(), [*_FILE, "drop_id"], "left_anti"))
+            listing = materialize(list_directories(drop_folders, self.access))
+            unseen = materialize(
+                describe_files(listing, self.access)
+                .where(F.col("modified_at") <= F.lit(now - self.settle))
+                .withColumnsRenamed({"entry_name": "file_name", "modified_at": "event_at"})
+                .withColumn("drop_id", F.xxhash64(*_FILE, "event_at", "size_bytes"))
+                .withColumn("event_kind", F.lit(CLOSED))
+                .join(self.events.read(), [*_FILE, "drop_id"], "left_anti")
+            )
             if not unseen.isEmpty():
                 self.events.append(unseen, f"{now:%Y%m%d-%H%M%S.%f}")
+            failures, cause = listing.agg(F.count("listing_error"), F.min("listing_error")).first()
+        if failures:
+            logger.warning("%d drop folders could not be listed, for example: %s", failures, cause)
+        return not failures

@@ -80,7 +80,7 @@ def warehouse(spark, tmp_path):
     """A warehouse in an empty catalog."""
     for database in spark.catalog.listDatabases():
         if database.name != "default":
-            spark.sql(f"DROP DATABASE `{database.name}` CASCADE")
+            spark.sql(f"DROP DATABASE {database.name} CASCADE")
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 

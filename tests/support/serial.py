@@ -43,7 +43,7 @@ def assert_warehouse_holds(warehouse, loader):
     present = {
         (database.name, table.tableName)
         for database in spark.catalog.listDatabases()
-        for table in spark.sql(f"SHOW TABLES IN `{database.name}`").collect()
+        for table in spark.sql(f"SHOW TABLES IN {database.name}").collect()
     }
     assert present == {tuple(map(catalog_name, table)) for table in loader.tables}
     for table, load in loader.tables.items():

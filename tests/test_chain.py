@@ -100,15 +100,18 @@ def test_rules_that_would_loop_are_refused(spark, tmp_path):
         DeliveryChain(spark, str(tmp_path), rules=(Rule(ENCODE, ".parquet", is_suffix=True),))
 
 
-def test_commands_carry_files_through_to_tables(spark, tmp_path):
+def test_commands_carry_files_through_to_tables(spark, tmp_path, capsys):
     root = f"{tmp_path}/root"
     remote = write_files(tmp_path / "remote", {"a.csv": b"x\n1\n"})
     inbox = write_files(tmp_path / "inbox", {"b.csv": b"x\n2\n"})
     sources_of(spark, tmp_path, {"c.csv": b"x\n3\n"}).write.parquet(f"{tmp_path}/sources")
     assert main(["ingest", root, remote, "central", "--prefix", "/in/"], spark) == 0
     assert main(["ingest", root, f"{tmp_path}/absent", "central"], spark) == 1
+    assert main(["ingest", root, remote, "central", "--prefix", "in", "--changed-only"], spark) == 0
+    assert capsys.readouterr().out.endswith("0 files written, 0 failed\n")
     assert main(["daily", root, f"{tmp_path}/sources"], spark) == 0
     assert main(["watch", root, inbox, "central", "--settle-seconds", "0"], spark) == 0
+    assert main(["watch", root, f"{tmp_path}/absent", "central", "--host", "gone"], spark) == 1
     assert main(["route", root], spark) == 0
     assert [spark.table(name).first().x for name in ("`in`.a", "sftp.b", "raw.c")] == [1, 2, 3]
 

@@ -8,7 +8,6 @@ from quayside.plans.ingest import SOURCES_SCHEMA, Ingest, Run
 from quayside.plans.run_reports import TRANSFER_AUDIT_SCHEMA, add_to_audit
 from quayside.queries import operations, operations_sql
 from quayside.sources.buckets import BucketStore
-from quayside.sources.directories import describe_files, list_directories
 from quayside.sources.files import CHUNK_BYTES, FileAccess
 from quayside.sources.logs import AppendLog
 from quayside.sources.object_files import ObjectFiles
@@ -118,7 +117,7 @@ def test_an_incremental_run_touches_only_what_changed(spark, ingest, store, tmp_
         os.utime(path, (0, 0))
     ingest.copy_sources(sources)
     write_files(tmp_path / "remote-0", {"grown.csv": b"12", "newer.csv": b"2", "new.csv": b"3"})
-    audit = ingest.copy_changed(describe_files(list_directories(sources)))
+    audit = ingest.copy_sources(sources, changed_only=True)
     assert_rows(
         audit.select("file_name", "reason"),
         [("grown.csv", "size"), ("newer.csv", "time"), ("new.csv", "new")],

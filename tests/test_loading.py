@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta, timezone
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,31 @@ def test_each_table_takes_its_last_good_object(spark, warehouse, tmp_path, inlin
     assert_rows(warehouse.table("test_transformation", "encoded"), [(7,)])
 
 
+def test_no_name_or_content_stalls_the_loads(spark, warehouse, store, tmp_path):
+    datasets = ["global_temp", "spark_catalog", "default", "csv", "session", "system", "1", "a=b"]
+    good = {
+        f"{dataset}/odd.csv": b"_metadata,slot,\0,\xc4\xb0,i\n1,2,3,4,5" for dataset in datasets
+    }
+    good["raw/wide.csv"] = b"\n".join([b",".join(b"%d" % number for number in range(600))] * 2)
+    unloadable = [
+        {"at": pa.array([1], pa.timestamp("ns"))},
+        {"clock": pa.array([1], pa.time64("us"))},
+        {"a": [1], "A": [2]},
+        {},
+    ]
+    files = {f"b/{name}": content for name, content in good.items()}
+    files |= {f"{no}/{ENCODED_OBJECT}": parquet_bytes(each) for no, each in enumerate(unloadable)}
+    write_files(tmp_path / "buckets", files | {"b/raw/folder.csv/part": b"a\n1\n"})
+    absent = [("b", "raw/folder.csv"), ("b", "raw/" * 2000 + "a.csv"), ("b" * 300, "raw/a.csv")]
+
+    requests = requests_for(spark, *(name.split("/", 1) for name in files), *absent)
+    outcomes = load_objects(requests, store, warehouse).outcomes
+    assert_rows(outcomes.where(F.col("error").isNull()).select("object_name"), zip(good))
+    for dataset in datasets:
+        assert_rows(warehouse.table(dataset, "odd"), [(1, 2, 3, 4, 5)])
+    spark.sql("DROP TABLE default.odd")
+
+
 def test_a_bad_large_file_keeps_its_table_and_stops_no_other(spark, warehouse):
     def load(files):
         rows = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
