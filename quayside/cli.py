@@ -11,14 +11,13 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.errors import RefusedError
+from quayside.errors import describe_bad_input
 from quayside.functions.names import DEFAULT_PREFIX
 from quayside.lab import CATEGORY_COLUMNS
 from quayside.operators.labels import CATEGORY_LIMIT
 from quayside.operators.notifications import FEED_SCHEMA
 from quayside.plans import bucket_history, csv_tables, encoding, ingest, loading
 from quayside.session import build_session
-from quayside.sources import folders
 from quayside.sources.buckets import BucketStore
 from quayside.sources.outputs import DEFAULT_CODEC
 from quayside.sources.sftp import SftpAccess, with_sftp_directory
@@ -36,8 +35,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         succeeded = options.command(spark or build_session(), options)
-    except RefusedError as refusal:
-        print(f"refused: {refusal}", file=sys.stderr)
+    except Exception as error:
+        print(f"refused: {describe_bad_input(error)}", file=sys.stderr)
         return 1
     return 0 if succeeded else 1
 
@@ -108,7 +107,7 @@ def _encode(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Replace the table named after OBJECT_NAME with one CSV or Parquet file."""
-    warehouse = Warehouse(spark, folders.qualified(spark, options.warehouse))
+    warehouse = Warehouse(spark, options.warehouse)
     outcome = loading.load_file(options.path, options.object_name, warehouse)
     print(f"{outcome.dataset}.{outcome.table_name}: {outcome.error or 'loaded'}")
     return outcome.error is None
@@ -116,7 +115,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Fill all tables from a table of stored versions, without notifications."""
-    warehouse = Warehouse(spark, folders.qualified(spark, options.warehouse))
+    warehouse = Warehouse(spark, options.warehouse)
     csv_tables.rebuild_tables(read_parquet(spark, options.versions), warehouse).show(100, False)
     return True
 

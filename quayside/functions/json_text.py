@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import bind
-from quayside.functions.values import matches
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -34,8 +33,15 @@ def read_json_object(text: Column, struct_type: str) -> Column:
 
 def read_base64_text(encoded: Column) -> Column:
     """The UTF-8 text held in padded standard base64, or null."""
-    is_base64 = (F.octet_length(encoded) % 4 == 0) & matches(encoded, r"[A-Za-z0-9+/]*+={0,2}")
-    return F.when(is_base64, F.try_validate_utf8(F.unbase64(encoded).cast("string")))
+    length = F.octet_length(encoded)
+    padding = F.when(encoded.endswith("=="), 2).when(encoded.endswith("="), 1).otherwise(0)
+
+    # Spark's decoder forgives white space and missing padding; both show in the decoded length.
+    def strictly(content: Column) -> Column:
+        is_exact = (length % 4 == 0) & (F.octet_length(content) == length / 4 * 3 - padding)
+        return F.when(is_exact, F.try_validate_utf8(content.cast("string")))
+
+    return bind(F.try_to_binary(encoded, F.lit("base64")), strictly)
 
 
 def to_base64(content: Column) -> Column:

@@ -25,6 +25,11 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def child_path(folder: Column, name: Column) -> Column:
+    """``folder/name`` with one slash between, however many the folder ends in."""
+    return F.concat(F.regexp_replace(folder, r"/++\z", ""), F.lit("/"), name)
+
+
 def object_uri(bucket_name: Column, object_name: Column, scheme: str = URI_SCHEME) -> Column:
     return F.concat(F.lit(f"{scheme}://"), bucket_name, F.lit("/"), object_name)
 
@@ -56,7 +61,7 @@ def table_name(object_name: Column, extension: Column) -> Column:
 
 def encoded_output(result_folder: Column) -> Column:
     """Where the encoder writes, given its result folder."""
-    return F.concat(F.rtrim(result_folder, F.lit("/")), F.lit(f"/{ENCODED_FILE}"))
+    return child_path(result_folder, F.lit(ENCODED_FILE))
 
 
 def run_name(prefix: Column, started_at: Column) -> Column:

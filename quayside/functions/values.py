@@ -56,13 +56,21 @@ def read_cell(text: Column, data_type: str) -> Column:
 
 def fitting_types(text: Column) -> Column:
     """The types that a CSV field fits, as bits. ``AND`` them over a column, in any order."""
-    fits = F.when(text == "", EVERY_TYPE)
-    fits = fits.when(matches(text, CSV_TYPES["bigint"]), _BIT["bigint"] | _BIT["double"])
-    for data_type in ("double", "boolean"):
-        fits = fits.when(matches(text, CSV_TYPES[data_type]), _BIT[data_type])
-    for data_type in ("date", "timestamp"):
-        fits = fits.when(read_cell(text, data_type).isNotNull(), _BIT[data_type])
-    return fits.otherwise(0)
+
+    def if_valid(data_type: str) -> Column:
+        return F.when(read_cell(text, data_type).isNotNull(), _BIT[data_type]).otherwise(0)
+
+    # This runs on every cell, so plain comparisons first narrow down which pattern to try.
+    is_calendar = F.substring(text, 5, 1) == "-"
+    return (
+        F.when(text == "", EVERY_TYPE)
+        .when(text >= "A", F.when(F.octet_length(text) <= 5, if_valid("boolean")).otherwise(0))
+        .when(is_calendar & (F.octet_length(text) == 10), if_valid("date"))
+        .when(is_calendar, if_valid("timestamp"))
+        .when(matches(text, CSV_TYPES["bigint"]), _BIT["bigint"] | _BIT["double"])
+        .when(matches(text, CSV_TYPES["double"]), _BIT["double"])
+        .otherwise(0)
+    )
 
 
 def preferred_type(fits: Column) -> Column:

@@ -4,9 +4,9 @@ Only top-level strings are looked at. Values compare exactly and the empty strin
 Grouping is by column and value together, so no task ever holds all the values of one column.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -64,19 +64,25 @@ def exact_cardinality(rows: DataFrame) -> DataFrame:
     )
 
 
-def estimated_cardinality(rows: DataFrame) -> DataFrame:
+def estimated_cardinality(rows: DataFrame, known: Mapping[str, int]) -> DataFrame:
     """``filled_count`` and ``approx_distinct`` of every string column.
 
-    Each task sends one fixed-size HyperLogLog sketch per column, so no value is shuffled.
+    Each task sends one fixed-size HyperLogLog sketch per column, so no value is shuffled. Columns
+    whose number of values is already ``known`` need none.
     """
 
-    def summary(name: str):
+    def estimate(name: str) -> Column:
+        if name in known:
+            return F.lit(known[name])
         # Hashed first because the sketch would pass over an empty string.
         hashed = F.when(column(name).isNotNull(), F.xxhash64(column(name)))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
+
+    def summary(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(column(name)).alias("filled_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)).alias("approx_distinct"),
+            estimate(name).alias("approx_distinct"),
         )
 
     summaries = F.array(*map(summary, string_columns(rows))).cast(

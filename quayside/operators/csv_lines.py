@@ -25,6 +25,8 @@ from quayside.workspace import materialize
 
 LOADED = "loaded"
 
+_LINE_FAULTS = (ENCODING, QUOTING, WIDTH)
+
 
 def read_typed(lines: DataFrame) -> DataFrame:
     """The lines of one well-formed file as a table, with types detected from all of its values."""
@@ -33,7 +35,7 @@ def read_typed(lines: DataFrame) -> DataFrame:
     profile = profile_files(records, headers).first()
     if profile is None or profile.error:
         raise MalformedCsvError(profile.error if profile else NO_HEADER)
-    return typed_rows(records, profile.columns)
+    return records.select(typed_columns(profile.columns))
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ def data_records(lines: DataFrame, headers: DataFrame, width: int | None = None)
 
 
 def profile_files(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per file: its ``row_count`` and typed ``columns``, or its first ``error``."""
+    """One row per file: its ``row_count`` and typed ``columns``, or its ``error``."""
     value, fault = F.col("value"), F.col("fault")
     cells = records.select("*", F.posexplode("fields").alias("index", "value"))
     per_column = (
@@ -95,13 +97,13 @@ def profile_files(records: DataFrame, headers: DataFrame) -> DataFrame:
             F.count("*").alias("cells"),
             F.count_if(value == "").alias("null_count"),
             F.bit_and(fitting_types(value)).alias("fits"),
-            F.min(F.when(fault.isNotNull(), F.struct("line_no", fault))).alias("first_bad"),
+            *(F.min(F.when(fault == each, F.col("line_no"))).alias(each) for each in _LINE_FAULTS),
         )
     )
     per_file = per_column.groupBy("object_name").agg(
         F.max("cells").alias("cells"),
         F.sort_array(F.collect_list(F.struct("index", "null_count", "fits"))).alias("found"),
-        F.min("first_bad").alias("first_bad"),
+        *(F.min(each).cast("string").alias(each) for each in _LINE_FAULTS),
     )
 
     def profile(name: Column, index: Column) -> Column:
@@ -113,26 +115,23 @@ def profile_files(records: DataFrame, headers: DataFrame) -> DataFrame:
             F.zeroifnull(found["null_count"]).alias("null_count"),
         )
 
-    bad_line = F.col("first_bad.line_no").cast("string")
-    cause = F.concat("first_bad.fault", F.lit(" in line "), bad_line)
+    causes = (F.concat(F.lit(f"{each} in line "), each) for each in _LINE_FAULTS)
     return headers.join(per_file, "object_name", "left").select(
         "object_name",
         F.zeroifnull("cells").alias("row_count"),
         F.transform("header", profile).alias("columns"),
-        F.coalesce(fault, cause).alias("error"),
+        F.coalesce(fault, *causes).alias("error"),
     )
 
 
-def typed_rows(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
-    """The ``fields`` of one file's records as a table with the profiled names and types."""
-    names = usable_names([column.column_name for column in columns])
+def typed_columns(columns: Sequence[Row]) -> list[Column]:
+    """What turns a record's ``fields`` into a row with the profiled names and types."""
     fields = F.col("fields")
-    return records.select(
-        *(
-            convert_cell(fields[index], column.data_type).alias(name)
-            for index, (column, name) in enumerate(zip(columns, names, strict=True))
-        )
-    )
+    names = usable_names([column.column_name for column in columns])
+    return [
+        convert_cell(fields[index], column.data_type).alias(name)
+        for index, (column, name) in enumerate(zip(columns, names, strict=True))
+    ]
 
 
 def usable_names(header: Sequence[str]) -> list[str]:

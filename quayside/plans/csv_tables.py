@@ -39,12 +39,12 @@ def load_line_files(lines: DataFrame, warehouse: Warehouse) -> LineLoads:
     name, extension = F.col("object_name"), F.lit(names.CSV)
     headers = csv_lines.read_headers(lines)
 
-    # Parsed once and laid out by file, so that each table's job reads only its own records.
-    folder = f"{scratch_folder(spark)}/records"
-    parsed = csv_lines.data_records(lines, headers).drop("line_text")
-    parsed = lookup(parsed, headers.select(name, F.sha2(name, 256).alias("slot")), ["object_name"])
-    parsed.write.partitionBy("slot").parquet(folder)
-    records = read_parquet(spark, folder, parsed.schema)
+    # Laid out by file, so that each table's job reads only its own lines.
+    folder = f"{scratch_folder(spark)}/lines"
+    slots = headers.select(name, F.sha2(name, 256).alias("slot"))
+    slotted = lookup(lines, slots, ["object_name"])
+    slotted.write.partitionBy("slot").parquet(folder)
+    records = csv_lines.data_records(read_parquet(spark, folder, slotted.schema), headers)
 
     files = materialize(
         csv_lines.profile_files(records, headers).withColumns(
@@ -56,29 +56,33 @@ def load_line_files(lines: DataFrame, warehouse: Warehouse) -> LineLoads:
     )
 
     def write_table(file: Row) -> None:
-        rows = csv_lines.typed_rows(records.where(F.col("slot") == file.slot), file.columns)
+        own_records = records.where(F.col("slot") == file.slot)
+        rows = own_records.select(csv_lines.typed_columns(file.columns))
         warehouse.replace(file.dataset, file.table_name, rows)
 
     chosen = top_row(files.where(F.col("error").isNull()), TABLE, "object_name")
-    run_jobs(spark, write_table, chosen.withColumn("slot", F.sha2(name, 256)).toLocalIterator(True))
+    run_jobs(spark, write_table, chosen.join(slots, "object_name").toLocalIterator(True))
     return LineLoads(files, records.select(name, "fields"))
 
 
 def column_statistics(loads: LineLoads) -> DataFrame:
     """One row per column of each loaded file, measured on its typed values."""
-    columns = loads.files.where(F.col("error").isNull()).select(
-        "object_name", "row_count", F.inline("columns")
-    )
+    loaded = loads.files.where(F.col("error").isNull())
+    columns = loaded.select("object_name", "row_count", F.inline("columns"))
+    types = loaded.select("object_name", F.col("columns.data_type").alias("types"))
     key = ["object_name", "column_no"]
     text, data_type = F.col("text"), F.col("data_type")
-    cells = loads.records.select("object_name", F.posexplode("fields").alias("index", "text"))
-    cells = cells.where(text != "").withColumn("column_no", F.col("index") + 1)
+    cells = (
+        lookup(loads.records, types, ["object_name"], "inner")
+        .select("object_name", "types", F.posexplode("fields").alias("index", "text"))
+        .withColumns({"column_no": F.col("index") + 1, "data_type": F.get("types", "index")})
+    )
     # Other types have one spelling per value, once booleans are lower-cased.
-    typed = lookup(cells, columns.select(*key, data_type), key, "inner").select(
+    typed = cells.where(text != "").select(
         *key,
         F.when(data_type == "bigint", convert_cell(text, "bigint")).alias("whole"),
         F.when(data_type == "double", convert_cell(text, "double")).alias("real"),
-        F.when(data_type == "boolean", names.ascii_lower(text))
+        F.when(data_type == "boolean", F.lower(text))
         .when(~data_type.isin("bigint", "double"), text)
         .alias("other"),
     )

@@ -19,7 +19,7 @@ from quayside.operators.labels import CATEGORY_LIMIT, LabelMapping, fit, fit_det
 from quayside.operators.schemas import conform, resolve_names, union_labelled
 from quayside.session import run_jobs
 from quayside.sources import folders
-from quayside.sources.outputs import DEFAULT_CODEC, write_json_lines, write_parquet
+from quayside.sources.outputs import DEFAULT_CODEC, publish, write_json_lines, write_parquet
 from quayside.sources.tables import read_parquet, read_table
 
 MAPPING_TABLE = "mapping"
@@ -156,10 +156,13 @@ def write_encoded(
     single_file: bool = False,
 ) -> Encoded:
     """Write encoded rows into a result folder, and beside them the mapping that explains them."""
-    folder = result_folder.rstrip("/")
+    spark, folder = rows.sparkSession, result_folder.rstrip("/")
     path, mapping_path = f"{folder}/{ENCODED_FILE}", f"{folder}/{MAPPING_TABLE}"
-    written = write_parquet(mapping.encode(rows), path, codec, single_file)
-    mapping.save(rows.sparkSession, mapping_path)
+    with folders.staging(spark, folder) as staged:
+        # Made ready beforehand, so that the two outputs change over with no job between them.
+        mapping.save(spark, staged)
+        written = write_parquet(mapping.encode(rows), path, codec, single_file)
+        publish(spark, staged, mapping_path)
     return Encoded(written, mapping, path, mapping_path)
 
 

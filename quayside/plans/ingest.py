@@ -142,20 +142,21 @@ class Ingest:
     def copy_export(
         self, path: str, bucket: str, object_name: str, run: Run | None = None
     ) -> DataFrame:
-        """Land one export under ``object_name``. A large one is a folder, copied part by part."""
+        """Land one export of any size, a file or a folder of parts, under ``object_name``."""
         run = run or Run()
         path = folders.qualified(self.spark, path)
-        manifest = small_table(
-            self.spark,
-            [(path.rpartition("/")[2], path, bucket, object_name)],
-            "file_name string, source_uri string, bucket_name string, object_name string",
-        ).withColumn("precedence", precedence(F.lit(run.started_at), F.col("object_name")))
 
         def copy() -> DataFrame:
-            if not folders.is_folder(self.spark, path):
-                return self.store.put(manifest)
-            size = self.store.put_folder(path, bucket, object_name)
-            return manifest.withColumns({"size_bytes": F.lit(size), "is_final": F.lit(True)})
+            receipt = {
+                "file_name": F.lit(path.rpartition("/")[2]),
+                "source_uri": F.lit(path),
+                "bucket_name": F.lit(bucket),
+                "object_name": F.lit(object_name),
+                "precedence": precedence(F.lit(run.started_at), F.lit(object_name)),
+                "size_bytes": F.lit(self.store.put_large(path, bucket, object_name)),
+                "is_final": F.lit(True),
+            }
+            return self.spark.range(1, numPartitions=1).withColumns(receipt)
 
         return self._audited(run, 1, copy)
 

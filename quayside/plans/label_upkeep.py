@@ -51,8 +51,9 @@ def preflight(
 
 def cardinality_estimates(rows: DataFrame, limit: int = CATEGORY_LIMIT) -> DataFrame:
     """Estimate each string column's number of values, and say exactly whether it is encodable."""
-    encodable = F.col("column_name").isin(fit_detected(rows, limit).columns)
-    return estimated_cardinality(rows).withColumn("is_encodable", encodable)
+    exact = {name: len(values) for name, values in fit_detected(rows, limit).categories.items()}
+    is_encodable = F.col("column_name").isin(list(exact))
+    return estimated_cardinality(rows, exact).withColumn("is_encodable", is_encodable)
 
 
 def code_drift(spark: SparkSession, old: LabelMapping, new: LabelMapping) -> DataFrame:

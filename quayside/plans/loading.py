@@ -2,13 +2,17 @@
 
 A load replaces its table, so of many loads of one table only the last good one has to be written.
 Every object is checked once, however often it was asked for; then each table is written once.
-Small objects are checked together in one job. Each large one is read by all workers.
+Small objects are checked together in one job, and written in one job per schema. Each large one is
+read by all workers.
 """
 
 import logging
+from collections import defaultdict
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.errors import RefusedError, describe_bad_input
@@ -16,7 +20,7 @@ from quayside.functions import names
 from quayside.functions.columns import with_costly_column
 from quayside.functions.precedence import PRECEDENCE_TYPE
 from quayside.operators import csv_files, parquet_files
-from quayside.operators.csv_lines import typed_rows
+from quayside.operators.csv_lines import typed_columns
 from quayside.operators.keyed import lookup, winners
 from quayside.operators.routing import LOAD_CSV, LOAD_PARQUET, LOADS, has_table
 from quayside.operators.schemas import union_all
@@ -90,12 +94,13 @@ def load_objects(
     """
     requests = materialize(requests)
     claims = requests.where(has_table()).select(*TABLE, *CONTENT, "precedence")
-    checked = _check(requests.where(has_table()).select(*CONTENT, "route").distinct(), objects)
+    loader = _Loader(objects, warehouse)
+    checked = loader.check(requests.where(has_table()).select(*CONTENT, "route").distinct())
     replaced = [small_table(warehouse.spark, [], HELD_LOAD_SCHEMA)]
     is_good = F.col("error").isNull()
     while not (good := checked.where(is_good).drop("error")).isEmpty():
         chosen = materialize(winners(lookup(claims, good, CONTENT, "inner"), TABLE, held))
-        written, all_succeeded = _write(chosen, objects, warehouse)
+        written, all_succeeded = loader.write(chosen)
         replaced.append(written.where(is_good))
         if all_succeeded:
             break
@@ -124,111 +129,142 @@ def _outcomes(requests: DataFrame, checked: DataFrame) -> DataFrame:
     )
 
 
-def _check(wanted: DataFrame, objects: ObjectSource) -> DataFrame:
-    """The wanted objects that exist, located, with their counts or the ``error`` in them."""
-    located = materialize(objects.locate(wanted))
-    checked = _check_large(located.where("is_large"))
-    if not (small := located.where(~F.col("is_large"))).isEmpty():
-        checked = checked.unionByName(_check_small(small, objects))
-    return checked
-
-
-def _check_small(located: DataFrame, objects: ObjectSource) -> DataFrame:
-    is_csv = F.col("route") == LOAD_CSV
-    as_csv = csv_files.inspect(objects.read(located), _bytes_of(LOAD_CSV)).select(
-        *located.columns,
-        _bytes_of(LOAD_PARQUET).alias("file_bytes"),
-        F.array_size("records").cast("long").alias("csv_rows"),
-        F.array_size("header").alias("csv_columns"),
-        F.when(is_csv, F.concat(F.lit("malformed CSV: "), "fault")).alias("csv_error"),
-    )
-    return materialize(
-        parquet_files.with_shape(as_csv).select(
+class _Loader:
+    """Checks objects, and writes chosen ones to their tables."""
+
+    def __init__(self, objects: ObjectSource, warehouse: Warehouse):
+        self.spark = warehouse.spark
+        self.objects = objects
+        self.warehouse = warehouse
+        self._opened: dict[str, DataFrame] = {}
+
+    def check(self, wanted: DataFrame) -> DataFrame:
+        """The wanted objects that exist, located, with their counts or the ``error`` in them."""
+        located = materialize(self.objects.locate(wanted))
+        checked = self._check_large(located.where("is_large"))
+        if not (small := located.where(~F.col("is_large"))).isEmpty():
+            checked = checked.unionByName(self._check_small(small))
+        return checked
+
+    def write(self, chosen: DataFrame) -> tuple[DataFrame, bool]:
+        """Write one object per table, adding ``columns``, ``table_location`` and ``error``.
+
+        Also returns whether every write succeeded.
+        """
+        folder = scratch_folder(self.spark)
+        loads = chosen.withColumn("slot", _digest(*TABLE))
+        staged = loads.where("is_large").withColumns(
+            {"file": F.col("location"), "layout": F.col("slot"), "columns": F.lit(None)}
+        )
+        if not (small := loads.where(~F.col("is_large"))).isEmpty():
+            staged = staged.unionByName(self._stage(small, folder))
+
+        # The catalog is told of each table by name, so names and schemas come here; rows never do.
+        by_layout = defaultdict(list)
+        tables = staged.select("layout", "slot", *TABLE, "route", "file", "columns")
+        for load in tables.toLocalIterator(True):
+            by_layout[load.layout].append(load)
+        done = run_jobs(self.spark, partial(self._write_layout, folder), by_layout.values())
+        results = list(chain.from_iterable(done))
+        schema = "slot string, table_location string, error string"
+        written = staged.join(small_table(self.spark, results, schema), "slot")
+        return written, all(error is None for *_, error in results)
+
+    def _open(self, route: str, path: str) -> DataFrame:
+        """A file as a table. It is kept, because opening a large CSV file means reading it."""
+        if path not in self._opened:
+            self._opened[path] = (read_csv if route == LOAD_CSV else read_parquet)(self.spark, path)
+        return self._opened[path]
+
+    def _check_small(self, located: DataFrame) -> DataFrame:
+        is_csv = F.col("route") == LOAD_CSV
+        as_csv = csv_files.inspect(self.objects.read(located), _bytes_of(LOAD_CSV)).select(
             *located.columns,
-            F.coalesce("csv_rows", "parquet_rows").alias("row_count"),
-            F.coalesce("csv_columns", "parquet_columns").alias("column_count"),
-            F.coalesce("csv_error", "parquet_error").alias("error"),
+            _bytes_of(LOAD_PARQUET).alias("file_bytes"),
+            F.array_size("records").cast("long").alias("csv_rows"),
+            F.array_size("header").alias("csv_columns"),
+            F.when(is_csv, F.concat(F.lit("malformed CSV: "), "fault")).alias("csv_error"),
+        )
+        return materialize(
+            parquet_files.with_shape(as_csv).select(
+                *located.columns,
+                F.coalesce("csv_rows", "parquet_rows").alias("row_count"),
+                F.coalesce("csv_columns", "parquet_columns").alias("column_count"),
+                F.coalesce("csv_error", "parquet_error").alias("error"),
+            )
         )
-    )
-
 
-def _check_large(located: DataFrame) -> DataFrame:
-    spark = located.sparkSession
+    def _check_large(self, located: DataFrame) -> DataFrame:
+        def check(source: Row) -> tuple:
+            try:
+                rows = self._open(source.route, source.location)
+                return source.location, rows.count(), len(rows.columns), None
+            except Exception as error:
+                return source.location, None, None, describe_bad_input(error)
+
+        sources = located.select("route", "location").distinct().toLocalIterator(True)
+        results = run_jobs(self.spark, check, sources)
+        schema = "location string, row_count bigint, column_count int, error string"
+        return located.join(small_table(self.spark, results, schema), "location")
+
+    def _stage(self, loads: DataFrame, folder: str) -> DataFrame:
+        """Fetch small objects in one job, and lay them out so that each write reads only its own.
+
+        CSV is stored parsed, under the ``layout`` of its ``columns``. Parquet becomes a ``file``.
+        """
+        access = FileAccess()
+
+        def as_file(slot: str, location: str | None, content: bytes | None) -> tuple:
+            if content is not None:
+                location = f"{folder}/{slot}.parquet"
+                access.write(location, [content])
+            return (location,)
+
+        inspected = csv_files.inspect(self.objects.read(loads), _bytes_of(LOAD_CSV))
+        split = with_costly_column(inspected, "rows", csv_files.split_rows(F.col("records")))
+        profiles = csv_files.column_profiles(F.col("header"), F.col("rows"))
+        parsed = split.select(
+            *loads.columns,
+            "rows",
+            F.when(F.col("fault").isNull(), profiles).alias("columns"),
+            _bytes_of(LOAD_PARQUET).alias("content"),
+        )
+        shape = _digest("columns.column_name", "columns.data_type")
+        staged = for_each_file(
+            parsed, as_file, ["slot", "location", "content"], "file string", drop=["content"]
+        ).withColumn("layout", F.when(F.col("columns").isNull(), F.col("slot")).otherwise(shape))
+        staged.write.partitionBy("layout").parquet(f"{folder}/parsed")
+        return read_parquet(self.spark, f"{folder}/parsed", staged.schema).drop("rows")
+
+    def _write_layout(self, folder: str, loads: list[Row]) -> list[tuple]:
+        first = loads[0]
+        if first.columns is None:
+            return [self._write_file(first)]
+        path = f"{folder}/parsed/layout={first.layout}"
+        parsed = read_parquet(self.spark, path, "slot string, rows array<array<string>>")
+        records = parsed.select("slot", F.explode("rows").alias("fields"))
+        # Named after the header's digest, which no field of that header can be.
+        key = F.col("slot").alias(f"slot_{first.layout}")
+        outcomes = self.warehouse.replace_alike(
+            {load.slot: (load.dataset, load.table_name) for load in loads},
+            records.select(key, *typed_columns(first.columns)),
+        )
+        return [
+            (slot, outcome, None) if isinstance(outcome, str) else (slot, None, str(outcome))
+            for slot, outcome in outcomes.items()
+        ]
 
-    def check(source: Row) -> tuple:
+    def _write_file(self, load: Row) -> tuple:
         try:
-            rows = _read_file(spark, source.route, source.location)
-            return source.location, rows.count(), len(rows.columns), None
-        except Exception as error:
-            return source.location, None, None, describe_bad_input(error)
-
-    sources = located.select("route", "location").distinct().toLocalIterator(True)
-    schema = "location string, row_count bigint, column_count int, error string"
-    return located.join(small_table(spark, run_jobs(spark, check, sources), schema), "location")
-
-
-def _write(
-    chosen: DataFrame, objects: ObjectSource, warehouse: Warehouse
-) -> tuple[DataFrame, bool]:
-    """Write one chosen object per table. Adds ``columns``, ``table_location`` and ``error``."""
-    spark = warehouse.spark
-    folder = scratch_folder(spark)
-    loads = chosen.withColumn("slot", F.sha2(F.to_json(F.array(*TABLE)), 256))
-    in_place = {"file": F.col("location"), "columns": F.lit(None)}
-    staged = loads.where("is_large").withColumns(in_place)
-    if not (small := loads.where(~F.col("is_large"))).isEmpty():
-        staged = staged.unionByName(_stage(small, objects, folder))
-
-    def write_table(load: Row) -> tuple:
-        try:
-            if load.columns is None:
-                rows = _read_file(spark, load.route, load.file)
-            else:
-                path = f"{folder}/parsed/slot={load.slot}"
-                parsed = read_parquet(spark, path, "rows array<array<string>>")
-                rows = typed_rows(parsed.select(F.explode("rows").alias("fields")), load.columns)
-            return load.slot, warehouse.replace(load.dataset, load.table_name, rows), None
+            rows = self._open(load.route, load.file)
+            return load.slot, self.warehouse.replace(load.dataset, load.table_name, rows), None
         except Exception as error:
             return load.slot, None, describe_bad_input(error)
 
-    # The catalog is told of each table by name, so names and schemas come here; rows never do.
-    tables = staged.select("slot", *TABLE, "route", "file", "columns").toLocalIterator(True)
-    results = run_jobs(spark, write_table, tables)
-    written = small_table(spark, results, "slot string, table_location string, error string")
-    return staged.join(written, "slot"), all(error is None for *_, error in results)
-
-
-def _stage(loads: DataFrame, objects: ObjectSource, folder: str) -> DataFrame:
-    """Fetch small objects in one job, and lay them out so that each table's job reads only its own.
-
-    CSV is stored parsed, with its ``columns``; Parquet becomes a ``file`` again.
-    """
-    access = FileAccess()
-
-    def as_file(slot: str, location: str | None, content: bytes | None) -> tuple:
-        if content is not None:
-            location = f"{folder}/{slot}.parquet"
-            access.write(location, [content])
-        return (location,)
-
-    inspected = csv_files.inspect(objects.read(loads), _bytes_of(LOAD_CSV))
-    profiles = csv_files.column_profiles(F.col("header"), F.col("rows"))
-    parsed = with_costly_column(inspected, "rows", csv_files.split_rows(F.col("records"))).select(
-        *loads.columns,
-        "rows",
-        F.when(F.col("fault").isNull(), profiles).alias("columns"),
-        _bytes_of(LOAD_PARQUET).alias("content"),
-    )
-    staged = for_each_file(
-        parsed, as_file, ["slot", "location", "content"], "file string", drop=["content"]
-    )
-    staged.write.partitionBy("slot").parquet(f"{folder}/parsed")
-    return read_parquet(loads.sparkSession, f"{folder}/parsed", staged.schema).drop("rows")
-
 
 def _bytes_of(route: str) -> Column:
     return F.when(F.col("route") == route, F.col("file_bytes"))
 
 
-def _read_file(spark: SparkSession, route: str, path: str) -> DataFrame:
-    return (read_csv if route == LOAD_CSV else read_parquet)(spark, path)
+def _digest(*columns: str) -> Column:
+    return F.sha2(F.to_json(F.array(*columns)), 256)

@@ -13,15 +13,22 @@ from pyspark.sql import functions as F
 
 from quayside.operators.keyed import lookup, spread, winners
 from quayside.sources import folders
-from quayside.sources.directories import describe_files, list_directories, list_directory
+from quayside.sources.directories import (
+    describe_files,
+    list_directories,
+    list_directory,
+    require_listed,
+)
 from quayside.sources.files import FileAccess, for_each_file, measure
 from quayside.sources.object_files import ObjectFiles, object_at
 from quayside.sources.outputs import publish
+from quayside.sources.tables import small_table
 from quayside.sources.versions import OBJECT
 from quayside.workspace import materialize
 
 # Objects up to this size travel as table rows, many to a job. Larger ones get jobs of their own.
 INLINE_BYTES = 8 * 1024**2
+PIECE_BYTES = 64 * 1024**2
 
 _COPY_COLUMNS = "version_id string, size_bytes bigint, md5 string, worker string, error string"
 RECEIPT_COLUMNS = f"{_COPY_COLUMNS}, is_final boolean"
@@ -67,24 +74,42 @@ class BucketStore:
         won = winners(claims, OBJECT, held).select(*OBJECT, F.col("version_id").alias("winner_id"))
         return self._settle(lookup(copies, won, OBJECT), keep_versions)
 
-    def put_folder(self, source: str, bucket: str, name: str) -> int:
-        """Copy a folder of part files, in parallel, to stand as one object. Returns its size."""
+    def put_large(self, source: str, bucket: str, name: str, piece_bytes: int = PIECE_BYTES) -> int:
+        """Copy one large file, or folder of part files, with all workers. Returns its size.
+
+        Files are cut into pieces where the store lets several tasks write one; elsewhere each
+        part is a piece. The copy takes its name once it is complete.
+        """
         files, target = self._files, self.path(bucket, name)
-        parts = list_directory(self.spark, source, files.access, recursive=True)
-        with folders.staging(self.spark, target.rpartition("/")[0]) as staged:
+        in_pieces = files.access.is_mounted(target)
+        if folders.is_folder(self.spark, source):
+            listing = list_directory(self.spark, source, files.access, recursive=True)
+            parts = describe_files(require_listed(listing), files.access)
+        else:
+            whole = "", source, folders.size(self.spark, source)
+            schema = "entry_name string, source_uri string, size_bytes bigint"
+            parts = small_table(self.spark, [whole], schema)
+        last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0)) if in_pieces else F.lit(0)
+        starts = F.sequence(F.lit(0), last_byte, F.lit(piece_bytes))
+        pieces = spread(parts.withColumn("start", F.explode(starts)), "entry_name", "start")
 
-            def copy(part: str, source_uri: str, listing_error: str | None) -> tuple:
-                if listing_error is not None:
-                    raise OSError(listing_error)
-                version_id, size_bytes, _ = files.write_version(files.access.chunks(source_uri))
-                files.access.move(files.version_path(version_id), f"{staged}/{part}")
-                return (size_bytes,)
+        with folders.staging(self.spark, target.rpartition("/")[0]) as staged:
 
-            arguments = ["entry_name", "source_uri", "listing_error"]
-            copied = for_each_file(spread(parts, "entry_name"), copy, arguments, "written bigint")
-            size_bytes = copied.agg(F.sum("written")).first()[0]
+            def copy(part: str, source_uri: str, size_bytes: int, start: int) -> tuple:
+                copy_uri = f"{staged}/{part}".removesuffix("/")
+                if in_pieces:
+                    written = min(piece_bytes, size_bytes - start)
+                    files.access.copy_range(source_uri, copy_uri, start, written)
+                else:
+                    version_id, written, _ = files.write_version(files.access.chunks(source_uri))
+                    files.access.move(files.version_path(version_id), copy_uri)
+                return (written,)
+
+            arguments = ["entry_name", "source_uri", "size_bytes", "start"]
+            copied = for_each_file(pieces, copy, arguments, "written bigint")
+            total_bytes = copied.agg(F.sum("written")).first()[0]
             publish(self.spark, staged, target)
-        return size_bytes
+        return total_bytes
 
     def locate(self, wanted: DataFrame) -> DataFrame:
         """The wanted objects that exist, with their ``location`` and whether each ``is_large``.
@@ -184,21 +209,15 @@ class BucketStore:
         name, directory = F.col("entry_name"), F.col("source_uri").alias("directory")
         folders.create(self.spark, self.root)
         buckets = (
-            list_directory(self.spark, self.root, access)
+            require_listed(list_directory(self.spark, self.root, access))
             .where(name.endswith("/") & ~name.startswith("."))
             .select(name.alias("bucket"), directory)
         )
-        tops = materialize(list_directories(buckets, access))
+        tops = materialize(require_listed(list_directories(buckets, access)))
         subfolders = tops.where(name.endswith("/")).select("bucket", name.alias("top"), directory)
-        nested = list_directories(subfolders, access, recursive=True)
-        found = tops.where(name.isNull() | ~name.endswith("/")).unionByName(
+        nested = require_listed(list_directories(subfolders, access, recursive=True))
+        found = tops.where(~name.endswith("/")).unionByName(
             nested.withColumn("entry_name", F.concat("top", name)).drop("top")
         )
-
-        def identify(bucket_folder: str, path: str, listing_error: str | None) -> tuple:
-            if listing_error is not None:
-                raise OSError(listing_error)
-            return object_at(bucket_folder, path)
-
-        arguments = ["bucket", "entry_name", "listing_error"]
-        return for_each_file(found, identify, arguments, "bucket_name string, object_name string")
+        names = "bucket_name string, object_name string"
+        return for_each_file(found, object_at, ["bucket", "entry_name"], names)

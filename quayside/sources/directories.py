@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside.functions.names import child_path
 from quayside.operators.keyed import lookup, spread
 from quayside.sources.files import Entry, FileAccess, for_each_file
 from quayside.sources.tables import small_table
@@ -71,15 +72,20 @@ def list_directories(
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = StructType(directories.schema.fields + added.fields).toNullable()
-    directory = F.rtrim("directory", F.lit("/"))
     return (
         spread(directories, "directory")
         .mapInArrow(run, schema)
         .withColumn("modified_at", F.timestamp_micros("modified_at"))
-        .withColumn("source_uri", F.concat(directory, F.lit("/"), "entry_name"))
+        .withColumn("source_uri", child_path(F.col("directory"), F.col("entry_name")))
     )
 
 
+def require_listed(listing: DataFrame) -> DataFrame:
+    """Make a job fail, rather than miss files, if one of the directories cannot be listed."""
+    failure = F.raise_error(F.col("listing_error"))
+    return listing.withColumn("entry_name", F.coalesce("entry_name", failure))
+
+
 def describe_files(listing: DataFrame, access: FileAccess | None = None) -> DataFrame:
     """The listed files, with size and time looked up by all workers where the listing gave none."""
     access = access or FileAccess()

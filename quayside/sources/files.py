@@ -57,7 +57,7 @@ class FileAccess:
         A mounted directory is read lazily and yields names only, however many it holds.
         """
         file_system, path = self.resolve(directory)
-        if isinstance(file_system, fs.LocalFileSystem):
+        if self.is_mounted(directory):
             with os.scandir(path) as found:
                 for item in found:
                     yield Entry(f"{item.name}/" if item.is_dir() else item.name)
@@ -76,6 +76,21 @@ class FileAccess:
             while chunk := stream.read(CHUNK_BYTES):
                 yield chunk
 
+    def copy_range(self, source: str, target: str, start: int, length: int) -> None:
+        """Copy a stretch of a file to the same place in ``target``, which ``is_mounted``."""
+        file_system, path = self.resolve(source)
+        descriptor = os.open(self._writable(target)[1], os.O_WRONLY | os.O_CREAT, 0o666)
+        with open(descriptor, "wb") as copy, file_system.open_input_file(path) as original:
+            copy.seek(start)
+            for offset in range(0, length, CHUNK_BYTES):
+                wanted = min(CHUNK_BYTES, length - offset)
+                if copy.write(original.read_at(wanted, start + offset)) != wanted:
+                    raise OSError(f"{source} was cut short while it was copied")
+
+    def is_mounted(self, location: str) -> bool:
+        """Whether several tasks can write into one file there; HDFS and object stores say no."""
+        return isinstance(self.resolve(location)[0], fs.LocalFileSystem)
+
     def write(self, location: str, chunks: Iterable[bytes]) -> tuple[int, str]:
         """Write a file and return its size and MD5."""
         file_system, path = self._writable(location)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.precedence import PRECEDENCE_TYPE
 from quayside.operators.keyed import top_row
+from quayside.operators.schemas import union_all
 from quayside.sources import folders
 from quayside.sources.tables import FILE_STREAM_OPTIONS
 
@@ -110,9 +111,12 @@ class UpsertTable:
 
     def _current(self, matching: DataFrame | None = None) -> DataFrame:
         snapshot, batches = self._since_snapshot()
-        rows = self._changes.read(*batches).where(F.lit(bool(batches)))
+        parts = [self._changes.read(*batches)] if batches else []
         if snapshot >= 0:
-            rows = rows.unionByName(self._snapshots.read(snapshot))
+            parts.append(self._snapshots.read(snapshot))
+        if not parts:
+            return self._changes.read().where(F.lit(False))
+        rows = union_all(parts)
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(batches) + (snapshot >= 0) > 1:

@@ -77,8 +77,10 @@ class SftpAccess(FileAccess):
     @contextmanager
     def _session(self, location: str) -> Iterator[tuple]:
         """A connection to the location's host, and its path there. Trouble is an ``OSError``."""
-        import paramiko
-
+        try:
+            import paramiko
+        except ImportError as error:
+            raise OSError("SFTP needs the package paramiko on every executor") from error
         if not (address := _ADDRESS.fullmatch(location)):
             raise OSError(f"not of the form {_SCHEME}user@host:port/path: {location}")
         user, host, port, path = address.groups(DEFAULT_PORT)

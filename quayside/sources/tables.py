@@ -39,7 +39,7 @@ def stream_parquet(
     if not folders.is_folder(spark, path):
         # File streams take a folder or a pattern, so one file is named by a pattern of one choice.
         parent, slash, name = pattern.rpartition("/")
-        pattern = f"{parent}{slash}{{{name}}}"
+        pattern = parent + slash + "{" + name.replace(",", r"\,") + "}"
     return (
         spark.readStream.schema(schema or read_parquet(spark, path).schema)
         .options(**FILE_STREAM_OPTIONS)

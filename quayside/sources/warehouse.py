@@ -8,15 +8,17 @@ stay, so running readers finish and a load can be rolled back.
 import hashlib
 import re
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import RefusedError
 from quayside.functions.columns import quoted
 from quayside.session import default_settings
+from quayside.sources import folders
 from quayside.sources.outputs import MICROSECOND_TIMESTAMPS
 
 TABLE = ["dataset", "table_name"]
@@ -39,12 +41,12 @@ def catalog_name(name: str) -> str:
     return f"{folded}__{hashlib.sha256(name.encode()).hexdigest()[:_MARK_DIGITS]}"
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """Tables whose files lie under ``root``. A dataset is a database of the current catalog."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = folders.qualified(spark, root)
 
     def identifier(self, dataset: str, table_name: str) -> str:
         return f"{quoted(catalog_name(dataset))}.{quoted(catalog_name(table_name))}"
@@ -60,13 +62,37 @@ class Warehouse:
 
         Returns the new folder. If writing fails, the table stays as it was.
         """
-        load = f"{datetime.now(timezone.utc):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
-        location = f"{self.root}/{catalog_name(dataset)}/{catalog_name(table_name)}/{load}"
-        with default_settings(self.spark, MICROSECOND_TIMESTAMPS):
+        location = self._new_location(dataset, table_name)
+        with default_settings(rows.sparkSession, MICROSECOND_TIMESTAMPS):
             rows.write.parquet(location)
         self.attach(dataset, table_name, location, rows.schema)
         return location
 
+    def replace_alike(
+        self, tables: Mapping[str, tuple[str, str]], rows: DataFrame
+    ) -> dict[str, str | RefusedError]:
+        """Replace many tables of one schema with a single job.
+
+        The first column of ``rows`` holds the key, of letters and digits, that each row's table
+        has in ``tables``. Returns for each key the new folder, or why the table was left alone.
+        """
+        key_name = rows.columns[0]
+        no_rows = rows.drop(key_name).where(F.lit(False))
+        outcomes: dict[str, str | RefusedError] = {}
+        with folders.staging(self.spark, self.root) as staged:
+            with default_settings(rows.sparkSession, MICROSECOND_TIMESTAMPS):
+                rows.write.partitionBy(key_name).parquet(staged)
+            for key, table in tables.items():
+                written = f"{staged}/{key_name}={key}"
+                try:
+                    if folders.exists(self.spark, written):
+                        outcomes[key] = self._adopt(*table, written, no_rows.schema)
+                    else:
+                        outcomes[key] = self.replace(*table, no_rows)
+                except RefusedError as refusal:
+                    outcomes[key] = refusal
+        return outcomes
+
     def attach(self, dataset: str, table_name: str, location: str, schema: StructType) -> None:
         """Point a table at a finished folder. Only the catalog changes; no file is touched."""
         catalog, name = self.spark.catalog, self.identifier(dataset, table_name)
@@ -85,3 +111,13 @@ class Warehouse:
         else:
             self.spark.sql(f"DROP TABLE {name}")
         catalog.createTable(name, location, "parquet", schema)
+
+    def _adopt(self, dataset: str, table_name: str, written: str, schema: StructType) -> str:
+        location = self._new_location(dataset, table_name)
+        folders.rename(self.spark, written, location)
+        self.attach(dataset, table_name, location, schema)
+        return location
+
+    def _new_location(self, dataset: str, table_name: str) -> str:
+        load = f"{datetime.now(timezone.utc):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+        return f"{self.root}/{catalog_name(dataset)}/{catalog_name(table_name)}/{load}"

@@ -11,7 +11,7 @@ All state lies under one folder, and every step can be repeated safely, so after
 point a new chain on the same folder carries on and reaches the same tables.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 
@@ -105,7 +105,12 @@ class DeliveryChain:
         run = run or Run()
         return self._announce_run(self.ingest.copy_export(path, bucket, object_name, run), run)
 
-    def watcher(self, events: DataFrame, name: str = "watcher") -> DropWatcher:
+    def watcher(
+        self,
+        events: DataFrame,
+        name: str = "watcher",
+        release: Callable[[DataFrame], None] | None = None,
+    ) -> DropWatcher:
         """A job that uploads dropped files and announces each. Give each stream its own name."""
         return DropWatcher(
             events,
@@ -113,6 +118,7 @@ class DeliveryChain:
             f"{self.folder}/{name}",
             remote=self.ingest.remote,
             on_uploaded=lambda uploads, batch_id: self.publish(uploads, f"{name}-{batch_id}"),
+            release=release,
         )
 
     def relay(self, notifications: DataFrame, name: str = "relay") -> StreamJob:

@@ -50,7 +50,8 @@ class DropWatcher(StreamJob):
 
     Drop folders belong to their hosts, and the watcher removes nothing from them. Instead it calls
     ``release`` with the uploads whose source may go: those that are stored and logged, and that
-    no later write of the same file is known to follow. After a stop a call can be repeated.
+    no later write of the same file is known to follow. Each has its size and MD5, by which a host
+    can tell that a file has not changed since. After a stop a call can be repeated.
     """
 
     def __init__(
@@ -87,8 +88,11 @@ class DropWatcher(StreamJob):
             self._release(last_writes.where(F.col("status") == MOVED))
 
     def outcomes(self) -> DataFrame:
-        """Every upload so far. ``is_final`` marks those whose bytes their object now holds, and
-        ``source_left`` the failures whose file still lies in its folder."""
+        """Every upload so far, with how it stands now.
+
+        ``is_final`` marks those whose bytes their object holds. A file's last upload is marked
+        ``is_released`` if it succeeded, and ``source_left`` if it failed and the file must stay.
+        """
         uploads, order = self.uploads.read(), F.col("precedence")
         moved = F.col("status") == MOVED
         holders = self._objects.read().withColumnRenamed("precedence", "holder")
@@ -96,6 +100,7 @@ class DropWatcher(StreamJob):
         return (
             lookup(lookup(uploads, holders, OBJECT), last_writes, _FILE)
             .withColumn("is_final", moved & order.eqNullSafe(F.col("holder")))
+            .withColumn("is_released", moved & (order == F.col("last_write")))
             .withColumn("source_left", ~moved & (order == F.col("last_write")))
             .drop("holder", "last_write")
         )

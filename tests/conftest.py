@@ -1,4 +1,5 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -6,10 +7,19 @@ from pyspark.sql import SparkSession
 
 from quayside.sources import folders
 from quayside.sources.buckets import BucketStore
-from quayside.sources.outputs import REPLACED_FOLDER
 from quayside.sources.warehouse import Warehouse
 from tests.support import odd_tables
 
+# The tests run thousands of tiny jobs, for which starting up costs more than the work.
+QUICK_START = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +30,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
+        .config(map=QUICK_START)
         # Far from UTC and off the full hour, so that a result that leans on the zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
@@ -91,7 +101,8 @@ def despite_stops(monkeypatch):
 
     def rename_and_stop(spark, source, target):
         rename(spark, source, target)
-        step = source if REPLACED_FOLDER in target else target, REPLACED_FOLDER in target
+        # Names that are new on every attempt still stand for the same step.
+        step = re.sub(r"\d{8}-\d{6}-[0-9a-f]{8}|_staging-\w+", "", target)
         if step not in stopped_at:
             stopped_at.add(step)
             raise InterruptedError("stopped by the test")

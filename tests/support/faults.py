@@ -46,3 +46,23 @@ class DiesAfterMoving(FileAccess):
         super().move(source, target)
         if _is_first_time(self.marker):
             raise RuntimeError("executor lost")
+
+
+class CannotList(FileAccess):
+    """Is refused the listing of directories with this name."""
+
+    def __init__(self, name):
+        super().__init__()
+        self.name = name
+
+    def entries(self, directory):
+        if directory.rstrip("/").endswith(f"/{self.name}"):
+            raise PermissionError(directory)
+        return super().entries(directory)
+
+
+class WholeFilesOnly(FileAccess):
+    """Lets only one task write each file, as an object store does."""
+
+    def is_mounted(self, location):
+        return False

@@ -13,7 +13,7 @@ from quayside.sources.logs import AppendLog
 from quayside.sources.object_files import ObjectFiles
 from quayside.sources.tables import read_table, small_table
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.faults import BreaksWhileReading, DiesAfterMoving
+from tests.support.faults import BreaksWhileReading, CannotList, DiesAfterMoving, WholeFilesOnly
 from tests.support.files import read_files, sources_of, write_files
 
 NO_DELAY = timedelta(0)
@@ -131,6 +131,24 @@ def test_an_export_of_many_parts_lands_whole(ingest, store, tmp_path):
         assert read_files(store.path("central", "raw/result.parquet")) == parts
 
 
+@pytest.mark.parametrize(
+    "access", [FileAccess(), WholeFilesOnly()], ids=["mounted", "object store"]
+)
+@pytest.mark.parametrize("size", [0, 1000, 20_001])
+def test_a_large_file_is_copied_in_pieces_where_it_can_be(spark, tmp_path, access, size):
+    content = os.urandom(size)
+    source = f"{write_files(tmp_path / 'remote', {'export': content})}/export"
+    store = BucketStore(spark, f"{tmp_path}/buckets", access=access)
+    assert store.put_large(source, "central", "raw/r.parquet", piece_bytes=1000) == size
+    assert read_files(store.root) == {"central/raw/r.parquet": content}
+
+
+def test_an_inventory_fails_rather_than_miss_a_folder(spark, tmp_path):
+    root = write_files(tmp_path / "buckets", {"central/raw/a": b"", "central/locked/b": b""})
+    with pytest.raises(Exception, match="locked"):
+        BucketStore(spark, root, access=CannotList("locked")).inventory().collect()
+
+
 @pytest.mark.parametrize("name", ["../../x", "/etc/x", "a/", "", "a//b", "a/./b", "n" * 256])
 @pytest.mark.parametrize("bucket", ["b", "..", "", "/"])
 def test_no_name_leads_out_of_its_bucket(bucket, name):

@@ -18,9 +18,9 @@ from quayside.sources.logs import AppendLog
 from quayside.sources.tables import read_table, stream_parquet
 from quayside.sources.versions import VersionTable
 from quayside.streaming import feed, results, timing
-from quayside.streaming.job import AppendJob
+from quayside.streaming.job import AppendJob, StreamJob
 from quayside.streaming.router import Router
-from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.support.files import deliver
 from tests.support.odd_tables import START, envelope
 from tests.support.serial import assert_warehouse_holds, route_serially
@@ -143,6 +143,17 @@ def test_router(spark, in_pieces, odd_dir, warehouse):
     assert_warehouse_holds(warehouse, loader)
 
 
+def test_work_inside_a_batch_can_still_split_hot_keys(spark, odd_dir, tmp_path):
+    plans = []
+
+    class Probe(StreamJob):
+        def handle(self, batch, batch_id):
+            plans.append(plan_of(batch.groupBy("body").count()))
+
+    Probe(stream_parquet(spark, f"{odd_dir}/notifications.parquet"), str(tmp_path)).catch_up()
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_replays_are_readable_by_the_router(spark, odd_dir, tmp_path):
     history, versions = (read_table(spark, odd_dir, n) for n in ("notifications", "bucket_objects"))
     replays = AppendLog(spark, str(tmp_path), FEED_SCHEMA)
