@@ -40,6 +40,20 @@ def split_fields(record: Column, delimiter: str = ",") -> Column:
     return F.when(record.contains(QUOTE), unquoted).otherwise(F.split(record, re.escape(delimiter)))
 
 
+def split_escaped(record: Column) -> Column:
+    """The fields of a well-quoted record, with inner quotes still doubled; see ``unescape``.
+
+    That is all that counting and typing need, and unlike ``split_fields`` it is compiled.
+    """
+    pattern = rf',"?+((?<="){_INSIDE_QUOTES}|[^,]*+)"?+'
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(pattern), 1)
+    return F.when(record.contains(QUOTE), quoted).otherwise(F.split(record, ","))
+
+
+def unescape(field: Column) -> Column:
+    return F.replace(field, F.lit(QUOTE * 2), F.lit(QUOTE))
+
+
 def count_fields(record: Column, delimiter: str = ",") -> Column:
     quoted_count = F.size(_raw_fields(record, delimiter))
     return F.when(record.contains(QUOTE), quoted_count).otherwise(count_of(record, delimiter) + 1)
@@ -68,6 +82,6 @@ def _raw_fields(record: Column, delimiter: str) -> Column:
 
 def _unquote(field: Column) -> Column:
     pattern = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*+)'
-    inside = F.replace(F.regexp_extract(field, pattern, 1), F.lit('""'), F.lit(QUOTE))
+    inside = unescape(F.regexp_extract(field, pattern, 1))
     after = F.regexp_extract(field, pattern, 2)
     return F.when(field.startswith(QUOTE), F.concat(inside, after)).otherwise(field)

@@ -62,12 +62,13 @@ def fitting_types(text: Column) -> Column:
 
     # This runs on every cell, so plain comparisons first narrow down which pattern to try.
     is_calendar = F.substring(text, 5, 1) == "-"
+    is_whole_number = ~text.contains(".") & matches(text, CSV_TYPES["bigint"])
     return (
         F.when(text == "", EVERY_TYPE)
         .when(text >= "A", F.when(F.octet_length(text) <= 5, if_valid("boolean")).otherwise(0))
         .when(is_calendar & (F.octet_length(text) == 10), if_valid("date"))
         .when(is_calendar, if_valid("timestamp"))
-        .when(matches(text, CSV_TYPES["bigint"]), _BIT["bigint"] | _BIT["double"])
+        .when(is_whole_number, _BIT["bigint"] | _BIT["double"])
         .when(matches(text, CSV_TYPES["double"]), _BIT["double"])
         .otherwise(0)
     )

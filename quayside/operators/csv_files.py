@@ -82,6 +82,11 @@ def split_rows(records: Column) -> Column:
     return F.transform(records, lambda text: csv_text.split_fields(text))
 
 
+def escaped_rows(records: Column) -> Column:
+    """The same for a well-formed file, sooner, but with inner quotes still doubled."""
+    return F.transform(records, csv_text.split_escaped)
+
+
 def column_profiles(header: Column, rows: Column) -> Column:
     """For each column of a well-formed file: number, name, detected type and empty fields."""
 

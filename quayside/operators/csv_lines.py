@@ -14,6 +14,7 @@ from quayside.functions import csv_text
 from quayside.functions.columns import with_costly_column
 from quayside.functions.values import (
     EVERY_TYPE,
+    TEXT_TYPE,
     convert_cell,
     fitting_types,
     preferred_type,
@@ -40,7 +41,7 @@ def read_typed(lines: DataFrame) -> DataFrame:
 
 def read_headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``header_line_no``, ``header`` and, if it has none to use, ``fault``."""
-    text = F.col("line_text")
+    text, key = F.col("line_text"), ["object_name", "line_no"]
     line = F.when(~text.isin("", csv_text.BYTE_ORDER_MARK), F.col("line_no"))
     firsts = materialize(
         lines.groupBy("object_name").agg(
@@ -54,9 +55,11 @@ def read_headers(lines: DataFrame) -> DataFrame:
         .when(~F.is_valid_utf8(header), ENCODING)
         .when(~csv_text.is_well_quoted(header), QUOTING)
     )
-    texts = lines.join(firsts, ["object_name", "line_no"], "left_semi")
+    # Headers come early, so this bound lets the second scan skip nearly everything.
+    last_header = F.lit(firsts.agg(F.max("line_no")).first()[0])
+    texts = lines.where(F.col("line_no") <= last_header).join(firsts, key, "left_semi")
     return materialize(
-        firsts.join(texts, ["object_name", "line_no"], "left").select(
+        firsts.join(texts, key, "left").select(
             "object_name",
             F.col("line_no").alias("header_line_no"),
             csv_text.split_fields(header).alias("header"),
@@ -68,7 +71,8 @@ def read_headers(lines: DataFrame) -> DataFrame:
 def data_records(lines: DataFrame, headers: DataFrame, width: int | None = None) -> DataFrame:
     """The non-empty lines after each header, with ``fields`` and a ``fault`` where they have one.
 
-    Records must have ``width`` fields, by default as many as their header.
+    Records must have ``width`` fields, by default as many as their header. Quotes inside the
+    fields are still doubled.
     """
     text = F.col("line_text")
     expected = F.size("header") if width is None else F.lit(width)
@@ -81,7 +85,7 @@ def data_records(lines: DataFrame, headers: DataFrame, width: int | None = None)
         .when(~csv_text.is_well_quoted(text), QUOTING)
         .when(F.size("fields") != F.col("width"), WIDTH)
     )
-    return with_costly_column(records, "fields", csv_text.split_fields(text)).select(
+    return with_costly_column(records, "fields", csv_text.split_escaped(text)).select(
         *lines.columns, "fields", fault.alias("fault")
     )
 
@@ -126,10 +130,9 @@ def profile_files(records: DataFrame, headers: DataFrame) -> DataFrame:
 
 def typed_columns(columns: Sequence[Row]) -> list[Column]:
     """What turns a record's ``fields`` into a row with the profiled names and types."""
-    fields = F.col("fields")
     names = usable_names([column.column_name for column in columns])
     return [
-        convert_cell(fields[index], column.data_type).alias(name)
+        convert_cell(_field(index, column.data_type), column.data_type).alias(name)
         for index, (column, name) in enumerate(zip(columns, names, strict=True))
     ]
 
@@ -152,7 +155,7 @@ def check_against_schema(lines: DataFrame, fields: Mapping[str, str]) -> DataFra
     The struct ``typed`` is null unless the record is loaded.
     """
     records = data_records(lines, read_headers(lines), len(fields))
-    texts = {name: F.get("fields", index) for index, name in enumerate(fields)}
+    texts = {name: _field(index, kind) for index, (name, kind) in enumerate(fields.items())}
     values = F.struct(*(read_cell(texts[name], kind).alias(name) for name, kind in fields.items()))
     misread = F.array(*((texts[name] != "") & F.col("typed")[name].isNull() for name in fields))
     status = F.coalesce(
@@ -165,3 +168,9 @@ def check_against_schema(lines: DataFrame, fields: Mapping[str, str]) -> DataFra
         .withColumn("typed", F.when(F.col("status") == LOADED, F.col("typed")))
         .select(*lines.columns, "status", "typed")
     )
+
+
+def _field(index: int, data_type: str) -> Column:
+    """One of a record's ``fields``. Only text can hold a quote."""
+    text = F.get("fields", index)
+    return csv_text.unescape(text) if data_type == TEXT_TYPE else text

@@ -47,7 +47,7 @@ def undecodable_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def live_schemas(versions: DataFrame) -> DataFrame:
     """The column names and types that a load of each live, well-formed CSV object would detect."""
-    profiles = csv_files.column_profiles(F.col("header"), csv_files.split_rows(F.col("records")))
+    profiles = csv_files.column_profiles(F.col("header"), csv_files.escaped_rows(F.col("records")))
     files = csv_files.well_formed(live_versions(csv_versions(versions)))
     return files.select(*OBJECT, F.inline(profiles))
 

@@ -221,7 +221,7 @@ class _Loader:
             return (location,)
 
         inspected = csv_files.inspect(self.objects.read(loads), _bytes_of(LOAD_CSV))
-        split = with_costly_column(inspected, "rows", csv_files.split_rows(F.col("records")))
+        split = with_costly_column(inspected, "rows", csv_files.escaped_rows(F.col("records")))
         profiles = csv_files.column_profiles(F.col("header"), F.col("rows"))
         parsed = split.select(
             *loads.columns,

@@ -25,7 +25,7 @@ _SPLIT_TOTALS = ("lines", "bytes", "toggles")
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """A well-formed CSV file as a table, with types detected from all of its values."""
-    return read_typed(read_records(spark, path).withColumn("object_name", F.lit(path)))
+    return read_typed(read_records(spark, path).withColumn("object_name", F.lit("")))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -58,7 +58,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     if not has_final_lf:
         ends_with_crlf &= F.col("line_no") < lines.agg(F.max("line_no")).first()[0]
     mark = F.when(F.lit(has_mark) & (F.col("line_no") == 1), csv_text.BYTE_ORDER_MARK)
-    record = F.when(ends_with_crlf, F.left(text, F.length(text) - 1)).otherwise(text)
+    shortened = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
+    record = F.when(ends_with_crlf, shortened).otherwise(text)
     return lines.select("line_no", F.concat_ws("", mark, record).alias("line_text"))
 
 

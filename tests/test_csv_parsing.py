@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.errors import MalformedCsvError
+from quayside.functions.csv_text import unescape
 from quayside.operators import csv_files
 from quayside.operators.csv_dialect import DELIMITERS, detect_dialects, standardize
 from quayside.operators.csv_lines import usable_names
@@ -20,6 +21,10 @@ from tests.support.compare import assert_rows, plan_of, table_rows
 from tests.support.files import write_files
 from tests.support.odd_tables import CSV_FILES
 
+SHORT_TEXTS = [
+    bytes(text) for length in range(8) for text in itertools.product(b'a,"\r\n', repeat=length)
+]
+
 
 def files_of(spark, contents):
     return small_table(spark, enumerate(contents), "id int, file_bytes binary")
@@ -32,16 +37,36 @@ def written(rows, delimiter=",", encoding="utf-8"):
 
 
 def test_every_short_text_is_split_as_a_state_machine_splits_it(spark):
-    contents = [
-        bytes(text) for length in range(8) for text in itertools.product(b'a,"\r\n', repeat=length)
-    ]
-    parsed = csv_files.inspect(files_of(spark, contents)).select(
+    parsed = csv_files.inspect(files_of(spark, SHORT_TEXTS)).select(
         "id", "fault", F.coalesce("header", F.array()), csv_files.split_rows(F.col("records"))
     )
-    expected = [(number, *brute_force.read_csv(text)) for number, text in enumerate(contents)]
+    expected = [(number, *brute_force.read_csv(text)) for number, text in enumerate(SHORT_TEXTS)]
     assert_rows(parsed, expected)
 
 
+def test_the_quick_split_agrees_on_every_well_formed_text(spark):
+    rows = csv_files.escaped_rows(F.col("records"))
+    unescaped = F.transform(rows, lambda fields: F.transform(fields, unescape))
+    files = csv_files.well_formed(files_of(spark, SHORT_TEXTS))
+    assert_rows(
+        files.select(unescaped == csv_files.split_rows(F.col("records"))).distinct(), [(True,)]
+    )
+
+
+def test_every_pair_of_values_gets_the_type_that_fits_both(spark):
+    numbers = ["0", "-0", "007", "9" * 18, "-" + "9" * 18, "9" * 19, "1.50", "-1.5", "9" * 400]
+    not_numbers = ["+1", "1.", ".5", "1e3", " 1", "1 ", "-", "--1", "1234-", "\u0661", "NaN", "1\n"]
+    flags = ["true", "FALSE", "tRuE", "t", "yes", "fal\u017fe", "truee", "NULL", ""]
+    days = ["2024-02-29", "2026-02-29", "0001-01-01", "0000-01-01", "2026-1-02", "1582-10-10"]
+    clocks = [" 00:00:00", " 23:59:59", " 24:00:00", " 00:00:60", "T00:00:00", " 00:00:00.5", " "]
+    values = [*numbers, *not_numbers, *flags, *days, *(days[0] + clock for clock in clocks)]
+    pairs = list(itertools.product(values, repeat=2))
+    files = files_of(spark, (written(zip(("header", *pair))) for pair in pairs))
+    profiles = csv_files.column_profiles(F.col("header"), csv_files.escaped_rows(F.col("records")))
+    found = csv_files.well_formed(files).select("id", profiles[0]["data_type"])
+    assert_rows(found, enumerate(brute_force.typed_column(pair)[0] for pair in pairs))
+
+
 def test_very_long_fields_and_records_do_not_exhaust_the_stack(spark):
     rows = [["a", "b"], ['"\n,' * 200_000, "x" * 500_000]]
     wide = [['"'] * 50_000] * 2

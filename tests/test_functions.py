@@ -1,5 +1,7 @@
 import base64
+import itertools
 import random
+import re
 from datetime import datetime, timezone
 
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import names
 from quayside.functions.checksums import crc32c_base64
-from quayside.functions.json_text import read_json_object
+from quayside.functions.json_text import read_base64_text, read_json_object
 from quayside.functions.precedence import sortable
 from quayside.operators.notifications import FEED_SCHEMA
 from quayside.operators.routing import (
@@ -95,6 +97,21 @@ def test_only_one_complete_json_object_is_read(spark):
     assert evaluate(spark, field, "string", expected) == list(expected.values())
 
 
+def test_only_padded_standard_base64_of_utf8_is_read(spark):
+    def decoded(text):
+        is_padded = re.fullmatch("([Qw/]{4})*([Qw/]{2}==|[Qw/]{3}=)?", text)
+        try:
+            return base64.b64decode(text).decode() if is_padded else None
+        except UnicodeDecodeError:
+            return None
+
+    texts = [
+        "".join(text) for size in range(6) for text in itertools.product("Qw/=- \n", repeat=size)
+    ]
+    texts += [f"QQQQ{text}" for text in texts] + ["QQ==QQ==", "QQ    ==", "QQ==    "]
+    assert evaluate(spark, read_base64_text, "string", texts) == list(map(decoded, texts))
+
+
 def test_landing_names(spark):
     expected = {None: "raw/a", "//raw/": "raw/a", "x//y/": "x//y/a", "/": "a", "": "a", " ": " /a"}
     found = evaluate(
