@@ -19,22 +19,16 @@ QUOTING = "quoting"
 WIDTH = "width"
 
 
-def file_records(content: Column) -> Column:
-    """The record texts of UTF-8 content, header first; null for any other content."""
-    text = F.try_validate_utf8(content.cast("string"))
-    return bind(text, lambda valid: csv_text.split_records(csv_text.without_mark(valid)))
-
-
 def with_records(files: DataFrame, content: Column | None = None) -> DataFrame:
-    """Add ``header``, the first record's fields, and ``records``, the texts of the others."""
+    """Add ``header``, the first record's fields, and ``records``, the texts of the others.
+
+    ``record_texts`` has both, unsplit. All three are null unless the content is UTF-8.
+    """
     content = F.col("file_bytes") if content is None else content
     texts = F.col("record_texts")
-    return (
-        with_costly_column(files, "record_texts", file_records(content))
-        .withColumn("header", csv_text.split_fields(F.get(texts, 0)))
-        .withColumn("records", F.slice(texts, 2, F.array_size(texts)))
-        .drop("record_texts")
-    )
+    split = with_costly_column(files, "record_texts", _file_records(content))
+    headed = with_costly_column(split, "header", csv_text.split_fields(F.get(texts, 0)))
+    return headed.withColumn("records", F.slice(texts, 2, F.array_size(texts)))
 
 
 def inspect(files: DataFrame, content: Column | None = None) -> DataFrame:
@@ -46,27 +40,26 @@ def inspect(files: DataFrame, content: Column | None = None) -> DataFrame:
     content = F.col("file_bytes") if content is None else content
     texts = F.col("record_texts")
 
-    def misfits(widths: Column) -> Column:
-        numbers = F.transform(widths, lambda width, no: F.when(width != widths[0], no))
-        return F.array_compact(numbers)
+    def number_if_uneven(text: Column, number: Column) -> Column:
+        return F.when(csv_text.count_fields(text) != F.size("header"), number)
 
-    def verdict(bad: Column) -> Column:
+    def verdict(uneven: Column) -> Column:
         fault = (
-            F.when(content.isNull(), UNREADABLE)
+            F.when(F.col("is_missing"), UNREADABLE)
             .when(texts.isNull(), ENCODING)
             .when(F.size(texts) == 0, NO_HEADER)
             .when(~F.forall(texts, lambda text: csv_text.is_well_quoted(text)), QUOTING)
-            .when(F.size(bad) > 0, WIDTH)
+            .when(F.size(uneven) > 0, WIDTH)
         )
-        return F.struct(fault.alias("fault"), bad.alias("misfits"))
+        return F.struct(fault.alias("fault"), uneven.alias("uneven"))
 
-    widths = F.transform(texts, lambda text: csv_text.count_fields(text))
-    parsed = with_costly_column(files, "record_texts", file_records(content))
-    bad = F.when(F.col("verdict.fault") == WIDTH, F.col("verdict.misfits"))
-    return with_costly_column(parsed, "verdict", bind(bind(widths, misfits), verdict)).select(
+    parsed = with_records(files.withColumn("is_missing", content.isNull()), content)
+    found = bind(F.array_compact(F.transform(texts, number_if_uneven)), verdict)
+    bad = F.when(F.col("verdict.fault") == WIDTH, F.col("verdict.uneven"))
+    return with_costly_column(parsed, "verdict", found).select(
         *files.columns,
-        csv_text.split_fields(F.get(texts, 0)).alias("header"),
-        F.slice(texts, 2, F.array_size(texts)).alias("records"),
+        "header",
+        "records",
         "verdict.fault",
         F.array_size(bad).cast("long").alias("bad_records"),
         F.get(bad, 0).cast("long").alias("first_bad_record"),
@@ -107,16 +100,19 @@ def column_profiles(header: Column, rows: Column) -> Column:
     return bind(rows, lambda split: F.transform(header, lambda name, i: profile(split, name, i)))
 
 
-def explode_records(parsed: DataFrame, *keep: str | Column) -> DataFrame:
+def explode_records(parsed: DataFrame, *keep: str) -> DataFrame:
     """One row per data record: the ``keep`` columns, ``record_no`` from 1, and ``fields``."""
-    kept = parsed.select(*keep, "records")
-    others = kept.columns[:-1]
-    return kept.select(*others, F.posexplode(split_rows(F.col("records")))).select(
-        *others, (F.col("pos") + 1).cast("long").alias("record_no"), F.col("col").alias("fields")
-    )
+    records = parsed.select(*keep, F.posexplode(split_rows(F.col("records"))).alias("at", "fields"))
+    return records.select(*keep, (F.col("at") + 1).cast("long").alias("record_no"), "fields")
 
 
 def last_index(header: Column, name: Column) -> Column:
     """The index, from 0, of the last header field with this name; null if there is none."""
     from_end = F.nullif(F.array_position(F.reverse(header), name), F.lit(0))
     return (F.size(header) - from_end).cast("int")
+
+
+def _file_records(content: Column) -> Column:
+    """The record texts of UTF-8 content, header first; null for any other content."""
+    text = F.try_validate_utf8(content.cast("string"))
+    return bind(text, lambda valid: csv_text.split_records(csv_text.without_mark(valid)))

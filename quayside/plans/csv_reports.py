@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import with_costly_column
 from quayside.functions.names import CSV, dataset_name, folded_name, table_name
 from quayside.operators import csv_files
 from quayside.operators.keyed import lookup
@@ -29,8 +30,9 @@ def text_cells(files: DataFrame, keep: Sequence[str]) -> DataFrame:
         index = csv_files.last_index(F.col("header"), name)
         return F.struct(name.alias("column_name"), index.alias("at"))
 
-    columns = F.transform(F.array_distinct("header"), located).alias("columns")
-    records = csv_files.explode_records(csv_files.with_records(files), *keep, columns)
+    columns = F.transform(F.array_distinct("header"), located)
+    parsed = with_costly_column(csv_files.with_records(files), "columns", columns)
+    records = csv_files.explode_records(parsed, *keep, "columns")
     return records.select(*keep, "record_no", "fields", F.inline("columns")).select(
         *keep, "record_no", "column_name", F.get("fields", "at").alias("cell_value")
     )
