@@ -39,7 +39,11 @@ class LabelMapping:
 
     def code(self, name: str) -> Column:
         """A column's code: null for null, and ``UNSEEN`` for a value that is not in the mapping."""
-        return F.array_position(self._values(name), column(name).cast("string")) - 1
+        text, values = column(name).cast("string"), self.categories[name]
+        if not values or any("," in value for value in values):
+            return F.array_position(self._values(name), text) - 1
+        # The same search as a call instead of a loop per column, which the JVM is slow to compile.
+        return F.find_in_set(text, F.lit(",".join(values))).cast("long") - 1
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Put the mapped columns first, as 64-bit codes; the others follow unchanged."""

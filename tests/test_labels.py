@@ -34,6 +34,13 @@ def test_null_stays_null_and_unseen_is_minus_one(spark):
     assert_rows(mapping.decode(encoded), [("c",), (None,), (None,), (None,)])
 
 
+@pytest.mark.parametrize("known", [[], [""], ["a", "b"], ["", "b"], ["b", ""], [",", "a,b", "b"]])
+def test_commas_and_empty_strings_are_values_like_any_other(spark, known):
+    values = ["", ",", "a", "a,b", "b"]
+    rows = texts(spark, *values).select("status", LabelMapping({"status": known}).code("status"))
+    assert_rows(rows, [(value, known.index(value) if value in known else -1) for value in values])
+
+
 def test_one_late_value_puts_a_column_over_the_limit(spark):
     fifteen = (F.col("id") % 15).cast("string")
     rows = spark.range(50_000).select(
