@@ -21,34 +21,36 @@ def string_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
 
 
-def string_cells(
-    rows: DataFrame,
-    columns: Sequence[str] | None = None,
-    keep: Sequence[str] = (),
-    with_nulls: bool = False,
+def cells(
+    rows: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per cell of the columns: the ``keep`` columns, ``column_name`` and ``cell_value``."""
-    columns = string_columns(rows) if columns is None else columns
     if not columns:
-        nothing = F.lit(None).cast("string")
-        empty = rows.select(*keep, nothing.alias("column_name"), nothing.alias("cell_value"))
-        return empty.where(F.lit(False))
-    values = [column(name).cast("string").alias(name) for name in columns]
-    cells = rows.unpivot(list(keep), values, "column_name", "cell_value")
-    return cells if with_nulls else cells.where(F.col("cell_value").isNotNull())
+        blank = F.lit(None).cast(data_type).alias("cell_value")
+        return rows.select(*keep, F.lit("").alias("column_name"), blank).where(F.lit(False))
+    values = [column(name).cast(data_type).alias(name) for name in columns]
+    return rows.unpivot(list(keep), values, "column_name", "cell_value")
+
+
+def string_cells(
+    rows: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The non-null ``cells`` of the given columns, by default of all string columns."""
+    columns = string_columns(rows) if columns is None else columns
+    return cells(rows, columns, "string", keep).where(F.col("cell_value").isNotNull())
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each distinct non-null value of each column, with the number of rows that hold it."""
-    cells = string_cells(rows, columns)
-    return cells.groupBy("column_name", "cell_value").agg(F.count("*").alias("row_count"))
+    filled = string_cells(rows, columns)
+    return filled.groupBy("column_name", "cell_value").agg(F.count("*").alias("row_count"))
 
 
 def exact_cardinality(rows: DataFrame) -> DataFrame:
     """``distinct_count`` and ``null_count`` of every string column, also of an empty table."""
     columns = string_columns(rows)
     value = F.col("cell_value")
-    counts = string_cells(rows, columns, with_nulls=True).groupBy("column_name", value).count()
+    counts = cells(rows, columns, "string").groupBy("column_name", value).count()
     zeros = small_table(
         rows.sparkSession,
         ((name, None, 0) for name in columns),

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.columns import column, constant
+from quayside.functions.columns import column
 from quayside.functions.names import ENCODED_FILE, PARQUET
 from quayside.lab import CATEGORY_COLUMNS
-from quayside.operators.cells import string_columns
+from quayside.operators.cells import cells, string_columns
 from quayside.operators.labels import CATEGORY_LIMIT, LabelMapping, fit, fit_detected
 from quayside.operators.schemas import conform, resolve_names, union_labelled
 from quayside.session import run_jobs
@@ -88,16 +88,16 @@ def encode_together(
 def code_counts(encoded: Encoded, exports: Sequence[str]) -> DataFrame:
     """For each code of an ``encode_together`` run, how many rows of each export were given it."""
     entries = encoded.mapping.to_frame(encoded.rows.sparkSession)
-    codes = F.array(*map(column, encoded.mapping.columns)).cast("array<bigint>")
-    name = F.get(constant(encoded.mapping.columns, "array<string>"), "position")
-    counts = [F.count_if(F.col("export_name") == each).alias(f"{each}_rows") for each in exports]
+    codes = cells(encoded.rows, encoded.mapping.columns, "bigint", keep=["export_name"])
+    totals = [
+        F.sum(F.when(F.col("export_name") == each, F.col("count")).otherwise(0)) for each in exports
+    ]
     return (
-        encoded.rows.select("export_name", F.posexplode(codes).alias("position", "code"))
-        .groupBy("position", "code")
-        .agg(*counts)
-        .withColumn("column_name", name)
+        codes.groupBy("export_name", "column_name", F.col("cell_value").alias("code"))
+        .count()
         .join(entries, ["column_name", "code"])
-        .select("column_name", "category", "code", *(column(f"{each}_rows") for each in exports))
+        .groupBy("column_name", "category", "code")
+        .agg(*(total.alias(f"{each}_rows") for total, each in zip(totals, exports, strict=True)))
     )
 
 

@@ -103,7 +103,7 @@ class FileAccess:
         file_system.copy_file(self.resolve(source)[1], path)
 
     def move(self, source: str, target: str) -> None:
-        """Rename within one file system, taking the place of a file of that name."""
+        """Rename within one file system; most let it take the place of a file of that name."""
         file_system, path = self._writable(target)
         file_system.move(self.resolve(source)[1], path)
 

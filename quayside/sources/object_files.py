@@ -71,16 +71,23 @@ class ObjectFiles:
         if keep_version:
             original, finished = finished, self.version_path(uuid.uuid4().hex)
             self.access.copy(original, finished)
+        target = self.path(bucket, name)
         try:
-            self.access.move(finished, self.path(bucket, name))
+            self.access.move(finished, target)
         except OSError as error:
             if self.access.describe(finished) is None and self.find(bucket, name):
                 # An earlier attempt of this task has already moved it.
                 return
-            if not isinstance(error, (IsADirectoryError, NotADirectoryError, FileExistsError)):
+            occupant = self.access.describe(target)
+            if occupant and not occupant.name.endswith("/"):
+                # HDFS does not rename onto a file, so there the old content stays as a version.
+                self.access.move(target, self.version_path(uuid.uuid4().hex))
+            elif isinstance(error, (IsADirectoryError, NotADirectoryError, FileExistsError)):
+                # Objects ``a`` and ``a/b`` can coexist, but a file and a folder of one name cannot.
+                target = self._escaped_path(bucket, name)
+            else:
                 raise
-            # Objects ``a`` and ``a/b`` can coexist, but a file and a folder of one name cannot.
-            self.access.move(finished, self._escaped_path(bucket, name))
+            self.access.move(finished, target)
 
     def _describe_object(self, location: str) -> Entry | None:
         """The entry of a file, or of a folder that stands for one large Parquet file."""

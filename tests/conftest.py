@@ -23,7 +23,6 @@ QUICK_START = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
     session = (
         # Two attempts per task, as tasks are retried on a cluster.
         SparkSession.builder.master("local[*,2]")
@@ -33,8 +32,7 @@ def spark(tmp_path_factory):
         .config(map=QUICK_START)
         # Far from UTC and off the full hour, so that a result that leans on the zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
-        .config("spark.checkpoint.dir", str(scratch / "shared"))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

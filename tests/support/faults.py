@@ -66,3 +66,12 @@ class WholeFilesOnly(FileAccess):
 
     def is_mounted(self, location):
         return False
+
+
+class NeverOverwrites(FileAccess):
+    """Refuses to rename onto an existing file, as HDFS does."""
+
+    def move(self, source, target):
+        if self.describe(target):
+            raise OSError("rename failed")
+        super().move(source, target)

@@ -117,9 +117,9 @@ def close_events(*events):
     return pa.table(columns)
 
 
-def write_all(template_dir, folder):
+def write_all(template_dir, folder, seed=7):
     """Write every table into ``folder``, with the schemas of those in ``template_dir``."""
-    tables = _Tables(random.Random(7))
+    tables = _Tables(random.Random(seed))
     for path in sorted(template_dir.glob("*.parquet")):
         table = pq.read_table(path)
         if make := getattr(tables, path.stem, None):

@@ -13,7 +13,13 @@ from quayside.sources.logs import AppendLog
 from quayside.sources.object_files import ObjectFiles
 from quayside.sources.tables import read_table, small_table
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.faults import BreaksWhileReading, CannotList, DiesAfterMoving, WholeFilesOnly
+from tests.support.faults import (
+    BreaksWhileReading,
+    CannotList,
+    DiesAfterMoving,
+    NeverOverwrites,
+    WholeFilesOnly,
+)
 from tests.support.files import read_files, sources_of, write_files
 
 NO_DELAY = timedelta(0)
@@ -48,6 +54,24 @@ def test_runs_overwrite_delete_nothing_and_add_to_the_audit(ingest, store, tmp_p
     assert (len(runs), runs.count("pull-20260301-230203")) == (3, 2)
 
 
+def test_objects_are_replaced_where_a_rename_cannot_overwrite(spark, tmp_path):
+    root = write_files(tmp_path / "buckets", {"central/raw/a.csv": b"old"})
+    ingest = Ingest(spark, BucketStore(spark, root, access=NeverOverwrites()), f"{tmp_path}/state")
+    ingest.copy_sources(sources_of(spark, tmp_path, {"a.csv": b"new"}))
+    assert read_files(f"{root}/central") == {"raw/a.csv": b"new"}
+
+
+def test_files_are_reached_through_a_file_system_that_is_not_mounted():
+    access, folder = FileAccess(), "mock:///in box"
+    access.write(f"{folder}/a%41.csv.gz", [b"plain ", b"bytes"])
+    access.copy(f"{folder}/a%41.csv.gz", f"{folder}/copy")
+    access.move(f"{folder}/copy", f"{folder}/sub/b")
+    assert not access.is_mounted(folder)
+    assert [entry[:2] for entry in access.entries(folder)] == [("a%41.csv.gz", 11), ("sub/", None)]
+    assert b"".join(access.chunks(f"{folder}/sub/b")) == b"plain bytes"
+    assert access.describe(f"{folder}/copy") is None
+
+
 def test_a_failed_copy_leaves_no_partial_file_and_fails_its_launch(spark, store, tmp_path):
     sources = sources_of(spark, tmp_path, {"a.csv": b"low"}, {"a.csv": b"bad", "b.csv": b"b"}, {})
     missing = small_table(spark, [(3, f"{tmp_path}/absent", "central", None)], SOURCES_SCHEMA)

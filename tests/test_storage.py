@@ -19,7 +19,7 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     with scratch_scope(spark):
         (passing,) = run_jobs(spark, lambda n: files_behind(materialize(spark.range(n))), [3])
         assert all(file.exists() for file in passing)
-    shared = spark.conf.get(SHARED_FOLDER_SETTING)
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, shared_folder(spark)).removeprefix("file:")
     assert all(file.is_relative_to(shared) for file in lasting + passing)
     assert all(file.exists() for file in lasting) and not any(file.exists() for file in passing)
 
