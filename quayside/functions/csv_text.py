@@ -51,10 +51,12 @@ def split_escaped(record: Column) -> Column:
 
 
 def unescape(field: Column) -> Column:
+    """Turn the doubled quotes inside a field into single ones."""
     return F.replace(field, F.lit(QUOTE * 2), F.lit(QUOTE))
 
 
 def count_fields(record: Column, delimiter: str = ",") -> Column:
+    """The number of fields in a record, without making them."""
     quoted_count = F.size(_raw_fields(record, delimiter))
     return F.when(record.contains(QUOTE), quoted_count).otherwise(count_of(record, delimiter) + 1)
 

@@ -18,6 +18,7 @@ PARQUET = ".parquet"
 
 
 def has_extension(name: Column, extensions: Sequence[str] = (CSV, PARQUET)) -> Column:
+    """Whether a name ends in one of the extensions, by default those that an ingest takes."""
     return reduce(or_, (name.endswith(extension) for extension in extensions))
 
 
@@ -35,6 +36,7 @@ def object_uri(bucket_name: Column, object_name: Column, scheme: str = URI_SCHEM
 
 
 def remote_uri(remote_name: Column, remote_dir: Column) -> Column:
+    """How launch settings name a directory: ``remote:directory``."""
     return F.concat(remote_name, F.lit(":"), remote_dir)
 
 

@@ -11,6 +11,7 @@ PRECEDENCE_TYPE = "struct<at: timestamp, tie: string>"
 
 
 def precedence(at: Column, tie: Column) -> Column:
+    """A value of ``PRECEDENCE_TYPE``; the greater one wins."""
     return F.struct(at.alias("at"), tie.alias("tie"))
 
 

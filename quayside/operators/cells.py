@@ -18,6 +18,7 @@ _SKETCH_BITS = 15
 
 
 def string_columns(rows: DataFrame) -> list[str]:
+    """The names of the top-level string columns."""
     return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
 
 

@@ -67,6 +67,7 @@ def inspect(files: DataFrame, content: Column | None = None) -> DataFrame:
 
 
 def well_formed(files: DataFrame) -> DataFrame:
+    """The files that ``inspect`` finds no fault in, with their ``header`` and ``records``."""
     return inspect(files).where(F.col("fault").isNull())
 
 

@@ -99,6 +99,7 @@ def is_arrival() -> Column:
 
 
 def read_arrivals(feed: DataFrame, with_data: bool = False) -> DataFrame:
+    """The read envelopes that announce a written object, redeliveries included."""
     return read_envelopes(feed, with_data).where(is_arrival())
 
 

@@ -16,6 +16,7 @@ from quayside.sources.warehouse import TABLE
 
 
 def csv_versions(versions: DataFrame) -> DataFrame:
+    """The versions, live or not, of objects whose names end in ``.csv``."""
     return versions.where(F.col("object_name").endswith(CSV))
 
 

@@ -23,7 +23,7 @@ QUARANTINE_SUFFIX = "_quarantine"
 
 
 class LineLoads(NamedTuple):
-    """``files`` has each file's table, profile and ``error``; ``records`` the loaded ``fields``."""
+    """``files`` has each file's table, profile and ``error``; ``records`` has their ``fields``."""
 
     files: DataFrame
     records: DataFrame

@@ -26,6 +26,7 @@ _LOG = ["launch_id", "worker_name"]
 
 
 def run_names(launches: DataFrame) -> DataFrame:
+    """Add each launch's ``run_name``."""
     name = names.run_name(F.col("name_prefix"), F.col("launched_at"))
     return launches.withColumn("run_name", name)
 

@@ -1,7 +1,7 @@
 """Buckets kept as folders, read and written by all workers.
 
 Writing takes two parallel passes. Every file is first copied to a new name outside the buckets,
-and then each object's winning copy is renamed into place. A bucket so never shows a partial file,
+and then each object's winning copy is renamed into place. So a bucket never shows a partial file,
 and which of several copies wins does not depend on timing or on task retries.
 """
 
@@ -20,15 +20,13 @@ from quayside.sources.directories import (
     require_listed,
 )
 from quayside.sources.files import FileAccess, for_each_file, measure
+from quayside.sources.large_copy import copy_large
 from quayside.sources.object_files import ObjectFiles, object_at
-from quayside.sources.outputs import publish
-from quayside.sources.tables import small_table
 from quayside.sources.versions import OBJECT
 from quayside.workspace import materialize
 
 # Objects up to this size travel as table rows, many to a job. Larger ones get jobs of their own.
 INLINE_BYTES = 8 * 1024**2
-PIECE_BYTES = 64 * 1024**2
 
 _COPY_COLUMNS = "version_id string, size_bytes bigint, md5 string, worker string, error string"
 RECEIPT_COLUMNS = f"{_COPY_COLUMNS}, is_final boolean"
@@ -74,42 +72,9 @@ class BucketStore:
         won = winners(claims, OBJECT, held).select(*OBJECT, F.col("version_id").alias("winner_id"))
         return self._settle(lookup(copies, won, OBJECT), keep_versions)
 
-    def put_large(self, source: str, bucket: str, name: str, piece_bytes: int = PIECE_BYTES) -> int:
-        """Copy one large file, or folder of part files, with all workers. Returns its size.
-
-        Files are cut into pieces where the store lets several tasks write one; elsewhere each
-        part is a piece. The copy takes its name once it is complete.
-        """
-        files, target = self._files, self.path(bucket, name)
-        in_pieces = files.access.is_mounted(target)
-        if folders.is_folder(self.spark, source):
-            listing = list_directory(self.spark, source, files.access, recursive=True)
-            parts = describe_files(require_listed(listing), files.access)
-        else:
-            whole = "", source, folders.size(self.spark, source)
-            schema = "entry_name string, source_uri string, size_bytes bigint"
-            parts = small_table(self.spark, [whole], schema)
-        last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0)) if in_pieces else F.lit(0)
-        starts = F.sequence(F.lit(0), last_byte, F.lit(piece_bytes))
-        pieces = spread(parts.withColumn("start", F.explode(starts)), "entry_name", "start")
-
-        with folders.staging(self.spark, target.rpartition("/")[0]) as staged:
-
-            def copy(part: str, source_uri: str, size_bytes: int, start: int) -> tuple:
-                copy_uri = f"{staged}/{part}".removesuffix("/")
-                if in_pieces:
-                    written = min(piece_bytes, size_bytes - start)
-                    files.access.copy_range(source_uri, copy_uri, start, written)
-                else:
-                    version_id, written, _ = files.write_version(files.access.chunks(source_uri))
-                    files.access.move(files.version_path(version_id), copy_uri)
-                return (written,)
-
-            arguments = ["entry_name", "source_uri", "size_bytes", "start"]
-            copied = for_each_file(pieces, copy, arguments, "written bigint")
-            total_bytes = copied.agg(F.sum("written")).first()[0]
-            publish(self.spark, staged, target)
-        return total_bytes
+    def put_large(self, source: str, bucket: str, name: str) -> int:
+        """Copy one large file, or folder of part files, with all workers. Returns its size."""
+        return copy_large(self.spark, source, self.path(bucket, name), self._files.access)
 
     def locate(self, wanted: DataFrame) -> DataFrame:
         """The wanted objects that exist, with their ``location`` and whether each ``is_large``.

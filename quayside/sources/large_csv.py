@@ -15,8 +15,7 @@ from quayside.operators.csv_files import QUOTING
 from quayside.operators.csv_lines import read_typed
 from quayside.operators.keyed import lookup
 from quayside.sources import folders
-from quayside.sources.files import FileAccess, for_each_file
-from quayside.sources.tables import small_table
+from quayside.sources.large_copy import copy_large
 from quayside.workspace import materialize, scratch_folder
 
 _MARK_BYTES = len(csv_text.BYTE_ORDER_MARK.encode())
@@ -82,6 +81,7 @@ def _split_offsets(raw: DataFrame) -> DataFrame:
 
 
 def _join_broken_records(lines: DataFrame) -> DataFrame:
+    """Join each line that opens a quote with those up to the one that closes it."""
     text, toggled = F.col("line_text"), F.col("toggled")
     so_far = F.sum("toggle").over(Window.partitionBy("split").orderBy("position"))
     lines = materialize(
@@ -109,12 +109,6 @@ def _visible(spark: SparkSession, path: str) -> str:
     """The path, or that of a copy if Spark's readers would skip the name as hidden."""
     if not path.rpartition("/")[2].startswith(("_", ".")):
         return path
-    access, copy = FileAccess(), f"{scratch_folder(spark)}/visible"
-    original = small_table(spark, [(folders.qualified(spark, path),)], "path string")
-    for_each_file(
-        original,
-        lambda source: access.write(copy, access.chunks(source)),
-        ["path"],
-        "size_bytes bigint, md5 string",
-    ).collect()
+    copy = f"{scratch_folder(spark)}/visible"
+    copy_large(spark, path, copy)
     return copy

@@ -27,6 +27,7 @@ def read_parquet(
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``<name>.parquet`` of a folder."""
     return read_parquet(spark, table_path(data_dir, name))
 
 
@@ -48,6 +49,7 @@ def stream_parquet(
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``<name>.parquet`` of a folder, as a stream."""
     return stream_parquet(spark, table_path(data_dir, name))
 
 

@@ -9,6 +9,7 @@ from quayside.plans.run_reports import TRANSFER_AUDIT_SCHEMA, add_to_audit
 from quayside.queries import operations, operations_sql
 from quayside.sources.buckets import BucketStore
 from quayside.sources.files import CHUNK_BYTES, FileAccess
+from quayside.sources.large_copy import copy_large
 from quayside.sources.logs import AppendLog
 from quayside.sources.object_files import ObjectFiles
 from quayside.sources.tables import read_table, small_table
@@ -162,9 +163,8 @@ def test_an_export_of_many_parts_lands_whole(ingest, store, tmp_path):
 def test_a_large_file_is_copied_in_pieces_where_it_can_be(spark, tmp_path, access, size):
     content = os.urandom(size)
     source = f"{write_files(tmp_path / 'remote', {'export': content})}/export"
-    store = BucketStore(spark, f"{tmp_path}/buckets", access=access)
-    assert store.put_large(source, "central", "raw/r.parquet", piece_bytes=1000) == size
-    assert read_files(store.root) == {"central/raw/r.parquet": content}
+    assert copy_large(spark, source, f"{tmp_path}/out/copy", access, piece_bytes=1000) == size
+    assert read_files(tmp_path / "out") == {"copy": content}
 
 
 def test_an_inventory_fails_rather_than_miss_a_folder(spark, tmp_path):

@@ -243,15 +243,13 @@ def test_drop_folder_to_warehouse(spark, data_dir, warehouse):
 
 
 def test_end_to_end(spark, data_dir):
-    loader, groups, results = SerialLoader(), defaultdict(list), {}
+    loader, groups = SerialLoader(), defaultdict(list)
     for file in landed(data_dir):
         status, *_, row_count = loader.arrive(file["object_name"], file)
         groups[(*OBJECT(file), status)].append(row_count)
-        if status == "launched":
-            results[file["bucket_name"]] = brute_force.read_parquet(file["file_bytes"])
-    for bucket, table in results.items():
+        table = brute_force.read_parquet(file["file_bytes"]) if status == "launched" else None
         if table and all(len(table[name].drop_null().unique()) <= 15 for name in CATEGORY_COLUMNS):
-            groups[bucket, ENCODED_OBJECT, "loaded"].append(table.num_rows)
+            groups[file["bucket_name"], ENCODED_OBJECT, "loaded"] = [table.num_rows]
     expected = [
         (*key, len(rows), None if None in rows else sum(rows)) for key, rows in groups.items()
     ]
