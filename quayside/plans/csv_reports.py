@@ -56,7 +56,12 @@ def live_schemas(versions: DataFrame) -> DataFrame:
 
 
 def load_errors(versions: DataFrame) -> DataFrame:
-    """Why each stored CSV version that is not well-formed cannot be loaded."""
+    """Why each stored CSV version that is not well-formed cannot be loaded.
+
+    The ``reason`` is the first of ``encoding``, ``no_header``, ``quoting`` and ``width`` that
+    applies; for the last, the sender is also told how many records are uneven and which is the
+    first.
+    """
     return (
         csv_files.inspect(csv_versions(versions))
         .where(F.col("fault").isNotNull())
@@ -65,7 +70,11 @@ def load_errors(versions: DataFrame) -> DataFrame:
 
 
 def header_changes(versions: DataFrame) -> DataFrame:
-    """The overwrites that changed a file's header, and so would change its table's schema."""
+    """The overwrites that changed a file's header, and so would change its table's schema.
+
+    Each well-formed version is compared with the one before. ``change_kind`` is ``names`` if any
+    was added or removed, and ``layout`` if they were only moved or repeated.
+    """
     headers = csv_files.well_formed(csv_versions(versions)).select(
         *VERSION, F.struct("generation", "header").alias("current")
     )
@@ -90,7 +99,11 @@ def header_changes(versions: DataFrame) -> DataFrame:
 
 
 def name_collisions(versions: DataFrame) -> DataFrame:
-    """Live CSV objects that share a table, or would where case and punctuation are folded."""
+    """Live CSV objects that share a table, or would where case and punctuation are folded.
+
+    Buckets and middle folders are no part of a table's name, so such objects silently replace each
+    other. ``same_table`` and ``same_catalog_name`` count them, the object itself included.
+    """
     name, extension = F.col("object_name"), F.lit(CSV)
     objects = (
         live_generations(csv_versions(versions))

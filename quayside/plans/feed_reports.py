@@ -86,7 +86,11 @@ def unrouted_arrivals(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def stale_loads(feed: DataFrame, versions: DataFrame) -> DataFrame:
-    """The version that each CSV load really read: whatever its object held on delivery."""
+    """The version that each CSV load really read: whatever its object held on delivery.
+
+    Against the announced version, the ``verdict`` is ``current``, ``newer`` if the object had been
+    overwritten meanwhile, ``older`` if the announced one is not on record, or ``gone``.
+    """
     loads = (
         read_arrivals(feed)
         .where(F.col("object_name").endswith(names.CSV) & F.col("generation").isNotNull())
@@ -147,6 +151,9 @@ def verify_checksums(feed: DataFrame, versions: DataFrame) -> DataFrame:
     """Compare each announced size and checksum with the stored bytes.
 
     Each version is hashed once, where it is scanned; only its checksums enter the join.
+
+    A check is null where the message gives nothing to compare. The ``status`` is ``verified``,
+    ``mismatch``, ``incomplete``, or ``not_found`` if no such version is stored.
     """
     written = read_envelopes(feed, with_data=True).where(F.col("event_type") == FINALIZE)
     claims = (
@@ -178,7 +185,11 @@ def verify_checksums(feed: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def overwrite_roots(feed: DataFrame) -> DataFrame:
-    """Trace each announced version back through what it overwrote to its object's first upload."""
+    """Trace each announced version back through what it overwrote to its object's first upload.
+
+    ``depth`` counts the overwrites since ``root_generation``. The chain ``is_broken`` if that root
+    itself overwrote a version whose message never came.
+    """
     generation, overwrote = F.col("generation"), F.col("overwrote_generation")
     versions = (
         read_arrivals(feed)

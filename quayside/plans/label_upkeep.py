@@ -31,7 +31,12 @@ def publish_mapping(rows: DataFrame, path: str, limit: int = CATEGORY_LIMIT) ->
 def preflight(
     exports: Mapping[str, DataFrame], listed: Sequence[str], limit: int = CATEGORY_LIMIT
 ) -> DataFrame:
-    """Check that the columns the data marks as categories are those on the encoder's list."""
+    """Check that the columns the data marks as categories are those on the encoder's list.
+
+    A listed column's ``verdict`` is ``encode``, or ``over_limit`` if the encoder would refuse it.
+    Another is ``keep``, or ``unlisted`` if it looks like a category. One without values is
+    ``all_null``. An export agrees with the list if none is ``over_limit`` or ``unlisted``.
+    """
     counts = {name: exact_cardinality(rows) for name, rows in exports.items()}
     distinct, is_listed = F.col("distinct_count"), F.col("is_listed")
     verdict = (
@@ -57,7 +62,12 @@ def cardinality_estimates(rows: DataFrame, limit: int = CATEGORY_LIMIT) -> DataF
 
 
 def code_drift(spark: SparkSession, old: LabelMapping, new: LabelMapping) -> DataFrame:
-    """How each category's code changed between two fits, and what its old code means now."""
+    """How each category's code changed between two fits, and what its old code means now.
+
+    A refit renumbers, so one new value can shift every later code, and whatever stored the old
+    codes then reads other categories into them. ``change_kind`` says whether the whole column or
+    only the value came or went, or else whether its code ``shifted`` or is the ``same``.
+    """
 
     def codes(mapping: LabelMapping, category: str, code: str) -> DataFrame:
         return mapping.to_frame(spark).drop("category_count").toDF("column_name", category, code)

@@ -32,7 +32,11 @@ def run_names(launches: DataFrame) -> DataFrame:
 
 
 def resolve_launches(launches: DataFrame, sources: DataFrame) -> DataFrame:
-    """Validate launch requests, and fill in their run name, input, output and defaults."""
+    """Validate launch requests, and fill in their run name, input, output and defaults.
+
+    An ``encode`` launch needs all three of its locations, and an ``ingest`` launch a known source.
+    Run names have whole seconds, so ``name_clash`` marks launches that would get the same one.
+    """
     named = run_names(launches)
     uses = named.groupBy("run_name").agg((F.count("*") > 1).alias("name_clash"))
     landing = names.object_uri(F.col("bucket_name"), names.landing_folder(F.col("landing_prefix")))
@@ -129,7 +133,11 @@ def load_balance(logs: DataFrame) -> DataFrame:
 def unlanded_files(
     logs: DataFrame, launches: DataFrame, sources: DataFrame, versions: DataFrame
 ) -> DataFrame:
-    """Files that a run fetched but of which no version was stored while that run lasted."""
+    """Files that a run fetched but of which no version was stored while that run lasted.
+
+    A run lasts from its launch until its last worker handed in a log. ``next_landed_at`` says when
+    a later run made up for the loss, if one did.
+    """
     ends = logs.groupBy("launch_id").agg(F.max("uploaded_at").alias("ended_at"))
     runs = lookup(
         launches.select("launch_id", "launched_at", "source_id").join(ends, "launch_id"),

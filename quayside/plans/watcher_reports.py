@@ -18,7 +18,10 @@ _ATTEMPT = rf"(?s)\A{STARTED_LINE}(.*) to (.*)\z"
 
 
 def upload_attempts(log: DataFrame) -> DataFrame:
-    """One row per attempt, with the first outcome logged for its path before the next attempt."""
+    """One row per attempt, with the first outcome logged for its path before the next attempt.
+
+    The ``outcome`` is ``uploaded``, ``failed``, or ``unknown`` where the log has no such line.
+    """
     text, line_no = F.col("line_text"), F.col("line_no")
     attempt = F.struct(
         line_no,

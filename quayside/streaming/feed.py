@@ -76,7 +76,11 @@ def first_deliveries(feed: DataFrame, folder: str) -> UpsertJob:
 
 
 def object_inventory(feed: DataFrame, folder: str) -> UpsertJob:
-    """Keeps one row per object, describing the highest generation that any message has named."""
+    """Keeps one row per object, describing the highest generation that any message has named.
+
+    It ``is_live`` unless a message has archived or deleted that generation. A late message about an
+    older one neither revives nor removes the object.
+    """
     event_type = F.col("event_type")
     changes = read_envelopes(feed, with_data=True).where(
         F.col("is_valid")

@@ -34,6 +34,9 @@ class Router(StreamJob):
     ``statuses`` gets one row per delivery, ``launches`` one per encoder run requested, and
     ``tables`` says which load each warehouse table holds. Loads count in the order of their
     deliveries, however the stream is batched.
+
+    A status is ``loaded`` or ``failed`` for a load, ``launched`` for an encoder run, ``ignored`` if
+    no rule matches, ``skipped`` if the event is no write, and ``invalid`` if it cannot be read.
     """
 
     def __init__(

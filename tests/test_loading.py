@@ -66,6 +66,13 @@ def test_a_reader_of_the_old_table_can_finish(spark, warehouse):
     assert reader.count() == 3
 
 
+def test_a_table_whose_files_are_gone_can_be_loaded_again(spark, warehouse, tmp_path):
+    for rows in (spark.range(2), spark.range(3).toDF("other")):
+        warehouse.attach("raw", "t", f"{tmp_path}/pruned", spark.range(0).schema)
+        warehouse.replace("raw", "t", rows)
+        assert warehouse.table("raw", "t").count() == rows.count()
+
+
 def test_someone_elses_managed_table_is_not_replaced(spark, warehouse, tmp_path):
     spark.sql("CREATE DATABASE raw")
     spark.range(3).write.saveAsTable("raw.theirs")
