@@ -43,5 +43,10 @@ class VersionTable:
         return found.withColumns({"location": F.lit(None).cast("string"), "is_large": F.lit(False)})
 
     def read(self, located: DataFrame) -> DataFrame:
-        """Add ``file_bytes`` to located objects."""
-        return self.versions.select(*VERSION, "file_bytes").join(located, VERSION)
+        """Add ``file_bytes`` to located objects.
+
+        A micro-batch asks for recent generations, so their range lets the scan skip older files.
+        """
+        lowest, highest = located.agg(F.min("generation"), F.max("generation")).first()
+        in_range = self.versions.where(F.col("generation").between(F.lit(lowest), F.lit(highest)))
+        return in_range.select(*VERSION, "file_bytes").join(located, VERSION)

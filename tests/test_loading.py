@@ -12,9 +12,11 @@ from quayside.operators.routing import ENCODED_OBJECT, with_routes
 from quayside.plans.csv_tables import load_line_files
 from quayside.plans.loading import load_file, load_objects
 from quayside.sources.buckets import BucketStore
-from quayside.sources.tables import small_table
+from quayside.sources.tables import read_table, small_table
+from quayside.sources.versions import VersionTable, live_generations
 from quayside.sources.warehouse import catalog_name
-from tests.support.compare import assert_rows
+from quayside.workspace import materialize
+from tests.support.compare import assert_rows, plan_of
 from tests.support.files import write_files
 from tests.support.odd_tables import parquet_bytes
 
@@ -135,6 +137,15 @@ def test_no_name_or_content_stalls_the_loads(spark, warehouse, store, tmp_path):
     spark.sql("DROP TABLE default.odd")
 
 
+def test_stored_versions_are_scanned_only_within_the_wanted_generations(spark, given_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    objects = VersionTable(read_table(spark, given_dir, "bucket_objects"))
+    newest = live_generations(objects.versions).orderBy(F.desc("generation")).first()
+    located = materialize(objects.locate(requests_for(spark, newest[:2])))
+    assert f"GreaterThanOrEqual(generation,{newest.generation})" in plan_of(objects.read(located))
+    assert objects.read(located).count() == 1
+
+
 def test_a_bad_large_file_keeps_its_table_and_stops_no_other(spark, warehouse):
     def load(files):
         rows = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
