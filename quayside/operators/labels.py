@@ -62,13 +62,17 @@ class LabelMapping:
         flags = (column(name).eqNullSafe(UNSEEN).cast("int") for name in self.categories)
         return sum(flags, F.lit(0))
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per column and category."""
-        entries = (
-            (name, category, code, len(values))
+    def entries(self) -> list[tuple[str, str, int]]:
+        """Every column, category and code."""
+        return [
+            (name, category, code)
             for name, values in self.categories.items()
             for code, category in enumerate(values)
-        )
+        ]
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The entries as rows, each with its column's number of categories."""
+        entries = ((*entry, len(self.categories[entry[0]])) for entry in self.entries())
         schema = "column_name string, category string, code bigint, category_count bigint"
         return small_table(spark, entries, schema)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import with_costly_column
 from quayside.functions.names import CSV, dataset_name, folded_name, table_name
 from quayside.operators import csv_files
-from quayside.operators.keyed import lookup
+from quayside.operators.keyed import lookup, top_row
 from quayside.operators.ordered import max_before
 from quayside.operators.routing import has_table
 from quayside.sources.versions import OBJECT, VERSION, live_generations, live_versions
@@ -50,9 +50,8 @@ def undecodable_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def live_schemas(versions: DataFrame) -> DataFrame:
     """The column names and types that a load of each live, well-formed CSV object would detect."""
-    profiles = csv_files.column_profiles(F.col("header"), csv_files.escaped_rows(F.col("records")))
     files = csv_files.well_formed(live_versions(csv_versions(versions)))
-    return files.select(*OBJECT, F.inline(profiles))
+    return files.select(*OBJECT, F.inline(_profiles()))
 
 
 def load_errors(versions: DataFrame) -> DataFrame:
@@ -98,6 +97,60 @@ def header_changes(versions: DataFrame) -> DataFrame:
     )
 
 
+def type_changes(versions: DataFrame) -> DataFrame:
+    """The overwrites after which a column would load with another type.
+
+    One ``n/a`` among numbers is enough to turn a column into text and break its table's readers,
+    with no sign of it in the header. A column is compared with the last well-formed version of its
+    object that had its name; under a repeated name the last column counts.
+    """
+    key = [*OBJECT, "column_name"]
+    files = csv_files.well_formed(csv_versions(versions))
+    profiles = files.select(*VERSION, F.inline(_profiles()))
+    columns = top_row(profiles, [*key, "generation"], "column_no")
+    typed = columns.select(*key, "generation", F.struct("generation", "data_type").alias("current"))
+    return (
+        max_before(typed, key, ["generation"], "current", "previous")
+        .where(F.col("current.data_type") != F.col("previous.data_type"))
+        .select(
+            *VERSION,
+            "column_name",
+            "current.data_type",
+            F.col("previous.generation").alias("previous_generation"),
+            F.col("previous.data_type").alias("previous_type"),
+        )
+    )
+
+
+def lost_leading_zeros(versions: DataFrame) -> DataFrame:
+    """The columns of live CSV objects that load as numbers although values start with a zero.
+
+    Such a column is usually a code, and the postal code ``03448`` would silently become 3448.
+    """
+
+    def padded_values(profile: Column, index: Column) -> Column:
+        values = F.transform("rows", lambda row: row[index])
+        padded = F.filter(values, lambda value: value.rlike(r"\A-?0\d"))
+        is_number = profile["data_type"].isin("bigint", "double")
+        return profile.withField("padded", F.when(is_number, padded))
+
+    files = csv_files.well_formed(live_versions(csv_versions(versions)))
+    split = with_costly_column(files, "rows", csv_files.escaped_rows(F.col("records")))
+    profiles = csv_files.column_profiles(F.col("header"), F.col("rows"))
+    return (
+        split.select(*OBJECT, F.inline(F.transform(profiles, padded_values)))
+        .where(F.array_size("padded") > 0)
+        .select(
+            *OBJECT,
+            "column_no",
+            "column_name",
+            "data_type",
+            F.size("padded").cast("long").alias("affected_values"),
+            F.array_min("padded").alias("example"),
+        )
+    )
+
+
 def name_collisions(versions: DataFrame) -> DataFrame:
     """Live CSV objects that share a table, or would where case and punctuation are folded.
 
@@ -125,3 +178,7 @@ def name_collisions(versions: DataFrame) -> DataFrame:
     return lookup(objects, colliding, TABLE, "inner").select(
         *OBJECT, *TABLE, "catalog_name", "same_table", "same_catalog_name"
     )
+
+
+def _profiles() -> Column:
+    return csv_files.column_profiles(F.col("header"), csv_files.escaped_rows(F.col("records")))

@@ -78,6 +78,16 @@ def csv_header_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return csv_reports.header_changes(read_table(spark, sf_dir, "bucket_objects"))
 
 
+def csv_type_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Overwrites after which a CSV column would silently load with another type."""
+    return csv_reports.type_changes(read_table(spark, sf_dir, "bucket_objects"))
+
+
+def csv_lost_leading_zeros(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Columns of live CSV objects whose codes would lose their leading zeros when loaded."""
+    return csv_reports.lost_leading_zeros(read_table(spark, sf_dir, "bucket_objects"))
+
+
 def table_name_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live CSV objects that overwrite each other's table, or would in a folding catalog."""
     return csv_reports.name_collisions(read_table(spark, sf_dir, "bucket_objects"))

@@ -25,16 +25,20 @@ from quayside.workspace import materialize
 ENCODED = "encoded"
 SUPERSEDED = "superseded"
 
-RUN_SCHEMA = f"{LAUNCH_REQUEST_SCHEMA}, status string, error string, output_version_id string"
-
-_RESULT_SCHEMA = "delivery_id bigint, is_final boolean, error string, output_version_id string"
+_OUTCOME = (
+    "error string, output_version_id string,"
+    " mapping array<struct<column_name: string, category: string, code: bigint>>"
+)
+_RESULT_SCHEMA = f"delivery_id bigint, is_final boolean, {_OUTCOME}"
+RUN_SCHEMA = f"{LAUNCH_REQUEST_SCHEMA}, status string, {_OUTCOME}"
 
 
 class EncoderService(StreamJob):
     """Encodes each requested result file into its bucket, and records the outcome in ``runs``.
 
     A bucket has one output, which ends up as that of its latest request that succeeds; the others
-    count as superseded. ``on_encoded`` is given the new outputs of each batch, to announce them.
+    count as superseded. Every run fits anew, so each is recorded with the ``mapping`` that explains
+    its codes. ``on_encoded`` is given the new outputs of each batch, to announce them.
     """
 
     def __init__(
@@ -100,7 +104,8 @@ class EncoderService(StreamJob):
             keep_versions=True,
         )
         output_version = F.col("version_id").alias("output_version_id")
-        return receipts.select("delivery_id", "is_final", "error", output_version)
+        mapping = F.transform("codes", lambda code: code.dropFields("row_count")).alias("mapping")
+        return receipts.select("delivery_id", "is_final", "error", output_version, mapping)
 
     def _encode_large(self, located: DataFrame, held: DataFrame) -> DataFrame:
         due = (
@@ -119,9 +124,9 @@ class EncoderService(StreamJob):
         for delivery_id, bucket, location in latest_first:
             try:
                 rows = read_parquet(self.spark, location)
-                output = self.store.path(bucket, self.encoded_object)
-                write_parquet(fit(rows, self.columns).encode(rows), output)
-                return [*results, (delivery_id, True, None, None)]
+                mapping = fit(rows, self.columns)
+                write_parquet(mapping.encode(rows), self.store.path(bucket, self.encoded_object))
+                return [*results, (delivery_id, True, None, None, mapping.entries())]
             except Exception as error:
-                results.append((delivery_id, False, describe_bad_input(error), None))
+                results.append((delivery_id, False, describe_bad_input(error), None, None))
         return results

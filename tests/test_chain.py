@@ -66,6 +66,7 @@ def test_the_latest_result_file_that_can_be_encoded_wins(spark, tmp_path, inline
     chain.drain()
     runs = chain.encoder.runs.read().orderBy("precedence").collect()
     assert [run.status for run in runs] == ["superseded", "encoded", "failed", "failed"]
+    assert runs[1].mapping == [("kind", "good", 0)]
     assert "kind" in runs[2].error
     assert_encoded(spark, "good")
 

@@ -96,6 +96,35 @@ def test_csv_header_changes(spark, data_dir):
     assert_rows(csv_files.csv_header_changes(spark, data_dir), expected)
 
 
+def test_csv_type_changes(spark, data_dir):
+    expected, previous = [], {}
+    for version, file in csv_versions(sorted(table_rows(data_dir, "bucket_objects"), key=VERSION)):
+        header = [] if file.fault else file.header
+        types = {name: typed_column(file.column(index))[0] for index, name in enumerate(header)}
+        for name, data_type in types.items():
+            earlier = previous.get((OBJECT(version), name), (None, data_type))
+            if earlier[1] != data_type:
+                expected.append((*VERSION(version), name, data_type, *earlier))
+            previous[OBJECT(version), name] = version["generation"], data_type
+    assert expected
+    assert_rows(csv_files.csv_type_changes(spark, data_dir), expected)
+
+
+def test_csv_lost_leading_zeros(spark, data_dir):
+    expected = []
+    for version, file in csv_versions(live(data_dir).values()):
+        for index, name in enumerate([] if file.fault else file.header):
+            data_type, texts = typed_column(file.column(index))[0], file.column(index)
+            whole_parts = [text.removeprefix("-").partition(".")[0] for text in texts]
+            padded = [text for text, whole in zip(texts, whole_parts) if "0" < whole < "1"]
+            if padded and data_type in ("bigint", "double"):
+                expected.append(
+                    (*OBJECT(version), index + 1, name, data_type, len(padded), min(padded))
+                )
+    assert expected
+    assert_rows(csv_files.csv_lost_leading_zeros(spark, data_dir), expected)
+
+
 def test_load_large_csv_tables(spark, data_dir, warehouse):
     expected, loader = [], SerialLoader()
     for name, lines in sorted(line_files(data_dir).items()):
