@@ -19,6 +19,9 @@ _UTF_16 = {
     "UTF-16BE": "FEFF(?:(?!D[89A-F])....|D[89AB]..D[C-F]..)*+",
 }
 
+# Text with sound multi-byte characters, of which only the very last had to be replaced.
+_CUT_OFF_UTF_8 = r"\p{ASCII}*+[^\uFFFD]++\uFFFD"
+
 
 def detect_dialects(files: DataFrame) -> DataFrame:
     """Add ``encoding``, ``delimiter``, ``has_header``, ``column_count`` and ``consistency``.
@@ -27,7 +30,10 @@ def detect_dialects(files: DataFrame) -> DataFrame:
     ``consistency`` is the share of records with that width. ``rows`` holds the fields so read.
     A file without records has only an encoding.
     """
-    text = F.call_function("decode", F.col("file_bytes"), F.col("encoding"))
+    content, encoding = F.col("file_bytes"), F.col("encoding")
+    text = F.when(encoding == UTF_8, F.make_valid_utf8(content.cast("string"))).otherwise(
+        F.call_function("decode", content, encoding)
+    )
     best = F.greatest(*(_trial(F.col("text"), delimiter) for delimiter in DELIMITERS))
 
     def rows_under(delimiter: str) -> Column:
@@ -35,7 +41,7 @@ def detect_dialects(files: DataFrame) -> DataFrame:
         rows = F.transform(records, lambda record: csv_text.split_fields(record, delimiter))
         return F.when(F.col("best.delimiter") == delimiter, rows)
 
-    found = with_costly_column(files, "encoding", _encoding(F.col("file_bytes")))
+    found = with_costly_column(files, "encoding", _encoding(content))
     found = with_costly_column(found, "text", bind(text, csv_text.without_mark))
     found = with_costly_column(found, "best", best)
     found = with_costly_column(found, "rows", F.coalesce(*map(rows_under, DELIMITERS)))
@@ -74,7 +80,8 @@ def _encoding(content: Column) -> Column:
     choice = F.when(F.is_valid_utf8(content.cast("string")), UTF_8)
     for name, pattern in _UTF_16.items():
         choice = choice.when(matches(F.hex(content), pattern), name)
-    return choice.otherwise(LATIN_1)
+    is_cut_off = matches(F.make_valid_utf8(content.cast("string")), _CUT_OFF_UTF_8)
+    return choice.when(is_cut_off, UTF_8).otherwise(LATIN_1)
 
 
 def _trial(text: Column, delimiter: str) -> Column:

@@ -144,6 +144,25 @@ def test_unclear_dialects(spark, content, expected):
     assert_rows(found.select("delimiter", "has_header", "column_count"), [expected])
 
 
+def test_a_file_cut_within_a_character_is_still_utf8(spark):
+    contents = ["a\ngekühlt\nseñ".encode()[:-1], "a\ncafé".encode("latin-1")]
+    found = detect_dialects(files_of(spark, contents))
+    assert_rows(
+        found.select("encoding", F.col("rows")[1][0]),
+        [("UTF-8", "gekühlt"), ("ISO-8859-1", "café")],
+    )
+
+
+def test_headers_are_recognised_whether_kept_or_held_out(spark, given_dir):
+    versions = table_rows(given_dir, "bucket_objects")
+    files = [brute_force.read_csv(version["file_bytes"]) for version in versions]
+    headed = [f for f in files if not f.fault and f.rows and f.header[0].endswith("_key")]
+    contents = [written([file.header] * keep + file.rows) for file in headed for keep in (0, 1)]
+    found = detect_dialects(files_of(spark, contents)).select("id", "has_header")
+    assert len(headed) > 100
+    assert_rows(found, [(number, bool(number % 2)) for number in range(len(contents))])
+
+
 def test_detected_dialects_keep_good_files_and_rescue_others(spark, data_dir):
     live = brute_force.live_versions(table_rows(data_dir, "bucket_objects"))
     rows = detect_csv_dialect(spark, data_dir).collect()
