@@ -39,7 +39,14 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Fetched as one text, "{path,path}": a call per entry would slow a stream as its logs grow.
+    statuses = file_system.listStatus(location)
+    children = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(children)[1:-1]
+    if not listed:
+        return []
+    parent = children[0].getParent().toString().rstrip("/")
+    return sorted(f",{listed}".split(f",{parent}/")[1:])
 
 
 def create(spark: SparkSession, path: str) -> None:

@@ -4,10 +4,12 @@ from types import SimpleNamespace
 import pytest
 
 from quayside.session import default_settings, run_jobs
+from quayside.sources import folders
 from quayside.sources.logs import AppendLog, UpsertTable
 from quayside.sources.tables import small_table
 from quayside.workspace import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from tests.support.compare import assert_rows
+from tests.support.files import write_files
 
 
 def files_behind(rows):
@@ -40,6 +42,14 @@ def test_default_settings_yield_to_the_owner_and_are_withdrawn(spark, settings):
     assert [spark.conf.get(key, None) for key in wanted] == ["theirs", None]
 
 
+def test_folder_names_are_listed_whatever_they_hold(spark, tmp_path):
+    names = sorted(["a,b", "{c}", "d e%20", "é\n", "_hidden"])
+    folder = write_files(tmp_path / "odd, {folder}", dict.fromkeys(names, b""))
+    assert folders.child_names(spark, folder) == names
+    assert folders.child_names(spark, write_files(tmp_path / "empty", {})) == []
+    assert folders.child_names(spark, f"{tmp_path}/absent") == []
+
+
 def test_a_log_takes_each_entry_once(spark, tmp_path):
     log = AppendLog(spark, f"{tmp_path}/log [1]", "id bigint")
     assert log.read().isEmpty()
