@@ -1,16 +1,18 @@
 from datetime import timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from quayside.cli import main
+from quayside.operators.notifications import FINALIZE
 from quayside.operators.routing import ENCODE, ENCODED_OBJECT, RESULT_OBJECT, Rule
 from quayside.plans.ingest import Run
 from quayside.sources.tables import stream_parquet
 from quayside.streaming.chain import DeliveryChain
 from tests.support.compare import assert_rows
 from tests.support.files import deliver, read_files, sources_of, write_export, write_files
-from tests.support.odd_tables import START, close_events, parquet_bytes
+from tests.support.odd_tables import START, close_events, envelope, parquet_bytes
 
 BY_SIZE = pytest.mark.parametrize("inline_bytes", [0, 10**6], ids=["large", "small"])
 
@@ -117,6 +119,17 @@ def test_commands_carry_files_through_to_tables(spark, tmp_path, capsys):
     assert [spark.table(name).first().x for name in ("`in`.a", "sftp.b", "raw.c")] == [1, 2, 3]
 
 
+def test_the_route_command_takes_other_writers_notifications(spark, tmp_path):
+    root = write_files(tmp_path / "root", {"buckets/central/raw/theirs.csv": b"x\n4\n"})
+    attributes = {"bucketId": "central", "objectId": "raw/theirs.csv", "eventType": FINALIZE}
+    delivery = {"delivery_id": 1, "received_at": START, "body": envelope(attributes)}
+    deliver(tmp_path / "feed", pa.Table.from_pylist([delivery]))
+    for options in ([], ["--feed", f"{tmp_path}/feed"], ["--feed", f"{tmp_path}/feed"]):
+        assert main(["route", root, *options], spark) == 0
+    assert_rows(spark.table("raw.theirs"), [(4,)])
+    assert_rows(DeliveryChain(spark, root).router.statuses.read().select("status"), [("loaded",)])
+
+
 def test_commands_encode_and_load_a_file(spark, tmp_path, capsys):
     export = write_export(tmp_path / "export", {"id": [1, 2], "kind": ["b", "a"]})
     assert main(["encode", export, f"{tmp_path}/out"], spark) == 1
