@@ -1,7 +1,7 @@
 """What the queries of ``categories`` return, in DuckDB SQL."""
 
 from quayside.lab import CATEGORY_COLUMNS
-from quayside.queries.shared_sql import FIRST_MAPPING, NEXT_MAPPING, ascii_lower, cells
+from quayside.queries.shared_sql import FIRST_MAPPING, NEXT_MAPPING, ascii_lower, cardinality, cells
 
 STRING_VALUE_COUNTS = f"""
 SELECT column_name, cell_value, count(*) AS row_count
@@ -12,12 +12,9 @@ FIT_LABEL_MAPPING = f"SELECT * FROM {FIRST_MAPPING}"
 
 ENCODING_PREFLIGHT = f"""
 WITH counted AS (
-    SELECT export_name, column_name, count(DISTINCT cell_value) AS distinct_count,
-           count(*) - count(cell_value) AS null_count,
-           column_name IN {CATEGORY_COLUMNS} AS is_listed
-    FROM ({cells("lab_results", "'lab_results' AS export_name,")}
-          UNION ALL {cells("lab_results_next", "'lab_results_next' AS export_name,")})
-    GROUP BY export_name, column_name
+    SELECT *, column_name IN {CATEGORY_COLUMNS} AS is_listed
+    FROM (SELECT 'lab_results' AS export_name, * FROM {cardinality("lab_results")}
+          UNION ALL SELECT 'lab_results_next', * FROM {cardinality("lab_results_next")})
 ), rated AS (
     SELECT *, CASE WHEN distinct_count = 0 THEN 'all_null'
                    WHEN distinct_count <= 15 THEN if(is_listed, 'encode', 'unlisted')

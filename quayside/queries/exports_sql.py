@@ -8,6 +8,7 @@ from quayside.queries.shared_sql import (
     NESTED_NAMES,
     NEXT_MAPPING,
     STRING_COLUMNS,
+    cardinality,
     cells,
     code,
     mapping,
@@ -73,12 +74,13 @@ GROUP BY ALL
 
 ENCODE_TABLE_FOLDER = " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS table_name, c.column_name, count(code) > 0 AS is_encoded,
-           count(*) AS row_count, count(*) - count(cell_value) AS null_count,
-           max(category_count) AS category_count, sum(code)::BIGINT AS code_sum
-    FROM {cells(table)} c
-    LEFT JOIN {mapping(cells(table))} m ON m.column_name = c.column_name AND category = cell_value
-    GROUP BY ALL
+    SELECT '{table}' AS table_name, column_name, distinct_count BETWEEN 1 AND 15 AS is_encoded,
+           (SELECT count(*) FROM {table}) AS row_count, null_count,
+           if(is_encoded, distinct_count, NULL) AS category_count,
+           (SELECT sum(code)::BIGINT
+            FROM {cells(table)} c JOIN {mapping(cells(table))} USING (column_name)
+            WHERE c.column_name = counted.column_name AND category = cell_value) AS code_sum
+    FROM {cardinality(table)} counted
     """
     for table in STRING_COLUMNS
     if not table.startswith("lab_")

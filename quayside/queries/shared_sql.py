@@ -29,6 +29,16 @@ def cells(table: str, keep: str = "") -> str:
     return f"({' UNION ALL '.join(selects)})"
 
 
+def cardinality(table: str) -> str:
+    """The number of values and of nulls in each string column, also of an empty table."""
+    selects = (
+        f"""SELECT '{name}' AS column_name, count(DISTINCT {name}) AS distinct_count,
+                   count(*) - count({name}) AS null_count FROM {table}"""
+        for name in STRING_COLUMNS[table]
+    )
+    return f"({' UNION ALL '.join(selects)})"
+
+
 def mapping(source: str) -> str:
     """The codes of the columns that have 1 to 15 values among the given cells."""
     return f"""(

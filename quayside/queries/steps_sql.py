@@ -17,6 +17,7 @@ from quayside.queries.shared_sql import (
     TOP_LEVEL_FILES,
     URI,
     VERSIONS,
+    cardinality,
     cells,
     code,
     is_data_file,
@@ -42,11 +43,7 @@ SELECT * FROM {cells("lab_results_next", "result_key,")} WHERE cell_value IS NOT
 
 DISTINCT_VALUES = f"SELECT DISTINCT column_name, cell_value FROM ({UNPIVOT_STRINGS})"
 
-COLUMN_CARDINALITY = f"""
-SELECT column_name, count(DISTINCT cell_value) AS distinct_count,
-       count(*) - count(cell_value) AS null_count
-FROM {cells("lab_results_next")} GROUP BY ALL
-"""
+COLUMN_CARDINALITY = f"SELECT * FROM {cardinality('lab_results_next')}"
 
 FILTER_LOW_CARDINALITY = f"SELECT DISTINCT column_name, category_count FROM {NEXT_MAPPING}"
 

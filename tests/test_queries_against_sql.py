@@ -1,5 +1,8 @@
 """Every query that SQL can state returns the same columns, types and rows as its SQL."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from quayside.queries import (
@@ -34,3 +37,21 @@ STATED = stated_queries(
 @pytest.mark.parametrize(("query", "sql"), STATED)
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (exports.encode_table_folder, exports_sql.ENCODE_TABLE_FOLDER),
+        (categories.encoding_preflight, categories_sql.ENCODING_PREFLIGHT),
+        (categories.stream_category_limit_watch, categories_sql.STREAM_CATEGORY_LIMIT_WATCH),
+        (steps.column_cardinality, steps_sql.COLUMN_CARDINALITY),
+    ],
+    ids=["folder", "preflight", "limit watch", "cardinality"],
+)
+def test_tables_without_rows_still_report_their_columns(spark, given_dir, tmp_path, query, sql):
+    for path in Path(given_dir).glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), tmp_path / path.name)
+    report = query(spark, str(tmp_path))
+    assert not report.isEmpty()
+    assert_matches_sql(report, tmp_path, sql)
