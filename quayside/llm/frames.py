@@ -45,7 +45,7 @@ def keyed(documents: DataFrame, *columns: Column | str) -> DataFrame:
     """
     rows = documents.select(
         F.coalesce("doc_id", F.lit(0)).alias("id_key"),
-        F.xxhash64(whole_text()).alias("text_key"),
+        F.xxhash64(whole_text(), F.isnull("doc_id")).alias("text_key"),
         *columns,
     )
     # Generated code would otherwise hash the text again for each word that is exploded from it.
