@@ -44,7 +44,7 @@ def keyed(documents: DataFrame, *columns: Column | str) -> DataFrame:
     and is the same when a lost task is run again.
     """
     rows = documents.select(
-        F.coalesce("doc_id", F.lit(0)).alias("id_key"),
+        F.coalesce("doc_id", F.lit(0)).cast("long").alias("id_key"),
         F.xxhash64(whole_text(), F.isnull("doc_id")).alias("text_key"),
         *columns,
     )
@@ -69,6 +69,11 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_numbered(rows: DataFrame) -> DataFrame:
+    """``store`` rows with a unique ``row`` number, which no longer changes once it is written."""
+    return store(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
 def most_frequent(table: DataFrame, limit: int, eligible: Column | None = None) -> Column:
     """A condition that holds for at most ``limit`` rows: repeated ones with the highest ``count``.
 
@@ -83,6 +88,20 @@ def most_frequent(table: DataFrame, limit: int, eligible: Column | None = None)
     return candidate & (level >= fitting[-1]) if fitting else F.lit(False)
 
 
+def join_terms(
+    uses: DataFrame, table: DataFrame, term: str, limit: int, eligible: Column | None = None
+) -> DataFrame:
+    """Inner join with a stored table of terms: the ``most_frequent`` by broadcast, others by shuffle.
+
+    Most uses, and all hot keys, are then served where they are.
+    """
+    is_hot = most_frequent(table, limit, eligible)
+    hot, cold = F.broadcast(table.where(is_hot)), table.where(~is_hot)
+    if cold.isEmpty():
+        return uses.join(hot, term)
+    return uses.join(hot, term).unionByName(uses.join(hot, term, "anti").join(cold, term))
+
+
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Bound the bytes of an Arrow batch, unless the session's owner has chosen a bound.
 
