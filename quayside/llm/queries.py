@@ -6,12 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import bpe
+from quayside.llm.kneser_ney import fit_kneser_ney
 from quayside.llm.language_id import fit_language_model, identify_languages
+from quayside.llm.lattice import PieceModel, fit_lattice_model, score_documents
+from quayside.llm.mixing import cycle_weights, plan_mix, word_count
+from quayside.llm.perplexity import score_perplexity, threshold_by_language, trusted_sample
+from quayside.llm.pii import find_pii, fit_pii_model
+from quayside.llm.pii_labelers import BASE_KINDS
 from quayside.llm.repetition import judge_repetition
 from quayside.llm.simhash import near_duplicate_groups
+from quayside.llm.substring_dedup import remove_repeats
 from quayside.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def tokenizer_file(name: str) -> str:
@@ -45,6 +54,53 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identify_languages(documents.select("doc_id", "held_out", "text"), model).drop("text")
 
 
+def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of trusted text, and whether it is low enough."""
+    documents = read_table(spark, sf_dir, "documents")
+    model = fit_kneser_ney(trusted_sample(documents, read_table(spark, sf_dir, "labels")))
+    return threshold_by_language(score_perplexity(documents, model))
+
+
+def lattice_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model that never saw the seventh ``held_out``."""
+    documents = read_table(spark, sf_dir, "documents").withColumn("held_out", _held_out(7))
+    vocabulary = PieceModel.from_sentencepiece(tokenizer_file(PIECE_VOCABULARY))
+    model = fit_lattice_model(documents.where("NOT held_out"), vocabulary)
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_documents(documents, model, ["doc_id", "held_out"]).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words a mix of 150 percent of the corpus takes from each document."""
+    documents = read_table(spark, sf_dir, "documents")
+    sized = documents.select("doc_id", "source", word_count().alias("size"))
+    planned = plan_mix(sized, cycle_weights(documents, SOURCE_WEIGHTS), F.col("size"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def pii_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the base spans."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return find_pii(documents, fit_pii_model(documents)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash, and the first document of its group of near copies."""
     groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"))
@@ -68,6 +124,17 @@ def repetition_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when every 200-byte string that occurs twice is removed."""
+    return remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _held_out(folds: int) -> Column:
     """Whether a document is in the one fold that is not learned from. One without an id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
