@@ -32,7 +32,7 @@ class Blocks:
         position = F.array(F.xxhash64(*keys), *(F.col(name).cast("long") for name in order))
         cuts = _choose_cuts(rows, position)
         cut_list = constant(cuts, "array<array<bigint>>")
-        block = bind(position, lambda at: _count_below(cut_list, len(cuts), at))
+        block = bind(position, lambda at: count_below(cut_list, len(cuts), at))
         self.is_cut = bool(cuts)
         self.window = Window.partitionBy(*keys, "block").orderBy(*order)
         self.rows = rows.withColumn("block", block if cuts else F.lit(0)).withColumn(
@@ -110,7 +110,7 @@ def _choose_cuts(rows: DataFrame, position: Column) -> list[list[int]]:
     return drawn.agg(F.sort_array(F.collect_set("cut"))).first()[0]
 
 
-def _count_below(ascending: Column, length: int, value: Column) -> Column:
+def count_below(ascending: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array are less than ``value``, by binary search."""
     strides = constant([1 << power for power in reversed(range(length.bit_length()))], "array<int>")
 
