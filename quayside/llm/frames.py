@@ -1,6 +1,9 @@
 """What the text operators share: words, document keys, stored steps and Arrow batches."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -13,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 
 from quayside.functions.columns import column, with_costly_column
 from quayside.session import default_settings
-from quayside.workspace import materialize
+from quayside.workspace import materialize, scratch_scope
 
 WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENT_KEY = ["id_key", "text_key"]
@@ -69,6 +72,14 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def interim_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what a block stores once it ends. Yields a ``store`` for results that outlive it."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        yield partial(outside.run, store)
+
+
 def store_numbered(rows: DataFrame) -> DataFrame:
     """``store`` rows with a unique ``row`` number, which no longer changes once it is written."""
     return store(rows.withColumn("row", F.monotonically_increasing_id()))

@@ -22,6 +22,7 @@ from quayside.llm.frames import (
     annotate,
     as_lists,
     carried,
+    interim_steps,
     keyed,
     offsets_of,
     slices,
@@ -52,30 +53,34 @@ def remove_repeats(
     a character. A null, empty or short text loses nothing. A phrase with more than ``bucket_size``
     distinct contexts is split by string rather than sorted in one task, which changes no result.
     """
-    parser = Parser(min_bytes)
     texts = keyed(documents, carried(keep), whole_text().cast("binary").alias("text"))
-    contexts = _contexts_of_repeated_phrases(texts.drop("carried"), parser)
+    with interim_steps(documents.sparkSession) as store_result:
+        found = store_result(_find_repeats(texts.drop("carried"), Parser(min_bytes), bucket_size))
+    cut = annotate(
+        texts.join(found, DOCUMENT_KEY, "left"),
+        _cut,
+        ["text", "found"],
+        "n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
+        drop=["text", "found"],
+    )
+    return unpack(cut, "n_bytes", "spans", "kept")
+
 
+def _find_repeats(texts: DataFrame, parser: Parser, bucket_size: int) -> DataFrame:
+    """For each text that has any, the spans that its contexts' repeated strings cover."""
+    contexts = _contexts_of_repeated_phrases(texts, parser)
     # A context without a verdict occurs twice, so all of it goes.
-    last = F.coalesce("last", F.col("size") - min_bytes)
+    last = F.coalesce("last", F.col("size") - parser.length)
     span = F.struct(
         (F.col("begin") + F.coalesce("first", F.lit(0))).alias("start"),
-        (F.col("begin") + last + min_bytes).alias("end"),
+        (F.col("begin") + last + parser.length).alias("end"),
     )
-    found = (
+    return (
         contexts.join(_judge_unique_contexts(contexts, parser, bucket_size), _PLACE, "left")
         .where(last >= 0)
         .groupBy(DOCUMENT_KEY)
         .agg(F.collect_set(span).alias("found"))
     )
-    cut = annotate(
-        texts.join(store(found), DOCUMENT_KEY, "left"),
-        _cut,
-        ["text", "found"],
-        "n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
-        drop=["text", "found"],
-    )
-    return unpack(cut, "n_bytes", "spans", "kept")
 
 
 def _contexts_of_repeated_phrases(texts: DataFrame, parser: Parser) -> DataFrame:
