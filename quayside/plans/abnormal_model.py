@@ -1,21 +1,22 @@
 """Predict from an order's label codes whether its result will be abnormal.
 
-The model is a ridge logistic regression. Codes are names, not amounts, so each gets a weight of
-its own; so do null and the unseen code. The weights are saved as a table beside the mapping, and
-scoring is one projection that adds them up.
+Codes are names, not amounts, so each gets a weight of its own, as does null: how far the log-odds
+of its rows lie from those of all rows, shrunk where it has few. A ridge logistic regression then
+learns one factor per column, so that columns which tell the same are not counted twice. Codes and
+weights are tables that are joined, so a column may have any number of values.
 """
 
 import math
-from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import constant
 from quayside.lab import ORDER_COLUMNS
-from quayside.operators.labels import UNSEEN, LabelMapping, fit_listed
+from quayside.operators.keyed import lookup
+from quayside.operators.labels import UNSEEN
+from quayside.operators.running_sums import running_sum
 from quayside.sources.outputs import write_parquet
 from quayside.sources.tables import read_parquet, small_table
 from quayside.workspace import materialize
@@ -24,18 +25,18 @@ from quayside.workspace import materialize
 ABNORMAL_FLAGS = ("H", "HH", "L", "LL")
 NORMAL_FLAG = "N"
 
-# Each order column alone, and the department together with the kind of encounter, since one
-# department's inpatients need not resemble another's.
+# No column, for the intercept; each order column alone; and the department together with the kind
+# of encounter, since one department's inpatients need not resemble another's.
 TERMS = (
+    (),
     *((name,) for name in ORDER_COLUMNS),
     ("po_to_department_key", "po_encounter_type_common_key"),
 )
 
-# Above the encoder's limit, so that a column which has outgrown it still informs the model.
-_CATEGORY_LIMIT = 255
+_PRIOR_ROWS = 10.0
 _PRIOR_PRECISION = 8.0
 _MAX_LOG_ODDS = 30.0
-_WEIGHTS_SCHEMA = "term array<string>, weights array<double>"
+_LEVEL = ["term_no", "codes"]
 
 
 def is_abnormal() -> Column:
@@ -46,68 +47,89 @@ def is_abnormal() -> Column:
 
 def train(results: DataFrame, model_folder: str) -> None:
     """Fit a mapping and a model on all labelled results, and save the pair."""
-    spark = results.sparkSession
-    mapping = fit_listed(results, ORDER_COLUMNS, _CATEGORY_LIMIT, strict=False)
-    levels = [_level(mapping, term).alias(f"level_{no}") for no, term in enumerate(TERMS)]
-    # Equal rows are counted once up front, so the optimiser's passes do not grow with the input.
-    examples = materialize(
-        results.where(is_abnormal().isNotNull())
-        .groupBy(*levels, is_abnormal().cast("double").alias("label"))
-        .count()
+    # Equal rows are counted once up front, so no later step grows with repeats.
+    label = is_abnormal().cast("int").alias("label")
+    examples = materialize(results.groupBy(_order(), label).count())
+    mapping = write_parquet(_fit_codes(examples), f"{model_folder}/mapping")
+    labelled = examples.where("label IS NOT NULL")
+    totals = dict(labelled.groupBy("label").sum("count").collect())
+    normal, abnormal = totals.get(0, 0), totals.get(1, 0)
+    rate = (abnormal + 1) / (normal + abnormal + 2)
+
+    def evidence(n_abnormal: Column, n_rows: Column) -> Column:
+        n_normal = n_rows - n_abnormal
+        return F.log((n_abnormal / rate + _PRIOR_ROWS) / (n_normal / (1 - rate) + _PRIOR_ROWS))
+
+    levels = materialize(_levels(labelled, mapping))
+    tallies = levels.groupBy(_LEVEL).agg(
+        F.sum(F.col("label") * F.col("count")).alias("abnormal"), F.sum("count").alias("rows")
     )
-    intercept, weights = _fit(examples, [_level_count(mapping, term) for term in TERMS])
-    entries = [([], [intercept]), *zip(map(list, TERMS), weights, strict=True)]
-    mapping.save(spark, f"{model_folder}/mapping")
-    weight_table = small_table(spark, entries, _WEIGHTS_SCHEMA).coalesce(1)
-    write_parquet(weight_table, f"{model_folder}/weights")
+    intercept, factors = math.log(rate / (1 - rate)), [0.0] * len(TERMS)
+    if normal and abnormal:
+        # A row's own label is left out of its evidence, or rare codes would seem never to err.
+        others = evidence(F.col("abnormal") - F.col("label"), F.col("rows") - 1)
+        features = array_to_vector(_by_term(others)).alias("features")
+        described = lookup(levels, tallies, _LEVEL).groupBy(labelled.columns).agg(features)
+        penalty = _PRIOR_PRECISION / (normal + abnormal)
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="count", regParam=penalty, tol=1e-3
+        )
+        model = regression.fit(materialize(described.drop("order")))
+        intercept, factors = model.intercept, model.coefficients.toArray().tolist()
+
+    weight = F.get(F.lit(factors), "term_no") * evidence(F.col("abnormal"), F.col("rows"))
+    weights = tallies.where("term_no > 0").select(*_LEVEL, weight.alias("weight"))
+    base = small_table(results.sparkSession, [(0, [], intercept)], weights.schema.toDDL())
+    write_parquet(weights.union(base), f"{model_folder}/weights")
 
 
 def score(results: DataFrame, model_folder: str) -> DataFrame:
     """Add ``probability``, strictly between 0 and 1, from a saved mapping and model."""
-    spark = results.sparkSession
-    mapping = LabelMapping.load(spark, f"{model_folder}/mapping")
-    terms = read_parquet(spark, f"{model_folder}/weights", _WEIGHTS_SCHEMA).collect()
-    log_odds = sum(
-        F.get(constant(weights, "array<double>"), _level(mapping, term))
-        for term, weights in sorted(terms)
+    mapping, weights = (
+        read_parquet(results.sparkSession, f"{model_folder}/{name}")
+        for name in ("mapping", "weights")
     )
+    levels = _levels(results.select(_order()).distinct(), mapping)
+    log_odds = F.aggregate(_by_term(F.zeroifnull("weight")), F.lit(0.0), lambda a, b: a + b)
     bounded = F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
-    return results.withColumn("probability", 1 / (1 + F.exp(-bounded)))
-
-
-def _level_count(mapping: LabelMapping, term: Sequence[str]) -> int:
-    return math.prod(len(mapping.categories[name]) + 2 for name in term)
-
-
-def _level(mapping: LabelMapping, term: Sequence[str]) -> Column:
-    """A number for each combination of a term's codes; null and unseen come first."""
-    level = F.lit(0)
-    for name in term:
-        digit = F.coalesce(mapping.code(name) - UNSEEN + 1, F.lit(0))
-        level = level * _level_count(mapping, [name]) + digit
-    return level.cast("int")
-
-
-def _fit(examples: DataFrame, sizes: list[int]) -> tuple[float, list[list[float]]]:
-    totals = dict(examples.groupBy("label").sum("count").collect())
-    normal, abnormal = totals.get(0.0, 0), totals.get(1.0, 0)
-    if not (normal and abnormal):
-        return math.log((abnormal + 1) / (normal + 1)), [[0.0] * size for size in sizes]
-
-    levels = [f"level_{no}" for no in range(len(sizes))]
-    indicators = [f"is_{name}" for name in levels]
-    sized = [
-        F.col(name).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
-        for name, size in zip(levels, sizes, strict=True)
-    ]
-    examples = examples.select(*sized, "label", "count")
-    one_hot = OneHotEncoder(inputCols=levels, outputCols=indicators, dropLast=False).fit(examples)
-    assembler = VectorAssembler(inputCols=indicators, outputCol="features")
-    model = LogisticRegression(
-        weightCol="count",
-        regParam=_PRIOR_PRECISION / (normal + abnormal),
-        standardization=False,
-        tol=1e-5,
-    ).fit(assembler.transform(one_hot.transform(examples)))
-    coefficients = iter(model.coefficients.toArray().tolist())
-    return model.intercept, [[next(coefficients) for _ in range(size)] for size in sizes]
+    probability = (1 / (1 + F.exp(-bounded))).alias("probability")
+    scores = lookup(levels, weights, _LEVEL).groupBy("order").agg(probability)
+    return lookup(results.select("*", _order()), materialize(scores), ["order"]).drop("order")
+
+
+def _order() -> Column:
+    return F.array(*ORDER_COLUMNS).cast("array<string>").alias("order")
+
+
+def _cells(orders: DataFrame) -> DataFrame:
+    return orders.select("*", F.posexplode("order").alias("index", "category"))
+
+
+def _fit_codes(orders: DataFrame) -> DataFrame:
+    """Each column's values, ranked from 0 in code point order, in the form of a saved mapping."""
+    values = _cells(orders).select("index", "category").dropna().distinct()
+    return running_sum(values, ["index"], ["category"], F.lit(1), "rank").select(
+        (F.col("index") + 1).alias("column_no"),
+        F.get(F.lit(list(ORDER_COLUMNS)), "index").alias("column_name"),
+        "category",
+        (F.col("rank") - 1).alias("code"),
+    )
+
+
+def _levels(orders: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Each of some distinct rows once per term, with the ``codes`` of that term's columns."""
+    known = mapping.select((F.col("column_no") - 1).alias("index"), "category", "code")
+    code = F.when(F.col("category").isNotNull(), F.coalesce("code", F.lit(UNSEEN))).alias("code")
+    coded = (
+        lookup(_cells(orders), known, ["index", "category"])
+        .groupBy(orders.columns)
+        .agg(F.sort_array(F.collect_list(F.struct("index", code)))["code"].alias("all_codes"))
+    )
+    terms = (
+        F.array(*(F.col("all_codes")[ORDER_COLUMNS.index(name)] for name in term)) for term in TERMS
+    )
+    return coded.select(*orders.columns, F.posexplode(F.array(*terms)).alias(*_LEVEL))
+
+
+def _by_term(value: Column) -> Column:
+    return F.sort_array(F.collect_list(F.struct("term_no", value.alias("value"))))["value"]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.lab import ORDER_COLUMNS
+from quayside.operators.labels import LabelMapping
 from quayside.plans import abnormal_model
 from quayside.queries.categories import abnormal_result_model
 from tests.support.compare import table_rows
@@ -61,6 +62,23 @@ def test_the_model_learns_what_only_the_pair_tells(spark, tmp_path):
     assert log_loss((row.hln == "H", row.probability) for row in scored.collect()) < 0.05
 
 
+def test_a_thousand_departments_inform_the_model(spark, tmp_path):
+    def drawn(count, seed):
+        department = F.col("id") % 1000
+        is_high = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(100)) < 10 + 80 * (department % 2)
+        flag = F.when(is_high, "H").otherwise("N")
+        return results(spark, count, **{PAIR[0]: department}, hln=flag)
+
+    training = drawn(40_000, seed=1)
+    abnormal_model.train(training, str(tmp_path))
+    high = dict(training.groupBy(PAIR[0]).agg(F.count_if(F.col("hln") == "H")).collect())
+    scored = abnormal_model.score(drawn(10_000, seed=2), str(tmp_path)).collect()
+    counted = log_loss((row.hln == "H", (high[row[PAIR[0]]] + 1) / 42) for row in scored)
+    assert log_loss((row.hln == "H", row.probability) for row in scored) <= 1.01 * counted
+    saved = LabelMapping.load(spark, f"{tmp_path}/mapping")
+    assert saved.categories[PAIR[0]] == sorted(map(str, range(1000)))
+
+
 @pytest.mark.parametrize(("flag", "expected"), [("N", 1 / 10), ("H", 9 / 10), ("?", 1 / 2)])
 def test_training_without_both_labels_gives_the_smoothed_rate(spark, tmp_path, flag, expected):
     rows = results(spark, 8, hln=F.lit(flag))
