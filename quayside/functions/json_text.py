@@ -26,11 +26,19 @@ def read_json_object(text: Column, struct_type: str) -> Column:
         rejected = parsed["rejected"]
         is_json = rejected.isNull() | F.try_parse_json(rejected).isNotNull()
         is_whole = parsed["complete"] & (F.size(parsed["values"]) == 1)
-        return F.when(is_whole & is_json, F.get(parsed["values"], 0))
+        return F.when(is_whole & is_json & _stays_inside_array(text), F.get(parsed["values"], 0))
 
     return bind(F.from_json(wrapped, schema, _STRICT), only_value)
 
 
+def _stays_inside_array(text: Column) -> Column:
+    """Whether a text leaves an array around it open, so that a further element still counts."""
+    alone, followed = (
+        F.json_array_length(F.concat(F.lit("["), text, F.lit(rest))) for rest in ("]", ",0]")
+    )
+    return ~text.contains("]") | (followed == alone + 1)
+
+
 def read_base64_text(encoded: Column) -> Column:
     """The UTF-8 text held in padded standard base64, or null."""
     length = F.octet_length(encoded)

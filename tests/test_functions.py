@@ -86,6 +86,10 @@ def test_only_one_complete_json_object_is_read(spark):
         '{"a": "x"}}': None,
         '{"a": "x"},{"a": "x"}': None,
         '{"a": "x"}]': None,
+        '{"a": "x"}],"x":[1': None,
+        '{},{}],"values":[{"a": "x"}': None,
+        '{"a": "x"}],"complete":true}': None,
+        '{"a": "x]", "other": [1]}': "x]",
         '{"a": "x", "inner": {"b": "y",}}': None,
         '{"a": "x", "other": NaN}': None,
         "{'a': 'x'}": None,
