@@ -1,6 +1,6 @@
 """Scratch space in the folder that all executors share."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,18 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "QUAYSIDE_LOCAL_FOLDER"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """The cluster's checkpoint folder. A cluster that names none is refused.
+
+    A local session without one takes the folder in ``LOCAL_FOLDER_VARIABLE``, or its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+        context.setCheckpointDir(os.environ.get(LOCAL_FOLDER_VARIABLE, in_warehouse))
         folder = context.getCheckpointDir()
     return folders.qualified(spark, folder)
 

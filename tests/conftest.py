@@ -33,6 +33,7 @@ def spark(tmp_path_factory):
         # Far from UTC and off the full hour, so that a result that leans on the zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
