@@ -1,6 +1,7 @@
 """Command-line entry points, for schedulers and for people. See ``python -m quayside --help``."""
 
 import argparse
+import json
 import logging
 import os
 import sys
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 from quayside.errors import describe_bad_input
 from quayside.functions.names import DEFAULT_PREFIX
 from quayside.lab import CATEGORY_COLUMNS
+from quayside.operators.csv_pieces import CsvFormat
 from quayside.operators.labels import CATEGORY_LIMIT
 from quayside.operators.notifications import FEED_SCHEMA
+from quayside.operators.parquet_files import read_schema
 from quayside.plans import bucket_history, csv_tables, encoding, ingest, loading
+from quayside.plans.pattern_encoding import encode_pattern
 from quayside.session import build_session
 from quayside.sources.buckets import BucketStore
 from quayside.sources.outputs import DEFAULT_CODEC
@@ -60,11 +64,14 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Upload and announce the files that have settled in a drop folder."""
+    """Upload and announce the files that have settled in a drop folder.
+
+    Each file that its owner may now remove is printed as a JSON line with its size and MD5.
+    """
     chain = DeliveryChain(spark, options.root)
     settle = timedelta(seconds=options.settle_seconds)
     poller = FolderPoller(spark, f"{chain.folder}/poller-{options.host}", settle)
-    watcher = chain.watcher(poller.events.stream(), f"watcher-{options.host}")
+    watcher = chain.watcher(poller.events.stream(), f"watcher-{options.host}", _print_released)
     drop_folder = options.host, options.bucket, _absolute(options.directory)
     while True:
         was_listed = poller.poll(small_table(spark, [drop_folder], DROP_FOLDERS_SCHEMA))
@@ -76,7 +83,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _route(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Load and encode whatever has been announced."""
-    chain = DeliveryChain(spark, options.root)
+    chain = DeliveryChain(spark, options.root, csv_format=CsvFormat(options.detect_dialect))
     chain.router.restore_catalog()
     relays = [chain.relay(stream_parquet(spark, options.feed, FEED_SCHEMA))] if options.feed else []
     if options.every_seconds:
@@ -105,10 +112,27 @@ def _encode(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _encode_files(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Encode all files that match PATTERN as one export, keeping other columns' Parquet types."""
+    encoded = encode_pattern(
+        spark,
+        options.pattern,
+        options.result_folder,
+        options.codec,
+        columns=None if options.detect else options.columns,
+        limit=options.limit,
+        template=options.template and read_schema(_absolute(options.template)),
+    )
+    n_columns, n_skipped = len(encoded.mapping.columns), encoded.skipped.count()
+    print(f"encoded {n_columns} columns into {encoded.path}; {n_skipped} files skipped")
+    return not n_skipped
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Replace the table named after OBJECT_NAME with one CSV or Parquet file."""
     warehouse = Warehouse(spark, options.warehouse)
-    outcome = loading.load_file(options.path, options.object_name, warehouse)
+    csv_format = CsvFormat(options.detect_dialect)
+    outcome = loading.load_file(options.path, options.object_name, warehouse, csv_format)
     print(f"{outcome.dataset}.{outcome.table_name}: {outcome.error or 'loaded'}")
     return outcome.error is None
 
@@ -126,6 +150,12 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> bool:
     return _report(bucket_history.restore_as_of(versions, options.moment, area))
 
 
+def _print_released(uploads: DataFrame) -> None:
+    files = uploads.select(F.col("file_name").alias("released"), "size_bytes", "md5")
+    for file in files.toLocalIterator():
+        print(json.dumps(file.asDict()), flush=True)
+
+
 def _report(receipts: DataFrame) -> bool:
     written, failed = receipts.agg(F.count_if(F.col("error").isNull()), F.count("error")).first()
     print(f"{written} files written, {failed} failed")
@@ -160,6 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = "the folder for the tables' files"
     key_file = "the private key for SFTP, as a path on the executors"
     every = "keep running, and look for work this often"
+    dialect = "detect each CSV file's encoding, delimiter and header"
+    output = "output folder"
 
     options = add("ingest", _ingest, root=root, directory="path or URI", bucket="bucket name")
     options.add_argument("--prefix", default=DEFAULT_PREFIX)
@@ -178,18 +210,22 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add("route", _route, root=root)
     options.add_argument("--feed", help="folder in which other writers' notifications arrive")
+    options.add_argument("--detect-dialect", action="store_true", help=dialect)
     options.add_argument("--every-seconds", type=int, help=every)
 
-    options = add("encode", _encode, input="Parquet file or folder", result_folder="output folder")
-    options.add_argument("--template", help="Parquet file that gives the other columns and types")
-    choice = options.add_mutually_exclusive_group()
-    choice.add_argument("--columns", nargs="+", default=CATEGORY_COLUMNS, metavar="NAME")
-    choice.add_argument("--detect", action="store_true", help="let the data choose the columns")
-    options.add_argument("--limit", type=int, default=CATEGORY_LIMIT)
-    options.add_argument("--codec", default=DEFAULT_CODEC)
-    options.add_argument("--single-file", action="store_true")
-
-    add("load", _load, path="the file", object_name="such as raw/a.csv", warehouse=warehouse)
+    one = add("encode", _encode, input="Parquet file or folder", result_folder=output)
+    one.add_argument("--single-file", action="store_true")
+    many = add("encode-files", _encode_files, pattern="like in/*/r.parquet", result_folder=output)
+    for options in (one, many):
+        options.add_argument("--template", help="Parquet file that gives the columns and types")
+        choice = options.add_mutually_exclusive_group()
+        choice.add_argument("--columns", nargs="+", default=CATEGORY_COLUMNS, metavar="NAME")
+        choice.add_argument("--detect", action="store_true", help="let the data choose the columns")
+        options.add_argument("--limit", type=int, default=CATEGORY_LIMIT)
+        options.add_argument("--codec", default=DEFAULT_CODEC)
+
+    options = add("load", _load, path="the file", object_name="like raw/a.csv", warehouse=warehouse)
+    options.add_argument("--detect-dialect", action="store_true", help=dialect)
     add("rebuild", _rebuild, versions=versions, warehouse=warehouse)
 
     options = add("restore", _restore, versions=versions, area="folder for the recovered buckets")

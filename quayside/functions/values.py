@@ -20,6 +20,12 @@ CSV_TYPES = {
 }
 TEXT_TYPE = "string"
 
+# A column whose type is declared may hold any value of that type.
+_DECLARED_TYPES = CSV_TYPES | {
+    "bigint": r"-?\d{1,19}",
+    "timestamp": rf"{_DAY} {_CLOCK}(?:\.\d{{1,6}})?",
+}
+
 _BIT = {data_type: 1 << position for position, data_type in enumerate(CSV_TYPES)}
 EVERY_TYPE = sum(_BIT.values())
 
@@ -74,6 +80,29 @@ def fitting_types(text: Column) -> Column:
     )
 
 
+def types_fitting_all(fields: Column) -> Column:
+    """The ``fitting_types`` that an array of fields has in common."""
+
+    def narrow(fits: Column, text: Column) -> Column:
+        return F.when(fits == 0, 0).otherwise(fits.bitwiseAND(fitting_types(text)))
+
+    return F.aggregate(fields, F.lit(EVERY_TYPE), narrow)
+
+
+def is_typed(text: Column) -> Column:
+    """Whether a CSV field is a number, a truth value, a date or a time."""
+    return ~fitting_types(text).isin(0, EVERY_TYPE)
+
+
+def fits_declared(text: Column, data_type: Column) -> Column:
+    """Whether a CSV field is empty or a value of the type that was declared for its column."""
+    choice = F.when((text == "") | (data_type == TEXT_TYPE), True)
+    for name, pattern in _DECLARED_TYPES.items():
+        is_value = matches(text, pattern) & convert_cell(text, name).isNotNull()
+        choice = choice.when(data_type == name, is_value)
+    return choice.otherwise(False)
+
+
 def preferred_type(fits: Column) -> Column:
     """The first type that all values of a column fit; text if there is none, or no value."""
     choice = F.when(fits == EVERY_TYPE, TEXT_TYPE)

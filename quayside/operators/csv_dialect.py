@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import csv_text
 from quayside.functions.columns import bind, with_costly_column
-from quayside.functions.values import EVERY_TYPE, fitting_types, matches
+from quayside.functions.values import is_typed, matches
 
 # The delimiters that are tried, in order of preference.
 DELIMITERS = (",", ";", "\t", "|")
@@ -27,8 +27,8 @@ def detect_dialects(files: DataFrame) -> DataFrame:
     """Add ``encoding``, ``delimiter``, ``has_header``, ``column_count`` and ``consistency``.
 
     The delimiter is the one that gives the most records the same width, of two fields or more;
-    ``consistency`` is the share of records with that width. ``rows`` holds the fields so read.
-    A file without records has only an encoding.
+    ``consistency`` is the share of records with that width. ``rows`` holds the fields so read, which
+    is a guess unless the file ``is_well_quoted``. A file without records has only an encoding.
     """
     content, encoding = F.col("file_bytes"), F.col("encoding")
     text = F.when(encoding == UTF_8, F.make_valid_utf8(content.cast("string"))).otherwise(
@@ -36,23 +36,25 @@ def detect_dialects(files: DataFrame) -> DataFrame:
     )
     best = F.greatest(*(_trial(F.col("text"), delimiter) for delimiter in DELIMITERS))
 
-    def rows_under(delimiter: str) -> Column:
+    def read_under(delimiter: str) -> Column:
         records = csv_text.split_records(F.col("text"), delimiter)
         rows = F.transform(records, lambda record: csv_text.split_fields(record, delimiter))
-        return F.when(F.col("best.delimiter") == delimiter, rows)
+        is_sound = F.forall(records, lambda record: csv_text.is_well_quoted(record, delimiter))
+        read = F.struct(rows.alias("rows"), is_sound.alias("is_well_quoted"))
+        return F.when(F.col("best.delimiter") == delimiter, read)
 
     found = with_costly_column(files, "encoding", _encoding(content))
     found = with_costly_column(found, "text", bind(text, csv_text.without_mark))
     found = with_costly_column(found, "best", best)
-    found = with_costly_column(found, "rows", F.coalesce(*map(rows_under, DELIMITERS)))
+    found = with_costly_column(found, "read", F.coalesce(*map(read_under, DELIMITERS)))
     return found.select(
         *files.columns,
         "encoding",
         "best.delimiter",
-        _has_header(F.col("rows")).alias("has_header"),
+        _has_header(F.col("read.rows")).alias("has_header"),
         "best.column_count",
         "best.consistency",
-        "rows",
+        "read.*",
     )
 
 
@@ -108,9 +110,6 @@ def _has_header(rows: Column) -> Column:
     a typed value, or a text that comes again in other records, speaks against. A tie keeps it."""
     first = F.get(rows, 0)
 
-    def is_typed(field: Column) -> Column:
-        return ~fitting_types(field).isin(0, EVERY_TYPE)
-
     def vote(others: Column, name: Column, index: Column) -> Column:
         def compare(values: Column) -> Column:
             mostly_typed = F.size(F.filter(values, is_typed)) * 2 > F.size(values)

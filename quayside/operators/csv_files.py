@@ -1,7 +1,7 @@
 """Many small CSV files at once, each a row with its content in ``file_bytes``.
 
 Every file is parsed where its row lies, against its own header, so nothing is shuffled and no
-file affects another. Files too large for a row are handled line by line in ``csv_lines``.
+file affects another. ``csv_pieces`` applies the same parser to files of any size.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -1,113 +1,197 @@
-"""Many small Parquet files at once, each a row with its content in ``file_bytes``.
+"""Many Parquet files at once, as pieces: checking them, and writing them as parts of tables.
 
-Each file has a schema of its own, so no single Spark scan can read them. Spark deals the files
-out and Arrow opens each inside its task. A file too large for a row gets a Spark job to itself.
+Each file has a schema of its own, perhaps with types that Spark lacks, so no single Spark scan can
+read them. Spark deals the pieces out and Arrow streams each inside its task. A piece is a ``part``
+file with its ``row_groups`` (null for all), or else the ``file_bytes`` themselves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from quayside.errors import OverLimitError
-from quayside.operators.labels import CATEGORY_LIMIT
-from quayside.operators.schemas import resolve_names
-from quayside.sources.files import for_each_file
+from quayside.operators.csv_lines import usable_names
+from quayside.sources.files import CHUNK_BYTES, FileAccess, for_each_file
 from quayside.sources.outputs import DEFAULT_CODEC
+from quayside.sources.pieces import DAMAGE, open_guarded
+
+PIECE = ["part", "row_groups", "file_bytes"]
+
+# Types that Spark lacks, or knows by another name, and the types that hold them without loss.
+_TABLE_TYPES = {
+    pa.null(): pa.int32(),
+    pa.uint8(): pa.int16(),
+    pa.uint16(): pa.int32(),
+    pa.uint32(): pa.int64(),
+    pa.uint64(): pa.decimal128(20),
+    pa.float16(): pa.float32(),
+    pa.time32("ms"): pa.int32(),
+    pa.large_string(): pa.string(),
+    pa.string_view(): pa.string(),
+    pa.large_binary(): pa.binary(),
+    pa.binary_view(): pa.binary(),
+}
+# Codecs and encodings that every Spark installation reads.
+_COMMON_STORAGE = set(
+    "UNCOMPRESSED SNAPPY GZIP ZSTD PLAIN RLE BIT_PACKED PLAIN_DICTIONARY RLE_DICTIONARY".split()
+)
+
+
+class OpenPiece(NamedTuple):
+    schema: pa.Schema
+    batches: Iterator[pa.RecordBatch]
+    footer: pq.FileMetaData
+
+
+@contextmanager
+def open_piece(
+    access: FileAccess, part: str | None, row_groups: list[int] | None, content: bytes | None
+) -> Iterator[OpenPiece]:
+    """A piece with its own types. Old INT96 timestamps are instants, as they are in Spark."""
+    if part is None and content is None:
+        raise ValueError("it is neither a file nor a flat folder of parts")
+    with open_guarded(access, part) if part else pa.BufferReader(content) as source:
+        file = pq.ParquetFile(source, buffer_size=CHUNK_BYTES, coerce_int96_timestamp_unit="us")
+        is_int96 = iter([column.physical_type == "INT96" for column in file.schema])
+        instant = pa.timestamp("us", "UTC")
+        schema = _retyped(file.schema_arrow, lambda kind: instant if next(is_int96) else kind)
+        batches = file.iter_batches(row_groups=row_groups, use_threads=False)
+        yield OpenPiece(schema, (batch.cast(schema) for batch in batches), file.metadata)
+
+
+def read_schema(path: str, access: FileAccess | None = None) -> pa.Schema:
+    with open_piece(access or FileAccess(), path, None, None) as file:
+        return file.schema
+
+
+def write_part(
+    access: FileAccess,
+    path: str,
+    schema: pa.Schema,
+    batches: Iterable[pa.RecordBatch],
+    codec: str = DEFAULT_CODEC,
+) -> None:
+    codec = "none" if codec.lower() == "uncompressed" else codec
+    with access.creating(path) as sink, pq.ParquetWriter(sink, schema, compression=codec) as out:
+        for batch in batches:
+            out.write_batch(batch)
 
-_DAMAGE = (pa.ArrowException, OSError, ValueError)
-_TEXT_TYPES = (pa.string(), pa.large_string(), pa.string_view())
-
-
-def with_shape(files: DataFrame) -> DataFrame:
-    """Turn ``file_bytes`` into ``parquet_rows`` and ``parquet_columns``, or a ``parquet_error``.
 
-    Every page is decoded, so damage behind an intact footer is found too. Null gives nulls.
-    """
+def part_path(folder: str, piece_no: int) -> str:
+    return f"{folder}/part-{piece_no:05d}.parquet"
 
-    def measure(content: bytes | None) -> tuple:
-        if content is None:
-            return None, None, None
-        try:
-            file = pq.ParquetFile(pa.BufferReader(content))
-            rows = sum(batch.num_rows for batch in file.iter_batches(use_threads=False))
-            return rows, len(file.schema_arrow), None
-        except _DAMAGE as error:
-            return None, None, str(error)
-
-    return for_each_file(
-        files,
-        measure,
-        ["file_bytes"],
-        "parquet_rows bigint, parquet_columns int, parquet_error string",
-        drop=["file_bytes"],
-    )
 
+def check_pieces(pieces: DataFrame, keys: list[str], access: FileAccess) -> DataFrame:
+    """Per file: ``row_count``, ``column_count`` and its table's JSON ``schema``, or an ``error``.
 
-def encode_each(
-    files: DataFrame,
-    columns: Sequence[str] | None = None,
-    limit: int = CATEGORY_LIMIT,
-    codec: str = DEFAULT_CODEC,
-) -> DataFrame:
-    """Label-encode every file with a mapping fitted on its own rows, by the rules of ``labels``.
-
-    ``file_bytes`` becomes the encoded file, and ``codes`` lists its mapping with row counts.
-    A file that is unreadable or refused has null in both and an ``input_error``.
+    Every page is decoded and converted exactly as ``write_table_parts`` would, so a file that
+    passes can be loaded.
     """
 
-    def encode(content: bytes | None) -> tuple:
+    def check(*piece) -> tuple:
         try:
-            table = pq.ParquetFile(pa.BufferReader(content or b"")).read(use_threads=False)
-            encoded, codes = _encode_table(table, _fit_table(table, columns, limit))
-        except _DAMAGE as error:
-            return None, None, str(error)
-        sink = pa.BufferOutputStream()
-        pq.write_table(encoded, sink, compression=codec)
-        return sink.getvalue().to_pybytes(), codes, None
-
-    return for_each_file(
-        files,
-        encode,
-        ["file_bytes"],
-        "file_bytes binary, codes array<struct<column_name: string, category: string,"
-        " code: bigint, row_count: bigint>>, input_error string",
-        drop=["file_bytes"],
+            with open_piece(access, *piece) as opened:
+                schema, batches = _as_table(opened)
+                n_rows = sum(batch.num_rows for batch in batches)
+                return n_rows, len(schema), from_arrow_schema(schema, True).json(), None
+        except (*DAMAGE, TypeError) as error:
+            return None, None, None, str(error)
+
+    found = "row_count bigint, column_count int, schema string, error string"
+    return (
+        for_each_file(pieces, check, PIECE, found, drop=PIECE)
+        .groupBy(keys)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.min("column_count").alias("column_count"),
+            F.min("schema").alias("schema"),
+            error_of_pieces().alias("error"),
+        )
     )
 
 
-def _fit_table(
-    table: pa.Table, columns: Sequence[str] | None, limit: int
-) -> dict[int, pa.StructArray]:
-    """For each column to encode, by position and in output order, its sorted values and counts."""
-
-    def count(index: int) -> pa.StructArray:
-        return pc.value_counts(table[index].cast(pa.large_string()).drop_null()).sort(by="values")
+def error_of_pieces() -> Column:
+    """Aggregates the ``error`` and ``schema`` of a file's pieces into the error of the whole."""
+    uneven = F.when(F.min("schema") != F.max("schema"), "its parts have different schemas")
+    return F.coalesce(F.min("error"), uneven)
 
-    if columns is None:
-        texts = [index for index, kind in enumerate(table.schema.types) if _is_text(kind)]
-        found = {index: count(index) for index in texts}
-        return {index: counts for index, counts in found.items() if 0 < len(counts) <= limit}
-    names = table.column_names
-    found = {index: count(index) for index in map(names.index, resolve_names(names, columns))}
-    if over_limit := [names[index] for index, counts in found.items() if len(counts) > limit]:
-        raise OverLimitError(over_limit, limit)
-    return found
 
+def write_table_parts(pieces: DataFrame, access: FileAccess) -> DataFrame:
+    """Put each checked piece into its ``table_location``; a copy, if Spark can read it as it is.
 
-def _encode_table(table: pa.Table, fitted: dict[int, pa.StructArray]) -> tuple[pa.Table, list]:
-    encoded = table.select([index for index in range(table.num_columns) if index not in fitted])
-    codes = []
-    for position, (index, counts) in enumerate(fitted.items()):
-        name, (categories, row_counts) = table.column_names[index], counts.flatten()
-        ranks = pc.index_in(table[index].cast(pa.large_string()), categories)
-        encoded = encoded.add_column(position, name, ranks.cast(pa.int64()))
-        found = zip(categories.to_pylist(), row_counts.to_pylist(), strict=True)
-        codes += [(name, category, code, rows) for code, (category, rows) in enumerate(found)]
-    return encoded.replace_schema_metadata(), codes
-
+    A nanosecond timestamp, a time of day or a duration becomes an integer count of its own unit.
+    """
 
-def _is_text(data_type: pa.DataType) -> bool:
-    return (data_type.value_type if pa.types.is_dictionary(data_type) else data_type) in _TEXT_TYPES
+    def write(folder: str, piece_no: int, part: str, row_groups: list, content: bytes) -> tuple:
+        path = part_path(folder, piece_no)
+        with open_piece(access, part, row_groups, content) as opened:
+            schema, batches = _as_table(opened)
+            is_whole = part and len(row_groups or ()) == opened.footer.num_row_groups
+            if is_whole and schema == opened.schema and _storage(opened.footer) <= _COMMON_STORAGE:
+                with access.creating(path) as sink:
+                    sink.writelines(access.chunks(part))
+            else:
+                write_part(access, path, schema, batches)
+        return (path,)
+
+    arguments = ["table_location", "piece_no", *PIECE]
+    return for_each_file(pieces.select(arguments), write, arguments, "path string", drop=arguments)
+
+
+def _as_table(piece: OpenPiece) -> tuple[pa.Schema, Iterator[pa.RecordBatch]]:
+    if not piece.schema:
+        raise ValueError("the file has no columns")
+    names = usable_names(piece.schema.names)
+    fields = _retyped(piece.schema, _table_type)
+    schema = pa.schema(field.with_name(name) for field, name in zip(fields, names))
+    for data_type in schema.types:
+        _refuse_clashing_fields(data_type)
+    return schema, (batch.rename_columns(names).cast(schema) for batch in piece.batches)
+
+
+def _table_type(kind: pa.DataType) -> pa.DataType:
+    if pa.types.is_dictionary(kind):
+        return _table_type(kind.value_type)
+    if isinstance(kind, pa.BaseExtensionType):
+        return _table_type(kind.storage_type)
+    is_too_fine = pa.types.is_timestamp(kind) and kind.unit == "ns"
+    if is_too_fine or pa.types.is_time64(kind) or pa.types.is_duration(kind):
+        return pa.int64()
+    if pa.types.is_decimal(kind):
+        return pa.decimal128(kind.precision, kind.scale) if kind.precision <= 38 else pa.string()
+    return pa.binary() if pa.types.is_fixed_size_binary(kind) else _TABLE_TYPES.get(kind, kind)
+
+
+def _retyped(schema: pa.Schema, leaf_type: Callable[[pa.DataType], pa.DataType]) -> pa.Schema:
+    """A schema with ``leaf_type`` applied to each of its Parquet columns, in order."""
+
+    def retype(field: pa.Field) -> pa.Field:
+        kind = getattr(field.type, "storage_type", field.type)
+        if pa.types.is_struct(kind):
+            return field.with_type(pa.struct(map(retype, kind)))
+        if pa.types.is_map(kind):
+            return field.with_type(pa.map_(retype(kind.key_field), retype(kind.item_field)))
+        if pa.types.is_nested(kind):
+            return field.with_type(pa.list_(retype(kind.value_field)))
+        return field.with_type(leaf_type(field.type))
+
+    return pa.schema(map(retype, schema))
+
+
+def _refuse_clashing_fields(kind: pa.DataType) -> None:
+    fields = [kind.field(index) for index in range(kind.num_fields)]
+    if len({field.name.lower() for field in fields}) < len(fields):
+        raise ValueError(f"nested fields differ only in case: {kind}")
+    for field in fields:
+        _refuse_clashing_fields(field.type)
+
+
+def _storage(footer: pq.FileMetaData) -> set[str]:
+    groups = map(footer.row_group, range(footer.num_row_groups))
+    chunks = (group.column(index) for group in groups for index in range(group.num_columns))
+    return {name for chunk in chunks for name in (chunk.compression, *chunk.encodings)}

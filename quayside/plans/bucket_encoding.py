@@ -1,32 +1,74 @@
 """Encoding result files where they have landed, each into its own bucket."""
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.keyed import spread
-from quayside.operators.parquet_files import encode_each
+from quayside.operators.keyed import lookup, winners
+from quayside.operators.parquet_files import error_of_pieces
+from quayside.operators.parquet_labels import PieceEncoder
 from quayside.operators.routing import ENCODED_OBJECT
+from quayside.plans.loading import NO_OBJECT, ObjectSource
 from quayside.sources.buckets import BucketStore
+from quayside.sources.files import carry_out
+from quayside.sources.versions import CONTENT, content_key
+from quayside.workspace import materialize
 
 
 def encode_result_files(
-    files: DataFrame,
+    requests: DataFrame,
+    objects: ObjectSource,
     store: BucketStore,
     encoded_object: str = ENCODED_OBJECT,
     columns: Sequence[str] | None = None,
-    *,
     held: DataFrame | None = None,
-    keep_versions: bool = False,
 ) -> DataFrame:
-    """Encode many small files in one job, each with a mapping fitted on its own rows.
+    """Encode any number of files, of any size, each with a mapping fitted on its own rows.
 
-    ``files`` has ``bucket_name``, ``precedence`` and ``file_bytes``. Without ``columns`` each
-    file's data decides what is a category. Returns a receipt per file, with its ``codes`` or its
-    ``error``; a file that fails stops no other. The last two options are ``BucketStore.put``'s.
+    ``requests`` name objects with a ``version_id`` and a ``precedence``. Without ``columns`` each
+    file's data decides what is a category. Each request comes back with its ``codes`` or its
+    ``error``; a file that fails stops no other. A bucket's last good request, unless ``held`` has a
+    later one, becomes ``encoded_object``, a folder of parts, and has an ``output_version_id``.
     """
-    encoded = encode_each(spread(files, "bucket_name", "precedence"), columns)
-    outputs = encoded.withColumn("object_name", F.lit(encoded_object))
-    receipts = store.put(outputs, held=held, keep_versions=keep_versions)
-    return receipts.withColumn("error", F.coalesce("input_error", "error")).drop("input_error")
+    encoder = PieceEncoder(store.access, columns)
+    keyed = requests.withColumn("file_key", content_key())
+    pieces = objects.cut_parquet(objects.locate(keyed.select("file_key", *CONTENT).distinct()))
+    counted = materialize(encoder.count(objects.read_parquet(pieces)))
+
+    too_many = F.lit(f"more than {encoder.limit} distinct values in: ")
+    refusal = F.concat(too_many, F.nullif(F.array_join("over_limit", ", "), F.lit("")))
+    verdicts = (
+        counted.groupBy("file_key", "generation")
+        .agg(error_of_pieces().alias("damage"), F.lit(True).alias("exists"))
+        .join(encoder.fit(counted, ["file_key"]), "file_key", "left")
+    )
+    error = F.when(F.col("exists"), F.coalesce("damage", refusal)).otherwise(NO_OBJECT)
+    judged = materialize(
+        lookup(keyed, verdicts, ["file_key"]).select(
+            *keyed.columns,
+            "generation",
+            F.when(error.isNull(), F.coalesce("codes", F.array())).alias("codes"),
+            error.alias("error"),
+        )
+    )
+
+    claims = judged.where("error IS NULL").select("bucket_name", "precedence", "file_key", "codes")
+    # One copy stays readable under its version id, and the other becomes the object.
+    outputs = materialize(
+        winners(claims, ["bucket_name"], held).withColumns(
+            {"output_version_id": _new_version_id(), "version_id": _new_version_id()}
+        )
+    )
+    places = F.array(*map(store.version_location, ["output_version_id", "version_id"]))
+    targets = outputs.select("file_key", "codes", places.alias("folders"))
+    carry_out(encoder.write(objects.read_parquet(counted.join(targets, "file_key"))))
+    store.promote(outputs.withColumn("object_name", F.lit(encoded_object)))
+
+    request = ["file_key", "precedence"]
+    return lookup(judged, outputs.select(*request, "output_version_id"), request).drop("file_key")
+
+
+def _new_version_id() -> Column:
+    return F.md5(F.concat(F.lit(uuid.uuid4().hex), "file_key"))

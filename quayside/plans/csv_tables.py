@@ -3,19 +3,20 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.functions import names
 from quayside.functions.precedence import precedence
 from quayside.functions.values import convert_cell
 from quayside.operators import csv_files, csv_lines
+from quayside.operators.csv_pieces import CsvFormat, parse_pieces
 from quayside.operators.keyed import lookup, top_row
-from quayside.operators.routing import DEFAULT_RULES, Rules, has_table, with_routes
-from quayside.plans.loading import Loads, load_objects
-from quayside.session import run_jobs
+from quayside.operators.routing import DEFAULT_RULES, LOADS, Rules, with_routes
+from quayside.plans.loading import Loads, ObjectSource, load_objects
+from quayside.session import run_jobs, task_count
 from quayside.sources.tables import read_parquet
-from quayside.sources.versions import OBJECT, VersionTable, live_versions
+from quayside.sources.versions import CONTENT, OBJECT, VersionTable, content_key, live_versions
 from quayside.sources.warehouse import TABLE, Warehouse
 from quayside.workspace import materialize, scratch_folder
 
@@ -39,12 +40,13 @@ def load_line_files(lines: DataFrame, warehouse: Warehouse) -> LineLoads:
     name, extension = F.col("object_name"), F.lit(names.CSV)
     headers = csv_lines.read_headers(lines)
 
-    # Laid out by file, so that each table's job reads only its own lines.
-    folder = f"{scratch_folder(spark)}/lines"
-    slots = headers.select(name, F.sha2(name, 256).alias("slot"))
-    slotted = lookup(lines, slots, ["object_name"])
-    slotted.write.partitionBy("slot").parquet(folder)
-    records = csv_lines.data_records(read_parquet(spark, folder, slotted.schema), headers)
+    # Parsed once and laid out by file, so that each table's job reads only its own records.
+    folder = f"{scratch_folder(spark)}/records"
+    slot = F.md5(name)
+    ranged = lines.repartitionByRange(task_count(spark), name, "line_no")
+    parsed = csv_lines.data_records(ranged, headers).drop("line_text").withColumn("slot", slot)
+    parsed.write.partitionBy("slot").parquet(folder)
+    records = read_parquet(spark, folder, parsed.schema)
 
     files = materialize(
         csv_lines.profile_files(records, headers).withColumns(
@@ -61,7 +63,7 @@ def load_line_files(lines: DataFrame, warehouse: Warehouse) -> LineLoads:
         warehouse.replace(file.dataset, file.table_name, rows)
 
     chosen = top_row(files.where(F.col("error").isNull()), TABLE, "object_name")
-    run_jobs(spark, write_table, chosen.join(slots, "object_name").toLocalIterator(True))
+    run_jobs(spark, write_table, chosen.withColumn("slot", slot).toLocalIterator(True))
     return LineLoads(files, records.select(name, "fields"))
 
 
@@ -149,7 +151,10 @@ def union_by_header(
 
 
 def load_live_objects(
-    versions: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
+    versions: DataFrame,
+    warehouse: Warehouse,
+    rules: Rules = DEFAULT_RULES,
+    csv_format: CsvFormat = CsvFormat(),
 ) -> Loads:
     """Load every live object that has a load route, oldest first, without any notification."""
     # Hex keeps code point order, and the space sorts a shorter bucket name before a longer one.
@@ -159,8 +164,43 @@ def load_live_objects(
         F.lit(None).cast("string").alias("version_id"),
         precedence(F.col("created_at"), tie).alias("precedence"),
     )
-    requests = with_routes(live, rules).where(has_table())
-    return load_objects(requests, VersionTable(versions), warehouse)
+    requests = with_routes(live, rules).where(F.col("route").isin(*LOADS))
+    return load_objects(requests, VersionTable(versions), warehouse, csv_format=csv_format)
+
+
+def column_maxima(outcomes: DataFrame, objects: ObjectSource, csv_format: CsvFormat) -> DataFrame:
+    """One row per column of each sound CSV object: its profile and its greatest number or text."""
+    loaded = outcomes.where("profile IS NOT NULL").withColumn("file_key", content_key())
+    files = objects.locate(loaded.select("file_key", *CONTENT))
+    pieces = objects.read_csv(materialize(objects.cut_csv(files, csv_format.delimiters)))
+
+    def greatest(_: Column, index: Column) -> Column:
+        def of_type(data_type: str) -> Column:
+            return F.array_max(F.transform("rows", lambda row: convert_cell(row[index], data_type)))
+
+        return F.struct(
+            (index + 1).alias("column_no"),
+            of_type("double").alias("number"),
+            of_type("string").alias("text"),
+        )
+
+    key, data_type = ["file_key", "column_no"], F.col("data_type")
+    maxima = (
+        parse_pieces(pieces, csv_format)
+        .select("file_key", F.inline(F.transform("header", greatest)))
+        .groupBy(key)
+        .agg(F.max("number").alias("number"), F.max("text").alias("text"))
+    )
+    return loaded.select("*", F.inline("profile.columns")).join(maxima, key).select(
+        *OBJECT,
+        "column_no",
+        "column_name",
+        data_type,
+        "profile.row_count",
+        "null_count",
+        F.when(data_type.isin("bigint", "double"), F.col("number")).alias("max_number"),
+        F.when(data_type == "string", F.col("text")).alias("max_text"),
+    )
 
 
 def rebuild_tables(

@@ -1,46 +1,42 @@
 """Loading CSV and Parquet objects into the warehouse tables named after them.
 
 A load replaces its table, so of many loads of one table only the last good one has to be written.
-Every object is checked once, however often it was asked for; then each table is written once.
-Small objects are checked together in one job, and written in one job per schema. Each large one is
-read by all workers.
+All objects are cut into pieces and checked together, each once however often it was asked for.
+That verdict is final: the winners are chosen once, and one job writes all of their tables.
 """
 
+import json
 import logging
-from collections import defaultdict
 from functools import partial
-from itertools import chain
+from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from quayside.errors import RefusedError, describe_bad_input
+from quayside.errors import RefusedError
 from quayside.functions import names
-from quayside.functions.columns import with_costly_column
-from quayside.functions.precedence import PRECEDENCE_TYPE
-from quayside.operators import csv_files, parquet_files
-from quayside.operators.csv_lines import typed_columns
+from quayside.functions.precedence import PRECEDENCE_TYPE, precedence
+from quayside.operators import csv_pieces, parquet_files
+from quayside.operators.csv_lines import usable_names
+from quayside.operators.csv_pieces import CsvFormat
 from quayside.operators.keyed import lookup, winners
 from quayside.operators.routing import LOAD_CSV, LOAD_PARQUET, LOADS, has_table
 from quayside.operators.schemas import union_all
 from quayside.session import run_jobs
+from quayside.sources import folders
 from quayside.sources.buckets import BucketStore
-from quayside.sources.files import FileAccess, for_each_file
-from quayside.sources.large_csv import read_csv
-from quayside.sources.tables import read_parquet, small_table
-from quayside.sources.versions import OBJECT, VersionTable
+from quayside.sources.files import carry_out
+from quayside.sources.pieces import PIECE_BYTES, StoredFiles
+from quayside.sources.tables import small_table
+from quayside.sources.versions import CONTENT, VersionTable, content_key
 from quayside.sources.warehouse import TABLE, Warehouse
-from quayside.workspace import materialize, scratch_folder
+from quayside.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-ObjectSource = BucketStore | VersionTable
-
-# What tells one object's content from another's. A null ``version_id`` means the current content.
-CONTENT = [*OBJECT, "version_id"]
-
-# What is recorded about the load that a table holds. ``columns`` is known for small CSV files.
+# What is recorded about the load that a table holds. ``columns`` is known for CSV files.
 HELD_LOAD_SCHEMA = (
     "dataset string, table_name string, bucket_name string, object_name string,"
     f" version_id string, generation bigint, precedence {PRECEDENCE_TYPE},"
@@ -50,41 +46,81 @@ HELD_LOAD_SCHEMA = (
 
 NO_OBJECT = "the object does not exist"
 _EMPTY_NAME = "the object's name gives an empty dataset or table name"
+_FILE = ["file_key", "generation"]
+_FINDINGS = ["row_count", "column_count", "columns"]
+_ATTEMPT_SCHEMA = f"{HELD_LOAD_SCHEMA}, file_key string, schema string, error string"
+
+
+class OneFile(StoredFiles):
+    """Serves one file, or folder of Parquet parts, as the content of whatever object is wanted."""
+
+    def __init__(self, path: str, piece_bytes: int = PIECE_BYTES):
+        super().__init__(piece_bytes=piece_bytes)
+        self.path = path
+
+    def locate(self, wanted: DataFrame) -> DataFrame:
+        entry = self.access.describe(self.path)
+        return wanted.where(F.lit(entry is not None)).select(
+            "*",
+            F.lit(self.path).alias("location"),
+            F.lit(entry and entry.size_bytes).cast("long").alias("size_bytes"),
+            F.lit(None).cast("long").alias("generation"),
+        )
+
+
+ObjectSource = BucketStore | VersionTable | OneFile
 
 
 class Loads(NamedTuple):
     """``outcomes`` are the requests with ``row_count``, ``column_count`` and ``error``.
 
-    ``replaced`` has a row of ``HELD_LOAD_SCHEMA`` for each table that was replaced.
+    Sound content also has a ``profile`` with its ``columns``, even if no table could take it.
+    ``replaced`` has a row of ``HELD_LOAD_SCHEMA`` for each of the ``n_replaced`` tables.
     """
 
     outcomes: DataFrame
     replaced: DataFrame
+    n_replaced: int
 
 
-def load_file(path: str, object_name: str, warehouse: Warehouse) -> Row:
+def load_file(
+    path: str,
+    object_name: str,
+    warehouse: Warehouse,
+    csv_format: CsvFormat = CsvFormat(),
+    piece_bytes: int = PIECE_BYTES,
+) -> Row:
     """Replace the table named after ``object_name`` with the CSV or Parquet content at ``path``.
 
     Returns ``dataset``, ``table_name`` and, if the content could not be loaded, the ``error``.
     The table then stays as it was.
     """
     spark, is_csv = warehouse.spark, object_name.endswith(names.CSV)
-    name_parts = F.lit(object_name), F.lit(names.CSV if is_csv else names.PARQUET)
-    named = spark.range(1).select(names.dataset_name(*name_parts), names.table_name(*name_parts))
-    dataset, table_name = named.first()
-    try:
-        if not (dataset and table_name):
-            raise RefusedError(_EMPTY_NAME)
-        warehouse.replace(dataset, table_name, (read_csv if is_csv else read_parquet)(spark, path))
-        error = None
-    except Exception as failure:
-        error = describe_bad_input(failure)
-        logger.warning("%s was not loaded into %s.%s: %s", object_name, dataset, table_name, error)
-    return Row(dataset=dataset, table_name=table_name, error=error)
+    name, extension = F.lit(object_name), F.lit(names.CSV if is_csv else names.PARQUET)
+    request = {
+        "bucket_name": F.lit(""),
+        "object_name": name,
+        "version_id": F.lit(""),
+        "precedence": precedence(F.current_timestamp(), name),
+        "route": F.lit(LOAD_CSV if is_csv else LOAD_PARQUET),
+        "dataset": names.dataset_name(name, extension),
+        "table_name": names.table_name(name, extension),
+    }
+    requests = spark.range(1, numPartitions=1).withColumns(request)
+    file = OneFile(folders.qualified(spark, path), piece_bytes)
+    loads = load_objects(requests, file, warehouse, csv_format=csv_format)
+    outcome = loads.outcomes.select(*TABLE, "error").first()
+    if outcome.error:
+        logger.warning("%s was not loaded into %s.%s: %s", object_name, *outcome)
+    return outcome
 
 
 def load_objects(
-    requests: DataFrame, objects: ObjectSource, warehouse: Warehouse, held: DataFrame | None = None
+    requests: DataFrame,
+    objects: ObjectSource,
+    warehouse: Warehouse,
+    held: DataFrame | None = None,
+    csv_format: CsvFormat = CsvFormat(),
 ) -> Loads:
     """Leave the tables as if the requested loads had run one after another, by ``precedence``.
 
@@ -92,179 +128,102 @@ def load_objects(
     A failed load changes nothing and stops no other. ``held`` lists what the tables hold now, so
     that a late request cannot undo a later one.
     """
-    requests = materialize(requests)
-    claims = requests.where(has_table()).select(*TABLE, *CONTENT, "precedence")
-    loader = _Loader(objects, warehouse)
-    checked = loader.check(requests.where(has_table()).select(*CONTENT, "route").distinct())
-    replaced = [small_table(warehouse.spark, [], HELD_LOAD_SCHEMA)]
-    is_good = F.col("error").isNull()
-    while not (good := checked.where(is_good).drop("error")).isEmpty():
-        chosen = materialize(winners(lookup(claims, good, CONTENT, "inner"), TABLE, held))
-        written, all_succeeded = loader.write(chosen)
-        replaced.append(written.where(is_good))
-        if all_succeeded:
-            break
-        # Damage that shows only on a full read: the table goes to its next best load instead.
-        failed = written.where(~is_good)
-        others = lookup(checked, failed.select(CONTENT), CONTENT, "left_anti")
-        checked = materialize(others.unionByName(failed.select(checked.columns)))
-        claims = materialize(claims.join(failed.select(TABLE), TABLE, "left_semi"))
-    return Loads(_outcomes(requests, checked), union_all(replaced))
-
-
-def _outcomes(requests: DataFrame, checked: DataFrame) -> DataFrame:
-    found = checked.select(*CONTENT, F.struct("row_count", "column_count", "error").alias("found"))
+    requests = materialize(requests.withColumn("file_key", content_key()))
+    attempts = small_table(warehouse.spark, [], _ATTEMPT_SCHEMA)
+    checked, n_replaced = attempts.select(*_FILE, *_FINDINGS, "schema", "error"), 0
+    routes = requests.where(F.col("route").isin(*LOADS)).select("route").distinct().collect()
+    if formats := [_Format(route, objects, requests, csv_format) for (route,) in routes]:
+        checked = materialize(union_all([checked, *(each.check() for each in formats)]))
+        claims = requests.where(has_table()).select(*TABLE, *CONTENT, "precedence", "file_key")
+        good = lookup(claims, checked.where("error IS NULL"), ["file_key"], "inner")
+        attempts, n_replaced = _replace_tables(winners(good, TABLE, held), formats, warehouse)
+    outcomes = _outcomes(requests, checked, attempts)
+    return Loads(outcomes, attempts.where("error IS NULL"), n_replaced)
+
+
+class _Format:
+    """The pieces of the objects that one route loads."""
+
+    def __init__(
+        self, route: str, objects: ObjectSource, requests: DataFrame, csv_format: CsvFormat
+    ):
+        self.is_csv = route == LOAD_CSV
+        self.access = objects.access
+        self.csv_format = csv_format
+        wanted = requests.where(F.col("route") == route).select("file_key", *CONTENT).distinct()
+        files = objects.locate(wanted)
+        if self.is_csv:
+            self.read, pieces = objects.read_csv, objects.cut_csv(files, csv_format.delimiters)
+        else:
+            self.read, pieces = objects.read_parquet, objects.cut_parquet(files)
+        self.pieces = materialize(pieces)
+
+    def check(self) -> DataFrame:
+        if self.is_csv:
+            return csv_pieces.check_pieces(self.read(self.pieces), _FILE, self.csv_format)
+        return parquet_files.check_pieces(self.read(self.pieces), _FILE, self.access)
+
+    def write(self, targets: DataFrame) -> DataFrame:
+        pieces = self.read(self.pieces.join(targets, "file_key"))
+        if self.is_csv:
+            return csv_pieces.write_table_parts(pieces, self.csv_format, self.access)
+        return parquet_files.write_table_parts(pieces, self.access)
+
+
+def _replace_tables(
+    chosen: DataFrame, formats: list[_Format], warehouse: Warehouse
+) -> tuple[DataFrame, int]:
+    """Write one object per table. Returns the attempts, and how many the catalog accepted."""
+    # The catalog is told of each table by name, so names and schemas come here; rows never do.
+    tables = chosen.toArrow().to_pylist()
+
+    def as_frame() -> DataFrame:
+        rows = map(itemgetter(*StructType.fromDDL(_ATTEMPT_SCHEMA).names), tables)
+        return small_table(warehouse.spark, rows, _ATTEMPT_SCHEMA)
+
+    for table in tables:
+        table["table_location"] = warehouse.new_location(table["dataset"], table["table_name"])
+        table["schema"] = table["schema"] or _csv_schema(table["columns"])
+    if tables:
+        targets = as_frame().select("file_key", "table_location", "schema")
+        carry_out(union_all(each.write(targets) for each in formats))
+    refusals = run_jobs(warehouse.spark, partial(_attach, warehouse), tables)
+    for table, refusal in zip(tables, refusals, strict=True):
+        table["error"] = refusal
+    return as_frame(), refusals.count(None)
+
+
+def _csv_schema(columns: list[dict]) -> str:
+    schema = StructType()
+    for column, name in zip(columns, usable_names([each["column_name"] for each in columns])):
+        schema.add(name, DataType.fromDDL(column["data_type"]))
+    return schema.json()
+
+
+def _attach(warehouse: Warehouse, table: dict) -> str | None:
+    """Turn a table to its new folder, or say why the catalog's entry had to be left alone."""
+    schema = StructType.fromJson(json.loads(table["schema"]))
+    try:
+        warehouse.attach(table["dataset"], table["table_name"], table["table_location"], schema)
+    except RefusedError as refusal:
+        return str(refusal)
+    return None
+
+
+def _outcomes(requests: DataFrame, checked: DataFrame, attempted: DataFrame) -> DataFrame:
+    found = checked.select("file_key", F.struct(*_FINDINGS, "error").alias("found"))
+    refused = attempted.where("error IS NOT NULL").select(*TABLE, F.col("error").alias("refusal"))
     error = F.when(
         F.col("route").isin(*LOADS),
         F.when(~has_table(), _EMPTY_NAME)
         .when(F.col("found").isNull(), NO_OBJECT)
-        .otherwise(F.col("found.error")),
+        .otherwise(F.coalesce("found.error", "refusal")),
     )
     loaded = F.when(has_table() & error.isNull(), F.col("found"))
-    return lookup(requests, found, CONTENT).select(
-        *requests.columns,
+    return lookup(lookup(requests, found, ["file_key"]), refused, TABLE).select(
+        *requests.drop("file_key").columns,
         loaded["row_count"].alias("row_count"),
         loaded["column_count"].alias("column_count"),
+        F.when(F.col("found.error").isNull(), F.col("found").dropFields("error")).alias("profile"),
         error.alias("error"),
     )
-
-
-class _Loader:
-    """Checks objects, and writes chosen ones to their tables."""
-
-    def __init__(self, objects: ObjectSource, warehouse: Warehouse):
-        self.spark = warehouse.spark
-        self.objects = objects
-        self.warehouse = warehouse
-        self._opened: dict[str, DataFrame] = {}
-
-    def check(self, wanted: DataFrame) -> DataFrame:
-        """The wanted objects that exist, located, with their counts or the ``error`` in them."""
-        located = materialize(self.objects.locate(wanted))
-        checked = self._check_large(located.where("is_large"))
-        if not (small := located.where(~F.col("is_large"))).isEmpty():
-            checked = checked.unionByName(self._check_small(small))
-        return checked
-
-    def write(self, chosen: DataFrame) -> tuple[DataFrame, bool]:
-        """Write one object per table, adding ``columns``, ``table_location`` and ``error``.
-
-        Also returns whether every write succeeded.
-        """
-        folder = scratch_folder(self.spark)
-        loads = chosen.withColumn("slot", _digest(*TABLE))
-        staged = loads.where("is_large").withColumns(
-            {"file": F.col("location"), "layout": F.col("slot"), "columns": F.lit(None)}
-        )
-        if not (small := loads.where(~F.col("is_large"))).isEmpty():
-            staged = staged.unionByName(self._stage(small, folder))
-
-        # The catalog is told of each table by name, so names and schemas come here; rows never do.
-        by_layout = defaultdict(list)
-        tables = staged.select("layout", "slot", *TABLE, "route", "file", "columns")
-        for load in tables.toLocalIterator(True):
-            by_layout[load.layout].append(load)
-        done = run_jobs(self.spark, partial(self._write_layout, folder), by_layout.values())
-        results = list(chain.from_iterable(done))
-        schema = "slot string, table_location string, error string"
-        written = staged.join(small_table(self.spark, results, schema), "slot")
-        return written, all(error is None for *_, error in results)
-
-    def _open(self, route: str, path: str) -> DataFrame:
-        """A file as a table. It is kept, because opening a large CSV file means reading it."""
-        if path not in self._opened:
-            self._opened[path] = (read_csv if route == LOAD_CSV else read_parquet)(self.spark, path)
-        return self._opened[path]
-
-    def _check_small(self, located: DataFrame) -> DataFrame:
-        is_csv = F.col("route") == LOAD_CSV
-        as_csv = csv_files.inspect(self.objects.read(located), _bytes_of(LOAD_CSV)).select(
-            *located.columns,
-            _bytes_of(LOAD_PARQUET).alias("file_bytes"),
-            F.array_size("records").cast("long").alias("csv_rows"),
-            F.array_size("header").alias("csv_columns"),
-            F.when(is_csv, F.concat(F.lit("malformed CSV: "), "fault")).alias("csv_error"),
-        )
-        return materialize(
-            parquet_files.with_shape(as_csv).select(
-                *located.columns,
-                F.coalesce("csv_rows", "parquet_rows").alias("row_count"),
-                F.coalesce("csv_columns", "parquet_columns").alias("column_count"),
-                F.coalesce("csv_error", "parquet_error").alias("error"),
-            )
-        )
-
-    def _check_large(self, located: DataFrame) -> DataFrame:
-        def check(source: Row) -> tuple:
-            try:
-                rows = self._open(source.route, source.location)
-                return source.location, rows.count(), len(rows.columns), None
-            except Exception as error:
-                return source.location, None, None, describe_bad_input(error)
-
-        sources = located.select("route", "location").distinct().toLocalIterator(True)
-        results = run_jobs(self.spark, check, sources)
-        schema = "location string, row_count bigint, column_count int, error string"
-        return located.join(small_table(self.spark, results, schema), "location")
-
-    def _stage(self, loads: DataFrame, folder: str) -> DataFrame:
-        """Fetch small objects in one job, and lay them out so that each write reads only its own.
-
-        CSV is stored parsed, under the ``layout`` of its ``columns``. Parquet becomes a ``file``.
-        """
-        access = FileAccess()
-
-        def as_file(slot: str, location: str | None, content: bytes | None) -> tuple:
-            if content is not None:
-                location = f"{folder}/{slot}.parquet"
-                access.write(location, [content])
-            return (location,)
-
-        inspected = csv_files.inspect(self.objects.read(loads), _bytes_of(LOAD_CSV))
-        split = with_costly_column(inspected, "rows", csv_files.escaped_rows(F.col("records")))
-        profiles = csv_files.column_profiles(F.col("header"), F.col("rows"))
-        parsed = split.select(
-            *loads.columns,
-            "rows",
-            F.when(F.col("fault").isNull(), profiles).alias("columns"),
-            _bytes_of(LOAD_PARQUET).alias("content"),
-        )
-        shape = _digest("columns.column_name", "columns.data_type")
-        staged = for_each_file(
-            parsed, as_file, ["slot", "location", "content"], "file string", drop=["content"]
-        ).withColumn("layout", F.when(F.col("columns").isNull(), F.col("slot")).otherwise(shape))
-        staged.write.partitionBy("layout").parquet(f"{folder}/parsed")
-        return read_parquet(self.spark, f"{folder}/parsed", staged.schema).drop("rows")
-
-    def _write_layout(self, folder: str, loads: list[Row]) -> list[tuple]:
-        first = loads[0]
-        if first.columns is None:
-            return [self._write_file(first)]
-        path = f"{folder}/parsed/layout={first.layout}"
-        parsed = read_parquet(self.spark, path, "slot string, rows array<array<string>>")
-        records = parsed.select("slot", F.explode("rows").alias("fields"))
-        # Named after the header's digest, which no field of that header can be.
-        key = F.col("slot").alias(f"slot_{first.layout}")
-        outcomes = self.warehouse.replace_alike(
-            {load.slot: (load.dataset, load.table_name) for load in loads},
-            records.select(key, *typed_columns(first.columns)),
-        )
-        return [
-            (slot, outcome, None) if isinstance(outcome, str) else (slot, None, str(outcome))
-            for slot, outcome in outcomes.items()
-        ]
-
-    def _write_file(self, load: Row) -> tuple:
-        try:
-            rows = self._open(load.route, load.file)
-            return load.slot, self.warehouse.replace(load.dataset, load.table_name, rows), None
-        except Exception as error:
-            return load.slot, None, describe_bad_input(error)
-
-
-def _bytes_of(route: str) -> Column:
-    return F.when(F.col("route") == route, F.col("file_bytes"))
-
-
-def _digest(*columns: str) -> Column:
-    return F.sha2(F.to_json(F.array(*columns)), 256)

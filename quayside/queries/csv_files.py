@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from quayside.functions.names import CSV
 from quayside.lab import SPECIMEN_FIELDS
 from quayside.operators import csv_dialect, csv_files
+from quayside.operators.csv_pieces import CsvFormat
+from quayside.operators.routing import LOAD_CSV, rules_for
 from quayside.plans import csv_reports, csv_tables
 from quayside.sources.outputs import write_parquet
 from quayside.sources.tables import read_table
-from quayside.sources.versions import VERSION, live_versions
+from quayside.sources.versions import OBJECT, VERSION, VersionTable, live_versions
 from quayside.sources.warehouse import Warehouse
 from quayside.workspace import new_folder
 
@@ -55,7 +57,8 @@ def detect_csv_dialect(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     versions = csv_reports.csv_versions(read_table(spark, sf_dir, "bucket_objects"))
     dialects = csv_dialect.detect_dialects(live_versions(versions))
-    loaded = csv_files.inspect(csv_dialect.standardize(dialects))
+    fault = F.when(~F.col("is_well_quoted"), csv_files.QUOTING).otherwise(F.col("fault"))
+    loaded = csv_files.inspect(csv_dialect.standardize(dialects)).withColumn("fault", fault)
     return loaded.select(
         *VERSION,
         "encoding",
@@ -93,6 +96,19 @@ def table_name_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return csv_reports.name_collisions(read_table(spark, sf_dir, "bucket_objects"))
 
 
+def load_csv_detected_dialect(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load every live CSV object whatever its dialect, and describe each column of each file."""
+    folder = new_folder(spark, "dialect-loads")
+    versions = read_table(spark, sf_dir, "bucket_objects")
+    csv_format = CsvFormat(detect_dialect=True)
+    warehouse = Warehouse(spark, f"{folder}/warehouse")
+    loads = csv_tables.load_live_objects(versions, warehouse, rules_for(LOAD_CSV), csv_format)
+    failed = loads.outcomes.where("error IS NOT NULL").select(*OBJECT, "error")
+    write_parquet(failed, f"{folder}/failed")
+    named = loads.outcomes.where("table_name != ''")
+    return csv_tables.column_maxima(named, VersionTable(versions), csv_format)
+
+
 def load_large_csv_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the large CSV objects into their tables, and describe each loaded column."""
     folder = new_folder(spark, "large-loads")

@@ -17,7 +17,7 @@ from quayside.plans.bucket_encoding import encode_result_files
 from quayside.sources.buckets import BucketStore
 from quayside.sources.outputs import write_parquet
 from quayside.sources.tables import read_table, stream_table, table_path
-from quayside.sources.versions import live_versions
+from quayside.sources.versions import OBJECT, VersionTable, live_versions
 from quayside.streaming.results import row_encoder
 from quayside.workspace import new_folder
 
@@ -103,13 +103,14 @@ def encode_result_objects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mapping and row counts of every bucket's live result file, each encoded on its own."""
     folder = new_folder(spark, "encoded")
     versions = read_table(spark, sf_dir, "bucket_objects")
-    files = live_versions(versions.where(F.col("object_name") == RESULT_OBJECT)).select(
-        "bucket_name",
-        "generation",
+    results = versions.where(F.col("object_name") == RESULT_OBJECT)
+    requests = live_versions(results).select(
+        *OBJECT,
+        F.lit(None).cast("string").alias("version_id"),
         precedence(F.col("created_at"), sortable(F.col("generation"))).alias("precedence"),
-        "file_bytes",
     )
-    receipts = encode_result_files(files, BucketStore(spark, f"{folder}/buckets"))
+    store = BucketStore(spark, f"{folder}/buckets")
+    receipts = encode_result_files(requests, VersionTable(results), store)
     failed = receipts.where(F.col("error").isNotNull())
     write_parquet(failed.select("bucket_name", "generation", "error"), f"{folder}/unreadable")
     return receipts.select("bucket_name", "generation", F.inline("codes"))

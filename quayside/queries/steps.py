@@ -7,7 +7,6 @@ from quayside.functions import names
 from quayside.functions.precedence import precedence, sortable
 from quayside.lab import CATEGORY_COLUMNS, NESTED_COLUMNS
 from quayside.operators import cells, csv_lines, labels
-from quayside.operators.keyed import spread
 from quayside.operators.landing import plan_copies
 from quayside.operators.notifications import FEED_SCHEMA, announce, read_arrivals, read_envelopes
 from quayside.operators.routing import LOAD_CSV, LOAD_PARQUET, rules_for
@@ -126,9 +125,9 @@ def filter_extensions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def spread_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which task of an ingest would copy which file."""
-    copies = spread(_planned_copies(spark, sf_dir), *OBJECT, "source_id")
-    return copies.select("file_id", "source_id", F.spark_partition_id().alias("task_no"))
+    """Which task of an ingest copied which file, as its audit records."""
+    task_no = F.substring_index("worker", "/", -1).cast("int").alias("task_no")
+    return _audit_of_one_ingest(spark, sf_dir).select("file_id", "source_id", task_no)
 
 
 def land_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -140,10 +139,7 @@ def land_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def transfer_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The audit table after one ingest, without the run's and the workers' names."""
-    folder = new_folder(spark, "ingest")
-    ingest = Ingest(spark, BucketStore(spark, f"{folder}/buckets"), folder)
-    ingest.copy_listing(remote_listing(spark, sf_dir))
-    audit = ingest.audit.read()
+    audit = _audit_of_one_ingest(spark, sf_dir)
     return audit.select("source_id", "file_name", *OBJECT, "status", "size_bytes", "md5")
 
 
@@ -239,6 +235,13 @@ def _categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.where(F.col("categories").isNotNull())
 
 
+def _audit_of_one_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    folder = new_folder(spark, "ingest")
+    ingest = Ingest(spark, BucketStore(spark, f"{folder}/buckets"), folder)
+    ingest.copy_listing(remote_listing(spark, sf_dir))
+    return ingest.audit.read()
+
+
 def _planned_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return plan_copies(remote_listing(spark, sf_dir), Run().started_at)
 

@@ -8,7 +8,7 @@ and which of several copies wins does not depend on timing or on task retries.
 import socket
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.keyed import lookup, spread, winners
@@ -19,33 +19,31 @@ from quayside.sources.directories import (
     list_directory,
     require_listed,
 )
-from quayside.sources.files import FileAccess, for_each_file, measure
+from quayside.sources.files import FileAccess, carry_out, for_each_file, measure
 from quayside.sources.large_copy import copy_large
 from quayside.sources.object_files import ObjectFiles, object_at
-from quayside.sources.versions import OBJECT
+from quayside.sources.pieces import PIECE_BYTES, StoredFiles
+from quayside.sources.versions import CONTENT, OBJECT
 from quayside.workspace import materialize
 
-# Objects up to this size travel as table rows, many to a job. Larger ones get jobs of their own.
-INLINE_BYTES = 8 * 1024**2
-
 _COPY_COLUMNS = "version_id string, size_bytes bigint, md5 string, worker string, error string"
 RECEIPT_COLUMNS = f"{_COPY_COLUMNS}, is_final boolean"
 
 
-class BucketStore:
+class BucketStore(StoredFiles):
     """The buckets under ``root``, which every executor must be able to reach."""
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        inline_bytes: int = INLINE_BYTES,
+        piece_bytes: int = PIECE_BYTES,
         access: FileAccess | None = None,
     ):
+        super().__init__(access, piece_bytes)
         self.spark = spark
         self.root = folders.qualified(spark, root)
-        self.inline_bytes = inline_bytes
-        self._files = ObjectFiles(self.root, access or FileAccess())
+        self._files = ObjectFiles(self.root, self.access)
 
     def path(self, bucket: str, name: str) -> str:
         """Where an object lies."""
@@ -74,46 +72,49 @@ class BucketStore:
 
     def put_large(self, source: str, bucket: str, name: str) -> int:
         """Copy one large file, or folder of part files, with all workers. Returns its size."""
-        return copy_large(self.spark, source, self.path(bucket, name), self._files.access)
+        return copy_large(self.spark, source, self.path(bucket, name), self.access)
+
+    def version_location(self, version_id: str) -> Column:
+        """Where tasks may write the copy whose new id is in the column ``version_id``."""
+        return self._files.version_path_of(F.col(version_id))
+
+    def promote(self, copies: DataFrame) -> None:
+        """Make each finished copy, named by its ``version_id``, the content of its object."""
+        files, arguments = self._files, ["version_id", *OBJECT]
+
+        def promote(version_id: str, bucket: str, name: str) -> tuple:
+            files.promote(version_id, bucket, name, keep_version=False)
+            return (True,)
+
+        dealt = spread(copies.select(arguments), *OBJECT)
+        carry_out(for_each_file(dealt, promote, arguments, "done boolean"))
 
     def locate(self, wanted: DataFrame) -> DataFrame:
-        """The wanted objects that exist, with their ``location`` and whether each ``is_large``.
+        """The wanted objects that exist, with ``location`` and ``size_bytes``, null for a folder.
 
         A kept ``version_id`` is found as it was written; otherwise the current content is.
         """
-        files, inline_bytes = self._files, self.inline_bytes
+        files = self._files
 
         def find(bucket: str, name: str, version_id: str | None) -> tuple:
-            if found := files.find(bucket, name, version_id):
-                location, entry = found
-                return location, entry.size_bytes is None or entry.size_bytes > inline_bytes
-            return None, None
+            location, entry = files.find(bucket, name, version_id) or (None, None)
+            return location, entry and entry.size_bytes
 
-        key = [*OBJECT, "version_id"]
+        found = "location string, size_bytes bigint"
         return (
-            for_each_file(spread(wanted, *key), find, key, "location string, is_large boolean")
+            for_each_file(spread(wanted, *CONTENT), find, CONTENT, found)
             .where(F.col("location").isNotNull())
             .withColumn("generation", F.lit(None).cast("long"))
         )
 
-    def read(self, located: DataFrame) -> DataFrame:
-        """Add ``file_bytes`` to located objects that are not large."""
-        access = self._files.access
-        return for_each_file(
-            spread(located, "location"),
-            lambda location: (b"".join(access.chunks(location)),),
-            ["location"],
-            "file_bytes binary",
-        )
-
     def list_objects(self) -> DataFrame:
         """Every stored file with its ``size_bytes`` and ``modified_at``."""
-        described = describe_files(self._listing(), self._files.access)
+        described = describe_files(self._listing(), self.access)
         return described.select(*OBJECT, "size_bytes", "modified_at")
 
     def inventory(self) -> DataFrame:
         """Every stored file with the ``size_bytes`` and ``md5`` of its bytes, all read anew."""
-        access = self._files.access
+        access = self.access
         return for_each_file(
             spread(self._listing().select(*OBJECT, "source_uri"), *OBJECT),
             lambda source_uri: measure(access.chunks(source_uri)),
@@ -170,7 +171,7 @@ class BucketStore:
 
     def _listing(self) -> DataFrame:
         """The buckets are listed in parallel, and then all of their top-level folders are."""
-        access = self._files.access
+        access = self.access
         name, directory = F.col("entry_name"), F.col("source_uri").alias("directory")
         folders.create(self.spark, self.root)
         buckets = (
@@ -184,5 +185,4 @@ class BucketStore:
         found = tops.where(~name.endswith("/")).unionByName(
             nested.withColumn("entry_name", F.concat("top", name)).drop("top")
         )
-        names = "bucket_name string, object_name string"
-        return for_each_file(found, object_at, ["bucket", "entry_name"], names)
+        return found.withColumns(dict(zip(OBJECT, object_at(F.col("bucket"), name))))

@@ -5,6 +5,7 @@ and the way to the content: ``source_uri`` for real directories, ``file_bytes``
 Folder entries end in ``/`` and have neither size nor time.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import suppress
 from itertools import islice
@@ -16,8 +17,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.functions.names import child_path
+from quayside.functions.values import matches
 from quayside.operators.keyed import lookup, spread
-from quayside.sources.files import Entry, FileAccess, for_each_file
+from quayside.sources import folders
+from quayside.sources.files import Entry, FileAccess, for_each_file, measure
 from quayside.sources.tables import small_table
 
 _ENTRY_COLUMNS = "entry_name string, size_bytes bigint, modified_at bigint, listing_error string"
@@ -104,17 +107,34 @@ def describe_files(listing: DataFrame, access: FileAccess | None = None) -> Data
     return described.withColumn("modified_at", F.timestamp_micros("modified_at"))
 
 
+def match_files(spark: SparkSession, pattern: str, access: FileAccess | None = None) -> DataFrame:
+    """The ``location`` and ``size_bytes`` of each file whose whole path matches ``pattern``.
+
+    ``*`` stands for any characters and ``?`` for one, but never for a slash. Case matters. The
+    folders of each level are listed in parallel.
+    """
+    segments = folders.qualified(spark, pattern).split("/")
+    first = next((no for no, name in enumerate(segments) if re.search(r"[*?]", name)), -1)
+    found = small_table(spark, [("/".join(segments[:first]) + "/",)], "source_uri string")
+    for level in [*(f"{name}/" for name in segments[first:-1]), segments[-1]]:
+        wanted = re.escape(level).replace(r"\*", "[^/]*").replace(r"\?", "[^/]")
+        listing = list_directories(found.select(F.col("source_uri").alias("directory")), access)
+        found = require_listed(listing).where(matches(F.col("entry_name"), wanted))
+    return describe_files(found, access).select(F.col("source_uri").alias("location"), "size_bytes")
+
+
 def fetch_files(listing: DataFrame, access: FileAccess | None = None) -> DataFrame:
-    """Add ``file_bytes`` to listed files that are small enough for a row; null if unreadable."""
-    access = access or FileAccess()
+    """Stream each listed file in a task: its ``size_bytes`` and ``md5``, null if unreadable."""
+    access, facts = access or FileAccess(), ["size_bytes", "md5"]
 
     def fetch(source_uri: str) -> tuple:
         try:
-            return (b"".join(access.chunks(source_uri)),)
+            return measure(access.chunks(source_uri))
         except OSError:
-            return (None,)
+            return None, None
 
-    return for_each_file(_spread_files(listing), fetch, ["source_uri"], "file_bytes binary")
+    files = _spread_files(listing)
+    return for_each_file(files, fetch, ["source_uri"], "size_bytes bigint, md5 string", drop=facts)
 
 
 def snapshot_files(sources: DataFrame, files: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ as Spark writes them: an optional scheme and authority, then the path without pe
 import hashlib
 import os
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -76,6 +78,26 @@ class FileAccess:
             while chunk := stream.read(CHUNK_BYTES):
                 yield chunk
 
+    def open(self, location: str) -> pa.NativeFile:
+        """A file for reading at any offset."""
+        file_system, path = self.resolve(location)
+        return file_system.open_input_file(path)
+
+    @contextmanager
+    def creating(self, location: str) -> Iterator[pa.NativeFile]:
+        """A stream into a hidden file, which gets its name once it is complete.
+
+        If another attempt of the same task got there first, its file stays.
+        """
+        file_system, path = self._writable(location)
+        hidden = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+        with file_system.open_output_stream(hidden, compression=None) as stream:
+            yield stream
+        if self.describe(location):
+            file_system.delete_file(hidden)
+        else:
+            file_system.move(hidden, path)
+
     def copy_range(self, source: str, target: str, start: int, length: int) -> None:
         """Copy a stretch of a file to the same place in ``target``, which ``is_mounted``."""
         file_system, path = self.resolve(source)
@@ -159,6 +181,11 @@ def for_each_file(
     return files.mapInArrow(run, StructType(kept + added.fields).toNullable())
 
 
+def carry_out(steps: DataFrame) -> None:
+    """Compute rows only for what their tasks do to files."""
+    steps.write.format("noop").mode("append").save()
+
+
 def _entry(info: fs.FileInfo) -> Entry:
     modified = None if info.mtime_ns is None else info.mtime_ns // 1000
     if info.type == fs.FileType.Directory:

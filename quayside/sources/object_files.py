@@ -10,7 +10,10 @@ import re
 import uuid
 from collections.abc import Iterable
 from contextlib import suppress
-from urllib.parse import quote, unquote
+from urllib.parse import quote
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from quayside.functions.names import PARQUET
 from quayside.sources.files import Entry, FileAccess
@@ -50,6 +53,10 @@ class ObjectFiles:
     def version_path(self, version_id: str) -> str:
         return f"{self.root}/{_VERSIONS}/{version_id[:2]}/{version_id}"
 
+    def version_path_of(self, version_id: Column) -> Column:
+        folder = F.lit(f"{self.root}/{_VERSIONS}")
+        return F.concat_ws("/", folder, F.left(version_id, F.lit(2)), version_id)
+
     def write_version(self, chunks: Iterable[bytes]) -> tuple[str, int, str]:
         """Store a new copy outside all buckets, and return its id, size and MD5."""
         version_id = uuid.uuid4().hex
@@ -66,12 +73,16 @@ class ObjectFiles:
             file_system.delete_file(path)
 
     def promote(self, version_id: str, bucket: str, name: str, keep_version: bool) -> None:
-        """Make a finished copy the object's content, in one rename. Safe to repeat."""
+        """Make a finished file, or folder of parts, the object's content. Safe to repeat."""
         finished = self.version_path(version_id)
         if keep_version:
             original, finished = finished, self.version_path(uuid.uuid4().hex)
             self.access.copy(original, finished)
         target = self.path(bucket, name)
+        copy = name.endswith(PARQUET) and self.access.describe(finished)
+        if copy and copy.name.endswith("/") and self.access.describe(target):
+            # No store renames a folder onto anything, so the old content first becomes a version.
+            self.access.move(target, self.version_path(uuid.uuid4().hex))
         try:
             self.access.move(finished, target)
         except OSError as error:
@@ -106,12 +117,13 @@ class ObjectFiles:
         return f"{self.root}/{_bucket_folder(bucket)}/{_ESCAPED}{pieces}{_ESCAPED_END}"
 
 
-def object_at(bucket_folder: str, path: str) -> tuple[str, str]:
+def object_at(bucket_folder: Column, path: Column) -> tuple[Column, Column]:
     """The bucket and object name of the file at ``path`` within a bucket's folder."""
-    if path.startswith(_ESCAPED):
-        digits = path.removeprefix(_ESCAPED).removesuffix(_ESCAPED_END).replace("/", "")
-        path = bytes.fromhex(digits).decode()
-    return unquote(bucket_folder.removesuffix("/").removesuffix("%")), path
+    folder = F.regexp_replace(bucket_folder, r"%?/\z", "")
+    bucket = F.coalesce(F.try_url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))), folder)
+    wrapping = rf"\A{re.escape(_ESCAPED)}|{re.escape(_ESCAPED_END)}\z|/"
+    unescaped = F.unhex(F.regexp_replace(path, wrapping, "")).cast("string")
+    return bucket, F.when(path.startswith(_ESCAPED), unescaped).otherwise(path)
 
 
 def _is_legal_path(name: str) -> bool:

@@ -4,16 +4,25 @@ The columns are ``bucket_name``, ``object_name``, ``generation``, ``created_at``
 and ``file_bytes``. An object's live version is its highest generation, unless that was deleted.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.keyed import lookup
+from quayside.operators.keyed import lookup, spread
+from quayside.sources.files import FileAccess
 
 OBJECT = ["bucket_name", "object_name"]
 VERSION = [*OBJECT, "generation"]
 
+# What tells one object's content from another's. A null ``version_id`` means the current content.
+CONTENT = [*OBJECT, "version_id"]
+
+
+def content_key() -> Column:
+    """``CONTENT`` as one text that is never null."""
+    return F.to_json(F.array(*CONTENT))
+
 
 def live_generations(versions: DataFrame) -> DataFrame:
     """The key of each live version, found without reading any content."""
@@ -33,14 +42,31 @@ def live_versions(versions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class VersionTable:
-    """Serves the live content of objects to the loaders, as a ``BucketStore`` does from files."""
+    """Serves the live content of objects to the loaders, as a ``BucketStore`` does from files.
+
+    An object lies in one cell, so it is one piece. ``access`` reaches what is written from it.
+    """
 
     versions: DataFrame
+    access: FileAccess = field(default_factory=FileAccess)
 
     def locate(self, wanted: DataFrame) -> DataFrame:
         """The wanted objects that are live, each with its ``generation``."""
-        found = lookup(wanted, live_generations(self.versions), OBJECT, "inner")
-        return found.withColumns({"location": F.lit(None).cast("string"), "is_large": F.lit(False)})
+        return lookup(wanted, live_generations(self.versions), OBJECT, "inner")
+
+    def cut_csv(self, files: DataFrame, delimiters: str) -> DataFrame:
+        return files.withColumns({"piece_no": F.lit(0), "is_sound": F.lit(True)})
+
+    def read_csv(self, pieces: DataFrame) -> DataFrame:
+        is_utf8 = F.is_valid_utf8(F.col("file_bytes").cast("string"))
+        return spread(self.read(pieces), "file_key").withColumn("is_utf8", is_utf8)
+
+    def cut_parquet(self, files: DataFrame) -> DataFrame:
+        whole = {"part": F.lit(None).cast("string"), "row_groups": F.lit(None).cast("array<int>")}
+        return files.withColumns({"piece_no": F.lit(0), **whole})
+
+    def read_parquet(self, pieces: DataFrame) -> DataFrame:
+        return spread(self.read(pieces), "file_key")
 
     def read(self, located: DataFrame) -> DataFrame:
         """Add ``file_bytes`` to located objects.

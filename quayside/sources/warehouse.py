@@ -6,13 +6,12 @@ stay, so running readers finish and a load can be rolled back.
 """
 
 import hashlib
+import json
 import re
 import uuid
-from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import RefusedError
@@ -62,39 +61,17 @@ class Warehouse:
 
         Returns the new folder. If writing fails, the table stays as it was.
         """
-        location = self._new_location(dataset, table_name)
+        location = self.new_location(dataset, table_name)
         with default_settings(rows.sparkSession, MICROSECOND_TIMESTAMPS):
             rows.write.parquet(location)
         self.attach(dataset, table_name, location, rows.schema)
         return location
 
-    def replace_alike(
-        self, tables: Mapping[str, tuple[str, str]], rows: DataFrame
-    ) -> dict[str, str | RefusedError]:
-        """Replace many tables of one schema with a single job.
+    def attach(self, dataset: str, table_name: str, location: str, schema: StructType) -> None:
+        """Point a table at a finished folder. Only the catalog changes; no file is touched.
 
-        The first column of ``rows`` holds the key, of letters and digits, that each row's table
-        has in ``tables``. Returns for each key the new folder, or why the table was left alone.
+        If that fails, the earlier table is still there.
         """
-        key_name = rows.columns[0]
-        no_rows = rows.drop(key_name).where(F.lit(False))
-        outcomes: dict[str, str | RefusedError] = {}
-        with folders.staging(self.spark, self.root) as staged:
-            with default_settings(rows.sparkSession, MICROSECOND_TIMESTAMPS):
-                rows.write.partitionBy(key_name).parquet(staged)
-            for key, table in tables.items():
-                written = f"{staged}/{key_name}={key}"
-                try:
-                    if folders.exists(self.spark, written):
-                        outcomes[key] = self._adopt(*table, written, no_rows.schema)
-                    else:
-                        outcomes[key] = self.replace(*table, no_rows)
-                except RefusedError as refusal:
-                    outcomes[key] = refusal
-        return outcomes
-
-    def attach(self, dataset: str, table_name: str, location: str, schema: StructType) -> None:
-        """Point a table at a finished folder. Only the catalog changes; no file is touched."""
         catalog, name = self.spark.catalog, self.identifier(dataset, table_name)
         if not catalog.tableExists(name):
             # Dropping a database removes its folder, so that is kept apart from the tables' files.
@@ -102,22 +79,29 @@ class Warehouse:
                 f"CREATE DATABASE IF NOT EXISTS {quoted(catalog_name(dataset))} LOCATION :folder",
                 args={"folder": f"{self.root}/{catalog_name(dataset)}.db"},
             )
+            catalog.createTable(name, location, "parquet", schema)
         elif catalog.getTable(name).tableType != "EXTERNAL":
             # Dropping a managed table would destroy files that belong to someone else.
             raise RefusedError(f"{name} exists and is not an external table")
-        elif self.spark.table(name).schema == schema.toNullable():
+        elif self._is_plain_parquet(name) and self.spark.table(name).schema == schema.toNullable():
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", args={"folder": location})
-            return
         else:
-            self.spark.sql(f"DROP TABLE {name}")
-        catalog.createTable(name, location, "parquet", schema)
-
-    def _adopt(self, dataset: str, table_name: str, written: str, schema: StructType) -> str:
-        location = self._new_location(dataset, table_name)
-        folders.rename(self.spark, written, location)
-        self.attach(dataset, table_name, location, schema)
-        return location
-
-    def _new_location(self, dataset: str, table_name: str) -> str:
+            earlier = self.identifier(dataset, f"replaced_{uuid.uuid4().hex}")
+            self.spark.sql(f"ALTER TABLE {name} RENAME TO {earlier}")
+            try:
+                catalog.createTable(name, location, "parquet", schema)
+            except BaseException:
+                self.spark.sql(f"ALTER TABLE {earlier} RENAME TO {name}")
+                raise
+            self.spark.sql(f"DROP TABLE {earlier}")
+
+    def _is_plain_parquet(self, name: str) -> bool:
+        """Whether an entry would read any folder of Parquet parts as just that."""
+        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        is_laid_out = entry.get("partition_columns") or entry.get("num_buckets")
+        return entry.get("provider", "").lower() == "parquet" and not is_laid_out
+
+    def new_location(self, dataset: str, table_name: str) -> str:
+        """A folder for a table's next load."""
         load = f"{datetime.now(timezone.utc):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
         return f"{self.root}/{catalog_name(dataset)}/{catalog_name(table_name)}/{load}"

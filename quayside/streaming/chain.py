@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.lab import CATEGORY_COLUMNS
+from quayside.operators.csv_pieces import CsvFormat
 from quayside.operators.notifications import FEED_SCHEMA, announce
 from quayside.operators.routing import (
     DEFAULT_RULES,
@@ -30,9 +31,10 @@ from quayside.operators.routing import (
 )
 from quayside.plans.ingest import COPIED, DAILY_RUN, RETRY_DELAY, Ingest, Run
 from quayside.sources import folders
-from quayside.sources.buckets import INLINE_BYTES, BucketStore
+from quayside.sources.buckets import BucketStore
 from quayside.sources.files import FileAccess
 from quayside.sources.logs import AppendLog
+from quayside.sources.pieces import PIECE_BYTES
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.encoder import EncoderService
 from quayside.streaming.job import StreamJob
@@ -43,7 +45,8 @@ from quayside.streaming.watcher import DropWatcher
 class DeliveryChain:
     """Ingest, drop-folder uploads, the router and the encoder over one set of buckets.
 
-    ``remote`` reaches the remote directories and drop folders.
+    ``remote`` reaches the remote directories and drop folders. ``piece_bytes`` is how much of a
+    file one task takes; it changes no result.
     """
 
     def __init__(
@@ -54,17 +57,18 @@ class DeliveryChain:
         rules: Rules = DEFAULT_RULES,
         encoded_object: str = ENCODED_OBJECT,
         category_columns: Sequence[str] | None = CATEGORY_COLUMNS,
-        inline_bytes: int = INLINE_BYTES,
+        csv_format: CsvFormat = CsvFormat(),
+        piece_bytes: int = PIECE_BYTES,
         remote: FileAccess | None = None,
     ):
         refuse_encoder_loop(rules, encoded_object)
         self.folder = folder = folders.qualified(spark, folder)
-        self.store = BucketStore(spark, f"{folder}/buckets", inline_bytes)
+        self.store = BucketStore(spark, f"{folder}/buckets", piece_bytes)
         self.warehouse = Warehouse(spark, f"{folder}/warehouse")
         self.feed = AppendLog(spark, f"{folder}/feed", FEED_SCHEMA)
         self.ingest = Ingest(spark, self.store, f"{folder}/ingest", remote, keep_versions=True)
         self.router = Router(
-            self.feed.stream(), self.store, self.warehouse, f"{folder}/router", rules
+            self.feed.stream(), self.store, self.warehouse, f"{folder}/router", rules, csv_format
         )
         self.encoder = EncoderService(
             self.router.launches.stream(),

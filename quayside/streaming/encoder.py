@@ -1,36 +1,25 @@
 """The encoder as a service: it works off the router's launch requests."""
 
 from collections.abc import Callable, Sequence
-from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.errors import describe_bad_input
 from quayside.lab import CATEGORY_COLUMNS
-from quayside.operators.keyed import lookup, top_row
-from quayside.operators.labels import fit
 from quayside.operators.routing import ENCODED_OBJECT
 from quayside.plans.bucket_encoding import encode_result_files
-from quayside.plans.loading import CONTENT, NO_OBJECT
-from quayside.session import run_jobs
 from quayside.sources.buckets import BucketStore
 from quayside.sources.logs import AppendLog, PrecedenceTable
-from quayside.sources.outputs import write_parquet
-from quayside.sources.tables import read_parquet, small_table
 from quayside.streaming.job import StreamJob
 from quayside.streaming.router import FAILED, LAUNCH_REQUEST_SCHEMA
-from quayside.workspace import materialize
 
 ENCODED = "encoded"
 SUPERSEDED = "superseded"
 
-_OUTCOME = (
-    "error string, output_version_id string,"
+RUN_SCHEMA = (
+    f"{LAUNCH_REQUEST_SCHEMA}, status string, error string, output_version_id string,"
     " mapping array<struct<column_name: string, category: string, code: bigint>>"
 )
-_RESULT_SCHEMA = f"delivery_id bigint, is_final boolean, {_OUTCOME}"
-RUN_SCHEMA = f"{LAUNCH_REQUEST_SCHEMA}, status string, {_OUTCOME}"
 
 
 class EncoderService(StreamJob):
@@ -74,59 +63,14 @@ class EncoderService(StreamJob):
         self._on_encoded(outputs, batch_id)
 
     def _run(self, requests: DataFrame) -> DataFrame:
-        """Run the last request for each content, and return all requests with their outcome."""
-        located = materialize(self.store.locate(top_row(requests, CONTENT, "precedence")))
-        held = self._outputs.read(located.select("bucket_name"))
-        results = self._encode_large(located.where("is_large"), held)
-        if not (small := located.where(~F.col("is_large"))).isEmpty():
-            just_written = located.join(results.where("is_final"), "delivery_id", "left_semi")
-            held = held.unionByName(just_written.select(held.columns))
-            results = results.unionByName(self._encode_small(small, held))
-
-        existing = located.select(*CONTENT, "location")
-        error = F.when(F.col("location").isNull(), NO_OBJECT).otherwise(F.col("error"))
-        status = F.when(error.isNotNull(), FAILED).when(F.col("is_final"), ENCODED)
-        return (
-            lookup(requests, existing, CONTENT)
-            .join(results, "delivery_id", "left")
-            .withColumns({"status": status.otherwise(SUPERSEDED), "error": error})
+        held = self._outputs.read(requests.select("bucket_name"))
+        results = encode_result_files(
+            requests, self.store, self.store, self.encoded_object, self.columns, held
         )
-
-    def _encode_small(self, located: DataFrame, held: DataFrame) -> DataFrame:
-        files = self.store.read(located)
-        holders = top_row(held, ["bucket_name"], "precedence")
-        receipts = encode_result_files(
-            files.select("delivery_id", "bucket_name", "precedence", "file_bytes"),
-            self.store,
-            self.encoded_object,
-            self.columns,
-            held=holders.withColumn("object_name", F.lit(self.encoded_object)),
-            keep_versions=True,
+        status = (
+            F.when(F.col("error").isNotNull(), FAILED)
+            .when(F.col("output_version_id").isNotNull(), ENCODED)
+            .otherwise(SUPERSEDED)
         )
-        output_version = F.col("version_id").alias("output_version_id")
-        mapping = F.transform("codes", lambda code: code.dropFields("row_count")).alias("mapping")
-        return receipts.select("delivery_id", "is_final", "error", output_version, mapping)
-
-    def _encode_large(self, located: DataFrame, held: DataFrame) -> DataFrame:
-        due = (
-            lookup(located, held.withColumnRenamed("precedence", "held"), ["bucket_name"])
-            .where(F.col("held").isNull() | (F.col("precedence") >= F.col("held")))
-            .orderBy("bucket_name", F.desc("precedence"))
-            .select("delivery_id", "bucket_name", "location")
-        )
-        by_bucket = groupby(due.toLocalIterator(True), lambda request: request.bucket_name)
-        results = run_jobs(self.spark, self._encode_latest, (list(rows) for _, rows in by_bucket))
-        return small_table(self.spark, (row for rows in results for row in rows), _RESULT_SCHEMA)
-
-    def _encode_latest(self, latest_first: list[Row]) -> list[tuple]:
-        """Try one bucket's large files, each a job for the whole cluster, until one succeeds."""
-        results = []
-        for delivery_id, bucket, location in latest_first:
-            try:
-                rows = read_parquet(self.spark, location)
-                mapping = fit(rows, self.columns)
-                write_parquet(mapping.encode(rows), self.store.path(bucket, self.encoded_object))
-                return [*results, (delivery_id, True, None, None, mapping.entries())]
-            except Exception as error:
-                results.append((delivery_id, False, describe_bad_input(error), None, None))
-        return results
+        mapping = F.transform("codes", lambda code: code.dropFields("row_count"))
+        return results.withColumns({"status": status, "mapping": mapping})

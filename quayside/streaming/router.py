@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import names
 from quayside.functions.precedence import PRECEDENCE_TYPE
+from quayside.operators.csv_pieces import CsvFormat
 from quayside.operators.notifications import is_arrival, read_envelopes
 from quayside.operators.routing import DEFAULT_RULES, ENCODE, IGNORE, Rules, with_routes
 from quayside.plans.loading import HELD_LOAD_SCHEMA, ObjectSource, load_objects
@@ -46,11 +47,13 @@ class Router(StreamJob):
         warehouse: Warehouse,
         folder: str,
         rules: Rules = DEFAULT_RULES,
+        csv_format: CsvFormat = CsvFormat(),
     ):
         super().__init__(feed, folder)
         self.objects = objects
         self.warehouse = warehouse
         self.rules = rules
+        self.csv_format = csv_format
         self.statuses = AppendLog(self.spark, f"{folder}/statuses", STATUS_SCHEMA)
         self.launches = AppendLog(self.spark, f"{folder}/launches", LAUNCH_REQUEST_SCHEMA)
         self.tables = UpsertTable(self.spark, f"{folder}/tables", HELD_LOAD_SCHEMA, TABLE)
@@ -66,8 +69,10 @@ class Router(StreamJob):
             "precedence",
             *(F.when(is_arrival(), F.col(name)).alias(name) for name in ("route", *TABLE)),
         )
-        loads = load_objects(requests, self.objects, self.warehouse, held=self.tables.read())
-        self.tables.upsert(loads.replaced, batch_id)
+        held = self.tables.read()
+        loads = load_objects(requests, self.objects, self.warehouse, held, self.csv_format)
+        if loads.n_replaced:
+            self.tables.upsert(loads.replaced, batch_id)
 
         route = F.col("route")
         run_name = names.run_name(F.lit("encode"), F.col("precedence.at"))

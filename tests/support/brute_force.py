@@ -33,7 +33,7 @@ def crc32c(content):
     return remainder ^ 0xFFFFFFFF
 
 
-def split_csv(text):
+def split_csv(text, delimiter=","):
     """The records of a text, read leniently, and whether it kept the quoting rule."""
     records, fields, field = [], [], ""
     state, is_sound = "start", True
@@ -42,7 +42,7 @@ def split_csv(text):
             state, field = ("closed", field) if token == '"' else (state, field + token)
         elif token == '"' and state in ("start", "closed"):
             state, field = "quoted", field + ('"' if state == "closed" else "")
-        elif token == ",":
+        elif token == delimiter:
             state, fields, field = "start", [*fields, field], ""
         elif token in ("\n", "\r\n", None):
             is_sound &= state != "quoted"
@@ -55,11 +55,11 @@ def split_csv(text):
     return records, is_sound
 
 
-def read_csv(content):
+def read_csv(content, encoding="utf-8-sig", delimiter=","):
     if content is None:
         return Csv("unreadable", [], [])
     try:
-        records, is_sound = split_csv(content.decode("utf-8-sig"))
+        records, is_sound = split_csv(content.decode(encoding), delimiter)
     except UnicodeDecodeError:
         return Csv("encoding", [], [])
     if not records:
@@ -69,6 +69,16 @@ def read_csv(content):
     return Csv("quoting" if not is_sound else "width" if uneven else None, header, rows)
 
 
+def read_any_dialect(content):
+    encoding = "latin-1" if read_csv(content).fault == "encoding" else "utf-8-sig"
+    outside_quotes = "q".join(content.decode(encoding).split('"')[::2])
+    first = next(filter(None, re.split(r"\r?\n", outside_quotes)), "")
+    file = read_csv(content, encoding, max(",;\t|", key=first.count))
+    if any(typed_column([field])[0] != "string" for field in file.header):
+        return Csv(file.fault, [None] * len(file.header), [file.header, *file.rows])
+    return file
+
+
 def read_parquet(content):
     try:
         return pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)

@@ -35,6 +35,14 @@ def plan_of(frame):
     return text.getvalue()
 
 
+def count_jobs(spark, work):
+    """How many Spark jobs ``work`` starts, in any thread."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    work()
+    return scheduler.numTotalJobs() - before
+
+
 def assert_rows(frame, expected):
     _assert_same(rows_of(frame), expected)
 

@@ -89,9 +89,9 @@ OBJECT_NAMES = [
 BUCKETS = ["central", "central", "central-2", "Site 1", ".dot/slash"]
 
 
-def parquet_bytes(columns):
+def parquet_bytes(columns, **options):
     sink = pa.BufferOutputStream()
-    pq.write_table(pa.table(columns), sink)
+    pq.write_table(pa.table(columns), sink, **options)
     return sink.getvalue().to_pybytes()
 
 

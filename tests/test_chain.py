@@ -14,18 +14,18 @@ from tests.support.compare import assert_rows
 from tests.support.files import deliver, read_files, sources_of, write_export, write_files
 from tests.support.odd_tables import START, close_events, envelope, parquet_bytes
 
-BY_SIZE = pytest.mark.parametrize("inline_bytes", [0, 10**6], ids=["large", "small"])
+BY_SIZE = pytest.mark.parametrize("piece_bytes", [1, 10**6], ids=["large", "small"])
 
 pytestmark = pytest.mark.usefixtures("warehouse")
 
 
-def new_chain(spark, tmp_path, inline_bytes=10**6):
+def new_chain(spark, tmp_path, piece_bytes=10**6):
     folder = f"{tmp_path}/chain"
-    return DeliveryChain(spark, folder, category_columns=["kind"], inline_bytes=inline_bytes)
+    return DeliveryChain(spark, folder, category_columns=["kind"], piece_bytes=piece_bytes)
 
 
 def result_file(*kinds):
-    return parquet_bytes({"text": kinds, "kind": kinds})
+    return parquet_bytes({"text": kinds, "kind": kinds}, row_group_size=1)
 
 
 def assert_encoded(spark, *kinds):
@@ -34,13 +34,13 @@ def assert_encoded(spark, *kinds):
 
 @BY_SIZE
 def test_a_chain_stopped_after_every_step_ends_the_same(
-    spark, tmp_path, despite_stops, inline_bytes
+    spark, tmp_path, despite_stops, piece_bytes
 ):
     files = {"result.parquet": result_file("b", "a"), "t.csv": b"x\n1\n"}
     sources, run = sources_of(spark, tmp_path, files), Run()
 
     def resume():
-        chain = new_chain(spark, tmp_path, inline_bytes)
+        chain = new_chain(spark, tmp_path, piece_bytes)
         chain.land_sources(sources, run)
         chain.drain()
         return chain
@@ -58,10 +58,10 @@ def test_a_chain_stopped_after_every_step_ends_the_same(
 
 
 @BY_SIZE
-def test_the_latest_result_file_that_can_be_encoded_wins(spark, tmp_path, inline_bytes):
+def test_the_latest_result_file_that_can_be_encoded_wins(spark, tmp_path, piece_bytes):
     # The last two files are made unusable for the test.
     contents = [result_file("old"), result_file("good"), result_file(*"abcdefghijklmnop"), b"cut"]
-    chain = new_chain(spark, tmp_path, inline_bytes)
+    chain = new_chain(spark, tmp_path, piece_bytes)
     landed = chain.land_sources(
         sources_of(spark, tmp_path, *({"result.parquet": c} for c in contents))
     )
@@ -83,6 +83,20 @@ def test_the_latest_result_file_that_can_be_encoded_wins(spark, tmp_path, inline
     assert_encoded(spark, "good")
 
 
+def test_the_output_holds_the_newest_rows_whatever_the_sizes_before(spark, tmp_path):
+    chain = new_chain(spark, tmp_path, piece_bytes=1)
+    write_files(tmp_path / "chain/buckets", {f"central/{ENCODED_OBJECT}": result_file("old")})
+    for kinds in ("abc", "d", "ef"):
+        delivered = {"result.parquet": result_file(*kinds)}
+        chain.land_sources(sources_of(spark, tmp_path / kinds, delivered))
+        chain.drain()
+        assert_encoded(spark, *kinds)
+        output = spark.read.parquet(chain.store.path("central", ENCODED_OBJECT))
+        assert_rows(output, enumerate(kinds))
+    parts = [f"{ENCODED_OBJECT}/part-0000{number}.parquet" for number in (0, 1)]
+    assert_rows(chain.store.inventory().select("object_name"), zip([RESULT_OBJECT, *parts]))
+
+
 def test_stages_running_side_by_side_feed_each_other(spark, tmp_path):
     chain = new_chain(spark, tmp_path)
     deliver(tmp_path / "events", close_events((2, "d.csv", b"x\n2\n")))
@@ -114,6 +128,7 @@ def test_commands_carry_files_through_to_tables(spark, tmp_path, capsys):
     assert capsys.readouterr().out.endswith("0 files written, 0 failed\n")
     assert main(["daily", root, f"{tmp_path}/sources"], spark) == 0
     assert main(["watch", root, inbox, "central", "--settle-seconds", "0"], spark) == 0
+    assert '{"released": "b.csv", "size_bytes": 4, "md5": "' in capsys.readouterr().out
     assert main(["watch", root, f"{tmp_path}/absent", "central", "--host", "gone"], spark) == 1
     assert main(["route", root], spark) == 0
     assert [spark.table(name).first().x for name in ("`in`.a", "sftp.b", "raw.c")] == [1, 2, 3]

@@ -8,17 +8,17 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.errors import MalformedCsvError
 from quayside.functions.csv_text import unescape
 from quayside.operators import csv_files
 from quayside.operators.csv_dialect import DELIMITERS, detect_dialects, standardize
 from quayside.operators.csv_lines import usable_names
+from quayside.plans.loading import load_file, load_objects
 from quayside.queries.csv_files import detect_csv_dialect
-from quayside.sources.large_csv import read_csv
+from quayside.sources.buckets import BucketStore
 from quayside.sources.tables import small_table
 from tests.support import brute_force
 from tests.support.compare import assert_rows, plan_of, table_rows
-from tests.support.files import write_files
+from tests.support.files import requests_for, write_files
 from tests.support.odd_tables import CSV_FILES
 
 SHORT_TEXTS = [
@@ -87,28 +87,32 @@ def test_empty_and_repeated_header_names_become_usable():
 
 
 @pytest.mark.parametrize("name", ["plain.csv", "_hidden [1].csv"])
-def test_records_are_put_together_across_splits(spark, tmp_path, settings, name):
-    settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
+def test_records_are_put_together_across_pieces(warehouse, tmp_path, name):
     source = random.Random(1)
     pieces = ["x", '"', ",", "\n", "\r\n", "\n\n", "é", "\r"]
     notes = ["".join(source.choices(pieces, k=source.choice([0, 3, 9, 900]))) for _ in range(60)]
     content = b"\xef\xbb\xbf" + written([("id", "two\nlines"), *enumerate(notes)])
-    table = read_csv(spark, f"{write_files(tmp_path, {name: content})}/{name}")
+    path = f"{write_files(tmp_path, {name: content})}/{name}"
+    assert load_file(path, "raw/t.csv", warehouse, piece_bytes=700).error is None
+    table = warehouse.table("raw", "t")
     assert table.dtypes == [("id", "bigint"), ("two\nlines", "string")]
     assert_rows(table, [(number, note or None) for number, note in enumerate(notes)])
 
 
-@pytest.mark.parametrize("content", [*CSV_FILES, b'a\nx"y\n1\n2\nx"y\n'])
-def test_a_large_file_is_read_as_a_small_one_is(spark, tmp_path, content):
-    path = f"{write_files(tmp_path, {'file.csv': content})}/file.csv"
-    file = brute_force.read_csv(content)
-    if file.fault:
-        with pytest.raises(MalformedCsvError, match=file.fault):
-            read_csv(spark, path)
-    else:
-        table = read_csv(spark, path)
-        assert table.columns == usable_names(file.header)
-        assert_rows(table, brute_force.typed_rows(file))
+def test_a_large_file_is_read_as_a_small_one_is(spark, warehouse, tmp_path):
+    contents = dict(enumerate([*CSV_FILES, b'a\nx"y\n1\n2\nx"y\n']))
+    root = write_files(tmp_path / "in", {f"b/raw/{no}.csv": each for no, each in contents.items()})
+    requests = requests_for(spark, *(("b", f"raw/{no}.csv") for no in contents))
+    loads = load_objects(requests, BucketStore(spark, root, piece_bytes=9), warehouse)
+    for outcome in loads.outcomes.collect():
+        file = brute_force.read_csv(contents.pop(int(outcome.table_name)))
+        if file.fault:
+            assert file.fault in outcome.error
+        else:
+            table = warehouse.table("raw", outcome.table_name)
+            assert table.columns == usable_names(file.header)
+            assert_rows(table, brute_force.typed_rows(file))
+    assert not contents
 
 
 def test_every_dialect_is_recognised_and_undone(spark):
@@ -174,5 +178,7 @@ def test_detected_dialects_keep_good_files_and_rescue_others(spark, data_dir):
         if not file.fault and len(file.header) > 1:
             assert (row.delimiter, row.column_count, row.consistency) == (",", len(file.header), 1)
             assert row.row_count == len(file.rows) + (not row.has_header)
+        if file.fault == "quoting" and row.delimiter == ",":
+            assert (row.fault, row.row_count) == ("quoting", None)
         rescued += bool(file.fault) and not row.fault
     assert rescued

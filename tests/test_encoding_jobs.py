@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from quayside.errors import MissingColumnsError, OverLimitError
 from quayside.lab import CATEGORY_COLUMNS
-from quayside.operators.parquet_files import encode_each
 from quayside.plans.encoding import encode_export, encode_folder, export_json_lines
 from quayside.plans.label_upkeep import publish_mapping
+from quayside.plans.pattern_encoding import encode_pattern
 from quayside.queries import deliveries, exports
 from quayside.sources.outputs import REPLACED_FOLDER, write_parquet
 from quayside.sources.tables import small_table
-from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tests.support.files import read_files, write_export
 
@@ -107,12 +106,12 @@ def test_a_folder_is_encoded_table_by_table(spark, tmp_path):
 
 
 @pytest.mark.parametrize("columns", [None, CATEGORY_COLUMNS])
-def test_a_small_file_is_encoded_as_a_large_one_is(spark, odd_dir, tmp_path, columns):
+def test_encoding_by_pieces_equals_encoding_a_data_frame(spark, odd_dir, tmp_path, columns):
     path = tmp_path / "export.parquet"
-    pq.write_table(pq.read_table(f"{odd_dir}/lab_results.parquet"), path)
+    pq.write_table(pq.read_table(f"{odd_dir}/lab_results.parquet"), path, row_group_size=100)
     by_cluster = encode_export(spark, str(path), str(tmp_path), columns=columns).rows
-    files = small_table(spark, [(path.read_bytes(),)], "file_bytes binary")
-    in_task = brute_force.read_parquet(encode_each(files, columns).first().file_bytes)
+    encode_pattern(spark, str(path), f"{tmp_path}/pieces", columns=columns)
+    in_task = pq.read_table(tmp_path / "pieces/encoded.parquet")
     assert in_task.column_names == by_cluster.columns
     assert_rows(by_cluster, in_task.to_pylist())
 

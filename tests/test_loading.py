@@ -1,14 +1,12 @@
 """The damaged files here are made up for the tests."""
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import date
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.errors import describe_bad_input
-from quayside.functions.precedence import PRECEDENCE_TYPE
-from quayside.operators.routing import ENCODED_OBJECT, with_routes
+from quayside.operators.routing import ENCODED_OBJECT
 from quayside.plans.csv_tables import load_line_files
 from quayside.plans.loading import load_file, load_objects
 from quayside.sources.buckets import BucketStore
@@ -17,18 +15,10 @@ from quayside.sources.versions import VersionTable, live_generations
 from quayside.sources.warehouse import catalog_name
 from quayside.workspace import materialize
 from tests.support.compare import assert_rows, plan_of
-from tests.support.files import write_files
+from tests.support.files import requests_for, write_files
 from tests.support.odd_tables import parquet_bytes
 
 
-def requests_for(spark, *objects):
-    start = datetime(2026, 3, 1, tzinfo=timezone.utc)
-    rows = [(*name, None, (start + timedelta(hours=no), "")) for no, name in enumerate(objects)]
-    names = "bucket_name string, object_name string, version_id string"
-    schema = f"{names}, precedence {PRECEDENCE_TYPE}"
-    return with_routes(small_table(spark, rows, schema))
-
-
 def test_a_load_replaces_rows_and_schema_and_a_failed_one_nothing(warehouse, tmp_path):
     def load(content):
         path = f"{write_files(tmp_path, {'file': content})}/file"
@@ -38,7 +28,7 @@ def test_a_load_replaces_rows_and_schema_and_a_failed_one_nothing(warehouse, tmp
     assert_rows(warehouse.spark.table("raw.t"), [(1, date(2025, 5, 4), 'a "q",\nb', 7)])
     for flag in (b"false", b"true"):
         assert load(b"x,y\n1.5," + flag) is None
-    assert load(b"x,y\n1,2\n1,2,3\n") == "malformed CSV: width in line 3"
+    assert load(b"x,y\n1,2\n1,2,3\n") == "malformed CSV: width in data record 2"
     assert warehouse.spark.table("raw.t").dtypes == [("x", "double"), ("y", "boolean")]
     assert_rows(warehouse.spark.table("raw.t"), [(1.5, True)])
 
@@ -85,13 +75,33 @@ def test_someone_elses_managed_table_is_not_replaced(spark, warehouse, tmp_path)
     assert spark.table("raw.theirs").count() == 3
 
 
+@pytest.mark.parametrize("layout", ["USING csv", "USING parquet PARTITIONED BY (b)"])
+def test_a_table_of_another_layout_is_replaced_not_repointed(spark, warehouse, tmp_path, layout):
+    spark.sql("CREATE DATABASE raw")
+    spark.sql(f"CREATE TABLE raw.t (a bigint, b bigint) {layout} LOCATION '{tmp_path}/theirs'")
+    warehouse.replace("raw", "t", small_table(spark, [(1, 2), (3, 4)], "a bigint, b bigint"))
+    assert_rows(spark.table("raw.t"), [(1, 2), (3, 4)])
+    assert [table.name for table in spark.catalog.listTables("raw")] == ["t"]
+
+
+def test_a_failed_create_leaves_the_old_table(spark, warehouse, monkeypatch):
+    def fail(*_):
+        raise ConnectionError("the catalog is gone")
+
+    warehouse.replace("raw", "t", spark.range(3))
+    monkeypatch.setattr(spark.catalog, "createTable", fail)
+    with pytest.raises(ConnectionError):
+        warehouse.replace("raw", "t", spark.range(5).toDF("other"))
+    assert spark.table("raw.t").count() == 3
+
+
 def test_trouble_of_the_cluster_does_not_pass_for_a_bad_file():
     with pytest.raises(ConnectionError):
         describe_bad_input(ConnectionError("the cluster is gone"))
 
 
-@pytest.mark.parametrize("inline_bytes", [0, 12, 10**6], ids=["large", "mixed", "small"])
-def test_each_table_takes_its_last_good_object(spark, warehouse, tmp_path, inline_bytes):
+@pytest.mark.parametrize("piece_bytes", [1, 12, 10**6], ids=["large", "mixed", "small"])
+def test_each_table_takes_its_last_good_object(spark, warehouse, tmp_path, piece_bytes):
     whole = parquet_bytes({"id": list(range(500))})
     contents = {
         ("a", "raw/t.csv"): b"a\n1\n",
@@ -101,7 +111,7 @@ def test_each_table_takes_its_last_good_object(spark, warehouse, tmp_path, inlin
         ("b", ENCODED_OBJECT): whole[:4] + bytes(300) + whole[304:],
         ("c", ENCODED_OBJECT): whole[:-20],
     }
-    store = BucketStore(spark, f"{tmp_path}/buckets", inline_bytes)
+    store = BucketStore(spark, f"{tmp_path}/buckets", piece_bytes)
     write_files(tmp_path / "buckets", {"/".join(name): data for name, data in contents.items()})
     loads = load_objects(requests_for(spark, *contents, ("d", "raw/t.csv")), store, warehouse)
     outcomes = loads.outcomes.orderBy("precedence").collect()
@@ -118,12 +128,7 @@ def test_no_name_or_content_stalls_the_loads(spark, warehouse, store, tmp_path):
         f"{dataset}/odd.csv": b"_metadata,slot,\0,\xc4\xb0,i\n1,2,3,4,5" for dataset in datasets
     }
     good["raw/wide.csv"] = b"\n".join([b",".join(b"%d" % number for number in range(600))] * 2)
-    unloadable = [
-        {"at": pa.array([1], pa.timestamp("ns"))},
-        {"clock": pa.array([1], pa.time64("us"))},
-        {"a": [1], "A": [2]},
-        {},
-    ]
+    unloadable = [{"nested": [{"a": 1, "A": 2}]}, {}]
     files = {f"b/{name}": content for name, content in good.items()}
     files |= {f"{no}/{ENCODED_OBJECT}": parquet_bytes(each) for no, each in enumerate(unloadable)}
     write_files(tmp_path / "buckets", files | {"b/raw/folder.csv/part": b"a\n1\n"})

@@ -235,7 +235,7 @@ def test_loading_each_live_object(spark, data_dir, query, suffix):
     for (bucket, name), version in live(data_dir).items():
         loader = SerialLoader()
         _, *table, row_count = loader.arrive(name, version)
-        if name.endswith(suffix) and all(table):
+        if name.endswith(suffix) and None not in table:
             load = loader.tables.get(tuple(table))
             expected.append(
                 (bucket, name, *table, bool(load), row_count, load and load.column_count)
