@@ -102,7 +102,7 @@ def most_frequent(table: DataFrame, limit: int, eligible: Column | None = None)
 def join_terms(
     uses: DataFrame, table: DataFrame, term: str, limit: int, eligible: Column | None = None
 ) -> DataFrame:
-    """Inner join with a stored table of terms: the ``most_frequent`` by broadcast, others by shuffle.
+    """Join with a stored table of terms: the ``most_frequent`` by broadcast, others by shuffle.
 
     Most uses, and all hot keys, are then served where they are.
     """

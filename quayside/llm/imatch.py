@@ -41,7 +41,7 @@ def fingerprint(
     shares: Sequence[float] = SUBSET_SHARES,
     broadcast_terms: int = 1 << 20,
 ) -> DataFrame:
-    """The columns in ``keep`` and ``signatures``: one per subset, null if it has no term of the text.
+    """The columns in ``keep`` and ``signatures``: one per subset, null if the text misses it.
 
     A text without any term of the lexicon, such as an empty one, gets a hash of the whole text as
     its first signature, so it matches only its exact copies. At most ``broadcast_terms`` terms are
@@ -59,8 +59,9 @@ def fingerprint(
     )
     rows = keyed(documents, carried(keep), F.xxhash64(whole_text()).alias("exact"))
     exact_only = F.array("exact", *[F.lit(None)] * (len(shares) - 1))
-    joined = rows.join(signed, DOCUMENT_KEY, "left")
-    return unpack(joined.withColumn("signatures", F.coalesce("signatures", exact_only)), "signatures")
+    signatures = F.coalesce("signatures", exact_only)
+    joined = rows.join(signed, DOCUMENT_KEY, "left").withColumn("signatures", signatures)
+    return unpack(joined, "signatures")
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:

@@ -29,7 +29,7 @@ _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_likelihoods`` has a row for each of the sorted ``languages`` and a column per bucket."""
+    """``log_likelihoods`` has a row per language, in sorted order, and a column per bucket."""
 
     languages: list[str]
     log_priors: np.ndarray
@@ -136,7 +136,8 @@ def _fold(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts = offsets_of([len(text) for text in padded])[:-1]
 
     occurrences = np.bincount(points)
-    folded, is_letter = np.full(len(occurrences), _SPACE, np.uint32), np.zeros_like(occurrences, bool)
+    folded = np.full_like(occurrences, _SPACE, np.uint32)
+    is_letter = np.zeros_like(occurrences, bool)
     for point in np.flatnonzero(occurrences).tolist():
         category = unicodedata.category(chr(point))[0]
         if category in "LM":

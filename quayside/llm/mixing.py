@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.frames import WORD, carried, store, store_numbered, unpack, whole_text
-from quayside.llm.prefix_sums import running_sum
 from quayside.operators.keyed import lookup
+from quayside.operators.running_sums import running_sum
 
 # Sums of decimals do not depend on the order in which tasks add them.
 _COPIES_TYPE = "decimal(16,12)"
@@ -25,7 +25,7 @@ def word_count() -> Column:
 
 
 def cycle_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``: the pattern, repeated along the sources by code point, null last."""
+    """``source`` and ``weight``: the pattern, repeated over the sorted sources, null last."""
     sources = documents.select("source").distinct()
     ranked = running_sum(sources, [], [F.asc_nulls_last("source")], F.lit(1), "rank")
     turn = ((F.col("rank") - 1) % len(pattern)).cast("int")

@@ -40,7 +40,7 @@ _SPANS = """
 
 @dataclass(frozen=True)
 class PiiModel:
-    """Labeler ``accuracies`` by kind and labeler, and the classifier's hashed feature ``weights``."""
+    """``accuracies`` by kind and labeler, and the classifier's hashed feature ``weights``."""
 
     accuracies: np.ndarray
     weights: np.ndarray
@@ -66,8 +66,8 @@ def fit_pii_model(documents: DataFrame, max_examples: int = 50_000) -> PiiModel:
             for kind in range(len(KINDS))
         ]
     )
-    drawn = examples.drop("count").orderBy(F.xxhash64("kind", "votes", "traits")).limit(max_examples)
-    return PiiModel(accuracies, _train_classifier(drawn.collect(), accuracies))
+    drawn = examples.drop("count").orderBy(F.xxhash64("kind", "votes", "traits"))
+    return PiiModel(accuracies, _train_classifier(drawn.take(max_examples), accuracies))
 
 
 def estimate_accuracies(patterns: dict[tuple[int, ...], int]) -> np.ndarray:
@@ -101,7 +101,7 @@ def find_pii(documents: DataFrame, model: PiiModel, threshold: float = 0.6) -> D
 
 
 def redact_pii(documents: DataFrame, model: PiiModel, threshold: float = 0.6) -> DataFrame:
-    """Every row, with each span of ``find_pii`` in its text replaced by its kind, as in ``[EMAIL]``.
+    """Every row, with each span of ``find_pii`` replaced by its kind, as in ``[EMAIL]``.
 
     Spans that overlap become one. A text without spans, even a null one, stays as it is.
     """

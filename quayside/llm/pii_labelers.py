@@ -55,7 +55,7 @@ _USUAL_FORMS = {
     "name": re.compile(rf"(?:\w+ )?(?:{'|'.join(_TITLES)})\.? .+"),
 }
 
-# Gazetteers: common mail domains, given names, street words, and words of things that are no person.
+# Gazetteers: common mail domains, given names, street words, and words that name no person.
 _KNOWN_WORDS = {
     "email": set("com org net edu gov de fr es uk gmail outlook yahoo mail".split()),
     "name": set(

@@ -100,7 +100,7 @@ class Parser:
         parse = terminated(pc.rank(phrases, tiebreaker="dense").to_numpy(), n_phrases)
         order = np.argsort(np.argsort(suffix_array(parse))[offsets_of(n_phrases + 1)[:-1]])
 
-        padded = np.array(tails, f"S{self.length + 1}").view(np.uint8).reshape(len(tails), -1)[order]
+        padded = np.array(tails, f"S{self.length + 1}")[order, None].view(np.uint8)
         differs = padded[:-1] != padded[1:]
         differs[:, -1] = True
         sizes = np.diff(bounds)[order]

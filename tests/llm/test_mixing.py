@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm.mixing import mix_sources, plan_mix, word_count
-from quayside.llm.prefix_sums import running_sum
 from quayside.llm.queries import source_mix
+from quayside.operators.running_sums import running_sum
 from quayside.sources.tables import small_table
 from tests.llm.corpus import documents, odd_rows, words_of
 from tests.support.compare import assert_rows, rows_of, table_rows
@@ -34,7 +34,7 @@ def targets_of(sizes):
         left = Fraction(3, 2) * sum(sizes.values()) - sum(capped.values())
         open_weight = sum(weights[source] for source in sizes.keys() - capped)
         shares = {source: left * weights[source] / open_weight for source in sizes.keys() - capped}
-        over = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        over = {each: 2 * sizes[each] for each in shares if shares[each] > 2 * sizes[each]}
         if not over:
             return capped | shares
         capped |= over

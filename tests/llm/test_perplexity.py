@@ -43,7 +43,8 @@ class PlainKneserNey:
         return list(zip(*(tokens[skip:] for skip in range(self.order))))
 
     def probability(self, context, word):
-        lower = self.probability(context[1:], word) if context else 1 / (len(self.followers[()]) + 1)
+        uniform = 1 / (len(self.followers[()]) + 1)
+        lower = self.probability(context[1:], word) if context else uniform
         counts, discounts = self.followers.get(context), self.discounts[len(context)]
         if not counts:
             return lower
