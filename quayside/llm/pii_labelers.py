@@ -36,7 +36,10 @@ _NAME = re.compile(
 )
 _PATTERNS_WITH_DIGITS = {
     "ip": re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
-    "phone": re.compile(r"(?<![\w+])(?:\(\d{2,4}\) ?|\d{3,4}[ .-])\d{3,4}[ .-]\d{4}(?!\d)"),
+    "card": re.compile(r"\b(?:[0-9]{16,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})\b"),
+    "phone": re.compile(
+        r"(?<![\w+])(?:\+\d{1,3} )?(?:\(\d{2,4}\) ?|\d{3,4}[ .-])\d{3,4}[ .-]\d{4}(?!\d)"
+    ),
     "ssn": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     "secret": re.compile(r"(?<![\w-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[\w-]{20,}", re.ASCII),
@@ -101,7 +104,7 @@ _COUNTER_CUES = set(
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _NOT_DIGIT = re.compile(r"[^0-9]")
-_NUMBER_BEFORE, _NUMBER_AFTER = re.compile(r"\d[ .,-]?\Z"), re.compile(r"[ .,-]?\d")
+_NUMBER_BEFORE, _NUMBER_AFTER = re.compile(r"\d([ .-])\Z"), re.compile(r"([ .-])\d")
 
 
 class Candidate(NamedTuple):
@@ -121,7 +124,10 @@ class Candidate(NamedTuple):
 
 def propose(text: str) -> Iterator[Candidate]:
     """The base spans of a text, and every other span that might be personal data."""
-    for kind, start, end, is_base in _spans(text):
+    found: dict[tuple[str, int, int], bool] = {}
+    for *span, is_base in _spans(text):
+        found.setdefault(tuple(span), is_base)
+    for (kind, start, end), is_base in found.items():
         before, after = text[max(0, start - _CONTEXT_CHARS) : start], text[end : end + 2]
         yield Candidate(kind, start, end, is_base, text[start:end], before, after)
 
@@ -169,9 +175,10 @@ def counter_cue(span: Candidate) -> int:
 
 
 def inside_number(span: Candidate) -> int:
-    """Against digits that are only a part of a longer number."""
-    goes_back = span.value[0].isdigit() and _NUMBER_BEFORE.search(span.before)
-    return -int(bool(goes_back or span.value[-1].isdigit() and _NUMBER_AFTER.match(span.after)))
+    """Against digits that go on, beyond the span, with the separator that it ends on."""
+    separator = span.value.rstrip(string.digits)[-1:]
+    neighbours = _NUMBER_BEFORE.search(span.before), _NUMBER_AFTER.match(span.after)
+    return -int(any(found and found[1] == separator for found in neighbours))
 
 
 # Each labeler, and the accuracy that it is believed to have before any text is seen.

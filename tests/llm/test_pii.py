@@ -101,7 +101,10 @@ def test_personal_data_is_found_and_look_alikes_are_not(spark):
 
 
 def test_redaction_merges_overlaps_and_leaves_other_texts_alone(spark):
-    changed = {"a 10.0.0.1@example.org b +12025550143": "a [EMAIL] b [PHONE]"}
+    changed = {
+        "a 10.0.0.1@example.org b +12025550143": "a [EMAIL] b [PHONE]",
+        "run together: +1 (202) 555-0143 4111111111111111": "run together: [PHONE] [CARD]",
+    }
     rows = [*odd_rows(500), *enumerate([*changed, *HARMLESS])]
     table = documents(spark, rows)
     redacted = redact_pii(table, fit_pii_model(table))
