@@ -40,6 +40,7 @@ from quayside.sources.tables import small_table
 
 _BROADCAST_WORD_BYTES = 32
 _WORDS_AT_ONCE = 1 << 20
+_IDS_PER_ROW = 8
 _GAP = -1
 
 
@@ -103,12 +104,19 @@ def decode(encoded: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_
     vocabulary is broadcast, so a row's pieces stay together and in order, and nothing is shuffled.
     """
     vocabulary = Tokenizer.from_str(_read_definition(tokenizer_path)).get_vocab()
-    pieces = small_table(encoded.sparkSession, vocabulary.items(), "piece string, id int")
+    pieces = store(small_table(encoded.sparkSession, vocabulary.items(), "piece string, id int"))
     rows = with_costly_column(encoded.select(carried(keep), "ids"), "carried", F.col("carried"))
-    tokens = rows.select("carried", F.posexplode_outer("ids").alias("position", "id"))
-    opens_row = F.coalesce("position", F.lit(0)) == 0
-    joined = tokens.join(F.broadcast(pieces), "id", "left").select(
-        F.when(opens_row, F.col("carried")).alias("carried"), F.col("piece").alias("decoded")
+    # A row costs more than a join does, so each row takes a few ids through a join apiece.
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size("ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
+    runs = F.transform(starts, lambda start: F.slice("ids", start, _IDS_PER_ROW))
+    tokens = rows.select("carried", F.posexplode(runs).alias("position", "run"))
+    names = [f"piece_{slot}" for slot in range(_IDS_PER_ROW)]
+    for slot, name in enumerate(names):
+        with_id = tokens.withColumn("id", F.get("run", slot))
+        tokens = with_id.join(F.broadcast(pieces.toDF(name, "id")), "id", "left")
+    joined = tokens.select(
+        F.when(F.col("position") == 0, F.col("carried")).alias("carried"),
+        F.concat_ws(" ", *names).alias("decoded"),
     )
     return unpack(joined.mapInArrow(_join_pieces, joined.schema), "decoded")
 
@@ -183,7 +191,7 @@ def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _merge_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
     rows, pieces = batch.columns
     openings = pc.indices_nonzero(rows.is_valid()).to_numpy().astype(np.int64)
-    n_before = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))
-    runs = as_lists(pieces.drop_null(), n_before[np.append(openings, len(batch))])
+    is_filled = pc.binary_length(pieces).to_numpy() > 0
+    runs = as_lists(pieces.filter(is_filled), offsets_of(is_filled)[np.append(openings, len(batch))])
     texts = pc.binary_join(runs, pa.scalar(" ", pieces.type))
     return pa.record_batch([rows.take(openings), texts], schema=batch.schema)
