@@ -39,7 +39,7 @@ from quayside.llm.frames import (
 from quayside.sources.tables import small_table
 
 _BROADCAST_WORD_BYTES = 32
-_WORDS_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 8 << 20
 _IDS_PER_ROW = 8
 _GAP = -1
 
@@ -47,7 +47,7 @@ _GAP = -1
 def word_table(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Each distinct ``word`` between ASCII white space, its ``count`` and its token ``ids``."""
     definition = documents.sparkSession.sparkContext.broadcast(_read_definition(tokenizer_path))
-    counts = documents.select(F.explode(_words()).alias("word")).groupBy("word").count()
+    counts = documents.select(F.explode(split_words(_text())).alias("word")).groupBy("word").count()
     schema = "word string, count long, ids array<int>"
     return store(counts.mapInArrow(partial(_encode_words, definition), schema))
 
@@ -74,12 +74,12 @@ def encode(
     )
 
     drafts = annotate(
-        keyed(documents, carried(keep), _words().alias("words")),
+        keyed(documents, carried(keep), _text().alias("text")),
         partial(_draft, frequent_words),
-        ["words"],
+        ["text"],
         "draft binary, gaps array<struct<position: int, word: string>>",
-        drop=["words"],
-        slice_size=_WORDS_AT_ONCE,
+        drop=["text"],
+        slice_size=_BYTES_AT_ONCE,
     )
     found = (
         drafts.select(*DOCUMENT_KEY, F.inline("gaps"))
@@ -121,8 +121,8 @@ def decode(encoded: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_
     return unpack(joined.mapInArrow(_join_pieces, joined.schema), "decoded")
 
 
-def _words() -> Column:
-    return split_words(F.make_valid_utf8(whole_text()))
+def _text() -> Column:
+    return F.make_valid_utf8(whole_text())
 
 
 def _read_definition(path: str) -> str:
@@ -146,9 +146,12 @@ def _encode_words(
         yield batch.append_column("ids", ids)
 
 
-def _draft(frequent_words: Broadcast, texts: pa.ListArray) -> list:
+def _draft(frequent_words: Broadcast, texts: pa.Array) -> list:
     """Each text as the row numbers of its frequent words, and the other words with positions."""
-    words, bounds = texts.flatten(), offsets_of(texts.value_lengths())
+    split = pc.ascii_split_whitespace(texts)
+    is_word = pc.binary_length(split.flatten()).to_numpy() > 0
+    words = split.flatten().filter(is_word)
+    bounds = offsets_of(is_word)[offsets_of(split.value_lengths())]
     numbers = pc.index_in(words, frequent_words.value).fill_null(_GAP).to_numpy().astype("<i4")
     # Bytes of like significance compress well together.
     planes = numbers.view(np.uint8).reshape(-1, 4).T
