@@ -28,6 +28,7 @@ from quayside.llm.frames import (
     annotate,
     as_lists,
     carried,
+    interim_steps,
     keyed,
     most_frequent,
     offsets_of,
@@ -81,14 +82,13 @@ def encode(
         drop=["text"],
         slice_size=_BYTES_AT_ONCE,
     )
-    found = (
-        drafts.select(*DOCUMENT_KEY, F.inline("gaps"))
-        .join(table.where(~is_frequent), "word")
-        .groupBy(DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("fillings"))
-    )
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+    with interim_steps(documents.sparkSession) as store_result:
+        gaps = drafts.select(*DOCUMENT_KEY, F.inline("gaps"))
+        answers = store(gaps.join(table.where(~is_frequent), "word").drop("word", "count"))
+        found = store_result(answers.groupBy(DOCUMENT_KEY).agg(in_order.alias("fillings")))
     filled = annotate(
-        drafts.drop("gaps").join(store(found), DOCUMENT_KEY, "left"),
+        drafts.drop("gaps").join(found, DOCUMENT_KEY, "left"),
         partial(_fill, frequent_ids),
         ["draft", "fillings"],
         "ids array<int>",
