@@ -12,7 +12,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.errors import describe_bad_input
+from quayside.errors import describe_bad_input, is_about_foreign_type
 from quayside.functions.names import DEFAULT_PREFIX
 from quayside.lab import CATEGORY_COLUMNS
 from quayside.operators.csv_pieces import CsvFormat
@@ -22,6 +22,7 @@ from quayside.operators.parquet_files import read_schema
 from quayside.plans import bucket_history, csv_tables, encoding, ingest, loading
 from quayside.plans.pattern_encoding import encode_pattern
 from quayside.session import build_session
+from quayside.sources import folders
 from quayside.sources.buckets import BucketStore
 from quayside.sources.outputs import DEFAULT_CODEC
 from quayside.sources.sftp import SftpAccess, with_sftp_directory
@@ -98,16 +99,23 @@ def _route(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _encode(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Write an export with integer category codes to RESULT_FOLDER/encoded.parquet."""
-    encoded = encoding.encode_export(
-        spark,
-        options.input,
-        options.result_folder,
-        template_path=options.template,
-        columns=None if options.detect else options.columns,
-        limit=options.limit,
-        codec=options.codec,
-        single_file=options.single_file,
-    )
+    try:
+        encoded = encoding.encode_export(
+            spark,
+            options.input,
+            options.result_folder,
+            template_path=options.template,
+            columns=None if options.detect else options.columns,
+            limit=options.limit,
+            codec=options.codec,
+            single_file=options.single_file,
+        )
+    except Exception as error:
+        if options.single_file or not is_about_foreign_type(error):
+            raise
+        is_folder = folders.is_folder(spark, options.input)
+        options.pattern = f"{options.input}/*.parquet" if is_folder else options.input
+        return _encode_files(spark, options)
     print(f"encoded {len(encoded.mapping.columns)} columns into {encoded.path}")
     return True
 

@@ -11,9 +11,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 # The conditions under which Spark gives up on a Parquet file's content.
+_FOREIGN_TYPE = "PARQUET_TYPE|UNSUPPORTED_(DATA|TIME)_?TYPE"
 _UNREADABLE = re.compile(
-    r"\[(FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER_SCHEMA|PARQUET_TYPE"
-    r"|PATH_NOT_FOUND|COLUMN_ALREADY_EXISTS|EMPTY_SCHEMA|UNSUPPORTED_(DATA|TIME)_?TYPE).*"
+    r"\[(FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER_SCHEMA"
+    rf"|PATH_NOT_FOUND|COLUMN_ALREADY_EXISTS|EMPTY_SCHEMA|{_FOREIGN_TYPE}).*"
 )
 
 
@@ -44,6 +45,11 @@ class MalformedCsvError(RefusedError):
         super().__init__(f"malformed CSV: {fault}")
 
 
+def is_about_foreign_type(error: Exception) -> bool:
+    """Whether Spark gave up on a file because it lacks one of the file's types."""
+    return bool(re.search(rf"\[({_FOREIGN_TYPE})", str(error)))
+
+
 def describe_bad_input(error: Exception) -> str:
     """One line about an error that the input caused. Any other error is raised again."""
     if isinstance(error, RefusedError):

@@ -13,7 +13,7 @@ from quayside.operators.routing import ENCODED_OBJECT
 from quayside.plans.loading import NO_OBJECT, ObjectSource
 from quayside.sources.buckets import BucketStore
 from quayside.sources.files import carry_out
-from quayside.sources.versions import CONTENT, content_key
+from quayside.sources.versions import content_key, distinct_contents
 from quayside.workspace import materialize
 
 
@@ -34,7 +34,7 @@ def encode_result_files(
     """
     encoder = PieceEncoder(store.access, columns)
     keyed = requests.withColumn("file_key", content_key())
-    pieces = objects.cut_parquet(objects.locate(keyed.select("file_key", *CONTENT).distinct()))
+    pieces = objects.cut_parquet(objects.locate(distinct_contents(requests)))
     counted = materialize(encoder.count(objects.read_parquet(pieces)))
 
     too_many = F.lit(f"more than {encoder.limit} distinct values in: ")

@@ -30,9 +30,9 @@ from quayside.sources.buckets import BucketStore
 from quayside.sources.files import carry_out
 from quayside.sources.pieces import PIECE_BYTES, StoredFiles
 from quayside.sources.tables import small_table
-from quayside.sources.versions import CONTENT, VersionTable, content_key
+from quayside.sources.versions import CONTENT, VersionTable, content_key, distinct_contents
 from quayside.sources.warehouse import TABLE, Warehouse
-from quayside.workspace import materialize
+from quayside.workspace import materialize, materialize_by
 
 logger = logging.getLogger(__name__)
 
@@ -75,12 +75,14 @@ class Loads(NamedTuple):
     """``outcomes`` are the requests with ``row_count``, ``column_count`` and ``error``.
 
     Sound content also has a ``profile`` with its ``columns``, even if no table could take it.
-    ``replaced`` has a row of ``HELD_LOAD_SCHEMA`` for each of the ``n_replaced`` tables.
+    ``replaced`` has a row of ``HELD_LOAD_SCHEMA`` for each of the ``n_replaced`` tables, and
+    ``routes`` are those that occur among the requests.
     """
 
     outcomes: DataFrame
     replaced: DataFrame
     n_replaced: int
+    routes: set[str]
 
 
 def load_file(
@@ -128,17 +130,17 @@ def load_objects(
     A failed load changes nothing and stops no other. ``held`` lists what the tables hold now, so
     that a late request cannot undo a later one.
     """
-    requests = materialize(requests.withColumn("file_key", content_key()))
+    requests, routes = materialize_by(requests.withColumn("file_key", content_key()), "route")
     attempts = small_table(warehouse.spark, [], _ATTEMPT_SCHEMA)
     checked, n_replaced = attempts.select(*_FILE, *_FINDINGS, "schema", "error"), 0
-    routes = requests.where(F.col("route").isin(*LOADS)).select("route").distinct().collect()
-    if formats := [_Format(route, objects, requests, csv_format) for (route,) in routes]:
+    formats = [_Format(route, objects, requests, csv_format) for route in LOADS if route in routes]
+    if formats:
         checked = materialize(union_all([checked, *(each.check() for each in formats)]))
         claims = requests.where(has_table()).select(*TABLE, *CONTENT, "precedence", "file_key")
         good = lookup(claims, checked.where("error IS NULL"), ["file_key"], "inner")
         attempts, n_replaced = _replace_tables(winners(good, TABLE, held), formats, warehouse)
     outcomes = _outcomes(requests, checked, attempts)
-    return Loads(outcomes, attempts.where("error IS NULL"), n_replaced)
+    return Loads(outcomes, attempts.where("error IS NULL"), n_replaced, routes)
 
 
 class _Format:
@@ -150,8 +152,8 @@ class _Format:
         self.is_csv = route == LOAD_CSV
         self.access = objects.access
         self.csv_format = csv_format
-        wanted = requests.where(F.col("route") == route).select("file_key", *CONTENT).distinct()
-        files = objects.locate(wanted)
+        wanted = requests.where(F.col("route") == route)
+        files = objects.locate(distinct_contents(wanted))
         if self.is_csv:
             self.read, pieces = objects.read_csv, objects.cut_csv(files, csv_format.delimiters)
         else:

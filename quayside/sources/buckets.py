@@ -100,9 +100,8 @@ class BucketStore(StoredFiles):
             location, entry = files.find(bucket, name, version_id) or (None, None)
             return location, entry and entry.size_bytes
 
-        found = "location string, size_bytes bigint"
         return (
-            for_each_file(spread(wanted, *CONTENT), find, CONTENT, found)
+            for_each_file(wanted, find, CONTENT, "location string, size_bytes bigint")
             .where(F.col("location").isNotNull())
             .withColumn("generation", F.lit(None).cast("long"))
         )

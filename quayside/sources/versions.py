@@ -24,6 +24,11 @@ def content_key() -> Column:
     return F.to_json(F.array(*CONTENT))
 
 
+def distinct_contents(requests: DataFrame) -> DataFrame:
+    """Each requested content once, with its ``file_key``, dealt out over all workers."""
+    return spread(requests.select(content_key().alias("file_key"), *CONTENT), "file_key").distinct()
+
+
 def live_generations(versions: DataFrame) -> DataFrame:
     """The key of each live version, found without reading any content."""
     undeleted = F.when(F.col("deleted_at").isNull(), F.col("generation"))

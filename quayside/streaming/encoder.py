@@ -49,8 +49,6 @@ class EncoderService(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if not self.runs.has(batch_id):
-            if batch.isEmpty():
-                return
             self.runs.append(self._run(batch), batch_id)
         encoded = self.runs.read(batch_id).where(F.col("status") == ENCODED)
         outputs = encoded.select(

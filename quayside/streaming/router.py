@@ -75,9 +75,10 @@ class Router(StreamJob):
             self.tables.upsert(loads.replaced, batch_id)
 
         route = F.col("route")
-        run_name = names.run_name(F.lit("encode"), F.col("precedence.at"))
-        launches = loads.outcomes.where(route == ENCODE).withColumn("run_name", run_name)
-        self.launches.append(launches, batch_id)
+        if ENCODE in loads.routes:
+            run_name = names.run_name(F.lit("encode"), F.col("precedence.at"))
+            launches = loads.outcomes.where(route == ENCODE).withColumn("run_name", run_name)
+            self.launches.append(launches, batch_id)
 
         status = (
             F.when(~F.col("is_valid"), "invalid")

@@ -67,3 +67,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(folders.literal(path))
+
+
+def materialize_by(rows: DataFrame, name: str) -> tuple[DataFrame, set[str]]:
+    """Like ``materialize``, split by a column of a few plain words; also the words that occur."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.partitionBy(name).parquet(path)
+    words = {child.partition("=")[2] for child in folders.child_names(spark, path)} - {""}
+    return spark.read.schema(rows.schema).parquet(folders.literal(path)).select(rows.columns), words

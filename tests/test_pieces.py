@@ -183,9 +183,10 @@ def test_matching_files_get_one_mapping_and_bad_ones_are_listed(spark, tmp_path)
     assert_rows(spark.read.parquet(encoded.path), [(1, 1), (0, 2), (None, 3)])
 
 
-def test_encoding_keeps_types_that_spark_lacks(spark, tmp_path):
-    others = {name: values for name, (values, _) in FOREIGN_COLUMNS.items()}
+@pytest.mark.parametrize("names", [["clock"], list(FOREIGN_COLUMNS)])
+def test_encoding_keeps_types_that_spark_lacks(spark, tmp_path, names):
+    others = {name: FOREIGN_COLUMNS[name][0] for name in names}
     folder = write_files(tmp_path, {"r.parquet": parquet_bytes(others | {"kind": ["x"]})})
-    assert main(["encode-files", f"{folder}/r.parquet", f"{folder}/out", "--detect"], spark) == 0
+    assert main(["encode", f"{folder}/r.parquet", f"{folder}/out", "--detect"], spark) == 0
     assert pq.read_table(f"{folder}/out/encoded.parquet") == pa.table({"kind": [0]} | others)
     assert main(["encode-files", f"{folder}/*.none", f"{folder}/out"], spark) == 1
