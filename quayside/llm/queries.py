@@ -28,7 +28,7 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def token_digests(documents: DataFrame) -> DataFrame:
+def token_digests(documents: DataFrame, with_ids: bool = False) -> DataFrame:
     """Encode and decode each text; its token count, and digests of the ids and of the decoding."""
     tokenizer = tokenizer_file(WORD_TOKENIZER)
     encoded = bpe.encode(documents, tokenizer).withColumns(
@@ -37,7 +37,7 @@ def token_digests(documents: DataFrame) -> DataFrame:
             "ids_sha256": F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256),
         }
     )
-    keep = ["doc_id", "n_tokens", "ids_sha256"]
+    keep = ["doc_id", "n_tokens", "ids_sha256"] + ["ids"] * with_ids
     decoded = bpe.decode(encoded, tokenizer, keep)
     return decoded.select(*keep, F.sha2("decoded", 256).alias("decoded_sha256"))
 

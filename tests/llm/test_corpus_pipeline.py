@@ -40,8 +40,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     assert all(row.n_chars == len(row.text) for row in redacted)
     assert set(mixed) <= set(redacted) and set(Counter(mixed).values()) == {1, 2}
     tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
-    sizes = Counter((row.doc_id, len(tokenizer.encode(row.text))) for row in mixed)
-    assert Counter((row.doc_id, row.n_tokens) for row in encoded) == sizes
+    tokens = Counter((row.doc_id, *tokenizer.encode(row.text).ids) for row in mixed)
+    assert Counter((row.doc_id, *row.ids) for row in encoded) == tokens
 
 
 def test_a_corpus_that_is_rejected_whole(spark, folder_of):

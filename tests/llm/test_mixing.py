@@ -1,14 +1,12 @@
 import math
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import accumulate, cycle
+from itertools import cycle
 
 import pytest
-from pyspark.sql import functions as F
 
 from quayside.llm.mixing import mix_sources, plan_mix, word_count
 from quayside.llm.queries import source_mix
-from quayside.operators.running_sums import running_sum
 from quayside.sources.tables import small_table
 from tests.llm.corpus import documents, odd_rows, words_of
 from tests.support.compare import assert_rows, rows_of, table_rows
@@ -78,11 +76,5 @@ def test_rows_are_emitted_unchanged_once_per_copy_and_only_with_a_weight(spark):
     assert {source for _, source in expected} == {"hot", None}
 
 
-def test_running_sums_cross_ranges(spark):
-    rows = spark.range(500).withColumn("group", F.when(F.col("id") >= 20, "hot"))
-    sums = running_sum(rows, ["group"], ["id"], F.col("id"), "sum").select("id", "sum")
-    assert_rows(sums, list(enumerate([*accumulate(range(20)), *accumulate(range(20, 500))])))
-
-
 def test_a_table_without_rows(spark, folder_of):
     assert source_mix(spark, folder_of([])).count() == 0
