@@ -39,8 +39,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode and decode every row of the mix; its token count and digests."""
-    return token_digests(docs)
+    """Encode and decode every row of the mix: its token ``ids``, their count, and digests."""
+    return token_digests(docs, with_ids=True)
 
 
 STAGES = [
