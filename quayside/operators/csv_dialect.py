@@ -27,8 +27,8 @@ def detect_dialects(files: DataFrame) -> DataFrame:
     """Add ``encoding``, ``delimiter``, ``has_header``, ``column_count`` and ``consistency``.
 
     The delimiter is the one that gives the most records the same width, of two fields or more;
-    ``consistency`` is the share of records with that width. ``rows`` holds the fields so read, which
-    is a guess unless the file ``is_well_quoted``. A file without records has only an encoding.
+    ``consistency`` is the share of records with that width. ``rows`` holds the fields so read,
+    a guess unless the file ``is_well_quoted``. A file without records has only an encoding.
     """
     content, encoding = F.col("file_bytes"), F.col("encoding")
     text = F.when(encoding == UTF_8, F.make_valid_utf8(content.cast("string"))).otherwise(

@@ -5,7 +5,7 @@ simply a file of one piece. Where the cuts fall never changes a result.
 
 A Parquet piece is a run of row groups. A CSV piece is a run of whole records behind a copy of the
 file's first record. A line break ends a record exactly if an even number of quotes precede it, so
-each stretch is surveyed for both cases, and a running count of quotes picks the right one.
+each stretch is scanned for both cases, and a running count of quotes picks the right one.
 """
 
 import io
@@ -32,7 +32,7 @@ DAMAGE = (pa.ArrowException, OSError, ValueError)
 _MARK = BYTE_ORDER_MARK.encode()
 _QUOTE, _CR, _LF = b'"\r\n'
 _MARGIN = 8
-_SURVEY = "is_utf8 boolean, quotes bigint, cases array<struct<is_sound: boolean, cut: bigint>>"
+_FACTS = "is_utf8 boolean, quotes bigint, cases array<struct<is_sound: boolean, cut: bigint>>"
 
 
 class StoredFiles:
@@ -50,11 +50,11 @@ class StoredFiles:
         last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
         start = F.explode(F.sequence(F.lit(0), last_byte, F.lit(self.piece_bytes)))
         stretches = files.dropna(subset="size_bytes").withColumn("start", start)
-        surveyed = for_each_file(
+        scanned = for_each_file(
             spread(stretches, "file_key", "start"),
-            partial(_survey, self.access, self.piece_bytes, delimiters.encode()),
+            partial(_scan_stretch, self.access, self.piece_bytes, delimiters.encode()),
             ["location", "size_bytes", "start"],
-            _SURVEY,
+            _FACTS,
         )
         in_order = Window.partitionBy("file_key").orderBy("start")
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -66,7 +66,7 @@ class StoredFiles:
             "head_end": F.min("case.cut").over(whole),
         }
         return (
-            surveyed.withColumn("case", F.get("cases", (quotes_before % 2).cast("int")))
+            scanned.withColumn("case", F.get("cases", (quotes_before % 2).cast("int")))
             .withColumns(facts)
             .where("case.cut = head_end OR is_sound AND case.cut IS NOT NULL")
             .select(
@@ -139,7 +139,7 @@ def _spread(pieces: DataFrame) -> DataFrame:
     return spread(pieces, "file_key", "piece_no")
 
 
-def _survey(
+def _scan_stretch(
     access: FileAccess, length: int, delimiters: bytes, location: str, size: int, start: int
 ) -> tuple:
     """A stretch's facts, and for an even and an odd number of quotes before it: whether its quotes
