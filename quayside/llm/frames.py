@@ -148,6 +148,8 @@ def annotate(
                 arrays = batch.slice(start, end - start).columns
                 computed = map(_as_arrow, compute(*arrays[n_kept:]), added_types)
                 yield pa.record_batch([*arrays[:n_kept], *computed], names=result.names)
+        # Workers are reused, and would each hold on to the most that any task has needed.
+        pa.default_memory_pool().release_unused()
 
     given = rows.select(*map(column, kept.names), *inputs)
     given = given.toDF(*(f"c{i}" for i in range(n_kept + len(inputs))))
