@@ -40,6 +40,13 @@ def split_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def split_batch(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The same within a task: the words of some texts, and the offsets of each text among them."""
+    split = pc.ascii_split_whitespace(texts)
+    is_word = pc.binary_length(split.flatten()).to_numpy() > 0
+    return split.flatten().filter(is_word), offsets_of(is_word)[offsets_of(split.value_lengths())]
+
+
 def keyed(documents: DataFrame, *columns: Column | str) -> DataFrame:
     """Select ``columns`` and ``DOCUMENT_KEY``, by which parts of a text find their way back to it.
 

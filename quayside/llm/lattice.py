@@ -2,7 +2,8 @@
 
 A unigram model over an existing subword vocabulary gives each segmentation the product of its
 pieces' scores. No piece spans white space, so a text's lattice is a chain of word lattices. The
-forward recursion therefore runs once per distinct word, and a join sums the words of each text.
+forward recursion therefore runs once per distinct word. The results for frequent words are
+broadcast and summed where the texts lie; the other words are joined by a shuffle.
 """
 
 import string
@@ -14,20 +15,23 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.frames import (
-    DOCUMENT_KEY,
     annotate,
+    as_lists,
     carried,
-    join_terms,
-    keyed,
+    most_frequent,
     offsets_of,
     slices,
+    split_batch,
     split_words,
     store,
+    store_numbered,
     unpack,
     whole_text,
 )
@@ -37,7 +41,8 @@ END = "\n"
 
 _WORD_START = b" "
 _BROADCAST_WORD_BYTES = 32
-_SCORE_COLUMNS = ("n_tokens", "n_known", "base_score", "score")
+_BYTES_AT_ONCE = 8 << 20
+_SUMS = ("n_known", "base_score", "score")
 
 
 class PieceModel:
@@ -175,26 +180,50 @@ def score_documents(
     """
     counted = _spellings(documents).join(model.counts, "token", "left")
     scored = annotate(counted, partial(_log10_marginals, model.pieces), ["token"], "score double")
-    table = store(scored.drop("token"))
-
-    uses = keyed(documents, _words().alias("words")).select(
-        *DOCUMENT_KEY, F.explode("words").alias("word")
+    seen = F.coalesce("seen", F.lit(0))
+    table = store(
+        scored.select(
+            "word",
+            "count",
+            (seen > 0).cast("long").alias("n_known"),
+            F.log10((seen + 1) / (model.n_tokens + model.n_distinct + 1)).alias("base_score"),
+            "score",
+        )
     )
     is_short = F.octet_length("word") <= _BROADCAST_WORD_BYTES
-    add_one = (F.coalesce("seen", F.lit(0)) + 1) / (model.n_tokens + model.n_distinct + 1)
-    # Repeated rows share a key, and each brings one end token.
-    n_rows = F.count_if(F.col("word") == END)
-    sums = (
-        join_terms(uses, table, "word", broadcast_words, is_short)
-        .groupBy(DOCUMENT_KEY)
-        .agg(
-            (F.count("*") / n_rows).cast("long").alias("n_tokens"),
-            (F.count("seen") / n_rows).cast("long").alias("n_known"),
-            (F.sum(F.log10(add_one)) / n_rows).alias("base_score"),
-            (F.sum("score") / n_rows).alias("score"),
+    is_frequent = most_frequent(table, broadcast_words, is_short) | (F.col("word") == END)
+    frequent = table.where(is_frequent).toArrow().combine_chunks()
+    drafts = store_numbered(
+        annotate(
+            documents.select(carried(keep), whole_text().alias("text")),
+            partial(_sum_frequent, documents.sparkSession.sparkContext.broadcast(frequent)),
+            ["text"],
+            "n_tokens long, n_known long, base_score double, score double, rare array<string>",
+            drop=["text"],
+            slice_size=_BYTES_AT_ONCE,
         )
     )
-    return unpack(keyed(documents, carried(keep)).join(sums, DOCUMENT_KEY), *_SCORE_COLUMNS)
+    rare = drafts.select("row", F.explode("rare").alias("word")).join(table, "word")
+    sums = (
+        drafts.select("row", *_SUMS)
+        .union(rare.select("row", *_SUMS))
+        .groupBy("row")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+    )
+    return unpack(drafts.drop(*_SUMS).join(sums, "row"), "n_tokens", *_SUMS)
+
+
+def _sum_frequent(frequent: Broadcast, texts: pa.Array) -> list:
+    """Each text's number of tokens, the sums over its end and frequent words, and the rest."""
+    table, (words, bounds) = frequent.value, split_batch(texts)
+    numbers = pc.index_in(words, table["word"])
+    is_found = numbers.is_valid().to_numpy(zero_copy_only=False)
+    found_bounds = offsets_of(is_found)[bounds]
+    end = pc.index(table["word"], END).as_py()
+    tokens = np.insert(numbers.drop_null().to_numpy(), found_bounds[1:], end)
+    firsts = found_bounds[:-1] + np.arange(len(texts))
+    sums = (np.add.reduceat(table[name].to_numpy()[tokens], firsts) for name in _SUMS)
+    return [np.diff(bounds) + 1, *sums, as_lists(words.filter(~is_found), bounds - found_bounds)]
 
 
 def _words() -> Column:
