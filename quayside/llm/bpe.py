@@ -32,6 +32,7 @@ from quayside.llm.frames import (
     keyed,
     most_frequent,
     offsets_of,
+    split_batch,
     split_words,
     store,
     unpack,
@@ -148,10 +149,7 @@ def _encode_words(
 
 def _draft(frequent_words: Broadcast, texts: pa.Array) -> list:
     """Each text as the row numbers of its frequent words, and the other words with positions."""
-    split = pc.ascii_split_whitespace(texts)
-    is_word = pc.binary_length(split.flatten()).to_numpy() > 0
-    words = split.flatten().filter(is_word)
-    bounds = offsets_of(is_word)[offsets_of(split.value_lengths())]
+    words, bounds = split_batch(texts)
     numbers = pc.index_in(words, frequent_words.value).fill_null(_GAP).to_numpy().astype("<i4")
     # Bytes of like significance compress well together.
     planes = numbers.view(np.uint8).reshape(-1, 4).T
@@ -195,6 +193,6 @@ def _merge_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
     rows, pieces = batch.columns
     openings = pc.indices_nonzero(rows.is_valid()).to_numpy().astype(np.int64)
     is_filled = pc.binary_length(pieces).to_numpy() > 0
-    runs = as_lists(pieces.filter(is_filled), offsets_of(is_filled)[np.append(openings, len(batch))])
-    texts = pc.binary_join(runs, pa.scalar(" ", pieces.type))
+    bounds = offsets_of(is_filled)[np.append(openings, len(batch))]
+    texts = pc.binary_join(as_lists(pieces.filter(is_filled), bounds), pa.scalar(" ", pieces.type))
     return pa.record_batch([rows.take(openings), texts], schema=batch.schema)

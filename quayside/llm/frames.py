@@ -106,20 +106,6 @@ def most_frequent(table: DataFrame, limit: int, eligible: Column | None = None)
     return candidate & (level >= fitting[-1]) if fitting else F.lit(False)
 
 
-def join_terms(
-    uses: DataFrame, table: DataFrame, term: str, limit: int, eligible: Column | None = None
-) -> DataFrame:
-    """Join with a stored table of terms: the ``most_frequent`` by broadcast, others by shuffle.
-
-    Most uses, and all hot keys, are then served where they are.
-    """
-    is_hot = most_frequent(table, limit, eligible)
-    hot, cold = F.broadcast(table.where(is_hot)), table.where(~is_hot)
-    if cold.isEmpty():
-        return uses.join(hot, term)
-    return uses.join(hot, term).unionByName(uses.join(hot, term, "anti").join(cold, term))
-
-
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Bound the bytes of an Arrow batch, unless the session's owner has chosen a bound.
 

@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import bind
-from quayside.llm.frames import DOCUMENT_KEY, carried, join_terms, keyed, store, unpack, whole_text
+from quayside.llm.frames import (
+    DOCUMENT_KEY,
+    carried,
+    keyed,
+    most_frequent,
+    store,
+    unpack,
+    whole_text,
+)
 
 # The share of the lexicon in each subset.
 SUBSET_SHARES = (1.0, *[2 / 3] * 7, *[1 / 16] * 8, *[1 / 64] * 8, *[1 / 256] * 8)
@@ -51,7 +59,7 @@ def fingerprint(
         *DOCUMENT_KEY, F.explode("terms").alias("term")
     )
     signed = (
-        join_terms(uses, lexicon, "term", broadcast_terms)
+        _join_lexicon(uses, lexicon, broadcast_terms)
         .where("in_band")
         .groupBy(DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_set("term")).alias("terms"))
@@ -80,6 +88,16 @@ def _terms() -> Column:
     return F.array_distinct(F.transform(terms, lambda term: F.hash(term)))
 
 
+def _join_lexicon(uses: DataFrame, lexicon: DataFrame, limit: int) -> DataFrame:
+    """The most frequent terms, and so all hot keys, by broadcast; any others by a shuffle."""
+    is_hot = most_frequent(lexicon, limit)
+    hot, cold = F.broadcast(lexicon.where(is_hot)), lexicon.where(~is_hot)
+    found = uses.join(hot, "term")
+    if cold.isEmpty():
+        return found
+    return found.unionByName(uses.join(hot, "term", "anti").join(cold, "term"))
+
+
 def _signatures(terms: Column, shares: Sequence[float]) -> Column:
     """A term is in a subset if its hash, salted with the subset's number, is under a threshold."""
     thresholds = F.lit([int(share * 2**32) - 2**31 - 1 for share in shares])
