@@ -1,9 +1,9 @@
 """Removing every long string that occurs twice in a corpus, by prefix-free parsing.
 
 Every string of the minimum length contains a whole phrase, so only the surroundings of phrases that
-occur twice can repeat. Only those *contexts* (see ``prefix_free``) are cut out of the texts, and
-equal ones are merged: the more repetitive a corpus, the less there is to sort. The rest is put into
-suffix order one phrase's bucket at a time, where equal strings are neighbours.
+occur twice can repeat. Equal *contexts* (see ``prefix_free``) of such a phrase are merged by their
+digests, so the more repetitive a corpus, the less there is to sort. The rest are cut out of the
+texts and put into suffix order, one phrase's bucket at a time, where equal strings are neighbours.
 """
 
 from collections.abc import Iterator, Sequence
@@ -34,7 +34,7 @@ from quayside.llm.prefix_free import Parser
 from quayside.operators.keyed import lookup
 
 _PLACE = [*DOCUMENT_KEY, "begin"]
-_PHRASES = "phrases array<struct<phrase: long, begin: int, lead: int>>"
+_PHRASES = "phrases array<struct<phrase: long, digest: long, begin: int, lead: int, size: int>>"
 _VERDICTS = "id_key long, text_key long, begin int, first long, last long"
 _CONTEXTS_AT_ONCE = 2048
 
@@ -47,8 +47,8 @@ def remove_repeats(
 ) -> DataFrame:
     """The columns in ``keep``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
-    A byte of a text's UTF-8 form is removed if it lies in a string of ``min_bytes`` that also starts
-    elsewhere: in another row, even an equal one, or in the same text, even overlapping. All
+    A byte of a text's UTF-8 form is removed if it lies in a string of ``min_bytes`` that also
+    starts elsewhere: in another row, even an equal one, or in the same text, even overlapping. All
     occurrences go. Spans are the maximal removed runs, with the end excluded; they may cut through
     a character. A null, empty or short text loses nothing. A phrase with more than ``bucket_size``
     distinct contexts is split by string rather than sorted in one task, which changes no result.
@@ -76,7 +76,7 @@ def _find_repeats(texts: DataFrame, parser: Parser, bucket_size: int) -> DataFra
         (F.col("begin") + last + parser.length).alias("end"),
     )
     return (
-        contexts.join(_judge_unique_contexts(contexts, parser, bucket_size), _PLACE, "left")
+        contexts.join(_judge_unique(contexts, texts, parser, bucket_size), _PLACE, "left")
         .where(last >= 0)
         .groupBy(DOCUMENT_KEY)
         .agg(F.collect_set(span).alias("found"))
@@ -84,54 +84,45 @@ def _find_repeats(texts: DataFrame, parser: Parser, bucket_size: int) -> DataFra
 
 
 def _contexts_of_repeated_phrases(texts: DataFrame, parser: Parser) -> DataFrame:
-    """Phrases cross the network as hashes. A collision would only add contexts to compare."""
+    """Where each lies, with 64-bit hashes of its phrase and of itself in place of its bytes."""
     parsed = annotate(texts, partial(_parse, parser), ["text"], _PHRASES, drop=["text"])
     parse = parsed.select(*DOCUMENT_KEY, F.inline("phrases"))
     repeated = store(parse.groupBy("phrase").count().where("count > 1").select("phrase"))
-    places = (
-        parse.join(repeated, "phrase", "semi")
-        .groupBy(DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("begin", "lead", "phrase"))).alias("places"))
-    )
-    # Spark's substring would copy a whole text for each context that it cuts from it.
-    cut_out = annotate(
-        texts.join(store(places), DOCUMENT_KEY),
-        partial(_cut_contexts, parser.length),
-        ["text", "places"],
-        "context array<binary>",
-        drop=["text"],
-    )
-    return store(
-        cut_out.select(*DOCUMENT_KEY, F.inline(F.arrays_zip("places", "context")))
-        .select(*DOCUMENT_KEY, "places.*", "context")
-        .withColumn("size", F.octet_length("context"))
-        .where(F.col("size") >= parser.length)
-    )
+    return store(parse.where(F.col("size") >= parser.length).join(repeated, "phrase", "semi"))
 
 
-def _judge_unique_contexts(contexts: DataFrame, parser: Parser, bucket_size: int) -> DataFrame:
-    """For each context that occurs once: its place, and its ``first`` and ``last`` repeated offset."""
-    distinct = store(
-        contexts.groupBy("phrase", "lead", "context").agg(
-            (F.count("*") == 1).alias("is_unique"), *(F.min(name).alias(name) for name in _PLACE)
-        )
-    )
-    buckets = store(
+def _judge_unique(
+    contexts: DataFrame, texts: DataFrame, parser: Parser, bucket_size: int
+) -> DataFrame:
+    """For each context that occurs once: its place, and its first and last repeated offset."""
+    any_occurrence = (F.first(name).alias(name) for name in (*_PLACE, "lead", "size"))
+    is_unique = (F.count("*") == 1).alias("is_unique")
+    distinct = store(contexts.groupBy("phrase", "digest").agg(is_unique, *any_occurrence))
+    buckets = (
         distinct.groupBy("phrase")
         .agg((F.count("*") > bucket_size).alias("crowded"), F.bool_or("is_unique").alias("open"))
         .where("open")
     )
-    sorted_buckets = (
-        lookup(distinct, buckets.where("NOT crowded"), ["phrase"], "semi")
+    spelled = store(_with_bytes(lookup(distinct, buckets, ["phrase"], "inner"), texts))
+    verdicts = store(
+        spelled.where("NOT crowded")
         .groupBy("phrase")
         .agg(F.collect_list(F.struct("context", "lead", "is_unique", *_PLACE)).alias("members"))
         .mapInArrow(partial(_sort_buckets, parser), _VERDICTS)
     )
-    verdicts = store(sorted_buckets)
-    if buckets.where("crowded").isEmpty():
+    if (crowded := spelled.where("crowded")).isEmpty():
         return verdicts
-    crowded = lookup(distinct, buckets.where("crowded"), ["phrase"], "semi")
-    return verdicts.unionByName(_split_by_string(store(crowded), parser.length))
+    return verdicts.unionByName(_split_by_string(crowded, parser.length))
+
+
+def _with_bytes(contexts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``context``. Spark's own substring would copy a whole text for each one that it cuts."""
+    place = F.struct("begin", "size", "lead", "phrase", "is_unique", "crowded")
+    places = contexts.groupBy(DOCUMENT_KEY).agg(F.sort_array(F.collect_list(place)).alias("places"))
+    wanted = texts.join(store(places), DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY)
+    cut = annotate(wanted, _cut_contexts, ["text", "places"], "context array<binary>", ["text"])
+    paired = cut.select(*DOCUMENT_KEY, F.inline(F.arrays_zip("places", "context")))
+    return paired.select(*DOCUMENT_KEY, "places.*", "context")
 
 
 def _split_by_string(contexts: DataFrame, length: int) -> DataFrame:
@@ -152,27 +143,35 @@ def _split_by_string(contexts: DataFrame, length: int) -> DataFrame:
 
 
 def _parse(parser: Parser, texts: pa.Array) -> list:
-    """Each text's whole phrases: a hash, where the context begins, and the length of its lead."""
+    """Each text's whole phrases, each with the context that it opens the tail of."""
     data, bounds = b"".join(texts.to_pylist()), offsets_of(pc.binary_length(texts))
-    starts, owners = parser.triggers(data, bounds)
-    begins = np.maximum(np.append(-1, starts)[:-1] + 1, bounds[owners])
-    whole = np.flatnonzero(owners[:-1] == owners[1:])
-    extents = zip(starts[whole].tolist(), (starts[whole + 1] + parser.window).tolist())
-    hashes = np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in extents], np.uint64)
-    phrases = pa.StructArray.from_arrays(
-        [hashes.view(np.int64), (begins - bounds[owners])[whole], (starts - begins)[whole]],
-        ["phrase", "begin", "lead"],
-    )
-    return [as_lists(phrases, np.searchsorted(starts[whole], bounds))]
 
+    def hashes(lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        extents = zip(lows.tolist(), highs.tolist())
+        digests = [xxhash.xxh3_64_intdigest(data[low:high]) for low, high in extents]
+        return np.array(digests, np.uint64).view(np.int64)
 
-def _cut_contexts(length: int, texts: pa.Array, places: pa.ListArray) -> list:
+    triggers, owners = parser.triggers(data, bounds)
+    whole = np.flatnonzero(owners[:-1] == owners[1:])
+    starts, origins = triggers[whole], bounds[owners[whole]]
+    begins = np.maximum(np.append(-1, triggers)[whole] + 1, origins)
+    ends = np.minimum(starts + parser.length, bounds[owners[whole] + 1])
+    fields = {
+        "phrase": hashes(starts, triggers[whole + 1] + parser.window),
+        "digest": hashes(begins, ends),
+        "begin": begins - origins,
+        "lead": starts - begins,
+        "size": ends - begins,
+    }
+    return [as_lists(pa.record_batch(fields).to_struct_array(), np.searchsorted(starts, bounds))]
+
+
+def _cut_contexts(texts: pa.Array, places: pa.ListArray) -> list:
     data, counts = b"".join(texts.to_pylist()), places.value_lengths().to_numpy()
-    begins, leads = (places.flatten().field(name).to_numpy() for name in ("begin", "lead"))
+    begins, sizes = (places.flatten().field(name).to_numpy() for name in ("begin", "size"))
     starts = np.repeat(offsets_of(pc.binary_length(texts))[:-1], counts) + begins
-    text_ends = np.repeat(offsets_of(pc.binary_length(texts))[1:], counts)
-    extents = zip(starts.tolist(), np.minimum(starts + leads + length, text_ends).tolist())
-    return [as_lists(pa.array([data[a:b] for a, b in extents]), offsets_of(counts))]
+    contexts = [data[start : start + size] for start, size in zip(starts.tolist(), sizes.tolist())]
+    return [as_lists(pa.array(contexts), offsets_of(counts))]
 
 
 def _sort_buckets(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
