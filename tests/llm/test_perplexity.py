@@ -60,10 +60,14 @@ def test_the_plain_model_is_a_distribution_with_estimated_discounts():
     assert PlainKneserNey(TRUSTED, 3).discounts[1] != [0, 0.5, 1, 1.5]
 
 
-@pytest.mark.parametrize("order, shards, broadcast_ngrams", [(1, 1, 0), (3, 2, 300)])
+@pytest.mark.parametrize(
+    "order, shards, broadcast_ngrams", [(1, 1, 0), (2, 1, 50), (3, 2, 300), (4, 1, 10**6)]
+)
 def test_sharded_joins_equal_the_recursive_formula(spark, order, shards, broadcast_ngrams):
     plain = PlainKneserNey(TRUSTED, order)
     model = fit_kneser_ney(documents(spark, list(enumerate(TRUSTED))), order)
+    keys = model.weights.toArrow()["key"]
+    assert len(keys.unique()) == len(keys)
     rows = [*odd_rows(1000), (300, TRUSTED[0])]
     scored = score_perplexity(documents(spark, rows), model, ["text"], shards, broadcast_ngrams)
     assert scored.count() == len(rows)
