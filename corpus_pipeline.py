@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from quayside.llm.frames import store
 from quayside.llm.mixing import cycle_weights, mix_sources, word_count
 from quayside.llm.pii import fit_pii_model, redact_pii
-from quayside.llm.queries import SOURCE_WEIGHTS, token_digests
+from quayside.llm.queries import SOURCE_WEIGHTS, read_documents, token_digests
 from quayside.llm.repetition import drop_repetitive
 from quayside.llm.simhash import drop_near_duplicates
-from quayside.sources.tables import read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs

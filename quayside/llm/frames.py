@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from quayside.functions.columns import column, with_costly_column
+from quayside.operators.keyed import spread
 from quayside.session import default_settings
 from quayside.workspace import materialize, scratch_scope
 
@@ -47,6 +48,19 @@ def split_batch(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split.flatten().filter(is_word), offsets_of(is_word)[offsets_of(split.value_lengths())]
 
 
+def on_all_cores(documents: DataFrame) -> DataFrame:
+    """Deal out a stored table whose scan would leave most cores idle; any other is left as it is.
+
+    Spark cannot split a row group or a gzip file, and a text costs far more to process than to
+    move. A table of few files is probed for the tasks that get rows, which reads no column.
+    """
+    enough = documents.sparkSession.sparkContext.defaultParallelism / 2
+    busy_tasks = documents.select(F.spark_partition_id()).distinct()
+    if len(documents.inputFiles()) >= enough or busy_tasks.count() >= enough:
+        return documents
+    return spread(documents, "doc_id")
+
+
 def keyed(documents: DataFrame, *columns: Column | str) -> DataFrame:
     """Select ``columns`` and ``DOCUMENT_KEY``, by which parts of a text find their way back to it.
 

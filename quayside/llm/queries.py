@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import bpe
+from quayside.llm.frames import on_all_cores
 from quayside.llm.kneser_ney import fit_kneser_ney
 from quayside.llm.language_id import fit_language_model, identify_languages
 from quayside.llm.lattice import PieceModel, fit_lattice_model, score_documents
@@ -28,6 +29,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole table ``documents``, in enough tasks to keep the cluster busy."""
+    return on_all_cores(read_table(spark, sf_dir, "documents"))
+
+
 def token_digests(documents: DataFrame, with_ids: bool = False) -> DataFrame:
     """Encode and decode each text; its token count, and digests of the ids and of the decoding."""
     tokenizer = tokenizer_file(WORD_TOKENIZER)
@@ -44,26 +50,26 @@ def token_digests(documents: DataFrame, with_ids: bool = False) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's BPE token count, with digests of its ids and of their decoding."""
-    return token_digests(read_table(spark, sf_dir, "documents"))
+    return token_digests(read_documents(spark, sf_dir))
 
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the quarter marked ``held_out``."""
-    documents = read_table(spark, sf_dir, "documents").withColumn("held_out", _held_out(4))
+    documents = read_documents(spark, sf_dir).withColumn("held_out", _held_out(4))
     model = fit_language_model(documents.where("NOT held_out"))
     return identify_languages(documents.select("doc_id", "held_out", "text"), model).drop("text")
 
 
 def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's perplexity under a model of trusted text, and whether it is low enough."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = read_documents(spark, sf_dir)
     model = fit_kneser_ney(trusted_sample(documents, read_table(spark, sf_dir, "labels")))
     return threshold_by_language(score_perplexity(documents, model))
 
 
 def lattice_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability, by a model that never saw the seventh ``held_out``."""
-    documents = read_table(spark, sf_dir, "documents").withColumn("held_out", _held_out(7))
+    documents = read_documents(spark, sf_dir).withColumn("held_out", _held_out(7))
     vocabulary = PieceModel.from_sentencepiece(tokenizer_file(PIECE_VOCABULARY))
     model = fit_lattice_model(documents.where("NOT held_out"), vocabulary)
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
@@ -74,7 +80,7 @@ def lattice_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words a mix of 150 percent of the corpus takes from each document."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = read_documents(spark, sf_dir)
     sized = documents.select("doc_id", "source", word_count().alias("size"))
     planned = plan_mix(sized, cycle_weights(documents, SOURCE_WEIGHTS), F.col("size"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
@@ -83,7 +89,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pii_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the base spans."""
-    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, sf_dir).select("doc_id", "text")
     base = F.filter("spans", lambda span: span["is_base"])
 
     def count(kind: str) -> Column:
@@ -103,13 +109,13 @@ def pii_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash, and the first document of its group of near copies."""
-    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, sf_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def repetition_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much each document repeats itself, and whether the quality rules keep it."""
-    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, sf_dir).select("doc_id", "text")
     return judge_repetition(documents).select(
         "doc_id",
         "n_words",
@@ -126,7 +132,7 @@ def repetition_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when every 200-byte string that occurs twice is removed."""
-    return remove_repeats(read_table(spark, sf_dir, "documents")).select(
+    return remove_repeats(read_documents(spark, sf_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
