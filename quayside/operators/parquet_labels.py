@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from quayside.errors import MissingColumnsError
 from quayside.operators.labels import CATEGORY_LIMIT
-from quayside.operators.parquet_files import PIECE, OpenPiece, open_piece, part_path, write_part
+from quayside.operators.parquet_files import (
+    PIECE,
+    OpenPiece,
+    error_of_pieces,
+    open_piece,
+    part_path,
+    write_part,
+)
 from quayside.operators.schemas import resolve_names
 from quayside.sources.files import FileAccess, for_each_file
 from quayside.sources.outputs import DEFAULT_CODEC
@@ -48,7 +55,7 @@ class PieceEncoder:
     def fit(self, counted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Per input: its ``codes`` with their row counts, and the listed columns ``over_limit``.
 
-        An input in which no column has a value gets no row.
+        ``damage`` says why its pieces cannot be read as one table, and is null if they can.
         """
         column = [*keys, "column_no", "column_name"]
         in_order = Window.partitionBy(column).orderBy("category")
@@ -66,10 +73,12 @@ class PieceEncoder:
             .where(F.col("rank") <= self.limit + 1)
             .withColumn("code", F.col("rank").cast("long") - 1)
             .withColumn("is_over", is_over.over(Window.partitionBy(column)))
+            .unionByName(counted.select(*keys, "schema", "error"), allowMissingColumns=True)
             .groupBy(*keys)
             .agg(
                 F.transform(codes, lambda code: code.dropFields("column_no")).alias("codes"),
                 F.sort_array(refused).alias("over_limit"),
+                error_of_pieces().alias("damage"),
             )
         )
 

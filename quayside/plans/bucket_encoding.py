@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.keyed import lookup, winners
-from quayside.operators.parquet_files import error_of_pieces
 from quayside.operators.parquet_labels import PieceEncoder
 from quayside.operators.routing import ENCODED_OBJECT
 from quayside.plans.loading import NO_OBJECT, ObjectSource
@@ -31,6 +30,7 @@ def encode_result_files(
     file's data decides what is a category. Each request comes back with its ``codes`` or its
     ``error``; a file that fails stops no other. A bucket's last good request, unless ``held`` has a
     later one, becomes ``encoded_object``, a folder of parts, and has an ``output_version_id``.
+    Of a request that is repeated, only one row has it.
     """
     encoder = PieceEncoder(store.access, columns)
     keyed = requests.withColumn("file_key", content_key())
@@ -39,22 +39,20 @@ def encode_result_files(
 
     too_many = F.lit(f"more than {encoder.limit} distinct values in: ")
     refusal = F.concat(too_many, F.nullif(F.array_join("over_limit", ", "), F.lit("")))
-    verdicts = (
-        counted.groupBy("file_key", "generation")
-        .agg(error_of_pieces().alias("damage"), F.lit(True).alias("exists"))
-        .join(encoder.fit(counted, ["file_key"]), "file_key", "left")
-    )
-    error = F.when(F.col("exists"), F.coalesce("damage", refusal)).otherwise(NO_OBJECT)
+    verdicts = encoder.fit(counted, ["file_key", "generation"])
+    error = F.when(F.isnull("codes"), NO_OBJECT).otherwise(F.coalesce("damage", refusal))
     judged = materialize(
         lookup(keyed, verdicts, ["file_key"]).select(
             *keyed.columns,
+            F.monotonically_increasing_id().alias("request_no"),
             "generation",
-            F.when(error.isNull(), F.coalesce("codes", F.array())).alias("codes"),
+            F.when(error.isNull(), F.col("codes")).alias("codes"),
             error.alias("error"),
         )
     )
 
-    claims = judged.where("error IS NULL").select("bucket_name", "precedence", "file_key", "codes")
+    good = judged.where("error IS NULL")
+    claims = good.select("bucket_name", "precedence", "file_key", "request_no", "codes")
     # One copy stays readable under its version id, and the other becomes the object.
     outputs = materialize(
         winners(claims, ["bucket_name"], held).withColumns(
@@ -66,8 +64,8 @@ def encode_result_files(
     carry_out(encoder.write(objects.read_parquet(counted.join(targets, "file_key"))))
     store.promote(outputs.withColumn("object_name", F.lit(encoded_object)))
 
-    request = ["file_key", "precedence"]
-    return lookup(judged, outputs.select(*request, "output_version_id"), request).drop("file_key")
+    written = outputs.select("request_no", "output_version_id")
+    return judged.join(written, "request_no", "left").drop("request_no", "file_key")
 
 
 def _new_version_id() -> Column:

@@ -69,7 +69,7 @@ def encode_pattern(
     if len(schemas) > 1:
         raise RefusedError(f"the files that match {pattern} differ in schema; give a template")
 
-    fitted = encoder.fit(usable, [])
+    fitted = encoder.fit(usable, []).select("codes", "over_limit")
     codes, over_limit = fitted.first().asDict(recursive=True).values()
     if over_limit:
         raise OverLimitError(over_limit, limit)

@@ -2,13 +2,13 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.keyed import spread
 from quayside.sources import folders
 from quayside.sources.directories import describe_files, list_directory, require_listed
-from quayside.sources.files import FileAccess, for_each_file
+from quayside.sources.files import FileAccess, carry_out, for_each_file
 from quayside.sources.outputs import publish
 from quayside.sources.tables import small_table
 
@@ -51,9 +51,10 @@ def copy_large(
 
         arguments = ["entry_name", "source_uri", "size_bytes", "start"]
         copied = for_each_file(pieces, copy, arguments, "written bigint")
-        total_bytes = copied.agg(F.sum("written")).first()[0]
+        total = Observation()
+        carry_out(copied.observe(total, F.sum("written").alias("size_bytes")))
         publish(spark, f"{staged}/copy", target)
-    return total_bytes
+    return total.get["size_bytes"]
 
 
 def _parts(spark: SparkSession, source: str, access: FileAccess) -> DataFrame:

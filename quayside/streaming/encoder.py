@@ -56,7 +56,7 @@ class EncoderService(StreamJob):
             F.lit(self.encoded_object).alias("object_name"),
             "precedence",
             F.col("output_version_id").alias("version_id"),
-        ).distinct()
+        )
         self._outputs.upsert(outputs, batch_id)
         self._on_encoded(outputs, batch_id)
 

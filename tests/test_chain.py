@@ -81,6 +81,8 @@ def test_the_latest_result_file_that_can_be_encoded_wins(spark, tmp_path, piece_
     chain.publish(landed.union(landed), "announced again")
     chain.drain()
     assert_encoded(spark, "good")
+    assert chain.encoder.runs.read().where("status = 'encoded'").count() == 2
+    assert chain.router.statuses.read().where("status = 'loaded'").count() == 2
 
 
 def test_the_output_holds_the_newest_rows_whatever_the_sizes_before(spark, tmp_path):
