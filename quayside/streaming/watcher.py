@@ -18,6 +18,7 @@ from quayside.sources.buckets import RECEIPT_COLUMNS, BucketStore
 from quayside.sources.directories import describe_files, list_directories
 from quayside.sources.files import FileAccess
 from quayside.sources.logs import AppendLog, PrecedenceTable
+from quayside.sources.tables import small_table
 from quayside.sources.versions import OBJECT
 from quayside.streaming.job import StreamJob
 from quayside.workspace import materialize, scratch_scope
@@ -30,6 +31,8 @@ MOVED = "moved"
 FAILED = "failed"
 
 _FILE = ["host_name", "file_name"]
+_WRITE = [*_FILE, "drop_id"]
+_WRITE_SCHEMA = "host_name string, file_name string, drop_id bigint"
 
 DROP_FOLDERS_SCHEMA = "host_name string, bucket_name string, directory string"
 FILE_EVENT_SCHEMA = (
@@ -128,6 +131,9 @@ class FolderPoller:
 
     A listing cannot see a file being closed, so one counts as closed once it has been left alone
     for ``settle``. A file that is written again is a new event.
+
+    After every ``snapshot_every`` looks that found something, the writes that have left their
+    folders are forgotten. So a look's work follows what the folders hold, not all they ever held.
     """
 
     def __init__(
@@ -136,27 +142,55 @@ class FolderPoller:
         folder: str,
         settle: timedelta = timedelta(minutes=1),
         access: FileAccess | None = None,
+        snapshot_every: int = 16,
     ):
         self.settle = settle
         self.access = access
         self.events = AppendLog(spark, f"{folder}/events", FILE_EVENT_SCHEMA)
+        self._snapshot_every = snapshot_every
+        self._snapshots = AppendLog(spark, f"{folder}/snapshots", _WRITE_SCHEMA)
 
     def poll(self, drop_folders: DataFrame) -> bool:
         """Look once at each folder of ``DROP_FOLDERS_SCHEMA``, and say if all could be listed."""
         now = datetime.now(timezone.utc)
+        known, recent = self._known_writes()
         with scratch_scope(drop_folders.sparkSession):
             listing = materialize(list_directories(drop_folders, self.access))
-            unseen = materialize(
+            settled = materialize(
                 describe_files(listing, self.access)
                 .where(F.col("modified_at") <= F.lit(now - self.settle))
                 .withColumnsRenamed({"entry_name": "file_name", "modified_at": "event_at"})
                 .withColumn("drop_id", F.xxhash64(*_FILE, "event_at", "size_bytes"))
                 .withColumn("event_kind", F.lit(CLOSED))
-                .join(self.events.read(), [*_FILE, "drop_id"], "left_anti")
             )
+            if len(recent) >= self._snapshot_every:
+                remaining = _remaining(known, drop_folders, listing, settled)
+                self._snapshots.append(remaining, recent[-1])
+            unseen = settled.join(known, _WRITE, "left_anti")
             if not unseen.isEmpty():
                 self.events.append(unseen, f"{now:%Y%m%d-%H%M%S.%f}")
             failures, cause = listing.agg(F.count("listing_error"), F.min("listing_error")).first()
         if failures:
             logger.warning("%d drop folders could not be listed, for example: %s", failures, cause)
         return not failures
+
+    def _known_writes(self) -> tuple[DataFrame, list[str]]:
+        """The writes that need no new event, and the entries of ``events`` since the snapshot."""
+        snapshot = max(self._snapshots.entries(), default="")
+        recent = [entry for entry in self.events.entries() if entry > snapshot]
+        known = small_table(self.events.spark, [], _WRITE_SCHEMA)
+        if snapshot:
+            known = self._snapshots.read(snapshot)
+        if recent:
+            known = known.unionByName(self.events.read(*recent).select(_WRITE))
+        return known, recent
+
+
+def _remaining(
+    known: DataFrame, drop_folders: DataFrame, listing: DataFrame, settled: DataFrame
+) -> DataFrame:
+    """The known writes that are still there, or whose folder this look has not seen."""
+    unlisted = listing.where(F.col("listing_error").isNotNull()).select("host_name")
+    listed = drop_folders.select("host_name").subtract(unlisted)
+    unchecked = known.join(listed, "host_name", "left_anti")
+    return known.join(settled, _WRITE, "left_semi").unionByName(unchecked).distinct()

@@ -3,7 +3,7 @@ from datetime import timedelta
 from quayside.sources.tables import small_table, stream_parquet
 from quayside.streaming.watcher import DROP_FOLDERS_SCHEMA, DropWatcher, FolderPoller
 from tests.support.compare import assert_rows
-from tests.support.faults import BreaksWhileReading
+from tests.support.faults import BreaksWhileReading, CannotList
 from tests.support.files import deliver, read_files, write_files
 from tests.support.odd_tables import close_events
 
@@ -67,3 +67,21 @@ def test_a_polled_folder_gives_each_settled_write_once(spark, store, tmp_path):
     assert read_files(store.root) == {"central/sftp/a.txt": b"2", "central/sftp/.lock": b""}
     assert sorted(released) == [".lock", "a.txt", "a.txt"]
     assert len(read_files(inbox)) == 4
+
+
+def test_a_poller_forgets_only_writes_that_have_left_their_folder(spark, tmp_path):
+    inbox = write_files(tmp_path / "inbox", {"stays": b"1", "leaves": b"2"})
+    drop_folders = small_table(spark, [("host", "central", inbox)], DROP_FOLDERS_SCHEMA)
+
+    def look(access=None):
+        poller = FolderPoller(spark, f"{tmp_path}/poller", timedelta(0), access, snapshot_every=1)
+        poller.poll(drop_folders)
+        return sorted(row.file_name for row in poller.events.read().collect())
+
+    assert look() == look(CannotList("inbox")) == ["leaves", "stays"]
+    write_files(inbox, {"new": b"3"})
+    assert look() == ["leaves", "new", "stays"]
+    taken_out = (tmp_path / "inbox/leaves").rename(tmp_path / "leaves")
+    assert look() == ["leaves", "new", "stays"]
+    taken_out.rename(tmp_path / "inbox/leaves")
+    assert look() == ["leaves", "leaves", "new", "stays"]
