@@ -55,9 +55,8 @@ def fingerprint(
     its first signature, so it matches only its exact copies. At most ``broadcast_terms`` terms are
     broadcast; the bound changes no result.
     """
-    uses = keyed(documents, _terms().alias("terms")).select(
-        *DOCUMENT_KEY, F.explode("terms").alias("term")
-    )
+    # Were the terms a column of their own, Spark would split each text again to test for any.
+    uses = keyed(documents, "text").select(*DOCUMENT_KEY, F.explode(_terms()).alias("term"))
     signed = (
         _join_lexicon(uses, lexicon, broadcast_terms)
         .where("in_band")

@@ -69,3 +69,10 @@ def test_text_form(spark):
 def test_a_table_without_rows(spark):
     table = documents(spark, [])
     assert fingerprint(table, build_lexicon(table)).count() == 0
+
+
+def test_each_text_is_split_into_terms_once(spark, tmp_path, capsys):
+    documents(spark, [(i, "the same terms") for i in range(4)]).write.parquet(f"{tmp_path}/table")
+    table = spark.read.parquet(f"{tmp_path}/table")
+    fingerprint(table, build_lexicon(table)).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
