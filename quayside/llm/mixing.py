@@ -94,7 +94,8 @@ def _plan(
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(_OFFSET_STEPS)) / _OFFSET_STEPS
     end = F.col("end") + offset.cast(_COPIES_TYPE)
     copies = (F.floor(end) - F.floor(end - F.col("expected"))).cast("long")
-    return rows.select("row", "carried").join(laid_out.withColumn("copies", copies), "row")
+    # Every row has a match. A left join keeps Spark from broadcasting texts that compress well.
+    return rows.select("row", "carried").join(laid_out.withColumn("copies", copies), "row", "left")
 
 
 def _target(sources: DataFrame, budget: float, max_epochs: float) -> Column:

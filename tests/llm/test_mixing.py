@@ -4,8 +4,9 @@ from fractions import Fraction
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
-from quayside.llm.mixing import mix_sources, plan_mix, word_count
+from quayside.llm.mixing import cycle_weights, mix_sources, plan_mix, word_count
 from quayside.llm.queries import source_mix
 from quayside.sources.tables import small_table
 from tests.llm.corpus import documents, odd_rows, words_of
@@ -78,3 +79,11 @@ def test_rows_are_emitted_unchanged_once_per_copy_and_only_with_a_weight(spark):
 
 def test_a_table_without_rows(spark, folder_of):
     assert source_mix(spark, folder_of([])).count() == 0
+
+
+def test_texts_that_compress_well_stay_spread_over_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    table = documents(spark, [(i, "word " * 1000, None, "web") for i in range(60)])
+    mixed = mix_sources(table, cycle_weights(table, [1]), word_count())
+    tasks = mixed.withColumn("task", F.spark_partition_id()).collect()
+    assert len(tasks) == 90 and len({row.task for row in tasks}) > 1
