@@ -15,9 +15,11 @@ from quayside.functions.columns import bind
 from quayside.llm.frames import (
     DOCUMENT_KEY,
     carried,
+    interim_steps,
     keyed,
     most_frequent,
     store,
+    store_numbered,
     unpack,
     whole_text,
 )
@@ -27,19 +29,39 @@ SUBSET_SHARES = (1.0, *[2 / 3] * 7, *[1 / 16] * 8, *[1 / 64] * 8, *[1 / 256] * 8
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _NO_SIGNATURE = "-"
+_BROADCAST_TERMS = 1 << 20
+_CROWDED_BAND_SHARE = 0.25
 
 
 def build_lexicon(documents: DataFrame, min_idf: float = 0.2, max_idf: float = 0.8) -> DataFrame:
-    """``term``, its document ``count`` and ``in_band``, for all terms that are not too rare.
+    """``term``, the ``count`` of texts with it and ``in_band``, for all terms not too rare.
 
     A term is a lower-cased run of letters and digits, held as a 32-bit hash. Its inverse document
-    frequency is log(N / count) / log(N): 0 if it is in all N rows, and 1 if it is in one.
+    frequency is log(N / count) / log(N): 0 if it is in all N texts, and 1 if it is in one. Texts
+    with the same terms count once.
+
+    Many near copies still push their own terms above the band, which leaves them crowded: under a
+    quarter of their terms in the lexicon are in the band. So a term is too common only if it is
+    also too common among the texts that are not crowded.
     """
-    n_documents = documents.count()
-    counts = documents.select(F.explode(_terms()).alias("term")).groupBy("term").count()
-    in_band = F.col("count") <= n_documents ** (1 - min_idf)
-    frequent = counts.where(F.col("count") >= n_documents ** (1 - max_idf))
-    return store(frequent.withColumn("in_band", in_band))
+    with interim_steps(documents.sparkSession) as store_result:
+        texts = store_numbered(documents.select(F.sort_array(_terms()).alias("terms")).distinct())
+        n_texts = texts.count()
+        frequent = _uses(texts).groupBy("term").count()
+        frequent = frequent.where(F.col("count") >= n_texts ** (1 - max_idf))
+        draft = store(frequent.withColumn("in_band", F.col("count") <= n_texts ** (1 - min_idf)))
+
+        crowded = store(
+            _join_lexicon(_uses(texts), draft, _BROADCAST_TERMS)
+            .groupBy("row")
+            .agg(F.avg(F.col("in_band").cast("int")).alias("band_share"))
+            .where(F.col("band_share") < _CROWDED_BAND_SHARE)
+        )
+        crowded_counts = _uses(texts.join(crowded, "row", "semi")).groupBy("term").count()
+        counts = draft.join(crowded_counts.toDF("term", "crowded"), "term", "left")
+        elsewhere = F.col("count") - F.coalesce("crowded", F.lit(0))
+        in_band = F.col("in_band") | (elsewhere <= (n_texts - crowded.count()) ** (1 - min_idf))
+        return store_result(counts.select("term", "count", in_band.alias("in_band")))
 
 
 def fingerprint(
@@ -47,22 +69,28 @@ def fingerprint(
     lexicon: DataFrame,
     keep: Sequence[str] = ("doc_id",),
     shares: Sequence[float] = SUBSET_SHARES,
-    broadcast_terms: int = 1 << 20,
+    broadcast_terms: int = _BROADCAST_TERMS,
+    min_terms: int = 16,
 ) -> DataFrame:
     """The columns in ``keep`` and ``signatures``: one per subset, null if the text misses it.
 
-    A text without any term of the lexicon, such as an empty one, gets a hash of the whole text as
-    its first signature, so it matches only its exact copies. At most ``broadcast_terms`` terms are
-    broadcast; the bound changes no result.
+    A text is signed from all its terms in the band. If they are fewer than ``min_terms``, its
+    rarest other terms make up the number. Only a text without any term, such as an empty one, gets
+    a hash of the whole text as its first signature, and so matches only its exact copies. At most
+    ``broadcast_terms`` terms are broadcast; the bound changes no result.
     """
     # Were the terms a column of their own, Spark would split each text again to test for any.
     uses = keyed(documents, "text").select(*DOCUMENT_KEY, F.explode(_terms()).alias("term"))
+    in_band = F.col("in_band").eqNullSafe(True)
+    terms = _top_up(F.col("band"), F.col("others"), min_terms)
     signed = (
         _join_lexicon(uses, lexicon, broadcast_terms)
-        .where("in_band")
         .groupBy(DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
-        .select(*DOCUMENT_KEY, _signatures(F.col("terms"), shares).alias("signatures"))
+        .agg(
+            F.collect_set(F.when(in_band, F.col("term"))).alias("band"),
+            F.collect_set(F.when(~in_band, _ranked_term())).alias("others"),
+        )
+        .select(*DOCUMENT_KEY, _signatures(F.sort_array(terms), shares).alias("signatures"))
     )
     rows = keyed(documents, carried(keep), F.xxhash64(whole_text()).alias("exact"))
     exact_only = F.array("exact", *[F.lit(None)] * (len(shares) - 1))
@@ -87,14 +115,30 @@ def _terms() -> Column:
     return F.array_distinct(F.transform(terms, lambda term: F.hash(term)))
 
 
+def _uses(texts: DataFrame) -> DataFrame:
+    return texts.select("row", F.explode("terms").alias("term"))
+
+
 def _join_lexicon(uses: DataFrame, lexicon: DataFrame, limit: int) -> DataFrame:
-    """The most frequent terms, and so all hot keys, by broadcast; any others by a shuffle."""
+    """A left join: the most frequent terms by broadcast, and any others by a shuffle."""
     is_hot = most_frequent(lexicon, limit)
     hot, cold = F.broadcast(lexicon.where(is_hot)), lexicon.where(~is_hot)
-    found = uses.join(hot, "term")
     if cold.isEmpty():
-        return found
-    return found.unionByName(uses.join(hot, "term", "anti").join(cold, "term"))
+        return uses.join(hot, "term", "left")
+    others = uses.join(hot, "term", "anti").join(cold, "term", "left")
+    return uses.join(hot, "term").unionByName(others)
+
+
+def _ranked_term() -> Column:
+    """A number that sorts by ``count``, 0 outside the lexicon, and ends in the term's 32 bits."""
+    return F.shiftleft(F.coalesce("count", F.lit(0)), 32) + F.col("term")
+
+
+def _top_up(band: Column, ranked: Column, min_terms: int) -> Column:
+    missing = min_terms - F.size(band)
+    rarest = F.slice(F.sort_array(ranked), 1, missing)
+    added = F.transform(rarest, lambda rank: F.shiftright(F.shiftleft(rank, 32), 32).cast("int"))
+    return F.when(missing > 0, F.concat(band, added)).otherwise(band)
 
 
 def _signatures(terms: Column, shares: Sequence[float]) -> Column:

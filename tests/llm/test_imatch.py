@@ -39,10 +39,25 @@ def signed(spark, lexicon):
     return rows_of(fingerprint(documents(spark, ROWS), lexicon, ["doc_id", "text"]))
 
 
-def test_full_signatures_are_equal_exactly_when_the_terms_in_the_band_are(signed):
-    counts = Counter(term for _, text in ROWS for term in terms_of(text))
-    band = {term for term, n in counts.items() if 0.2 <= math.log(len(ROWS) / n, len(ROWS)) <= 0.8}
-    contents = [(terms_of(text) & band or text or "", signatures) for _, text, signatures in signed]
+def plain_signing_terms(rows):
+    """The terms that sign each set of terms, worked out on sets."""
+    texts = {frozenset(terms_of(text)) for _, text in rows}
+    counts = Counter(term for terms in texts for term in terms)
+    known = {term for term, n in counts.items() if math.log(len(texts) / n, len(texts)) <= 0.8}
+    band = {term for term in known if math.log(len(texts) / counts[term], len(texts)) >= 0.2}
+    roomy = [terms for terms in texts if len(terms & band) >= len(terms & known) / 4]
+    band |= {term for term in known if sum(term in terms for terms in roomy) <= len(roomy) ** 0.8}
+
+    def topped_up(terms):
+        others = sorted(terms - band, key=lambda term: (counts[term] * (term in known), term))
+        return terms & band | set(others[: max(16 - len(terms & band), 0)])
+
+    return {terms: topped_up(terms) for terms in texts}
+
+
+def test_full_signatures_are_equal_exactly_when_the_signing_terms_are(signed):
+    signing = plain_signing_terms(ROWS)
+    contents = [(signing[frozenset(terms_of(text))] or text or "", its) for _, text, its in signed]
     assert Counter(row[:2] for row in signed) == Counter(ROWS)
     for (one, its), (other, theirs) in combinations(contents, 2):
         assert (its[0] == theirs[0]) == (its == theirs) == (one == other)
@@ -56,6 +71,38 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, signed):
     assert 1 == alike[301] == alike[302] > alike[303] > alike[306] > alike[307]
 
 
+def likeness_to_first(spark, texts, lexicon):
+    signatures = dict(fingerprint(documents(spark, list(enumerate(texts))), lexicon).collect())
+    first = F.lit(signatures[0])
+    others = (likeness(first, F.lit(signatures[i])) for i in range(1, len(texts)))
+    return spark.range(1).select(*others).first()
+
+
+@pytest.mark.parametrize("ending", ["", " mark{number} {word}"], ids=["exact", "near"])
+def test_edits_match_a_text_whose_copies_hold_a_third_of_the_rows(spark, ending):
+    hot, words = prose("hot", 300, "de"), prose("endings", 200).split()
+    copies = [hot + ending.format(number=i, word=word) for i, word in enumerate(words)]
+    others = [prose(f"other {i}", 300, "en" if i < 360 else "de") for i in range(400)]
+    rows = list(enumerate(copies + others))
+    half_edited = hot[: len(hot) // 2] + others[0][: len(hot) // 2]
+    texts = [hot, hot.upper().replace(" ", "  "), f"{hot} thering", half_edited, others[1]]
+    lexicon = build_lexicon(documents(spark, rows))
+    recased, one_word, half, unrelated = likeness_to_first(spark, texts, lexicon)
+    assert recased == 1 and one_word > 0.5 > half > unrelated == 0
+
+
+def test_copies_do_not_change_the_lexicon(spark, lexicon):
+    copies = [(1000 + i, ORIGINAL + " " * i) for i in range(100)]
+    assert_rows(build_lexicon(documents(spark, ROWS + copies)), rows_of(lexicon))
+
+
+def test_a_text_without_terms_in_the_band_matches_its_near_copies(spark, lexicon):
+    rare = prose("rare", 100, "ru")
+    texts = [rare, rare.upper(), f"{rare} inserted", prose("other", 100, "de")]
+    recased, one_word, unrelated = likeness_to_first(spark, texts, lexicon)
+    assert 1 == recased > one_word > 0.25 and unrelated == 0
+
+
 def test_the_broadcast_bound_changes_nothing_and_no_python_runs(spark, lexicon, signed):
     result = fingerprint(documents(spark, ROWS), lexicon, ["doc_id", "text"], broadcast_terms=50)
     assert_rows(result, signed)
