@@ -11,7 +11,13 @@ from quayside.llm.kneser_ney import fit_kneser_ney
 from quayside.llm.language_id import fit_language_model, identify_languages
 from quayside.llm.lattice import PieceModel, fit_lattice_model, score_documents
 from quayside.llm.mixing import cycle_weights, plan_mix, word_count
-from quayside.llm.perplexity import score_perplexity, threshold_by_language, trusted_sample
+from quayside.llm.perplexity import (
+    score_perplexity,
+    text_hash,
+    threshold_by_language,
+    trusted_sample,
+    unseen_examples,
+)
 from quayside.llm.pii import find_pii, fit_pii_model
 from quayside.llm.pii_labelers import BASE_KINDS
 from quayside.llm.repetition import judge_repetition
@@ -62,9 +68,12 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's perplexity under a model of trusted text, and whether it is low enough."""
-    documents = read_documents(spark, sf_dir)
-    model = fit_kneser_ney(trusted_sample(documents, read_table(spark, sf_dir, "labels")))
-    return threshold_by_language(score_perplexity(documents, model))
+    documents = read_documents(spark, sf_dir).select("doc_id", "lang", "text", text_hash())
+    labels = read_table(spark, sf_dir, "labels")
+    training = trusted_sample(documents, labels.where(~_held_out(5)))
+    scored = score_perplexity(documents, fit_kneser_ney(training), ["doc_id", "lang", "text_hash"])
+    examples = unseen_examples(scored, labels, training)
+    return threshold_by_language(scored.drop("text_hash"), examples=examples)
 
 
 def lattice_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

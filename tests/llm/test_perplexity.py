@@ -6,7 +6,13 @@ from statistics import mean
 import pytest
 
 from quayside.llm.kneser_ney import fit_kneser_ney
-from quayside.llm.perplexity import score_perplexity, threshold_by_language, trusted_sample
+from quayside.llm.perplexity import (
+    score_perplexity,
+    text_hash,
+    threshold_by_language,
+    trusted_sample,
+    unseen_examples,
+)
 from quayside.llm.queries import perplexity_verdicts
 from quayside.sources.tables import small_table
 from tests.llm.corpus import documents, odd_rows, prose, words_of
@@ -86,6 +92,28 @@ def test_each_language_has_its_own_threshold_and_ties_are_kept(spark):
     assert_rows(threshold_by_language(scored, 0.5), expected)
 
 
+def test_examples_set_the_threshold_however_much_junk_there_is(spark):
+    good = [(lang, float(value), True) for lang in ("en", "de") for value in range(1, 11)]
+    marked = [*good, ("en", 2.0, False), ("en", 40.0, False), ("fr", 5.0, False)]
+    examples = small_table(spark, marked, "lang string, perplexity double, is_good boolean")
+    limits = {"en": 20.0, "de": 9.0, "fr": 20.0}
+    rows = [(lang, float(value)) for lang in limits for value in [*range(1, 11), *range(50, 55)]]
+    scored = small_table(spark, rows, "lang string, perplexity double")
+    expected = [(lang, value, limits[lang], value <= limits[lang]) for lang, value in rows]
+    assert_rows(threshold_by_language(scored, examples=examples), expected)
+    unjudged = threshold_by_language(scored, examples=examples.where("NOT is_good"))
+    assert_rows(unjudged, [(*row, None, True) for row in rows])
+
+
+def test_examples_are_the_distinct_labelled_texts_that_the_model_has_not_seen(spark):
+    table = documents(spark, list(enumerate(["seen", "seen", "new", "new", "x", "no label"])))
+    marks = [(doc_id, int(doc_id < 4), 0) for doc_id in range(5)]
+    labels = small_table(spark, marks, "doc_id long, quality int, toxic int")
+    scored = table.select("doc_id", "lang", text_hash(), table.n_chars.alias("perplexity"))
+    examples = unseen_examples(scored, labels, table.where("doc_id = 0"))
+    assert_rows(examples, [(None, 3, True), (None, 1, False)])
+
+
 def test_only_good_labels_are_trusted_up_to_the_bound(spark):
     table = documents(spark, [(i, f"text {i}") for i in range(6)])
     marks = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 1), (3, 0, 0), (4, None, 0), (None, 1, 0)]
@@ -96,15 +124,16 @@ def test_only_good_labels_are_trusted_up_to_the_bound(spark):
 
 def test_unseen_noise_ranks_above_unseen_prose_which_is_kept(spark, given_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(given_dir, "documents")}
-    labelled = {row["doc_id"] for row in table_rows(given_dir, "labels")}
+    labelled = {row["doc_id"]: row["quality"] for row in table_rows(given_dir, "labels")}
     verdicts = perplexity_verdicts(spark, given_dir).collect()
     assert sorted(row.doc_id for row in verdicts) == sorted(texts)
     unseen = [row for row in verdicts if row.doc_id not in labelled]
-    noise = [row for row in unseen if re.search(r"[!#*$%&]{2}", texts[row.doc_id])]
+    noise = [row for row in unseen if re.search(r"[!#*$%&]{2}| \| ", texts[row.doc_id])]
     clean = [row for row in unseen if row not in noise]
     in_order = [n.perplexity > c.perplexity for n in noise for c in clean if n.lang == c.lang]
     assert mean(in_order) > 0.97 and mean(row.kept for row in clean) > 0.95
-    assert mean(row.kept for row in verdicts) == pytest.approx(0.9, abs=0.01)
+    assert mean(not row.kept for row in noise) > 0.95
+    assert mean(not row.kept for row in verdicts if labelled.get(row.doc_id) == 0) > 0.9
 
 
 def test_no_trusted_text_no_rows_and_a_very_long_text(spark):
