@@ -133,12 +133,16 @@ def export_json_lines(
     columns: Sequence[str] = CATEGORY_COLUMNS,
     limit: int = CATEGORY_LIMIT,
     single_file: bool = False,
+    compress_parts: bool = True,
 ) -> DataFrame:
-    """Write an export encoded to ``<result_folder>/encoded.json``, and return the written lines."""
+    """Write an export encoded to ``<result_folder>/encoded.json``, and return the written lines.
+
+    That is a folder of parts, gzipped unless ``compress_parts`` is off, or one plain text file.
+    """
     rows = read_parquet(spark, input_path)
     mapping = fit(rows, columns, limit)
     path = f"{result_folder.rstrip('/')}/{ENCODED_JSON_FILE}"
-    return write_json_lines(mapping.encode(rows), path, single_file)
+    return write_json_lines(mapping.encode(rows), path, single_file, compress_parts)
 
 
 def decode_export(spark: SparkSession, encoded_path: str, mapping_path: str) -> DataFrame:

@@ -28,6 +28,13 @@ JSON_TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# A gzip file cannot be split, so parts are kept short enough to be read back in parallel.
+GZIP_PARTS = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": "50000",
+}
+
 
 def write_parquet(
     rows: DataFrame, path: str, codec: str = DEFAULT_CODEC, single_file: bool = False
@@ -42,11 +49,18 @@ def write_parquet(
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def write_json_lines(rows: DataFrame, path: str, single_file: bool = False) -> DataFrame:
-    """Replace ``path`` with one UTF-8 JSON object per row, nulls included; return the lines."""
+def write_json_lines(
+    rows: DataFrame, path: str, single_file: bool = False, compress_parts: bool = True
+) -> DataFrame:
+    """Replace ``path`` with one UTF-8 JSON object per row, nulls included; return the lines.
+
+    Every line repeats every key, so a folder's parts are ``.json.gz`` files unless
+    ``compress_parts`` is off. A single file is always plain text.
+    """
+    packing = GZIP_PARTS if compress_parts and not single_file else {}
 
     def write(parts: DataFrame, folder: str) -> None:
-        parts.write.options(ignoreNullFields=False, **JSON_TIME_FORMATS).json(folder)
+        parts.write.options(ignoreNullFields=False, **JSON_TIME_FORMATS, **packing).json(folder)
 
     _replace_output(rows, path, write, single_file)
     return rows.sparkSession.read.text(folders.literal(path))

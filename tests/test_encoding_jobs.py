@@ -1,3 +1,4 @@
+import gzip
 import json
 from datetime import datetime, timezone
 
@@ -12,7 +13,7 @@ from quayside.plans.encoding import encode_export, encode_folder, export_json_li
 from quayside.plans.label_upkeep import publish_mapping
 from quayside.plans.pattern_encoding import encode_pattern
 from quayside.queries import deliveries, exports
-from quayside.sources.outputs import REPLACED_FOLDER, write_parquet
+from quayside.sources.outputs import REPLACED_FOLDER, write_json_lines, write_parquet
 from quayside.sources.tables import small_table
 from tests.support.compare import assert_rows
 from tests.support.files import read_files, write_export
@@ -89,6 +90,26 @@ def test_json_lines_write_nulls_and_keep_microseconds(spark, tmp_path):
     assert second == {"kind": None, "at": None, "note": None}
 
 
+def test_json_parts_hold_the_same_lines_in_a_fraction_of_the_bytes(spark, given_dir, tmp_path):
+    def export(name, **options):
+        source = f"{given_dir}/lab_results.parquet"
+        lines = export_json_lines(spark, source, f"{tmp_path}/{name}", **options).collect()
+        parts = sorted((tmp_path / name / "encoded.json").glob("part-*"))
+        return sorted(line.value.encode() for line in lines), [part.read_bytes() for part in parts]
+
+    lines, packed = export("packed")
+    assert sum(map(len, packed)) < sum(map(len, lines)) / 5
+    text = b"".join(map(gzip.decompress, packed))
+    assert sorted(text.splitlines()) == lines
+    plain_lines, plain = export("plain", compress_parts=False)
+    assert plain_lines == lines and b"".join(plain) == text
+
+
+def test_the_json_lines_of_one_task_can_be_read_by_several(spark, tmp_path):
+    lines = write_json_lines(spark.range(120_000, numPartitions=1), f"{tmp_path}/out.json")
+    assert len(lines.inputFiles()) == 3 and lines.distinct().count() == 120_000
+
+
 def test_a_mapping_is_published_as_a_nested_document(spark, tmp_path):
     rows = small_table(spark, [("y", ""), ("x", None)], "a string, b string")
     publish_mapping(rows, f"{tmp_path}/mapping")
