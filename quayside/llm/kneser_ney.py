@@ -1,170 +1,228 @@
-"""Training an interpolated modified Kneser-Ney model (Chen and Goodman, 1998) with joins.
+"""Training an interpolated modified Kneser-Ney model (Chen and Goodman, 1998) with shuffles.
 
-The model is stored as one weight per n-gram: the log of what seeing it adds to its last word's
-probability over backing off, plus the log of its back-off mass as a context. A text's
-log-probability is then a sum over its n-grams of every order, in which unseen ones count 0. So the
-table can be sharded by n-gram, and no lookup has to wait for another.
+The orders are counted from the longest down. Blocks of text send their tallies to the buckets of
+the n-grams' keys. A bucket adds them up and tells each sum to exactly one of the blocks that hold
+the n-gram, which then counts it towards its suffix and its context in the order below. Every
+n-gram is kept, and no task holds more than a block or a bucket at a time.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.frames import interim_steps, split_words, store, whole_text
+from quayside.llm.frames import interim_steps
+from quayside.llm.ngram_blocks import (
+    PARCEL,
+    SMALL_ROW_GROUPS,
+    Block,
+    bucket_of,
+    counts_of,
+    for_each_block,
+    keys_of,
+    pack_counts,
+    pack_keys,
+    replied,
+    reply,
+    store_blocks,
+    unpack_keys,
+)
+from quayside.session import default_settings
 
-# Weights are integers in these units of a log10, so their sums do not depend on task order.
-WEIGHT_SCALE = 1 << 24
-
-# No word holds white space, so these cannot be mistaken for one.
-_BEGIN, _END = " begin", " end"
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# Adjusted counts are told apart as 0, 1, 2, 3, 4 and more.
+_COUNT_KINDS = 6
 
 
 @dataclass(frozen=True)
-class NgramModel:
-    """``weights`` has a row per n-gram: its ``key``, its ``weight`` and its training ``count``.
+class NgramTable:
+    """The ``size`` n-grams of one order. ``rows`` has the packed keys and counts of each bucket.
 
-    ``log10_unknown`` is the log-probability of an unseen word, from which every token starts.
+    An n-gram has ``width`` counts: its adjusted count and, below the top order, the sum of the
+    adjusted counts of what follows it and how many of those are 1, 2, and 3 or more. ``discounts``
+    are those for adjusted counts of 0, 1, 2, and 3 or more.
     """
 
-    order: int
-    weights: DataFrame
-    log10_unknown: float
+    rows: DataFrame
+    size: int
+    width: int
+    discounts: tuple[float, ...]
 
 
-def hashed_tokens(order: int) -> Column:
-    """The hashes of a text's words, after ``order - 1`` begin marks and before one end mark."""
-    begin = F.array_repeat(F.lit(_BEGIN), order - 1)
-    tokens = F.concat(begin, split_words(whole_text()), F.array(F.lit(_END)))
-    return F.transform(tokens, lambda token: F.xxhash64(token))
+@dataclass(frozen=True)
+class NgramModel:
+    """``tables`` has the orders from words upwards, each cut into ``buckets`` ranges of keys.
 
+    ``total`` sums the adjusted counts of all words. ``unknown`` is the probability of an unseen
+    word, from which every token starts.
+    """
 
-def extend_keys(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The unsigned keys of n-grams that are one token longer, as ``_by_key`` makes them."""
-    return (keys << 1 | keys >> 63) ^ tokens
+    tables: tuple[NgramTable, ...]
+    buckets: int
+    bucket_size: int
+    total: int
+    unknown: float
+
+    @property
+    def order(self) -> int:
+        return len(self.tables)
+
+    @property
+    def log10_unknown(self) -> float:
+        return math.log10(self.unknown)
+
+    @property
+    def weights(self) -> DataFrame:
+        """A row per n-gram: its ``key``, its ``discounted`` count and its ``back_off`` share."""
+        schema = "key long, discounted double, back_off double"
+        discounts = [table.discounts for table in self.tables]
+        orders = (
+            table.rows.mapInArrow(partial(_list_weights, table.width, discounts[index:]), schema)
+            for index, table in enumerate(self.tables)
+        )
+        return reduce(DataFrame.union, orders)
 
 
-def fit_kneser_ney(trusted: DataFrame, order: int = 3, shards: int = 4) -> NgramModel:
+def fit_kneser_ney(
+    trusted: DataFrame, order: int = 3, shards: int = 4, bucket_size: int = 1 << 19
+) -> NgramModel:
     """Learn from every whole text of ``trusted``. Words are compared exactly as written.
 
     Each order has three discounts, estimated from its counts of counts; where there is too little
     text for that they are 0.5, 1 and 1.5. Unseen words share one slot of the uniform distribution
-    at the bottom, so a model trained on no rows gives every text the probability 1. The longest
-    n-grams are joined in ``shards``, one after another, which bounds the disk in use and changes no
-    result.
+    at the bottom, so a model trained on no rows gives every text the probability 1. A task counts
+    about ``bucket_size`` n-grams at a time, and the buckets are taken in ``shards``, one after
+    another. These bound the memory and the disk in use, and change no result.
     """
-    names = [f"w{index}" for index in range(order)]
-    with interim_steps(trusted.sparkSession) as store_result:
-        unigrams, *longer = reversed(_count_orders(trusted, names))
-        is_word = F.col("adjusted") > 0
-        totals = unigrams.agg(F.sum("adjusted"), F.sum("discount"), F.count_if(is_word))
-        total, freed, n_words = totals.first()
-        unknown = freed / total / (n_words + 1) if n_words else 1.0
-
-        lower = store_result(_weigh(unigrams, F.lit(total or 1), F.lit(unknown)))
-        weights = [_by_key(lower, names[-1:])]
-        for length, grams in enumerate(longer[:-1], start=2):
-            lower = store_result(_interpolate(grams, lower, names[-length:]))
-            weights.append(_by_key(lower, names[-length:]))
-        for shard in range(shards if longer else 0):
-            top = _interpolate(longer[-1], lower, names, shard, shards)
-            weights.append(store_result(_by_key(top, names)))
-    return NgramModel(order, reduce(DataFrame.union, weights), math.log10(unknown))
-
-
-def _interpolate(
-    grams: DataFrame, lower: DataFrame, names: list[str], shard: int = 0, shards: int = 1
-) -> DataFrame:
-    """Weigh one shard of an order by the context and the suffix that each has in ``lower``."""
-    context, suffix = names[:-1], names[1:]
-    # An n-gram shares this word, and so its shard, with its context and any suffix of two or more.
-    in_shard = F.pmod(names[-2], F.lit(shards)) == shard
-    contexts = lower.select(*suffix, "total", "back_off").toDF(*context, "seen", "passed_on")
-    suffixes = lower.select(*suffix, F.col("p").alias("lower_p"))
-    if len(suffix) > 1:
-        suffixes = suffixes.where(in_shard)
-    joined = grams.where(in_shard).join(contexts.where(in_shard), context).join(suffixes, suffix)
-    weighed = _weigh(joined, F.col("seen"), F.col("passed_on") * F.col("lower_p"))
-    return weighed.drop("seen", "passed_on", "lower_p")
-
-
-def _weigh(grams: DataFrame, context_total: Column, inherited: Column) -> DataFrame:
-    """Turn ``adjusted`` and ``discount`` into the last word's probability ``p`` and a weight."""
-    p = (F.col("adjusted") - F.col("discount")) / context_total + inherited
-    weight = F.rint(F.log10(p / inherited * F.col("back_off")) * WEIGHT_SCALE).cast("long")
-    return grams.withColumns({"p": p, "weight": weight}).drop("adjusted", "discount")
-
-
-def _count_orders(trusted: DataFrame, names: list[str]) -> list[DataFrame]:
-    """The n-grams of each order, longest first, with ``count``, ``adjusted`` and ``discount``.
-
-    ``back_off`` is the share that an n-gram passes on as a context, and 1 if it is none.
+    spark, tables, shares = trusted.sparkSession, [], None
+    with default_settings(spark, SMALL_ROW_GROUPS), interim_steps(spark) as store_result:
+        blocks, n_tokens = store_blocks(trusted, order, block_size(bucket_size))
+        buckets = n_tokens // bucket_size + 1
+        for length in range(order, 0, -1):
+            parts = []
+            for shard in range(min(shards, buckets)):
+                tally = partial(_tally, length, buckets, shard, shards)
+                parcels = for_each_block(blocks, order, tally, PARCEL, shares)
+                parts.append(store_result(_count_buckets(parcels, share=length > 1)))
+            counted = reduce(DataFrame.union, parts)
+            shares = counted.where("block IS NOT NULL").drop("keys", "sums")
+            rows = counted.where("block IS NULL").drop("block", "sums")
+            sums = counted.agg(*(F.sum(F.col("sums")[k]) for k in range(_COUNT_KINDS + 1)))
+            *n, total = (value or 0 for value in sums.first())
+            discounts = _estimate_discounts(n)
+            tables.insert(0, NgramTable(rows, sum(n), 1 if length == order else 5, discounts))
+    freed = sum(discounts[min(k, 3)] * words for k, words in enumerate(n))
+    unknown = freed / total / (sum(n[1:]) + 1) if total else 1.0
+    return NgramModel(tuple(tables), buckets, bucket_size, total, unknown)
+
+
+def block_size(bucket_size: int) -> int:
+    """The tokens in a block. One takes about twice the memory that an n-gram takes in a bucket."""
+    return math.ceil(bucket_size / 2)
+
+
+def read_buckets(rows: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys and the counts of some rows of an ``NgramTable``."""
+    rows = rows.sort_by("bucket") if len(rows) > 1 else rows
+    keys = np.concatenate([unpack_keys(packed) for packed in [b"", *rows["keys"].to_pylist()]])
+    return keys, counts_of(rows).reshape(-1, width)
+
+
+def smooth(counts: np.ndarray, discounts: Sequence[Sequence[float]]) -> tuple[np.ndarray, ...]:
+    """Each n-gram's discounted count and, as a context, its total and the share it passes on.
+
+    The last two are 1 for an n-gram that is no context. ``discounts`` begin with its own order's.
     """
-    n_grams = F.size("tokens") - len(names) + 1
-    shifted = [F.slice("tokens", first, n_grams).alias(name) for first, name in enumerate(names, 1)]
-    tokens = trusted.select(hashed_tokens(len(names)).alias("tokens"))
-    longest = store(tokens.select(F.inline(F.arrays_zip(*shifted))).groupBy(names).count())
-    longest = longest.withColumns({"adjusted": F.col("count"), "back_off": F.lit(1.0)})
-    orders = [_with_discounts(longest)]
-    for first in range(len(names) - 1):
-        orders.append(_with_discounts(store(_shorten(orders[-1], names[first:]))))
-    return orders
-
-
-def _shorten(grams: DataFrame, names: list[str]) -> DataFrame:
-    """The order below, counted both as suffixes and as contexts in one aggregation.
-
-    The adjusted count is the number of distinct words seen before the n-gram, except at the
-    beginning of a text, where there can be none. It is 0 for a run of begin marks, which is only
-    ever a context. ``total`` sums the adjusted counts of what follows.
+    adjusted, *context = counts.T
+    discounted = adjusted - np.take(discounts[0], np.minimum(adjusted, 3))
+    if not context:
+        return discounted, np.ones(len(counts)), np.ones(len(counts))
+    total, *kinds = context
+    freed = sum(discount * kind for discount, kind in zip(discounts[1][1:], kinds, strict=True))
+    divisor = np.maximum(total, 1)
+    return discounted, divisor, np.where(total > 0, freed / divisor, 1.0)
+
+
+def _tally(
+    length: int, buckets: int, shard: int, shards: int, block: Block, shares: pa.Table | None
+) -> pa.Table:
+    """What a block adds to the counts of the n-grams of one shard.
+
+    Below the top order, the adjusted count is the number of distinct words seen before the n-gram,
+    except at the beginning of a text, where there can be none. It is 0 for a run of begin marks,
+    which is only ever a context.
     """
-    is_context = F.col("is_context")
-    roles = F.explode(F.lit([False, True])).alias("is_context")
-    tokens = [
-        F.when(is_context, F.col(before)).otherwise(F.col(name)).alias(name)
-        for before, name in pairwise(names)
-    ]
-    counted = (
-        grams.where("adjusted > 0")
-        .select("*", roles)
-        .groupBy(*tokens)
-        .agg(
-            F.count_if(~is_context).alias("preceded"),
-            F.sum(F.when(~is_context, F.col("count"))).alias("count"),
-            F.sum(F.when(is_context, F.col("adjusted"))).alias("total"),
-            F.sum(F.when(is_context, F.col("discount"))).alias("freed"),
-        )
-    )
-    at_beginning = F.col(names[1]) == F.xxhash64(F.lit(_BEGIN))
-    return counted.select(
-        *names[1:],
-        F.coalesce("count", "total").alias("count"),
-        F.coalesce(F.when(at_beginning, F.col("count")), "preceded").alias("adjusted"),
-        "total",
-        F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)).alias("back_off"),
-    )
-
-
-def _with_discounts(grams: DataFrame) -> DataFrame:
-    """Add each n-gram's ``discount``, by its adjusted count: 1, 2, or 3 and more."""
-    n = grams.agg(*(F.count_if(F.col("adjusted") == k) for k in range(5))).first()
-    discounts = _FALLBACK_DISCOUNTS
-    if all(n[1:]):
+    places, keys = block.ngrams(length)
+    in_shard = bucket_of(keys, buckets) % shards == shard
+    places = places[in_shard]
+    keys, slots = np.unique(keys[in_shard], return_inverse=True)
+    tallies = [np.ones(len(places))]
+    if shares is not None:
+        ends, longer_keys = block.ngrams(length + 1)
+        longer = np.zeros(len(block.tokens) + 1)
+        longer[ends[_one_use_each(*np.unique(longer_keys, return_inverse=True))]] = replied(shares)
+        word_no, following = block.position[places] - (block.order - 1), longer[places + 1]
+        counts = (word_no >= 0) & (word_no < length - 1) | (longer[places] > 0)
+        tallies = [counts, following, following == 1, following == 2, following > 2]
+    sums = np.stack([np.bincount(slots, tally) for tally in tallies], axis=1)
+    return block.parcels(keys, buckets, sums)
+
+
+def _count_buckets(parcels: DataFrame, share: bool) -> DataFrame:
+    """Each bucket's row of the table, which has no ``block``, and the blocks' shares if wanted.
+
+    ``sums`` has the bucket's counts of counts, and then the sum of its adjusted counts.
+    """
+
+    def count(received: pa.Table) -> pa.Table:
+        keys, slots = np.unique(keys_of(received), return_inverse=True)
+        tallies = counts_of(received).reshape(len(slots), -1)
+        counts = np.stack([np.bincount(slots, tally) for tally in tallies.T], axis=1)
+        adjusted = counts[:, 0].astype(np.int64)
+        kind = np.minimum(adjusted, _COUNT_KINDS - 1)
+        row = {
+            "block": pa.nulls(1, pa.int64()),
+            "bucket": received["bucket"][:1],
+            "keys": [pack_keys(keys)],
+            **pack_counts(counts, np.array([0, len(keys)])),
+            "sums": [[*np.bincount(kind, minlength=_COUNT_KINDS).tolist(), int(adjusted.sum())]],
+        }
+        if not share:
+            return pa.table(row)
+        shares = np.zeros(len(slots))
+        shares[_one_use_each(keys, slots)] = adjusted
+        return pa.concat_tables([pa.table(row), reply(received, shares)], promote_options="default")
+
+    return parcels.groupBy("bucket").applyInArrow(count, f"{PARCEL}, sums array<long>")
+
+
+def _one_use_each(keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """For each of the distinct ``keys``, the index of one of the ``slots`` that name it."""
+    uses = np.empty(len(keys), np.intp)
+    uses[slots] = np.arange(len(slots))
+    return uses
+
+
+def _estimate_discounts(n: Sequence[int]) -> tuple[float, ...]:
+    """The discounts of an order in which ``n[k]`` n-grams have the adjusted count ``k``."""
+    if all(n[1:5]):
         y = n[1] / (n[1] + 2 * n[2])
         estimates = [k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3)]
-        discounts = estimates if min(estimates) > 0 else discounts
-    kind = F.least("adjusted", F.lit(3)).cast("int")
-    return grams.withColumn("discount", F.get(F.lit([0.0, *discounts]), kind))
-
-
-def _by_key(grams: DataFrame, tokens: Sequence[str]) -> DataFrame:
-    def extend(key: Column, token: Column) -> Column:
-        return F.shiftleft(key, 1).bitwiseOR(F.shiftrightunsigned(key, 63)).bitwiseXOR(token)
-
-    return grams.select(reduce(extend, map(F.col, tokens)).alias("key"), "weight", "count")
+        if min(estimates) > 0:
+            return (0.0, *estimates)
+    return (0.0, *_FALLBACK_DISCOUNTS)
+
+
+def _list_weights(
+    width: int, discounts: Sequence[Sequence[float]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, counts = read_buckets(batch, width)
+        discounted, _, back_off = smooth(counts, discounts)
+        columns = {"key": keys.view(np.int64), "discounted": discounted, "back_off": back_off}
+        yield pa.record_batch(columns)

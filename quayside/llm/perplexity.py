@@ -1,96 +1,113 @@
 """A quality classifier: perplexity under a Kneser-Ney model, with a threshold for each language.
 
-Frequent n-grams, which would be the hot keys of a join, are broadcast, and a Bloom filter rules
-out most of those that the model has never seen. The rest are joined with the model's table, one
-shard after another, so that only one shard's shuffle is on disk at a time.
+Each block of texts asks the model's buckets for the counts of its distinct n-grams; only orders
+that are small are broadcast instead. The documents are taken one shard after another, and the
+orders likewise, so that only one such shuffle is on disk at a time.
 """
 
 from collections.abc import Sequence
+from contextvars import copy_context
 from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.frames import (
-    annotate,
-    as_lists,
-    carried,
-    interim_steps,
-    most_frequent,
-    offsets_of,
-    store,
-    store_numbered,
-    unpack,
-    whole_text,
+from quayside.llm.frames import carried, interim_steps, offsets_of, store, unpack, whole_text
+from quayside.llm.kneser_ney import NgramModel, block_size, fit_kneser_ney, read_buckets, smooth
+from quayside.llm.ngram_blocks import (
+    PARCEL,
+    SMALL_ROW_GROUPS,
+    Block,
+    for_each_block,
+    keys_of,
+    replied,
+    reply,
+    store_blocks,
 )
-from quayside.llm.kneser_ney import WEIGHT_SCALE, NgramModel, extend_keys, hashed_tokens
 from quayside.operators.keyed import lookup
+from quayside.session import default_settings
+from quayside.workspace import scratch_scope
+
+# Weights are integers in these units of a log10, so a text's sum does not depend on its block.
+WEIGHT_SCALE = 1 << 24
 
-_MAX_FILTER_INDEX_BITS = 21
-_FILTER_BIT_SHIFTS = (0, 6, 12)
 _LEVELS_PER_DECADE = 10_000
 
 
 def trusted_sample(
-    documents: DataFrame, labels: DataFrame, max_documents: int | None = 10_000
+    documents: DataFrame, labels: DataFrame, max_documents: int | None = None
 ) -> DataFrame:
-    """The distinct texts of the documents labelled ``quality`` 1 and not ``toxic`` 1.
+    """The distinct texts of all documents labelled ``quality`` 1 and not ``toxic`` 1.
 
-    At most ``max_documents`` labelled ids are used, chosen by hash; ``None`` uses all of them.
+    A caller who wants fewer, as for a trial, can ask for ``max_documents`` ids, chosen by hash.
     """
     ids = labels.where(_is_trusted()).select("doc_id").distinct()
     if max_documents is not None:
         ids = F.broadcast(ids.orderBy(F.xxhash64("doc_id")).limit(max_documents))
-    return documents.join(ids, "doc_id", "semi").select("text").distinct()
+    # Stored, so that the shuffle of all documents is freed before the next one, and not repeated.
+    return store(documents.join(ids, "doc_id", "semi").select("text")).distinct()
+
+
+def fit_on_trusted(documents: DataFrame, labels: DataFrame) -> tuple[NgramModel, DataFrame]:
+    """A model of all trusted texts, and their ``text_hash``. No copy of the texts stays on disk."""
+    outside = copy_context()
+    with scratch_scope(documents.sparkSession):
+        training = trusted_sample(documents, labels)
+        hashes = outside.run(store, training.select(text_hash()))
+        return outside.run(fit_kneser_ney, training), hashes
 
 
 def score_perplexity(
     documents: DataFrame,
     model: NgramModel,
     keep: Sequence[str] = ("doc_id", "lang"),
-    shards: int = 4,
-    broadcast_ngrams: int = 1 << 20,
+    shards: int = 6,
+    broadcast_ngrams: int = 1 << 18,
 ) -> DataFrame:
     """The columns in ``keep``, ``n_tokens``, ``log10_probability`` and ``perplexity``.
 
     The end of a text is a token, so a null or empty text has one. Neither ``shards`` nor the bound
-    ``broadcast_ngrams`` changes a result. The Bloom filter takes at most 16 MiB.
+    ``broadcast_ngrams`` changes a result. ``documents`` is read once for each shard.
     """
-    is_hot = most_frequent(model.weights, broadcast_ngrams)
-    local_model = documents.sparkSession.sparkContext.broadcast(
-        (_bloom_filter(model.weights), _hash_table(model.weights.where(is_hot)))
+    spark = documents.sparkSession
+    sizes = accumulate(table.size for table in model.tables)
+    small = [table for table, size in zip(model.tables, sizes) if size <= broadcast_ngrams]
+    local_tables = spark.sparkContext.broadcast(
+        [read_buckets(table.rows.toArrow(), table.width) for table in small]
     )
-    drafts = store_numbered(
-        annotate(
-            documents.select(carried(keep), hashed_tokens(model.order).alias("tokens")),
-            partial(_draft, model.order, local_model),
-            ["tokens"],
-            "n_tokens long, weight long, pending array<long>",
-            drop=["tokens"],
-        )
-    )
-    local_model.destroy(blocking=True)
+    discounts = [table.discounts for table in model.tables]
+    weigh = partial(_weigh, local_tables, discounts, model.total, model.unknown)
 
-    requests = drafts.select("row", F.explode("pending").alias("key"))
-    cold, parts = model.weights.where(~is_hot), [drafts.select("row", "weight")]
+    parts = []
     for shard in range(shards):
-        in_shard = F.pmod("key", F.lit(shards)) == shard
-        found = requests.where(in_shard).join(cold.where(in_shard), "key")
-        parts.append(store(found.groupBy("row").agg(F.sum("weight").alias("weight"))))
-    sums = reduce(DataFrame.union, parts).groupBy("row").agg(F.sum("weight").alias("total"))
+        texts = documents.where(F.pmod(F.xxhash64(whole_text()), F.lit(shards)) == shard)
+        with default_settings(spark, SMALL_ROW_GROUPS), interim_steps(spark) as store_result:
+            blocks, n_tokens = store_blocks(texts, model.order, block_size(model.bucket_size), keep)
+            lengths = range(model.order, len(small), -1)
+            found = [store(_look_up(blocks, n_tokens, model, length)) for length in lengths]
+            replies = reduce(DataFrame.union, found) if found else None
+            schema = "block long, place long, n_tokens long, total long"
+            sums = for_each_block(blocks, model.order, weigh, schema, replies)
+            if keep:
+                kept = blocks.select("block", F.posexplode("carried").alias("place", "carried"))
+                sums = sums.join(kept.hint("merge"), ["block", "place"])
+            parts.append(store_result(sums.drop("block", "place")))
+    local_tables.destroy(blocking=True)
 
     log10_probability = F.col("total") / WEIGHT_SCALE + F.col("n_tokens") * model.log10_unknown
-    scored = drafts.join(sums, "row").withColumns(
+    scored = reduce(DataFrame.union, parts).withColumns(
         {
             "log10_probability": log10_probability,
             "perplexity": F.pow(10.0, -log10_probability / F.col("n_tokens")),
         }
     )
-    return unpack(scored, "n_tokens", "log10_probability", "perplexity")
+    results = ["n_tokens", "log10_probability", "perplexity"]
+    return unpack(scored, *results) if keep else scored.select(results)
 
 
 def text_hash() -> Column:
@@ -101,14 +118,14 @@ def text_hash() -> Column:
 def unseen_examples(scored: DataFrame, labels: DataFrame, training: DataFrame) -> DataFrame:
     """``lang``, ``perplexity`` and ``is_good`` of all trusted and junk texts outside ``training``.
 
-    Junk is labelled ``quality`` 0. ``scored`` has ``doc_id`` and ``text_hash``. Copies count once,
-    and a copy of a training text not at all.
+    Junk is labelled ``quality`` 0. ``scored`` has ``doc_id`` and ``text_hash``; ``training`` has
+    ``text_hash`` or ``text``. Copies count once, and a copy of a training text not at all.
     """
     marks = labels.where(_is_trusted() | (F.col("quality") == 0))
     marks = marks.select("doc_id", _is_trusted().alias("is_good")).distinct()
     texts = scored.join(marks, "doc_id").select("text_hash", "lang", "perplexity", "is_good")
-    unseen = texts.distinct().join(training.select(text_hash()), "text_hash", "anti")
-    return unseen.drop("text_hash")
+    seen = training.select("text_hash" if "text_hash" in training.columns else text_hash())
+    return texts.distinct().join(seen, "text_hash", "anti").drop("text_hash")
 
 
 def threshold_by_language(
@@ -169,48 +186,76 @@ def _thresholds(examples: DataFrame, quantile: float) -> DataFrame:
     return cuts.where(F.col("reached") >= quantile).groupBy("lang").agg(best)
 
 
-def _hash_table(weights: DataFrame) -> pd.Series:
-    """A bounded table's weights by key. Keys that collide add up, as they do in a join."""
-    return weights.select("key", "weight").toArrow().to_pandas().groupby("key")["weight"].sum()
-
-
-def _bloom_filter(weights: DataFrame) -> np.ndarray:
-    """A key's high bits choose a 64-bit word, and its low bits three bits of that word."""
-    index_bits = min((weights.count() // 4).bit_length() + 1, _MAX_FILTER_INDEX_BITS)
-    bits = [f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_BIT_SHIFTS]
-    index = F.shiftrightunsigned("key", 64 - index_bits).cast("int").alias("index")
-    word = F.bit_or(F.expr("|".join(bits))).alias("word")
-    with interim_steps(weights.sparkSession):
-        filled = store(weights.groupBy(index).agg(word)).toArrow()
-    words = np.zeros(1 << index_bits, np.int64)
-    words[filled["index"].to_numpy()] = filled["word"].to_numpy()
-    return words
-
-
-def _may_hold(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    word = words.take(keys >> 65 - len(words).bit_length() & len(words) - 1)
-    bits = (word >> (keys >> shift & 63) for shift in _FILTER_BIT_SHIFTS)
-    return reduce(np.bitwise_and, bits, 1).astype(bool)
-
-
-def _draft(order: int, local_model: Broadcast, texts: pa.ListArray) -> list:
-    """Each text's number of tokens, the weight of its frequent n-grams, and the keys to look up."""
-    bloom, hot = local_model.value
-    tokens, lengths = texts.flatten().to_numpy().view(np.uint64), texts.value_lengths().to_numpy()
-    bounds = offsets_of(lengths)
-    position = np.arange(len(tokens)) - np.repeat(bounds[:-1], lengths)
-
-    grams = [tokens]
-    for _ in range(1, order):
-        grams.append(extend_keys(np.roll(grams[-1], 1), tokens))
-    keys = np.stack(grams, axis=1).view(np.int64)
-    # The last begin mark counts too: its n-grams are the contexts of the first word.
-    counts = position[:, None] >= np.maximum(np.arange(order), order - 2)
-    cells = np.flatnonzero(counts & _may_hold(bloom, keys))
-    keys, key_bounds = keys.take(cells), np.searchsorted(cells, bounds * order)
-
-    slot = hot.index.get_indexer(keys)
-    is_hot = slot >= 0
-    hot_bounds = offsets_of(is_hot)[key_bounds]
-    weight = np.diff(offsets_of(hot.to_numpy()[slot[is_hot]])[hot_bounds])
-    return [lengths - (order - 1), weight, as_lists(keys[~is_hot], key_bounds - hot_bounds)]
+def _look_up(blocks: DataFrame, n_tokens: int, model: NgramModel, length: int) -> DataFrame:
+    """The replies to each block about its n-grams of one ``length``.
+
+    Where the texts outnumber the training texts, their blocks are dealt over copies of each bucket,
+    so that a task is asked for about ``bucket_size`` keys at a time however small the model is.
+    """
+    table, buckets = model.tables[length - 1], model.buckets
+    width, copies = table.width, n_tokens // (buckets * model.bucket_size) + 1
+
+    def ask(block: Block, _: None) -> pa.Table:
+        keys = np.sort(block.ngrams(length)[1])
+        return block.parcels(keys[np.append(True, keys[1:] != keys[:-1])], buckets)
+
+    def answer(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        return reply(asked, _find(*read_buckets(rows, width), keys_of(asked)))
+
+    requests = for_each_block(blocks, model.order, ask, PARCEL)
+    requests = requests.withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)).cast("int"))
+    rows = table.rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    paired = requests.groupBy("bucket", "copy").cogroup(rows.groupBy("bucket", "copy"))
+    return paired.applyInArrow(answer, PARCEL).drop("keys").withColumn("length", F.lit(length))
+
+
+def _find(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The counts of the ``wanted`` keys among sorted ``keys``; zeros for an unseen n-gram."""
+    found = np.zeros((len(wanted), counts.shape[1]), np.int64)
+    if len(keys):
+        slots = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        seen = np.flatnonzero(keys[slots] == wanted)
+        found[seen] = counts.take(slots[seen], axis=0)
+    return found
+
+
+def _weigh(
+    local_tables: Broadcast,
+    discounts: Sequence[Sequence[float]],
+    total: int,
+    unknown: float,
+    block: Block,
+    replies: pa.Table | None,
+) -> pa.Table:
+    """Each text's number of tokens, and the sum of the weights of its n-grams of every order.
+
+    A weight is the log of what seeing an n-gram adds to its last word's probability over backing
+    off, plus the log of the share that it passes on as a context. So unseen ones count 0.
+    """
+    size = len(block.tokens)
+    p, seen, passed_on, weights = unknown, total or 1, 1.0, np.zeros(size, np.int64)
+    for length in range(1, block.order + 1):
+        places, keys = block.ngrams(length)
+        keys, slots = np.unique(keys, return_inverse=True)
+        if length <= len(local_tables.value):
+            found = _find(*local_tables.value[length - 1], keys)
+        else:
+            found = replied(replies.filter(pc.equal(replies["length"], length)))
+            found = found.reshape(len(keys), -1)
+        # Where no n-gram of this length ends, a last row of zeros stands in.
+        slot_at = np.full(size, len(keys))
+        slot_at[places] = slots
+        smoothed = smooth(np.pad(found, [(0, 1), (0, 0)]), discounts[length - 1 :])
+        discounted, totals, back_off = (each[slot_at] for each in smoothed)
+        inherited = passed_on * p
+        p = discounted / seen + inherited
+        weights += np.rint(np.log10(p / inherited * back_off) * WEIGHT_SCALE).astype(np.int64)
+        seen, passed_on = np.roll(totals, 1), np.roll(back_off, 1)
+    return pa.table(
+        {
+            "block": np.full(len(block.lengths), block.number),
+            "place": np.arange(len(block.lengths)),
+            "n_tokens": np.diff(block.bounds) - (block.order - 1),
+            "total": np.diff(offsets_of(weights)[block.bounds]),
+        }
+    )

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from quayside.llm import bpe
 from quayside.llm.frames import on_all_cores
-from quayside.llm.kneser_ney import fit_kneser_ney
 from quayside.llm.language_id import fit_language_model, identify_languages
 from quayside.llm.lattice import PieceModel, fit_lattice_model, score_documents
 from quayside.llm.mixing import cycle_weights, plan_mix, word_count
 from quayside.llm.perplexity import (
+    fit_on_trusted,
     score_perplexity,
     text_hash,
     threshold_by_language,
-    trusted_sample,
     unseen_examples,
 )
 from quayside.llm.pii import find_pii, fit_pii_model
@@ -70,8 +69,8 @@ def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's perplexity under a model of trusted text, and whether it is low enough."""
     documents = read_documents(spark, sf_dir).select("doc_id", "lang", "text", text_hash())
     labels = read_table(spark, sf_dir, "labels")
-    training = trusted_sample(documents, labels.where(~_held_out(5)))
-    scored = score_perplexity(documents, fit_kneser_ney(training), ["doc_id", "lang", "text_hash"])
+    model, training = fit_on_trusted(documents, labels.where(~_held_out(5)))
+    scored = score_perplexity(documents, model, ["doc_id", "lang", "text_hash"])
     examples = unseen_examples(scored, labels, training)
     return threshold_by_language(scored.drop("text_hash"), examples=examples)
 

@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from statistics import mean
+from zlib import crc32
 
 import pytest
 
@@ -83,6 +84,18 @@ def test_sharded_joins_equal_the_recursive_formula(spark, order, shards, broadca
         assert perplexity == pytest.approx(10 ** (-sum(logs) / len(logs)))
 
 
+def test_many_blocks_and_copied_buckets_equal_the_recursive_formula(spark):
+    plain = PlainKneserNey(TRUSTED[-12:], 3)
+    model = fit_kneser_ney(documents(spark, list(enumerate(TRUSTED[-12:]))), 3, 2, bucket_size=500)
+    assert model.buckets > 4
+    texts = documents(spark, list(enumerate(TRUSTED)))
+    scored = score_perplexity(texts, model, ["text"], shards=1, broadcast_ngrams=0).collect()
+    assert Counter(row.text for row in scored) == Counter(TRUSTED)
+    for text, _, log10_probability, _ in scored:
+        logs = [math.log10(plain.probability(g[:-1], g[-1])) for g in plain.grams(text)]
+        assert log10_probability == pytest.approx(sum(logs))
+
+
 def test_each_language_has_its_own_threshold_and_ties_are_kept(spark):
     values = {"en": range(1, 11), "de": [500, 700, 700, 700, 900], None: [3, 4]}
     rows = [(lang, float(value), "clash") for lang, found in values.items() for value in found]
@@ -122,6 +135,18 @@ def test_only_good_labels_are_trusted_up_to_the_bound(spark):
     assert trusted_sample(table, labels, 1).count() <= 1
 
 
+def test_every_trusted_text_is_learned_or_sets_the_threshold(spark, folder_of):
+    ids = range(13_000)
+    folder = folder_of([(doc_id, f"word{doc_id}") for doc_id in ids])
+    labels = spark.range(len(ids)).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    labels.write.parquet(f"{folder}/labels.parquet")
+    verdicts = perplexity_verdicts(spark, folder).collect()
+    learned = {doc_id for doc_id in ids if crc32(str(doc_id).encode()) % 5 != 2}
+    assert len(learned) > 10_000 and len(verdicts) == len(ids)
+    # Every text has a word of its own, so all the unseen ones tie with the threshold.
+    assert {row.doc_id for row in verdicts if row.perplexity < row.threshold} == learned
+
+
 def test_unseen_noise_ranks_above_unseen_prose_which_is_kept(spark, given_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(given_dir, "documents")}
     labelled = {row["doc_id"]: row["quality"] for row in table_rows(given_dir, "labels")}
